@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.models import forecast, segments, topics
+from viewtide.models import forecast, segments, themes, topics
+from viewtide.reports.rows import linked_videos
 from viewtide.session import checkpoint, work_folder
 from viewtide.sources.tables import read_star
 
@@ -40,3 +41,8 @@ def channel_segments(spark: SparkSession, data_dir: str, count: int = 5) -> Data
     """Every channel's output, audience and recency, and the segment of similar channels it is in."""
     star = read_star(spark, data_dir)
     return segments.with_segments(segments.channel_profiles(star.catalog, star.facts), count)
+
+
+def emerging_themes(spark: SparkSession, data_dir: str, themes_per_topic: int = 16) -> DataFrame:
+    """Themes learned from titles and tags within each topic, and which rose after the cutoff."""
+    return themes.emerging_themes(linked_videos(read_star(spark, data_dir)), themes_per_topic)
