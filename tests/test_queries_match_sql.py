@@ -1,14 +1,37 @@
-"""Every query that SQL can state gives exactly the SQL's result."""
+"""Every query that SQL can state gives the SQL's result: on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql
 from viewtide.plans.registry import QUERIES, sql_of
 
-WITH_SQL = [name for name in QUERIES if sql_of(name)]
+# Without staged files these have nothing to return; test_staged_jobs checks how they fail.
+NEED_STAGED_FILES = {"scan_latest_batch", "staged_load_job", "load_restart_job"}
+
+CASES = [
+    (name, tables)
+    for tables in ("odd", "sample", "empty")
+    for name in QUERIES
+    if sql_of(name) and not (tables == "empty" and name in NEED_STAGED_FILES)
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected cases, several running at once, since a small query leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), folders[tables], sql_of(name))
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_matches_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()

@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The service's subset of ISO 8601 durations, and the seconds that each group stands for.
-DURATION_PATTERN = r"\AP(?:(\d+)D)?T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?\z"
-DURATION_UNITS = (86400, 3600, 60, 1)
+# The service's subset of ISO 8601 durations: its form, its letters, and the seconds per unit.
+DURATION_PATTERN = r"\AP(\d+D)?T(\d+H)?(\d+M)?(\d+S)?\z"
+DURATION_LETTERS = "PDTHMS"
+DURATION_UNITS = {"D": 86400, "H": 3600, "M": 60, "S": 1}
 
 COUNTER_PATTERN = r"\A\s*[+-]?\d+\s*\z"
 
@@ -20,17 +21,22 @@ INSTANT_PATTERN = rf"\A{_DAY}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{
 def parse_duration(text: Column) -> Column:
     """Seconds in ``P[nD]T[nH][nM][nS]``; null for any other form or beyond 64 bits."""
 
-    def seconds(group: int, unit: int) -> Column:
-        digits = F.concat(F.lit("0"), F.regexp_extract(text, DURATION_PATTERN, group))
-        return F.try_multiply(digits.try_cast("long"), F.lit(unit))
+    def seconds(unit: str) -> Column:
+        # Cutting at letters is several times faster than a regular expression per unit.
+        digits = F.substring_index(text, unit, 1)
+        for letter in DURATION_LETTERS.partition(unit)[0]:
+            digits = F.substring_index(digits, letter, -1)
+        amount = F.when(text.contains(unit), digits.try_cast("long")).otherwise(0)
+        return F.try_multiply(amount, F.lit(DURATION_UNITS[unit]))
 
-    parts = [seconds(group, unit) for group, unit in enumerate(DURATION_UNITS, start=1)]
-    return F.when(text.rlike(DURATION_PATTERN), reduce(F.try_add, parts))
+    return F.when(text.rlike(DURATION_PATTERN), reduce(F.try_add, map(seconds, DURATION_UNITS)))
 
 
 def parse_counter(text: Column) -> Column:
     """A 64-bit integer written as an optional sign and ASCII digits, possibly padded."""
-    return F.when(text.rlike(COUNTER_PATTERN), text.try_cast("long"))
+    number = text.try_cast("long")
+    # The cast alone would also trim control characters. Plain numbers are spared the pattern.
+    return F.when((number.cast("string") == text) | text.rlike(COUNTER_PATTERN), number)
 
 
 def parse_instant(text: Column) -> Column:

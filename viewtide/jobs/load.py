@@ -145,7 +145,7 @@ class Load:
     def gate(self, kind: str, batches: Batches, violations: DataFrame) -> None:
         """Judge the batches of one kind, and accept the records of those without violations.
 
-        Pass checkpointed ``batches``, so that the rows written are the very rows checked.
+        Pass ``batches`` that are stored, not a plan, so that the rows written are the very rows checked.
         """
         positions = [(n,) for n, batch in enumerate(self.ids, start=1) if batch.kind == kind]
         expected = small_table(self.spark, positions, schemas.record(batch=LONG))
@@ -182,22 +182,22 @@ class Load:
             logger.log(logging.INFO if entry.status == LOADED else logging.WARNING, "%s", entry)
         return entries
 
-    def _write(self, accepted: Batches, after_step: Callable[[str], None]) -> DataFrame:
+    def _write(self, records: Batches, after_step: Callable[[str], None]) -> DataFrame:
         """Write the records, and return what each batch changed: added_by, figure, amount."""
         label = F.element_at(self._labels(), F.col("batch").cast("int"))
-        records = accepted.map(lambda rows: rows.withColumn("added_by", label))
         changes = []
         if records.catalog is not None:
             warehouse.merge_catalog(self.draft, records.catalog, POSITION, self.loaded_at)
             changes.append(self._catalog_changes(records.catalog, label))
         after_step("catalog")
 
-        facts = warehouse.add_facts(self.draft, records.facts, POSITION)
+        # Behind the gate no batch has two different rows for one key, so its position is order enough.
+        facts = warehouse.add_facts(self.draft, records.facts, ["batch"], label)
         changes.append(_figures(facts, facts_added=F.count("*"), views_added=F.sum("view_count")))
         after_step("facts")
 
         if records.links is not None:
-            links = warehouse.add_links(self.draft, records.links, POSITION)
+            links = warehouse.add_links(self.draft, records.links, ["batch"], label)
             changes.append(_figures(links, links_added=F.count("*")))
         after_step("links")
         return stack(changes)

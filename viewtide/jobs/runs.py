@@ -24,7 +24,7 @@ from viewtide.operators.batches import Batches, discovered_items, item_readings
 from viewtide.operators.discovery import wanted_videos
 from viewtide.operators.merge import stack
 from viewtide.schemas import DISCOVERY, SNAPSHOT
-from viewtide.session import checkpoint
+from viewtide.session import work_table
 from viewtide.sources.tables import read_table, read_tables
 from viewtide.sources.warehouse import open_warehouse
 
@@ -48,7 +48,7 @@ def load_runs(
         items = items.where(F.col("run_id") == run_id)
     landed = sorted(items.select("run_id", "run_kind").distinct().collect())
     if run_id is not None and not landed:
-        raise LookupError(f"{input_dir} holds no {' or '.join(kinds)} run {run_id}")
+        raise FileNotFoundError(f"{input_dir} holds no {' or '.join(kinds)} run {run_id}")
 
     settled = settled_batches(open_warehouse(spark, warehouse_dir), run_id is not None)
     runs = (BatchId(kind, str(number)) for number, kind in landed)
@@ -90,13 +90,13 @@ def discovery_batches(
     batch: Column,
     region: str | None = None,
 ) -> Batches:
-    """The checkpointed records of some discovery runs, or of all for ``None``."""
+    """The records of some discovery runs, or of all for ``None``, computed once and stored."""
     pages, terms, items = read_tables(spark, input_dir, "search_pages", "search_terms", "video_items")
     if run_ids is not None:
         pages = pages.where(F.col("run_id").isin(*run_ids))
     answers = _of_runs(items, DISCOVERY, run_ids)
     found = discovered_items(answers, wanted_videos(pages, terms), batch, region)
-    return Batches.of_discoveries(checkpoint(found))
+    return Batches.of_discoveries(work_table(found))
 
 
 def gate_snapshots(load: Load, items: DataFrame) -> None:
@@ -115,7 +115,7 @@ def gate_readings(load: Load, kind: str, readings: DataFrame) -> None:
         offered = load.accepted.catalog.groupBy("video_id").agg(F.min("batch").alias("known_after"))
         known = stack([known, offered.join(load.catalog, "video_id", "left_anti")])
     of_known = readings.join(known, "video_id").where(F.col("batch") > F.col("known_after"))
-    batches = Batches.of_readings(of_known).map(checkpoint)
+    batches = Batches.of_readings(of_known).map(work_table)
     load.gate(kind, batches, quality.quality_violations(batches))
 
 

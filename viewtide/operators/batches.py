@@ -30,7 +30,7 @@ POSITION = ("batch", "row_id")
 class Batches:
     """Catalog, fact and link records, each with its ``batch`` and ``row_id``.
 
-    Batches of readings have facts only, and ``None`` for the other two.
+    Batches of readings have facts only, with dates that are typed already.
     """
 
     catalog: DataFrame | None
@@ -46,7 +46,7 @@ class Batches:
         """Split the rows of :func:`discovered_items` into the three kinds of record."""
         return cls(
             found.select(*POSITION, *schemas.CATALOG_RECORD.names),
-            _fact_records(found),
+            _fact_records(found.withColumn("snapshot_date", F.col("snapshot_date").cast("string"))),
             found.select(*POSITION, "video_id", F.explode("topics").alias("topic")),
         )
 
@@ -72,8 +72,7 @@ class Batches:
 
 
 def _fact_records(rows: DataFrame) -> DataFrame:
-    dated = rows.withColumn("snapshot_date", F.col("snapshot_date").cast("string"))
-    return dated.select(*POSITION, *schemas.FACT_RECORD.names)
+    return rows.select(*POSITION, *schemas.FACT_RECORD.names)
 
 
 def discovered_items(

@@ -1,13 +1,14 @@
 """Upsert and insert-if-absent as joins, over any key columns.
 
-The results equal applying the offered rows one at a time along ``order``. Repeated keys are
-reduced by aggregates, so a key that repeats very often shrinks before the shuffle.
+The results equal applying the offered rows one at a time along ``order``, which must tell
+apart any two different rows of a key. Repeated keys are reduced by aggregates, so a key that
+repeats very often shrinks before the shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,8 +27,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
+    if len(order) == 1:
+        # Numbers and dates picked one by one are aggregated by hashing; a struct needs a sort.
+        return rows.groupBy(*keys).agg(*[pick(column, *order).alias(column) for column in others])
     picked = pick(F.struct(*others), F.struct(*order))
     return rows.groupBy(*keys).agg(picked.alias("_row")).select(*keys, "_row.*")
 

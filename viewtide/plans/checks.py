@@ -9,7 +9,7 @@ from viewtide.jobs.runs import discovery_batches
 from viewtide.operators import gate, quality
 from viewtide.operators.batches import FACT_RECORDS, LINK_RECORDS, Batches, item_readings
 from viewtide.schemas import DISCOVERY, SNAPSHOT
-from viewtide.session import checkpoint
+from viewtide.session import checkpoint, work_table
 from viewtide.sources.tables import read_staged_records, read_table, read_tables
 
 logger = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ def snapshot_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations that block snapshot runs. Only the readings of known videos count."""
     items, catalog = read_tables(spark, data_dir, "video_items", "dim_video")
     readings = item_readings(items.where(F.col("run_kind") == SNAPSHOT), F.col("run_id"))
-    batches = Batches.of_readings(readings.join(catalog, "video_id", "left_semi")).map(checkpoint)
+    batches = Batches.of_readings(readings.join(catalog, "video_id", "left_semi")).map(work_table)
     return (
         quality.quality_violations(batches)
         .withColumnsRenamed({"batch": "run_id", "row_id": "item_id"})

@@ -174,16 +174,16 @@ def insert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     draft = _trial_draft(spark, data_dir)
     offered = read_staged_records(spark, data_dir).facts
     records = warehouse.storable_fact_records(offered, draft.read(CATALOG_TABLE))
-    warehouse.add_facts(draft, records, POSITION)
+    warehouse.add_facts(draft, records, POSITION, origin=F.col("batch"))
     return draft.publish().read(FACT_TABLE)
 
 
 def insert_topic_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every staged link that can be stored, with no gate; all links, new ones marked."""
     draft = _trial_draft(spark, data_dir)
-    offered = read_staged_records(spark, data_dir).links.withColumn("added_by", F.col("batch"))
+    offered = read_staged_records(spark, data_dir).links
     records = warehouse.storable_link_records(offered, draft.read(CATALOG_TABLE))
-    warehouse.add_links(draft, records, POSITION)
+    warehouse.add_links(draft, records, POSITION, origin=F.col("batch"))
     links = warehouse.read_with_origin(draft.publish(), LINK_TABLE)
     return links.select("video_id", "topic", F.col("added_by").isNotNull().alias("is_new"))
 

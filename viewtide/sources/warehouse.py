@@ -9,7 +9,7 @@ ordinary readers do not see.
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import schemas
@@ -108,28 +108,33 @@ def merge_catalog(
     draft.rewrite(CATALOG_TABLE, merged, **LAYOUTS[CATALOG_TABLE])
 
 
-def add_facts(draft: Draft, records: DataFrame, order: Sequence[str]) -> DataFrame:
+def add_facts(draft: Draft, records: DataFrame, order: Sequence[str], origin: Column) -> DataFrame:
     """Append checked fact records, and return those added. A day's first reading wins.
 
     Only the days that occur in the records are read from the stored history.
     """
     offered = records.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
-    days = offered.agg(F.collect_set("snapshot_date")).first()[0]
+    days = [row.snapshot_date for row in offered.select("snapshot_date").distinct().collect()]
     stored = draft.read(FACT_TABLE).where(F.col("snapshot_date").isin(days))
-    return _add_absent(draft, FACT_TABLE, stored, offered, order)
+    return _add_absent(draft, FACT_TABLE, stored, offered, order, origin)
 
 
-def add_links(draft: Draft, records: DataFrame, order: Sequence[str]) -> DataFrame:
+def add_links(draft: Draft, records: DataFrame, order: Sequence[str], origin: Column) -> DataFrame:
     """Append the checked link records that are missing, and return those added."""
-    return _add_absent(draft, LINK_TABLE, draft.read(LINK_TABLE), records, order)
+    return _add_absent(draft, LINK_TABLE, draft.read(LINK_TABLE), records, order, origin)
 
 
 def _add_absent(
-    draft: Draft, name: str, stored: DataFrame, offered: DataFrame, order: Sequence[str]
+    draft: Draft,
+    name: str,
+    stored: DataFrame,
+    offered: DataFrame,
+    order: Sequence[str],
+    origin: Column,
 ) -> DataFrame:
-    origin = [column for column in ORIGIN.names if column in offered.columns]
-    absent = absent_rows(stored, offered, KEYS[name], order).select(*stored.columns, *origin)
-    return draft.append(name, absent, **LAYOUTS[name])
+    absent = absent_rows(stored, offered, KEYS[name], order)
+    rows = absent.select(*stored.columns, origin.alias("added_by"))
+    return draft.append(name, rows, **LAYOUTS[name])
 
 
 def storable_catalog_records(records: DataFrame) -> DataFrame:
