@@ -41,7 +41,7 @@ def emerging_themes(linked: DataFrame, themes_per_topic: int = 16) -> DataFrame:
     """
     videos = checkpoint(linked.select("topic", "period", "pub_date", video_words().alias("words")))
     vocabularies = defaultdict(list)
-    for entry in _distinctive_words(videos).orderBy("place").collect():
+    for entry in _distinctive_words(videos).orderBy("position", "word").collect():
         vocabularies[entry.topic].append(entry.word)
 
     def themed(topic: str) -> DataFrame:
@@ -60,13 +60,14 @@ def emerging_themes(linked: DataFrame, themes_per_topic: int = 16) -> DataFrame:
 
 
 def _distinctive_words(videos: DataFrame) -> DataFrame:
+    """Each topic's vocabulary, with the ``position`` that a word has in its texts on average."""
     sizes = videos.groupBy("topic").agg(F.count("*").alias("size"))
     sizes = sizes.withColumn("other_size", F.sum("size").over(Window.partitionBy()) - F.col("size"))
     usage = (
-        videos.select("topic", F.explode("words").alias("word"))
+        videos.select("topic", F.posexplode("words").alias("position", "word"))
         .where(F.col("word").rlike(r"\p{L}"))
         .groupBy("topic", "word")
-        .agg(F.count("*").alias("uses"))
+        .agg(F.count("*").alias("uses"), F.avg("position").alias("position"))
         .withColumn("other_uses", F.sum("uses").over(Window.partitionBy("word")) - F.col("uses"))
     )
     elsewhere = F.coalesce(F.try_divide("other_uses", "other_size"), F.lit(0.0))
@@ -99,8 +100,8 @@ def _cluster(videos: DataFrame, vocabulary: list[str], themes: int) -> DataFrame
 
 
 def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """The heaviest words of a centre, as far as they weigh at least half as much as the first."""
-    heaviest = np.argsort(-centre, kind="stable")[:WORDS_IN_NAME]
+    """A centre's heaviest words, down to half the greatest weight, in their usual reading order."""
+    heaviest = sorted(np.argsort(-centre, kind="stable")[:WORDS_IN_NAME])
     return " ".join(vocabulary[word] for word in heaviest if centre[word] >= centre.max() / 2)
 
 
