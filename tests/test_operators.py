@@ -31,7 +31,9 @@ def events(spark):
 
 @pytest.mark.usefixtures("many_partitions")
 class TestOrdering:
-    by_key = property(lambda self: Window.partitionBy("key").orderBy("turn"))
+    @property
+    def by_key(self):
+        return Window.partitionBy("key").orderBy("turn")
 
     def test_range_slices_split_a_hot_key_evenly(self, events):
         sliced = ordering.range_slices(events, ["key", "turn"])
@@ -50,6 +52,18 @@ class TestOrdering:
         expected = events.withColumn("previous", F.lag("value").over(self.by_key))
         assert_rows(previous.drop(ordering.SLICE), rows_of(expected))
 
+    def test_in_sequence_slices_only_the_hot_key_and_drops_copies(self, events, monkeypatch):
+        monkeypatch.setattr(ordering, "HOT_KEY_SAMPLE", 1.0)
+        monkeypatch.setattr(ordering, "HOT_KEY_ROWS", 1)
+        assert ordering.hot_keys(events, "key") == ["hot"]
+
+        def link(rows):
+            return ordering.with_previous(rows, ["key"], ["turn"], "turn", "previous")
+
+        expected = events.withColumn("previous", F.lag("turn").over(self.by_key))
+        linked = ordering.in_sequence(events.union(events), "key", ["turn"], link)
+        assert_rows(linked, rows_of(expected))
+
     def test_numbered_has_no_gaps_despite_ties_in_the_leading_column(self, events):
         order = [F.desc_nulls_last("value"), "turn"]
         expected = events.withColumn("place", F.row_number().over(Window.orderBy(*order)))

@@ -7,8 +7,8 @@ from viewtide.functions.text import is_filled
 from viewtide.operators.components import with_components
 from viewtide.operators.joins import lookup
 from viewtide.operators.merge import last_per_key, stack
-from viewtide.operators.normalize import ITEM_ORDER, catalog_fields, each_once, identified
-from viewtide.operators.ordering import range_slices, with_previous, with_running_total
+from viewtide.operators.normalize import ITEM_ORDER, catalog_fields, identified
+from viewtide.operators.ordering import in_sequence, with_previous, with_running_total
 from viewtide.session import checkpoint
 from viewtide.sources.warehouse import REFRESHED_COLUMNS
 
@@ -24,22 +24,31 @@ def versions(items: DataFrame) -> DataFrame:
     fields = catalog_fields()
     label = F.struct(fields["title"], fields["channel_title"]).alias("label")
     described = identified(items).where(F.col("snippet").isNotNull())
-    sightings = range_slices(each_once(described, "fetched_at", label), ["video_id", *ITEM_ORDER])
+    sightings = described.select(F.col("id").alias("video_id"), *ITEM_ORDER, label)
+    return in_sequence(sightings, "video_id", ITEM_ORDER, _versions)
+
+
+def _versions(sightings: DataFrame) -> DataFrame:
     compared = with_previous(sightings, ["video_id"], ITEM_ORDER, "label", "previous")
-    changed = (~F.col("label").eqNullSafe(F.col("previous"))).cast("int")
-    spans = (
-        with_running_total(compared, ["video_id"], ITEM_ORDER, changed, "version_no")
-        .groupBy("video_id", F.col("version_no").cast("int").alias("version_no"), "label")
-        .agg(F.min("fetched_at").alias("valid_from"), F.count("*").alias("sightings"))
-        .transform(checkpoint)
-    )
-    ends = spans.where(F.col("version_no") > 1).select(
-        "video_id",
-        (F.col("version_no") - 1).alias("version_no"),
-        F.col("valid_from").alias("valid_to"),
-    )
-    return spans.join(ends, ["video_id", "version_no"], "left").select(
-        "video_id", "version_no", "label.*", "valid_from", "valid_to", "sightings"
+    changed = ~F.col("label").eqNullSafe(F.col("previous"))
+    numbered = with_running_total(compared, ["video_id"], ITEM_ORDER, changed.cast("int"), "number")
+
+    # A sighting that starts a version is also filed under the version that it ends.
+    ends = F.col("ends")
+    roles = F.when(changed & (F.col("number") > 1), F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        numbered.withColumn("ends", F.explode(roles))
+        .groupBy(
+            "video_id",
+            (F.col("number") - ends.cast("int")).cast("int").alias("version_no"),
+            F.when(ends, F.col("previous")).otherwise(F.col("label")).alias("label"),
+        )
+        .agg(
+            F.min("fetched_at").alias("valid_from"),
+            F.max(F.when(ends, F.col("fetched_at"))).alias("valid_to"),
+            F.count_if(~ends).alias("sightings"),
+        )
+        .select("video_id", "version_no", "label.*", "valid_from", "valid_to", "sightings")
     )
 
 

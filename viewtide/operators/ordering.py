@@ -6,13 +6,14 @@ one summary row per slice carries the result over the boundaries.
 
 Input rows name their slice in the column ``SLICE``, which must never decrease along the order
 of a group. Derive it from the ordering column where that has a natural scale (a week, a page
-number, :func:`magnitude`), or let :func:`range_slices` find even slices. Neither the group keys
-nor the slice may be null.
+number, :func:`magnitude`), or let :func:`range_slices` find even slices. Rows without that column
+are taken to be in small groups, and get plain windows; :func:`in_sequence` sorts that out by
+itself. Neither the group keys nor the slice may be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtide.session import checkpoint
@@ -20,6 +21,10 @@ from viewtide.session import checkpoint
 SLICE = "_slice"
 STEPS_PER_E_FOLD = 512
 
+# Hot keys are looked for in this share of the rows, and need at least this many rows.
+HOT_KEY_SAMPLE = 0.01
+HOT_KEY_ROWS = 50_000
+
 type Order = Sequence[Column | str]
 
 
@@ -37,10 +42,41 @@ def range_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that would overfill a shuffle partition alone: at most one per partition.
+
+    They are estimated from a sample, so use them to choose a plan and never to choose rows.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    fair_share = counts.agg(F.sum("count") / partitions).scalar()
+    hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(HOT_KEY_ROWS * HOT_KEY_SAMPLE)))
+    return [row[key] for row in hot.collect()]
+
+
+def in_sequence(
+    rows: DataFrame, key: str, order: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``compute``, made of this module's operators, to the distinct rows of each key.
+
+    Ordinary keys take a single shuffle. Only hot keys, if there are any, pay for being sliced.
+    """
+    hot = hot_keys(rows, key)
+    is_hot = F.col(key).isin(hot)
+    result = compute(rows.where(~is_hot).repartition(key).distinct())
+    if hot:
+        sliced = range_slices(rows.where(is_hot).distinct(), [key, *order])
+        result = result.unionByName(compute(sliced).drop(SLICE))
+    return result
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over each row's group, up to and including the row."""
+    so_far = F.sum(amount).over(_inside(rows, keys, order).rowsBetween(Window.unboundedPreceding, 0))
+    if SLICE not in rows.columns:
+        return rows.withColumn(name, so_far)
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy(*keys, SLICE)
@@ -48,32 +84,31 @@ def with_running_total(
         .withColumn("_offset", F.sum("_offset").over(earlier))
         .where(F.col("_offset").isNotNull())
     )
-    so_far = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        rows.join(offsets, [*keys, SLICE], "left")
-        .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.sum(amount).over(so_far))
-        .drop("_offset")
-    )
+    total = F.coalesce("_offset", F.lit(0)) + so_far
+    return rows.join(offsets, [*keys, SLICE], "left").select(*rows.columns, total.alias(name))
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add the value of ``column`` in the group's preceding row; null for its first row."""
+    inside = _inside(rows, keys, order)
+    if SLICE not in rows.columns:
+        return rows.withColumn(name, F.lag(column).over(inside))
     handed_over = (
         rows.groupBy(*keys, SLICE)
         .agg(F.max_by(column, F.struct(*order)).alias("_last"))
         .withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE)))
         .where(F.col("_last").isNotNull())
     )
-    inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
     opens_slice = F.row_number().over(inside) == 1
     previous = F.when(opens_slice, F.col("_last")).otherwise(F.lag(column).over(inside))
-    return rows.join(handed_over, [*keys, SLICE], "left").withColumn(name, previous).drop("_last")
+    return rows.join(handed_over, [*keys, SLICE], "left").select(*rows.columns, previous.alias(name))
+
+
+def _inside(rows: DataFrame, keys: Sequence[str], order: Order) -> WindowSpec:
+    slices = [SLICE] if SLICE in rows.columns else []
+    return Window.partitionBy(*keys, *slices).orderBy(*order)
 
 
 def numbered(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:

@@ -27,6 +27,7 @@ from viewtide.operators.batches import (
 from viewtide.operators.joins import lookup
 from viewtide.operators.merge import stack
 from viewtide.schemas import COUNTERS
+from viewtide.session import work_table
 from viewtide.settings import TOPICS
 
 # The most code points that each limited text column of the warehouse holds.
@@ -118,12 +119,14 @@ def broken_values(batches: Batches, rules: Iterable[Rule]) -> DataFrame:
 def duplicate_snapshots(batches: Batches) -> DataFrame:
     """Facts that repeat the video and day of an earlier one in their batch; null equals null."""
     keyed = batches.facts.withColumn("key", F.struct("batch", "video_id", "snapshot_date"))
-    repeated = (
+    # Repeated keys are normally few. Once stored their size is known, and the facts can be
+    # matched with them without a second shuffle.
+    repeated = work_table(
         keyed.groupBy("key")
         .agg(F.min("row_id").alias("first_row"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
     )
-    later = lookup(keyed, repeated, ["key"]).where(F.col("row_id") > F.col("first_row"))
+    later = keyed.join(repeated, "key").where(F.col("row_id") > F.col("first_row"))
     return _violations(later, FACT_RECORDS, *_finding("duplicate", "snapshot_date"))
 
 

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtide.functions.dates import utc_date
 from viewtide.operators.merge import stack
 from viewtide.operators.normalize import ITEM_ORDER, view_readings
-from viewtide.operators.ordering import SLICE, range_slices, with_previous
-from viewtide.session import checkpoint
+from viewtide.operators.ordering import in_sequence, with_previous
+from viewtide.session import work_table
 from viewtide.sources.editions import Draft, newest_edition
 from viewtide.streaming.runner import Ledger, publishing, start
 
@@ -31,12 +31,23 @@ def start_counter_drops(items: DataFrame, root: str, every: str | None = None) -
 
     def update(draft: Draft, rows: DataFrame) -> None:
         ledger = Ledger(draft.spark, root, ALERTS, "day", links.schema)
-        arrived = checkpoint(rows.distinct())
-        heads = draft.read(HEADS)
-        spliced = checkpoint(_splice(arrived, heads, ledger))
-        ledger.append(spliced.hint("rebalance", "day"))
-        standing = draft.read(ALERTS).join(spliced.select("reading.item_id"), "item_id", "left_anti")
-        draft.rewrite(ALERTS, standing.unionByName(_alerts(spliced)).hint("rebalance"))
+        arrived, heads = work_table(rows), draft.read(HEADS)
+        touched = work_table(
+            arrived.groupBy("video_id")
+            .agg(F.min("reading.fetched_at").alias("since"))
+            .join(heads.withColumnRenamed("reading", "head"), "video_id", "left")
+        )
+        chain = stack([arrived.withColumn("is_anchor", F.lit(False)), _context(touched, ledger)])
+        spliced = work_table(in_sequence(chain, "video_id", ["reading"], _linked))
+        ledger.append(spliced)
+
+        standing = (
+            draft.read(ALERTS)
+            .join(touched, "video_id", "left")
+            .where(F.isnull("since") | (F.col("fetched_at") < F.col("since")))
+            .drop("since", "head")
+        )
+        draft.rewrite(ALERTS, _alerts(spliced).unionByName(standing).hint("rebalance"))
         newest = stack([heads, arrived]).groupBy("video_id").agg(F.max("reading").alias("reading"))
         draft.rewrite(HEADS, newest)
 
@@ -53,32 +64,29 @@ def _dated(links: DataFrame) -> DataFrame:
     return links.withColumn("day", utc_date("reading.fetched_at"))
 
 
-def _splice(arrived: DataFrame, heads: DataFrame, ledger: Ledger) -> DataFrame:
-    """The current links of all readings from each touched video's earliest new one on."""
-    touched = checkpoint(
-        arrived.groupBy("video_id")
-        .agg(F.min("reading").alias("earliest"))
-        .join(heads.withColumnRenamed("reading", "head"), "video_id", "left")
-    )
-    known = [touched.dropna(subset="head").select("video_id", F.col("head").alias("reading"))]
-    late = touched.where(F.col("earliest") <= F.col("head"))
-    first_day = late.agg(F.min(utc_date("earliest.fetched_at")).cast("string")).first()[0]
+def _context(touched: DataFrame, ledger: Ledger) -> DataFrame:
+    """The known readings of each touched video ``since`` its earliest new one, and an anchor.
+
+    Anchors lie before that time. They give the first link its predecessor and are not filed again.
+    """
+    in_order = touched.where(F.col("head.fetched_at") < F.col("since"))
+    known = [in_order.withColumnRenamed("head", "reading")]
+    late = touched.where(F.col("head.fetched_at") >= F.col("since"))
+    first_day = late.agg(F.min(utc_date("since")).cast("string")).first()[0]
     if first_day is not None:
         filed = ledger.read(day for day in ledger.keys() if day >= first_day)
         known.append(
             filed.join(late, "video_id")
-            .where(F.col("reading") >= F.col("earliest"))
-            .select("video_id", F.explode(F.array("reading", "previous")).alias("reading"))
-            .dropna(subset="reading")
+            .where(F.col("reading.fetched_at") >= F.col("since"))
+            .withColumn("reading", F.explode(F.array_compact(F.array("reading", "previous"))))
         )
-    chain = range_slices(stack([arrived, *known]).distinct(), ["video_id", "reading"])
-    return (
-        with_previous(chain, ["video_id"], ["reading"], "reading", "previous")
-        .join(touched, "video_id")
-        .where(F.col("reading") >= F.col("earliest"))
-        .drop(SLICE, "earliest", "head")
-        .transform(_dated)
-    )
+    is_anchor = F.col("reading.fetched_at") < F.col("since")
+    return stack(known).select("video_id", "reading", is_anchor.alias("is_anchor"))
+
+
+def _linked(chain: DataFrame) -> DataFrame:
+    links = with_previous(chain, ["video_id"], ["reading"], "reading", "previous")
+    return _dated(links.where(~F.col("is_anchor")).drop("is_anchor"))
 
 
 def _alerts(links: DataFrame) -> DataFrame:
