@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from viewtide.schemas import TABLES
+from viewtide.sources.tables import Star
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
@@ -40,6 +41,12 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_same_star(star: Star, expected: Star) -> None:
+    for name, table in expected.tables().items():
+        assert star.tables()[name].dtypes == table.dtypes
+        assert_rows(star.tables()[name], rows_of(table))
+
+
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.sql.shuffle.partitions": "8",
@@ -70,7 +70,7 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure):
-    """Keep small inputs spread over all partitions and join them by shuffling, as large ones are."""
+    """Spread small inputs over all partitions and join them by shuffling, like large ones."""
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -11,7 +11,9 @@ from itertools import count
 
 from tests import builders as b
 
-TITLES = [None, "", "demo", "Demo ", "SIG: système\td'information", 'l\'"IA"\n🤖', "data science", "Ｚ"]
+TITLES = [
+    None, "", "demo", "Demo ", "SIG: système\td'information", 'l\'"IA"\n🤖', "data science", "Ｚ"
+]
 CHANNEL_TITLES = [None, "", "Hot", "Hot", "Hot", "hot", " Hot", "Géo", "Géo", "🛰", "Ｚ"]
 CHANNEL_IDS = [None, "", "hot", "hot", "hot", "c1", "c2", "c3", "C3"]
 TAGS = [None, "", " ", "gis", " GIS ", "\tgis", "machine learning", "Géomatique", "a|b", *"pqrstu"]
@@ -19,14 +21,16 @@ COUNTS = [None, 0, 0, 1, 7, 7, 60, 900, -3, 2**40]
 GOOD_COUNT_TEXTS = ["0", "7", "7", " 12\t", "+5", "007", str(2**40)]
 BAD_COUNT_TEXTS = [None, "", "-4", "1.0", "1e3", "1 204", "١٢", "9" * 20, "\x0012"]
 DURATIONS = [None, "", "PT", "P1D", "PT4M", "P2DT3H4M5S", "PT1S\n", "pt1s", f"PT{'9' * 19}H"]
-GOOD_TIMES = ["2022-11-30T00:30:00+01:00", "2022-11-30T00:00:00Z", "2024-02-29T23:59:59.123456-05:30"]
+GOOD_TIMES = [
+    "2022-11-30T00:30:00+01:00", "2022-11-30T00:00:00Z", "2024-02-29T23:59:59.123456-05:30"
+]
 BAD_TIMES = [None, "", "2023-02-29T00:00:00Z", "2023-01-01T24:00:00Z", "2023-01-01", "soon"]
 TOPICS = ["GEOMATIQUE", "IA", "DATA"]
 PUBLISHED = [
     *map(b.at, ["2014-12-31 23:59:59", "2015-01-01", "2021-12-31 23:30", "2022-11-29 23:59:59"]),
     *map(b.at, ["2022-11-29 23:59:59.5", "2022-11-30", "2023-03-05", "2026-04-20 12:00"]),
 ]
-STORED = [f"v{number}" for number in range(60)] + ["V1", "v1 ", "é", "Ｚ", "🛰"]
+STORED = [f"v{number}" for number in range(60)] + ["", "V1", "v1 ", "é", "Ｚ", "🛰"]
 NEW = [f"n{number}" for number in range(15)]
 STAMPS = ["20260101_000000", "20260102_000000", "20260102_0000001", "2026: a/b [c] 100%", "z", "é"]
 
@@ -40,11 +44,13 @@ class OddTables:
     def all(self) -> dict[str, list[dict]]:
         term_topics = [*TOPICS, "IA", "ia", "DATA"]
         bounds = [(None, None), (PUBLISHED[1], PUBLISHED[3]), (PUBLISHED[5], None), PUBLISHED[::-7]]
+        # Some facts and links have no catalog row, or none yet.
+        ids = [*STORED, NEW[0], "stray"]
         tables = {
             "dim_video": [b.video(each, **self.described()) for each in STORED],
-            "fact_video_stats": [fact for each in STORED for fact in self.history(each)],
+            "fact_video_stats": [fact for each in ids for fact in self.history(each)],
             "video_topic": [
-                b.link(each, topic) for each in STORED for topic in self.some([*TOPICS, "DATA "], 3)
+                b.link(each, topic) for each in ids for topic in self.some([*TOPICS, "DATA "], 3)
             ],
             "search_terms": [b.term(*numbered) for numbered in enumerate(term_topics)],
             "publication_windows": [
@@ -114,7 +120,7 @@ class OddTables:
         items = []
         for run, kind in sorted([*discoveries, *snapshots, (11, "manual")]):
             faulty = run in (4, 5, 11)
-            ids = [None, "", "unasked", *self.random.sample(STORED + NEW, 50)] + ["v1"] * 30 * faulty
+            ids = [None, "unasked", *self.random.sample(STORED + NEW, 50)] + ["v1"] * 30 * faulty
             items += [self.item(run, kind, each, faulty or each == "unasked") for each in ids]
         return items
 

@@ -32,7 +32,9 @@ def test_overview_counts(spark, data_dir):
         SELECT coalesce(topic, '*'), coalesce(period, '*'), count(*), count(DISTINCT video_id),
                count(DISTINCT channel_title)
         FROM report_rows GROUP BY CUBE (topic, period) HAVING count(*) > 0"""
-    assert_estimates(estimates.approx_overview_counts(spark, data_dir), sql_rows(data_dir, exact), 3)
+    assert_estimates(
+        estimates.approx_overview_counts(spark, data_dir), sql_rows(data_dir, exact), 3
+    )
 
 
 def test_weekly_reach(spark, data_dir):
@@ -60,9 +62,9 @@ def test_view_quantiles(spark, data_dir):
 
 def test_frequent_tags(spark, data_dir):
     sql = f"""
-        WITH {VIDEO_TAGS}
-        SELECT topic, tag, count(*), (SELECT count(*) FROM video_topic t WHERE t.topic = l.topic)
-        FROM video_topic l JOIN video_tags USING (video_id) GROUP BY topic, tag"""
+        WITH {VIDEO_TAGS}, linked AS (FROM video_topic JOIN dim_video USING (video_id))
+        SELECT topic, tag, count(*), (SELECT count(*) FROM linked t WHERE t.topic = l.topic)
+        FROM linked l JOIN video_tags USING (video_id) GROUP BY topic, tag"""
     exact = {row[:2]: row[2:] for row in sql_rows(data_dir, sql)}
     found = {row[:2]: row[2:] for row in rows_of(estimates.approx_frequent_tags(spark, data_dir))}
     assert {key for key, (videos, total) in exact.items() if videos >= 0.02 * total} <= found.keys()
@@ -75,7 +77,9 @@ def test_frequent_tags_stand_out_among_far_more_tags_than_the_sketch_holds(spark
     number = F.col("id")
     rare = [F.concat(F.lit(f"rare {position} "), number) for position in range(8)]
     planted = [F.when(number % step == 0, f"one in {step}") for step in (3, 50, 101)]
-    videos = spark.range(30_000).select(number.alias("video_id"), F.array(*rare, *planted).alias("tags"))
+    videos = spark.range(30_000).select(
+        number.alias("video_id"), F.array(*rare, *planted).alias("tags")
+    )
     found = sketches.frequent_tags(videos, videos.select("video_id", F.lit("IA").alias("topic")))
     counts = dict(rows_of(found.select("tag", "videos")))
     assert counts == pytest.approx({"one in 3": 10_000, "one in 50": 600}, abs=300)
@@ -85,7 +89,9 @@ def test_search_term_cover(spark, data_dir):
     videos_of = brute_force.grouped(
         sql_rows(data_dir, f"WITH {HITS} SELECT term_id, video_id FROM kept_hits")
     )
-    assert_rows(analysis.search_term_cover(spark, data_dir), brute_force.greedy_cover(videos_of, 20))
+    assert_rows(
+        analysis.search_term_cover(spark, data_dir), brute_force.greedy_cover(videos_of, 20)
+    )
 
 
 def test_topic_propagation(spark, data_dir):

@@ -32,7 +32,9 @@ def test_durations_in_the_accepted_form_become_seconds(spark):
 
 
 def test_other_durations_become_null(spark):
-    malformed = [None, "", "long", "461", "P0D", "P1W", "PT1.5S", "pt1s", "-PT1S", "PT1S\n", "PT1S1M"]
+    malformed = [
+        None, "", "long", "461", "P0D", "P1W", "PT1.5S", "pt1s", "-PT1S", "PT1S\n", "PT1S1M"
+    ]
     too_large = [f"PT{2**63}S", f"PT1M{2**63 - 1}S", f"P{2**62}DT"]
     assert_maps(spark, parsing.parse_duration, dict.fromkeys([*malformed, "PT١S", *too_large]))
 
@@ -62,7 +64,9 @@ def test_instants_need_an_offset_and_a_real_time(spark):
 
 def test_dates_must_be_real_and_exactly_written(spark):
     others = [None, "", "2026-06-31", "2026-6-1", "2026-06-01 ", "2026-06-01T00:00:00Z", "2026"]
-    assert_maps(spark, parsing.parse_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(others))
+    assert_maps(
+        spark, parsing.parse_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(others)
+    )
 
 
 def test_the_cutoff_instant_is_after(spark):
@@ -77,7 +81,8 @@ def test_dates_are_taken_in_utc_whatever_the_session_zone(spark):
 
 def test_minutes_take_halves_to_even_like_pandas(spark):
     minutes = spark.range(100_000).select(dates.minutes(F.col("id")).alias("minutes"))
-    assert minutes.toArrow()["minutes"].to_pylist() == list((pd.Series(range(100_000)) / 60).round(1))
+    expected = (pd.Series(range(100_000)) / 60).round(1)
+    assert minutes.toArrow()["minutes"].to_pylist() == list(expected)
 
 
 def test_words_are_runs_of_letters_marks_and_digits(spark):
@@ -91,5 +96,7 @@ def test_words_are_runs_of_letters_marks_and_digits(spark):
 
 
 def test_tags_lose_case_spaces_and_repeats_but_not_tabs(spark):
-    tags = frame(spark, "tags array<string>", [([" GIS", "gis ", None, "", " ", "\tgis"],), (None,)])
+    tags = frame(
+        spark, "tags array<string>", [([" GIS", "gis ", None, "", " ", "\tgis"],), (None,)]
+    )
     assert rows_of(tags.select(text.clean_tags(F.col("tags")))) == [(["gis", "\tgis"],), ([],)]

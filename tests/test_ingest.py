@@ -29,7 +29,9 @@ def test_items_become_catalog_fact_and_link_records(spark):
     batch = discovery_of(spark, [spoken, spoken, silent, b.item(3, 1, "unasked")], topics)
 
     assert_rows(
-        batch.catalog.select("video_id", "title", "duration_sec", "default_language", "region", "tags"),
+        batch.catalog.select(
+            "video_id", "title", "duration_sec", "default_language", "region", "tags"
+        ),
         [("a", "Cartes", 60, "fr", "FR", ["x", "y"]), ("b", "title in run 1", 60, "en", "FR", [])],
     )
     assert_rows(
@@ -88,7 +90,9 @@ class TestSearchPages:
         pages = [b.search_page(number, 1, 1, [], page_no=number) for number in range(1, 6)]
         pages += [b.search_page(9, 1, 1, ["a", "a", "b", "c"], page_no=9)]
         pages += [b.search_page(10, 1, 2, ["a"]), b.search_page(11, 1, 3, ["a"])]
-        terms = b.table(spark, "search_terms", [b.term(1, "IA"), b.term(2, "IA"), b.term(3, "DATA")])
+        terms = b.table(
+            spark, "search_terms", [b.term(1, "IA"), b.term(2, "IA"), b.term(3, "DATA")]
+        )
         wanted = discovery.wanted_videos(b.table(spark, "search_pages", pages), terms, limit=3)
         assert_rows(wanted, [(1, "a", ["DATA", "IA"], 3, 1), (1, "b", ["IA"], 1, 3)])
 
@@ -125,8 +129,8 @@ class TestCatalogSearch:
     def test_filters_are_optional_and_bounds_inclusive(self, found):
         assert found("data science", language="en") == [("c", 1)]
         assert found("data science", region="FR") == [("a", 1)]
-        instant = b.at("2021-01-01")
-        assert found("data science", published_after=instant, published_before=instant) == [("b", 2)]
+        bound = b.at("2021-01-01")
+        assert found("data science", published_after=bound, published_before=bound) == [("b", 2)]
 
     def test_windows_also_hold_videos_from_far_off_years(self, spark):
         years = {"old": "1900", "now": "2020", "far": "2300"}

@@ -16,7 +16,7 @@ from viewtide.models import forecast, segments, themes, topics
 from viewtide.plans import models
 from viewtide.plans.common_sql import CUTOFF, PUB_DATE, REPORT_ROWS
 from viewtide.reports.rows import linked_videos
-from viewtide.sources.tables import read_star
+from viewtide.sources.tables import read_star, read_tables
 
 SPLITS = f"""
     SELECT video_id,
@@ -63,7 +63,9 @@ class TestTopicClassifier:
     def test_test_rows_teach_it_nothing(self, spark):
         rows = [("a", "train", "IA", ["robot"]), ("b", "test", "DATA", ["table"])]
         rows += [("c", "unlabelled", None, [])]
-        videos = b.frame(spark, "video_id string, split string, label string, words array<string>", rows)
+        videos = b.frame(
+            spark, "video_id string, split string, label string, words array<string>", rows
+        )
         predictions = topics.classify(topics.train(videos), videos)
         assert_rows(predictions.select("predicted_topic", "confidence"), [("IA", 1.0)] * 3)
 
@@ -86,11 +88,13 @@ class TestForecast:
         assert np.abs(predicted - actual).mean() <= np.abs(np.median(actual) - actual).mean() / 2
 
     def test_later_counters_do_not_change_it(self, spark, sample_dir):
-        catalog, facts, _ = read_star(spark, sample_dir)
+        catalog, facts = read_tables(spark, sample_dir, "dim_video", "fact_video_stats")
         origin = facts.agg(F.max("snapshot_date")).first()[0] - timedelta(days=7)
         altered = F.when(F.col("snapshot_date") > origin, 0).otherwise(F.col("view_count"))
         expected = rows_of(forecast.forecast(catalog, facts, origin))
-        assert_rows(forecast.forecast(catalog, facts.withColumn("view_count", altered), origin), expected)
+        assert_rows(
+            forecast.forecast(catalog, facts.withColumn("view_count", altered), origin), expected
+        )
 
     def test_awkward_tables(self, spark, awkward_dir):
         tested = models.view_gain_forecast(spark, awkward_dir)
@@ -148,5 +152,7 @@ class TestThemes:
     def test_every_linked_video_counts_under_one_theme(self, spark, awkward_dir):
         counted = models.emerging_themes(spark, awkward_dir).groupBy("topic")
         videos = counted.agg(F.sum(F.col("n_before") + F.col("n_after")).alias("n"))
-        sql = "SELECT topic, count(*) AS n FROM video_topic GROUP BY topic"
+        sql = """
+            SELECT topic, count(*) AS n FROM video_topic JOIN dim_video USING (video_id)
+            GROUP BY topic"""
         assert_matches_sql(videos, awkward_dir, sql)

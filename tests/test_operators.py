@@ -83,7 +83,8 @@ def test_exact_medians_equal_sorting_each_group(spark):
     def value():
         return draw.choice([None, 0, 0, draw.randint(-9, 9), 10**9 + draw.randint(0, 99), 2**50])
 
-    rows = [(draw.choice([0, draw.randrange(150)]), value(), value(), draw.randint(1, 3)) for _ in range(900)]
+    keys = [draw.choice([0, draw.randrange(150)]) for _ in range(900)]
+    rows = [(key, value(), value(), draw.randint(1, 3)) for key in keys]
     rows += [(-1, None, 1, 1), (-1, None, 2, 1), (-1, None, None, 1)]
     groups = defaultdict(list)
     for key, a, b, weight in rows:

@@ -74,7 +74,9 @@ def test_a_key_seen_n_times_in_a_batch_gives_n_minus_one_violations(spark):
     facts = [b.staged_fact(row, "one", "a") for row in (3, 1, 2)] + [b.staged_fact(4, "two", "a")]
     facts += [b.staged_fact(row, "one", None, None) for row in (5, 6)]
     repeats = quality.duplicate_snapshots(staged(spark, [], facts, []))
-    assert_rows(repeats.select("row_id", "value"), [(2, "2026-06-01"), (3, "2026-06-01"), (6, None)])
+    assert_rows(
+        repeats.select("row_id", "value"), [(2, "2026-06-01"), (3, "2026-06-01"), (6, None)]
+    )
 
 
 def test_a_rule_of_ones_own_can_be_added(spark):
@@ -88,7 +90,8 @@ def test_verdicts_count_all_violations_but_list_only_the_first(spark):
     facts = [b.staged_fact(row, "bad", "a", f"2026-06-{row}", views=-row) for row in range(10, 22)]
     batches = staged(spark, [b.staged_video(1, stamp, "a") for stamp in ("bad", "good")], facts, [])
     expected = b.frame(spark, "batch string", [("bad",), ("empty",), ("good",)])
-    verdicts = gate.verdicts(expected, batches, quality.quality_violations(batches)).orderBy("batch")
+    violations = quality.quality_violations(batches)
+    verdicts = gate.verdicts(expected, batches, violations).orderBy("batch")
 
     assert rows_of(verdicts.select("dim_rows", "fact_rows", "violations", "passed")) == [
         (1, 12, 12, False),

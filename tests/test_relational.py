@@ -1,12 +1,12 @@
-"""Export and import, against an in-memory database inside the test's own process."""
+"""Export and import, against a database inside the test's own process."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as b
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, assert_same_star, rows_of
 from viewtide.jobs import relational
-from viewtide.schemas import FACT_TABLE
+from viewtide.schemas import CATALOG_TABLE, FACT_TABLE
 from viewtide.sources.jdbc import Database, query
 
 FACTS = [b.fact("a", 1, 2**62, None), b.fact("a", 2), b.fact("a", 3)]
@@ -21,7 +21,9 @@ def test_connection_settings_come_from_the_configuration(spark, configure):
     with pytest.raises(RuntimeError, match="spark.viewtide.jdbc.url"):
         Database.from_config(spark)
     # The address and the password are made up, and no connection is opened.
-    settings = {"url": "jdbc:postgresql://db.invalid/videos", "password": "made-up", "numPartitions": "3"}
+    settings = {
+        "url": "jdbc:postgresql://db.invalid/videos", "password": "made-up", "numPartitions": "3"
+    }
     configure({f"spark.viewtide.jdbc.{key}": value for key, value in settings.items()})
     database = Database.from_config(spark)
     assert settings.items() <= database.options.items()
@@ -35,12 +37,27 @@ def test_a_later_export_updates_the_catalog_and_adds_only_what_is_missing(spark,
     videos = [b.video("a", title=None, tags=None), videos[1], b.video("n", first_seen_at=None)]
     later = b.star(spark, videos, FACTS, [b.link("a"), b.link("a", "IA ")])
     relational.export_star(later, database)
-    for exported, wanted in zip(relational.import_star(database), later):
-        assert exported.dtypes == wanted.dtypes
-        assert_rows(exported, rows_of(wanted))
+    assert_same_star(relational.import_star(database), later)
 
 
-def test_a_write_that_is_repeated_after_its_commit_inserts_nothing_twice(spark, database, monkeypatch):
+def test_tables_of_another_origin_are_read_in_parallel_and_whole(spark, database):
+    ids = ["", "-x", "0", "a", "A", "b", "Z", "é", "'"]
+    videos = [b.video(each, published_at=b.at(f"201{n}-01-01")) for n, each in enumerate(ids)]
+    star = b.star(spark, videos, FACTS, list(map(b.link, ids)))
+    foreign = star.tables() | {
+        CATALOG_TABLE: star.catalog.withColumn("tags", F.to_json("tags")),
+        FACT_TABLE: star.facts.withColumn("id", 100 * F.dayofmonth("snapshot_date")),
+    }
+    for name, rows in foreign.items():
+        rows.write.option("createTableColumnTypes", "video_id VARCHAR(20)").jdbc(database.url, name)
+
+    imported = relational.import_star(database)
+    assert_same_star(imported, star)
+    for rows in imported.tables().values():
+        assert rows.select(F.spark_partition_id()).distinct().count() >= 3
+
+
+def test_a_write_repeated_after_its_commit_inserts_nothing_twice(spark, database, monkeypatch):
     append = Database.append
 
     def append_one_day_twice(self, table, rows):
@@ -56,7 +73,7 @@ def test_a_write_that_is_repeated_after_its_commit_inserts_nothing_twice(spark,
 
 def test_date_bounds_are_inclusive_and_applied_by_the_database(spark, database, capsys):
     relational.export_table(FACT_TABLE, b.table(spark, FACT_TABLE, FACTS), database)
-    one_day = relational.import_facts(database, b.day(2), b.day(2), split_by="snapshot_date")
+    one_day = relational.import_facts(database, b.day(2), b.day(2))
     assert_rows(one_day, [("a", b.day(2), 10, 1, 0)])
     assert relational.import_facts(database, last=b.day(2)).count() == 2
     one_day.explain("formatted")

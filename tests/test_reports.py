@@ -71,20 +71,23 @@ def test_daily_totals_are_in_date_order_and_include_unlinked_videos(spark, data_
 
 
 def test_lists_come_in_their_order(spark, data_dir):
-    assert rows_of(reports.distinct_topics(spark, data_dir)) == [("DATA",), ("GEOMATIQUE",), ("IA",)]
-    assert [row[:2] for row in rows_of(reports.top_channels(spark, data_dir))] == [(1, "A"), (2, "B")]
+    topics = rows_of(reports.distinct_topics(spark, data_dir))
+    assert topics == [("DATA",), ("GEOMATIQUE",), ("IA",)]
+    channels = rows_of(reports.top_channels(spark, data_dir))
+    assert [row[:2] for row in channels] == [(1, "A"), (2, "B")]
     history = rows_of(reports.video_history(spark, data_dir, video_id="both"))
     assert [row[1:4] for row in history] == [(1, b.day(1), 90), (2, b.day(2), 100)]
 
 
 def test_titles_of_one_channel_break_ties_by_id_and_topic(spark, data_dir):
-    ranked = reports.titles_by_views(spark, data_dir, channel="A").select("place", "video_id", "topic")
-    assert_rows(ranked, [(1, "both", "DATA"), (2, "both", "IA"), (3, "twin", "IA")])
+    ranked = reports.titles_by_views(spark, data_dir, channel="A")
+    expected = [(1, "both", "DATA"), (2, "both", "IA"), (3, "twin", "IA")]
+    assert_rows(ranked.select("place", "video_id", "topic"), expected)
 
 
 def test_a_shared_title_resolves_to_the_lowest_id(spark, data_dir):
-    card = reports.video_card(spark, data_dir, title="Maps").select("video_id", "topic", "candidates")
-    assert_rows(card, [("both", "DATA", 2)])
+    card = reports.video_card(spark, data_dir, title="Maps")
+    assert_rows(card.select("video_id", "topic", "candidates"), [("both", "DATA", 2)])
     assert reports.video_card(spark, data_dir, title="Maps", channel="B").isEmpty()
 
 

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests import builders as b
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, assert_same_star, rows_of
 from viewtide.jobs import responses, runs
 from viewtide.jobs.load import BlockedBatchError, read_log
 from viewtide.sources.editions import Draft
@@ -59,8 +59,7 @@ def all_at_once(spark, input_dir, tmp_path_factory):
 
 
 def assert_same_tables(spark, path, other_path):
-    for table, other in zip(read_star(spark, path), read_star(spark, other_path)):
-        assert_rows(table, rows_of(other))
+    assert_same_star(read_star(spark, path), read_star(spark, other_path))
 
 
 def test_runs_apply_in_order(spark, all_at_once):
@@ -74,7 +73,10 @@ def test_runs_apply_in_order(spark, all_at_once):
     ]
     assert_rows(
         read_star(spark, path).catalog.select("video_id", "title", "category_id", "first_seen_at"),
-        [("old", "title in run 2", "27", b.at("2026-01-01")), ("new", "title in run 10", "28", NOW)],
+        [
+            ("old", "title in run 2", "27", b.at("2026-01-01")),
+            ("new", "title in run 10", "28", NOW),
+        ],
     )
 
 
@@ -138,12 +140,16 @@ def test_an_unknown_run_is_an_error(spark, input_dir, new_warehouse):
 def test_responses_load_once_and_unreadable_pages_are_kept_aside(spark, tmp_path, new_warehouse):
     body = json.dumps({"items": [{"id": "old", "statistics": {"viewCount": 8}}, {"id": "other"}]})
     # The second page is cut off on purpose.
-    pages = [b.detail_page(1, 30, body), b.detail_page(2, 30, body[:-1]), b.detail_page(3, 31, body)]
+    pages = [
+        b.detail_page(1, 30, body), b.detail_page(2, 30, body[:-1]), b.detail_page(3, 31, body)
+    ]
     input_dir, path = b.write_tables(tmp_path, detail_pages=pages), new_warehouse()
     entries = responses.backfill_responses(spark, input_dir, path)
-    assert [(entry.status, entry.facts_added) for entry in entries] == [("loaded", 1), ("loaded", 0)]
+    assert [(each.status, each.facts_added) for each in entries] == [("loaded", 1), ("loaded", 0)]
     assert responses.backfill_responses(spark, input_dir, path) == []
 
     edition = open_warehouse(spark, path)
     assert_rows(responses.recovered_facts(edition), [("old", b.day(1), 8, None, None, 30)])
-    assert_rows(edition.read(responses.UNREADABLE_TABLE).select("page_id", "body"), [(2, body[:-1])])
+    assert_rows(
+        edition.read(responses.UNREADABLE_TABLE).select("page_id", "body"), [(2, body[:-1])]
+    )

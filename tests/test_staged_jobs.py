@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests import builders as b
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, assert_same_star
 from viewtide.jobs import staged
 from viewtide.jobs.load import BlockedBatchError
 from viewtide.sources.staging import Staging
@@ -51,11 +51,11 @@ def test_records_of_an_array_file_apply_in_file_order_and_twice_is_once(spark, s
     videos = [b.staged_video(0, "", "a", title=f"é{n}", category_id=str(n)) for n in range(50)]
     drop_batch(staging, "1", videos)
     assert staged.load_newest(spark, staging, store).videos_added == 1
-    once = [rows_of(table) for table in read_star(spark, store)]
+    once = read_star(spark, store)
     again = staged.load_newest(spark, staging, store)
 
     assert (again.videos_added, again.facts_added, again.links_added) == (0, 0, 0)
-    assert [rows_of(table) for table in read_star(spark, store)] == once
+    assert_same_star(read_star(spark, store), once)
     assert_rows(read_star(spark, store).catalog.select("title", "category_id"), [("é49", "0")])
 
 
@@ -63,7 +63,7 @@ def test_one_violation_keeps_the_whole_batch_out(spark, staging, store):
     drop_batch(staging, "1", links=[b.staged_link(0, "", "a", "COOKING")])
     with pytest.raises(BlockedBatchError, match="topic = COOKING"):
         staged.load_newest(spark, staging, store)
-    assert all(table.isEmpty() for table in read_star(spark, store))
+    assert all(table.isEmpty() for table in read_star(spark, store).tables().values())
 
 
 def test_validation_lists_twenty_violations_and_counts_the_rest(spark, staging):
@@ -89,7 +89,8 @@ def test_a_mistyped_value_is_fatal_rather_than_null(spark, staging, store):
 def test_a_backfill_takes_up_only_what_is_new(spark, staging, store):
     drop_batch(staging, "1", facts=[b.staged_fact(0, "", "a", views=None)])
     drop_batch(staging, "2")
-    assert [entry.status for entry in staged.backfill(spark, staging, store)] == ["blocked", "loaded"]
+    entries = staged.backfill(spark, staging, store)
+    assert [entry.status for entry in entries] == ["blocked", "loaded"]
     drop_array(staging, "dim_video", "3", [b.staged_video(0, "", "a"), b.staged_video(0, "", "b")])
     (entry,) = staged.backfill(spark, staging, store)
     assert (entry.name, entry.videos_added, entry.videos_matched) == ("3", 1, 1)

@@ -131,14 +131,18 @@ class TestSnapshotStream:
         assert_rows(self.log(spark, store), [("9", "blocked", 1, 0), ("10", "loaded", 0, 1)])
         assert_rows(read_star(spark, store).facts, [("a", b.day(1), 7, 1, 0)])
 
-    def test_crashes_and_replayed_files_add_nothing_twice(self, spark, tmp_path, store, monkeypatch):
+    def test_crashes_and_replayed_files_add_nothing_twice(
+        self, spark, tmp_path, store, monkeypatch
+    ):
         landing = tmp_path / "landing"
 
         def resume():
             return loads.start_snapshot_stream(spark, landing, store)
 
         for run, late_day in ((1, 5), (2, -400)):
-            land_runs(b.table(spark, "video_items", [b.item(run, run, "a", "3", late_day)]), landing)
+            land_runs(
+                b.table(spark, "video_items", [b.item(run, run, "a", "3", late_day)]), landing
+            )
             run_until_crash(monkeypatch, resume, after_publishing=run == 2)
             (part,) = Path(landing).glob(f"run_{run}.json/part-*")
             shutil.copy(part, part.with_name("part-again.json"))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as b
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, assert_same_star, rows_of
 from viewtide import session
+from viewtide.reports.rows import report_rows
 from viewtide.schemas import CATALOG_TABLE, FACT_TABLE, STAR
 from viewtide.sources import warehouse
 from viewtide.sources.editions import ConcurrentWriteError, newest_edition
@@ -54,7 +55,9 @@ class TestEditions:
         draft.append("numbers", spark.range(3))
         draft = draft.publish().draft()
         with pytest.raises(Exception, match="on purpose"):
-            draft.rewrite("numbers", draft.read("numbers").where("raise_error('on purpose') IS NULL"))
+            draft.rewrite(
+                "numbers", draft.read("numbers").where("raise_error('on purpose') IS NULL")
+            )
         assert newest_edition(spark, tmp_path).read("numbers").count() == 3
 
 
@@ -63,15 +66,24 @@ class TestWarehouse:
         with pytest.raises(FileNotFoundError):
             warehouse.open_warehouse(spark, str(tmp_path))
         warehouse.create_warehouse(spark, str(tmp_path))
-        tables = read_star(spark, str(tmp_path))
-        assert [(table.schema, table.count()) for table in tables] == [(s, 0) for s in STAR.values()]
+        for name, table in read_star(spark, str(tmp_path)).tables().items():
+            assert (table.schema, table.count()) == (STAR[name], 0)
 
     def test_setting_up_again_keeps_the_rows_for_a_later_session(self, spark, tmp_path, history):
-        first = warehouse.create_warehouse(spark, str(tmp_path / "old"), history)
-        assert warehouse.create_warehouse(spark, str(tmp_path / "old"), history).number == first.number
-        elsewhere = shutil.copytree(tmp_path / "old", tmp_path / "new")
-        for stored, given in zip(read_star(spark.newSession(), str(elsewhere)), history):
-            assert_rows(stored, rows_of(given))
+        first, second = (
+            warehouse.create_warehouse(spark, tmp_path / "a", history) for _ in range(2)
+        )
+        assert second.number == first.number
+        elsewhere = shutil.copytree(tmp_path / "a", tmp_path / "b")
+        assert_same_star(read_star(spark.newSession(), str(elsewhere)), history)
+
+    def test_newest_facts_stay_current_so_reports_skip_the_history(self, spark, tmp_path, history):
+        warehouse.create_warehouse(spark, tmp_path, history)
+        add_fact(spark, tmp_path, "2026-06-09", views=90)
+        add_fact(spark, tmp_path, "2026-06-05", views=50)
+        star = read_star(spark, tmp_path)
+        assert_rows(star.latest(), [("a", b.day(9), 90, 1, 0)])
+        assert not [file for file in report_rows(star).inputFiles() if FACT_TABLE in file]
 
     def test_adding_a_day_does_not_open_the_others(self, spark, tmp_path, history):
         warehouse.create_warehouse(spark, str(tmp_path), history)
@@ -100,10 +112,14 @@ class TestWarehouse:
 
     def test_merging_again_changes_nothing_not_even_first_seen_at(self, spark, tmp_path, history):
         edition = warehouse.create_warehouse(spark, str(tmp_path), history)
-        records = [b.staged_video(1, "s", "a", title=None, category_id="9"), b.staged_video(2, "s", "n")]
+        records = [
+            b.staged_video(1, "s", "a", title=None, category_id="9"), b.staged_video(2, "s", "n")
+        ]
         for loaded_at in (b.at("2026-07-01"), b.at("2026-08-01")):
             draft = edition.draft()
-            warehouse.merge_catalog(draft, b.table(spark, "staged_dim", records), ["row_id"], loaded_at)
+            warehouse.merge_catalog(
+                draft, b.table(spark, "staged_dim", records), ["row_id"], loaded_at
+            )
             edition = draft.publish()
             assert_rows(
                 edition.read(CATALOG_TABLE).select("title", "category_id", "first_seen_at"),

@@ -34,7 +34,7 @@ def engagement_by_duration(rows: DataFrame) -> DataFrame:
 
     def per_view(counter: str) -> Column:
         usable = F.col(counter).isNotNull() & (F.col("view_count") > 0)
-        return F.sum(F.when(usable, F.col(counter))) / F.sum(F.when(usable, F.col("view_count")))
+        return F.avg(F.when(usable, F.col(counter))) / F.avg(F.when(usable, F.col("view_count")))
 
     return rows.groupBy(*GROUP, band.alias("length_band")).agg(
         F.count("*").alias("n"),

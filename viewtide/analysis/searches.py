@@ -80,7 +80,9 @@ def rank_changes(pages: DataFrame) -> DataFrame:
                 "entered": F.size(F.array_except(now, before)).cast("long"),
                 "dropped": F.size(F.array_except(before, now)).cast("long"),
                 "stayed": F.size(stayed).cast("long"),
-                "mean_move": F.try_divide(F.aggregate(stayed, F.lit(0.0), add_move), F.size(stayed)),
+                "mean_move": F.try_divide(
+                    F.aggregate(stayed, F.lit(0.0), add_move), F.size(stayed)
+                ),
             }
         )
         .drop("hits", "previous_hits")

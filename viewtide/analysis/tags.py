@@ -53,6 +53,8 @@ def propagate_topics(
     score of its videos, and then an unlinked video the mean score of its tags. The linked videos'
     part in a tag never changes, so it is summed once and the steps touch unlinked videos only.
     """
+    if steps < 1:
+        raise ValueError("Propagation needs at least one step")
     scores = [f"score_{position}" for position in range(len(topics))]
     known = (
         links.where(F.col("topic").isin(*topics))

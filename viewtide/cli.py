@@ -60,8 +60,26 @@ ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name"},
     "output": {"help": "write Parquet to this new folder instead of showing the first rows"},
     "bind": {"nargs": 2, "action": "append", "metavar": ("NAME", "VALUE")},
+    "published_after": {"type": instant},
+    "published_before": {"type": instant},
 }
 
+# Options of run-query. Each is passed on to the query only if it is given.
+QUERY_OPTIONS = (
+    "cutoff",
+    "topics",
+    "channel",
+    "title",
+    "video_id",
+    "limit",
+    "query",
+    "language",
+    "region",
+    "published_after",
+    "published_before",
+    "model_dir",
+)
+
 
 def init(spark, warehouse_dir, history=None, in_place=False):
     """Create the warehouse tables that are absent."""
@@ -151,7 +169,9 @@ def pull_facts(spark, first=None, last=None, output=None):
 
 def watch_runs(spark, landing_dir, warehouse_dir, every=None, files_per_trigger=None):
     """Load snapshot runs as their files arrive."""
-    stream = loads.start_snapshot_stream(spark, landing_dir, warehouse_dir, every, files_per_trigger)
+    stream = loads.start_snapshot_stream(
+        spark, landing_dir, warehouse_dir, every, files_per_trigger
+    )
     stream.awaitTermination()
 
 
@@ -181,40 +201,41 @@ def show(spark, published_dir, table, output=None):
     _present(newest_edition(spark, published_dir).read(table), output)
 
 
-def run_query(
-    spark,
-    name,
-    data_dir,
-    output=None,
-    topics=None,
-    channel=None,
-    title=None,
-    video_id=None,
-    query=None,
-    limit=None,
-):
+def run_query(spark, name, data_dir, output=None, **options):
     """Run a named query."""
-    options = dict(
-        topics=topics, channel=channel, title=title, video_id=video_id, query=query, limit=limit
-    )
-    given = {option: value for option, value in options.items() if value is not None}
-    if unknown := given.keys() - inspect.signature(QUERIES[name]).parameters.keys():
+    if unknown := options.keys() - inspect.signature(QUERIES[name]).parameters.keys():
         raise SystemExit(f"{name} takes no {', '.join(sorted(unknown))}")
-    _present(QUERIES[name](spark, data_dir, **given), output)
+    _present(QUERIES[name](spark, data_dir, **options), output)
 
 
 def sql(spark, data_dir, statement, bind=None, output=None):
     """Run SQL over {dim_video}, {fact_video_stats} and {video_topic}, with :name parameters."""
-    tables = dict(zip(schemas.STAR, read_star(spark, data_dir)))
-    _present(query(statement, dict(bind or []), **tables), output)
+    _present(query(statement, dict(bind or []), **read_star(spark, data_dir).tables()), output)
 
 
 COMMANDS = (
-    *(init, discover, snapshot, catch_up, recover),
-    *(extract, validate, load, backfill),
-    *(watch_runs, watch_staging, watch_items, watch_links),
-    *(export_db, import_db, pull_facts),
-    *(refresh, run_query, sql, show, log, compact),
+    init,
+    discover,
+    snapshot,
+    catch_up,
+    recover,
+    extract,
+    validate,
+    load,
+    backfill,
+    watch_runs,
+    watch_staging,
+    watch_items,
+    watch_links,
+    export_db,
+    import_db,
+    pull_facts,
+    refresh,
+    run_query,
+    sql,
+    show,
+    log,
+    compact,
 )
 
 
@@ -229,27 +250,36 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    parser.add_argument(f"--{name.replace('_', '-')}", default=default, **ARGUMENTS.get(name, {}))
+
+
+def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
+    _, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        if parameter.kind is parameter.VAR_KEYWORD:
+            for option in QUERY_OPTIONS:
+                _add_option(parser, option, argparse.SUPPRESS)
+        elif parameter.default is parameter.empty:
+            parser.add_argument(parameter.name, **ARGUMENTS.get(parameter.name, {}))
+        else:
+            _add_option(parser, parameter.name, parameter.default)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("viewtide", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
+    query_list = "\n".join(f"{name}: {_summary(each)}" for name, each in QUERIES.items())
     for command in COMMANDS:
         subcommand = subcommands.add_parser(
             command.__name__.replace("_", "-"),
             help=_summary(command),
             description=_summary(command),
+            epilog=query_list if command is run_query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subcommand.set_defaults(command=command)
-        if command is run_query:
-            subcommand.epilog = "\n".join(f"{name}: {_summary(q)}" for name, q in QUERIES.items())
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            details = ARGUMENTS.get(parameter.name, {})
-            if parameter.default is parameter.empty:
-                subcommand.add_argument(parameter.name, **details)
-            else:
-                flag = f"--{parameter.name.replace('_', '-')}"
-                subcommand.add_argument(flag, default=parameter.default, **details)
+        _add_arguments(subcommand, command)
     return parser
 
 

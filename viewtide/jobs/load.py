@@ -145,7 +145,7 @@ class Load:
     def gate(self, kind: str, batches: Batches, violations: DataFrame) -> None:
         """Judge the batches of one kind, and accept the records of those without violations.
 
-        Pass ``batches`` that are stored, not a plan, so that the rows written are the very rows checked.
+        Pass stored ``batches``, not a plan, so that the rows written are the very rows checked.
         """
         positions = [(n,) for n, batch in enumerate(self.ids, start=1) if batch.kind == kind]
         expected = small_table(self.spark, positions, schemas.record(batch=LONG))
@@ -191,9 +191,10 @@ class Load:
             changes.append(self._catalog_changes(records.catalog, label))
         after_step("catalog")
 
-        # Behind the gate no batch has two different rows for one key, so its position is order enough.
+        # Behind the gate no batch has two different rows for a key, so the batch alone orders them.
         facts = warehouse.add_facts(self.draft, records.facts, ["batch"], label)
-        changes.append(_figures(facts, facts_added=F.count("*"), views_added=F.sum("view_count")))
+        views = F.try_sum("view_count")
+        changes.append(_figures(facts, facts_added=F.count("*"), views_added=views))
         after_step("facts")
 
         if records.links is not None:

@@ -91,7 +91,9 @@ def discovery_batches(
     region: str | None = None,
 ) -> Batches:
     """The records of some discovery runs, or of all for ``None``, computed once and stored."""
-    pages, terms, items = read_tables(spark, input_dir, "search_pages", "search_terms", "video_items")
+    pages, terms, items = read_tables(
+        spark, input_dir, "search_pages", "search_terms", "video_items"
+    )
     if run_ids is not None:
         pages = pages.where(F.col("run_id").isin(*run_ids))
     answers = _of_runs(items, DISCOVERY, run_ids)

@@ -6,18 +6,21 @@ With so few features the model is solved from normal equations, in one pass.
 """
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.analysis.history import WEEK, list_median, video_days, views_on, with_views
+from viewtide.analysis.history import WEEK, video_days, views_on, with_views
 from viewtide.functions.dates import utc_date
 from viewtide.session import checkpoint
 
 # Audiences drift, so the model learns from the weeks before the origin and not from all time.
 HISTORY_DAYS = 12 * WEEK
+# Growth is measured over this many of the last readings.
+SPANS = (1, 3, 7, 14)
 # The logarithm of the largest 64-bit counter: no forecast can be higher.
 MAX_LOG_GAIN = 43.7
 
@@ -30,20 +33,21 @@ def _log(number: Column) -> Column:
 def _features() -> Column:
     """What is known about a video on the day of a reading. No window looks ahead."""
 
-    def weekly_pace(days: int) -> Column:
-        recent = video_days().rangeBetween(1 - days, 0)
-        return WEEK * F.try_divide(F.sum("gain").over(recent), F.sum("days").over(recent))
+    def weekly_pace(readings_back: int) -> Column:
+        gain, days = (
+            value - F.lag(value, readings_back).over(video_days())
+            for value in (F.col("view_count"), F.unix_date("snapshot_date"))
+        )
+        return WEEK * F.try_divide(gain, days)
 
-    daily_paces = F.collect_list(F.try_divide("gain", "days"))
-    usual_pace = WEEK * list_median(daily_paces.over(video_days().rowsBetween(1 - WEEK, 0)))
-    growth = [
-        _log(F.coalesce(pace, usual_pace))
-        for pace in (usual_pace, weekly_pace(3), weekly_pace(WEEK), weekly_pace(3 * WEEK))
-    ]
+    # Where the history is too short for a span, the next shorter one stands in.
+    paces = list(accumulate(map(weekly_pace, SPANS), lambda shorter, own: F.coalesce(own, shorter)))
+    # The lowest pace is the one that a single spike distorts least.
+    growth = [_log(pace) for pace in (*paces, F.least(*paces))]
     age = F.greatest(F.datediff("snapshot_date", "pub_date"), F.lit(1))
     standing = [_log(F.col("view_count")), _log(age), _log(WEEK * F.col("view_count") / age)]
     # A first reading shows no growth yet, so there its standing gets weights of its own.
-    is_first = F.col("gain").isNull().cast("double")
+    is_first = paces[0].isNull().cast("double")
     return F.array(*growth, *standing, is_first, *[is_first * value for value in standing])
 
 
@@ -57,10 +61,7 @@ def forecast(catalog: DataFrame, facts: DataFrame, origin: date) -> DataFrame:
     )
     published = catalog.select("video_id", utc_date("published_at").alias("pub_date"))
     readings = checkpoint(
-        past.join(published, "video_id", "left")
-        .withColumn("gain", F.col("view_count") - F.lag("view_count").over(video_days()))
-        .withColumn("days", F.datediff("snapshot_date", F.lag("snapshot_date").over(video_days())))
-        .select(
+        past.join(published, "video_id", "left").select(
             "video_id",
             "snapshot_date",
             F.col("view_count").alias("origin_views"),

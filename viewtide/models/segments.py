@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.medians import exact_medians
-from viewtide.reports.rows import latest_snapshot
 from viewtide.session import checkpoint
 from viewtide.settings import CUTOFF
+from viewtide.sources.tables import Star
 
 SEED = 7
 
 
-def channel_profiles(catalog: DataFrame, facts: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Per channel id: measured videos, their median views and the share published after the cutoff."""
+def channel_profiles(star: Star, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Per channel id: its measured videos, their median views, and the share after the cutoff."""
     videos = (
-        catalog.where(F.col("channel_id").isNotNull())
-        .join(latest_snapshot(facts), "video_id")
+        star.catalog.where(F.col("channel_id").isNotNull())
+        .join(star.latest(), "video_id")
         .where(F.col("view_count") >= 0)
     )
     medians = exact_medians(videos, ["channel_id"], {"views": F.col("view_count")})
@@ -40,9 +40,7 @@ def with_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     scales = profiles.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
     if not any(spread for _, spread in scales):
         return profiles.withColumn("segment", F.lit(1))
-    point = [
-        (axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales)
-    ]
+    point = [(axis - mean) / spread for axis, (mean, spread) in zip(axes, scales) if spread]
     points = profiles.withColumn("features", array_to_vector(F.array(*point)))
     model = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01).fit(points)
 

@@ -2,29 +2,36 @@
 
 A topic's vocabulary is its most frequent *distinctive* words: those far more common in it than in
 the other topics. That removes stop words and stock phrases in any language without a word list.
-Videos are then clustered by their vocabulary words with spherical k-means, and each cluster is a
-theme, named after the words at its centre. Dates play no part in the learning.
+A video's *wording* is its set of vocabulary words, and spherical k-means clusters the wordings.
+Each cluster is a theme, named after the words at its centre. Dates play no part in the learning.
+
+The k-means steps are joins and aggregates, so all topics are clustered in the same passes. They
+start from the most frequent wordings, which makes the themes the same from one run to the next.
 """
 
+import math
 from collections import defaultdict
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.dates import period_counts
-from viewtide.functions.text import video_words
-from viewtide.operators.joins import lookup
-from viewtide.operators.merge import stack
+from viewtide.functions.text import joined, or_empty, video_words
 from viewtide.operators.ordering import top_per_group
-from viewtide.session import checkpoint, concurrently
+from viewtide.schemas import DOUBLE, INT, TEXT, record
+from viewtide.session import checkpoint, small_table, work_table
 
-SEED = 7
 VOCABULARY_SIZE = 200
 MIN_VIDEOS_PER_WORD = 3
 MIN_DISTINCTIVENESS = 3
+
+# Cosine similarities: the most between two starting points, the least for joining a theme.
+MAX_SEED_SIMILARITY = 0.5
+MIN_SIMILARITY = 0.2
+SEED_CANDIDATES = 200
+STEPS = 2
+CENTRES = record(topic=TEXT, theme_no=INT, word=TEXT, weight=DOUBLE)
+
 WORDS_IN_NAME = 3
 NO_THEME = "(none)"
 
@@ -33,86 +40,134 @@ MIN_Z_SCORE = 3
 NEW_FROM_GROWTH = 10
 
 
-def emerging_themes(linked: DataFrame, themes_per_topic: int = 16) -> DataFrame:
+def emerging_themes(linked: DataFrame, themes_per_topic: int = 20) -> DataFrame:
     """One row per topic and theme: its videos and shares in both periods, and its ``trend``.
 
     ``linked`` has one row per video and topic. Each counts under exactly one theme, or under
-    ``(none)`` if it has no vocabulary word. ``trend`` is new, growing, steady or fading.
+    ``(none)`` if it is close to none. ``trend`` is new, growing, steady or fading.
     """
     videos = checkpoint(linked.select("topic", "period", "pub_date", video_words().alias("words")))
-    vocabularies = defaultdict(list)
-    for entry in _distinctive_words(videos).orderBy("position", "word").collect():
-        vocabularies[entry.topic].append(entry.word)
-
-    def themed(topic: str) -> DataFrame:
-        return _cluster(videos.where(F.col("topic") == topic), vocabularies[topic], themes_per_topic)
-
-    wordless = _by_wording(videos.where(~F.col("topic").isin(*vocabularies)), [])
-    groups = concurrently(linked.sparkSession, themed, vocabularies)
+    vocabulary = work_table(_distinctive_words(videos))
+    wordings = checkpoint(_wordings(videos, vocabulary))
+    centres = _seeds(wordings, themes_per_topic)
+    for _ in range(STEPS):
+        centres = work_table(_centres(_assigned(wordings, centres)))
+    totals = [
+        F.min("first_published").alias("first_published"),
+        *[F.sum(count).alias(count) for count in ("n_before", "n_after")],
+    ]
     return _with_trends(
-        stack([wordless.withColumn("theme", F.lit(NO_THEME)), *groups])
-        .groupBy("topic", "theme")
-        .agg(
-            F.min("first_published").alias("first_published"),
-            *[F.sum(count).alias(count) for count in ("n_before", "n_after")],
-        )
+        _assigned(wordings, centres)
+        .groupBy("topic", "theme_no")
+        .agg(*totals)
+        .join(_names(centres, vocabulary), ["topic", "theme_no"], "left")
+        .groupBy("topic", F.coalesce("theme", F.lit(NO_THEME)).alias("theme"))
+        .agg(*totals)
     )
 
 
 def _distinctive_words(videos: DataFrame) -> DataFrame:
-    """Each topic's vocabulary, with the ``position`` that a word has in its texts on average."""
+    """One row per topic with its ``vocabulary``, in the order in which texts tend to use it."""
     sizes = videos.groupBy("topic").agg(F.count("*").alias("size"))
-    sizes = sizes.withColumn("other_size", F.sum("size").over(Window.partitionBy()) - F.col("size"))
-    usage = (
+    size_of = sizes.agg(F.map_from_entries(F.collect_list(F.struct("topic", "size")))).scalar()
+    size = size_of[F.col("topic")]
+    uses_elsewhere = F.sum("uses").over(Window.partitionBy("word")) - F.col("uses")
+    share_elsewhere = F.try_divide("uses_elsewhere", sizes.agg(F.sum("size")).scalar() - size)
+    distinctive = (
         videos.select("topic", F.posexplode("words").alias("position", "word"))
         .where(F.col("word").rlike(r"\p{L}"))
         .groupBy("topic", "word")
         .agg(F.count("*").alias("uses"), F.avg("position").alias("position"))
-        .withColumn("other_uses", F.sum("uses").over(Window.partitionBy("word")) - F.col("uses"))
+        .withColumn("uses_elsewhere", uses_elsewhere)
+        .where(F.col("uses") >= MIN_VIDEOS_PER_WORD)
+        .where(F.col("uses") / size >= MIN_DISTINCTIVENESS * F.coalesce(share_elsewhere, F.lit(0)))
     )
-    elsewhere = F.coalesce(F.try_divide("other_uses", "other_size"), F.lit(0.0))
-    distinctive = lookup(usage.where(F.col("uses") >= MIN_VIDEOS_PER_WORD), sizes, ["topic"]).where(
-        F.col("uses") / F.col("size") >= MIN_DISTINCTIVENESS * elsewhere
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return (
+        top_per_group(distinctive, ["topic"], [F.desc("uses"), "word"], VOCABULARY_SIZE)
+        .groupBy("topic")
+        .agg(in_order.alias("vocabulary"))
     )
-    return top_per_group(distinctive, ["topic"], [F.desc("uses"), "word"], VOCABULARY_SIZE)
 
 
-def _by_wording(videos: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Videos counted by their set of vocabulary words, which is all that k-means sees of them."""
-    wording = F.array_intersect("words", F.lit(vocabulary).cast("array<string>"))
-    return videos.groupBy("topic", F.sort_array(wording).alias("words")).agg(
-        *period_counts(), F.count("*").alias("videos"), F.min("pub_date").alias("first_published")
+def _wordings(videos: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Videos counted by their wording, which is all that the clustering sees of them."""
+    wording = F.sort_array(F.array_intersect(or_empty(F.col("vocabulary")), "words"))
+    return (
+        videos.join(vocabulary, "topic", "left")
+        .groupBy("topic", wording.alias("words"))
+        .agg(*period_counts(), F.min("pub_date").alias("first_published"))
+        .withColumn("videos", F.col("n_before") + F.col("n_after"))
     )
 
 
-def _cluster(videos: DataFrame, vocabulary: list[str], themes: int) -> DataFrame:
-    wordings = checkpoint(_by_wording(videos, vocabulary))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    points = encoder.transform(wordings.where(F.size("words") > 0))
-    model = KMeans(k=themes, seed=SEED, distanceMeasure="cosine", weightCol="videos").fit(points)
-    names = F.lit([_name(centre, vocabulary) for centre in model.clusterCenters()])
-    return stack(
-        [
-            model.transform(points).select(*wordings.columns, F.get(names, "prediction").alias("theme")),
-            wordings.where(F.size("words") == 0).withColumn("theme", F.lit(NO_THEME)),
-        ]
+def _seeds(wordings: DataFrame, themes_per_topic: int) -> DataFrame:
+    """Starting centres: each topic's most frequent wordings that do not resemble one another."""
+    frequent_first = [F.desc("videos"), "words"]
+    worded = wordings.where(F.size("words") > 0)
+    candidates = top_per_group(worded, ["topic"], frequent_first, SEED_CANDIDATES).collect()
+    seeds = defaultdict(list)
+    for candidate in sorted(candidates, key=lambda row: row.place):
+        words, chosen = set(candidate.words), seeds[candidate.topic]
+        similarities = (len(words & seed) / math.sqrt(len(words) * len(seed)) for seed in chosen)
+        if len(chosen) < themes_per_topic and max(similarities, default=0) <= MAX_SEED_SIMILARITY:
+            chosen.append(words)
+    rows = [
+        (topic, theme_no, word, 1 / math.sqrt(len(words)))
+        for topic, chosen in seeds.items()
+        for theme_no, words in enumerate(chosen)
+        for word in words
+    ]
+    return small_table(wordings.sparkSession, rows, CENTRES)
+
+
+def _assigned(wordings: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each wording with the ``theme_no`` of the most similar centre; null if none is close."""
+    similarity = F.round(F.try_divide(F.sum("weight"), F.sqrt(F.size("words"))), 9)
+    closest = F.max_by("theme_no", F.struct("similarity", -F.col("theme_no")))
+    return (
+        wordings.withColumn("word", F.explode_outer("words"))
+        .join(centres, ["topic", "word"], "left")
+        .groupBy(*wordings.columns, "theme_no")
+        .agg(similarity.alias("similarity"))
+        .groupBy(*wordings.columns)
+        .agg(F.when(F.max("similarity") >= MIN_SIMILARITY, closest).alias("theme_no"))
     )
 
 
-def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """A centre's heaviest words, down to half the greatest weight, in their usual reading order."""
-    heaviest = sorted(np.argsort(-centre, kind="stable")[:WORDS_IN_NAME])
-    return " ".join(vocabulary[word] for word in heaviest if centre[word] >= centre.max() / 2)
+def _centres(assigned: DataFrame) -> DataFrame:
+    """The mean direction of each theme's videos, as one weight per word."""
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("topic", "theme_no")))
+    return (
+        assigned.dropna(subset="theme_no")
+        .withColumn("word", F.explode("words"))
+        .groupBy("topic", "theme_no", "word")
+        .agg(F.sum(F.col("videos") / F.sqrt(F.size("words"))).alias("weight"))
+        .withColumn("weight", F.round(F.col("weight") / length, 9))
+    )
 
 
-def _with_trends(themes: DataFrame) -> DataFrame:
-    def topic_total(count: str) -> Column:
-        return F.sum(count).over(Window.partitionBy("topic"))
+def _names(centres: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each centre's heaviest words, down to half the greatest weight, in reading order."""
+    theme = ["topic", "theme_no"]
+    return (
+        top_per_group(centres, theme, [F.desc("weight"), "word"], WORDS_IN_NAME)
+        .withColumn("greatest", F.max("weight").over(Window.partitionBy(*theme)))
+        .where(F.col("weight") >= F.col("greatest") / 2)
+        .groupBy(*theme)
+        .agg(F.collect_list("word").alias("words"))
+        .join(vocabulary, "topic")
+        .select(*theme, joined(F.array_intersect("vocabulary", "words"), " ").alias("theme"))
+    )
+
 
-    before, after = F.col("n_before"), F.col("n_after")
-    all_before, all_after = topic_total("n_before"), topic_total("n_after")
+def _with_trends(themes: DataFrame) -> DataFrame:
+    """Compare each theme's share of its topic in the two periods, by a two-proportion z-test."""
+    before, after = (F.col(count).cast("double") for count in ("n_before", "n_after"))
+    all_before, all_after = (F.sum(n).over(Window.partitionBy("topic")) for n in (before, after))
     pooled = (before + after) / (all_before + all_after)
-    variance = pooled * (1 - pooled) * F.try_divide(all_before + all_after, 1.0 * all_before * all_after)
+    variance = pooled * (1 - pooled) * F.try_divide(all_before + all_after, all_before * all_after)
+    z_score = F.try_divide(F.col("share_after") - F.col("share_before"), F.sqrt(variance))
     trend = (
         F.when((F.col("z_score") >= MIN_Z_SCORE) & (F.col("growth") >= NEW_FROM_GROWTH), "new")
         .when(F.col("z_score") >= MIN_Z_SCORE, "growing")
@@ -123,6 +178,6 @@ def _with_trends(themes: DataFrame) -> DataFrame:
         themes.withColumn("share_before", F.try_divide(before, all_before))
         .withColumn("share_after", F.try_divide(after, all_after))
         .withColumn("growth", ((after + 1) / (all_after + 1)) / ((before + 1) / (all_before + 1)))
-        .withColumn("z_score", F.try_divide(F.col("share_after") - F.col("share_before"), F.sqrt(variance)))
+        .withColumn("z_score", z_score)
         .withColumn("trend", trend)
     )

@@ -85,6 +85,6 @@ def discovered_items(
 
 
 def item_readings(items: DataFrame, batch: Column) -> DataFrame:
-    """The counters of the items that name a video."""
-    readings = each_once(identified(items), batch.alias("batch"), "snapshot_date", *counters())
+    """The day and the counters of each item."""
+    readings = each_once(items, batch.alias("batch"), "snapshot_date", *counters())
     return readings.withColumnRenamed("item_id", "row_id")

@@ -50,7 +50,9 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
     fair_share = counts.agg(F.sum("count") / partitions).scalar()
-    hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(HOT_KEY_ROWS * HOT_KEY_SAMPLE)))
+    hot = counts.where(
+        F.col("count") > F.greatest(fair_share, F.lit(HOT_KEY_ROWS * HOT_KEY_SAMPLE))
+    )
     return [row[key] for row in hot.collect()]
 
 
@@ -74,7 +76,9 @@ def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over each row's group, up to and including the row."""
-    so_far = F.sum(amount).over(_inside(rows, keys, order).rowsBetween(Window.unboundedPreceding, 0))
+    so_far = F.sum(amount).over(
+        _inside(rows, keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    )
     if SLICE not in rows.columns:
         return rows.withColumn(name, so_far)
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -103,7 +107,9 @@ def with_previous(
     )
     opens_slice = F.row_number().over(inside) == 1
     previous = F.when(opens_slice, F.col("_last")).otherwise(F.lag(column).over(inside))
-    return rows.join(handed_over, [*keys, SLICE], "left").select(*rows.columns, previous.alias(name))
+    return rows.join(handed_over, [*keys, SLICE], "left").select(
+        *rows.columns, previous.alias(name)
+    )
 
 
 def _inside(rows: DataFrame, keys: Sequence[str], order: Order) -> WindowSpec:

@@ -7,7 +7,7 @@ per record, rule and field, and none stops early:
     batch, table_name, row_id, rule, field, video_id, value
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -99,7 +99,7 @@ def _violations(records: DataFrame, table: str, *finding: Column) -> DataFrame:
     return records.select("batch", F.lit(table).alias("table_name"), "row_id", *finding)
 
 
-def broken_values(batches: Batches, rules: Iterable[Rule]) -> DataFrame:
+def broken_values(batches: Batches, rules: Sequence[Rule]) -> DataFrame:
     """The violations of any number of rules, in one pass over each table and with no shuffle."""
     found = []
     for table, records in batches.tables().items():
@@ -147,9 +147,9 @@ def _unknown_videos(orphaned: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def quality_violations(batches: Batches) -> DataFrame:
+def quality_violations(batches: Batches, rules: Sequence[Rule] = QUALITY_RULES) -> DataFrame:
     """Everything the quality rules find. Batches of readings have no orphans to look for."""
-    found = [broken_values(batches, QUALITY_RULES), duplicate_snapshots(batches)]
+    found = [broken_values(batches, rules), duplicate_snapshots(batches)]
     return stack(found if batches.catalog is None else [*found, orphans(batches)])
 
 

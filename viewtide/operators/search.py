@@ -79,7 +79,9 @@ def search_all(
         .groupBy("video_id", "published_at", "term_id", "topic")
         .agg(F.count("*").alias("score"))
     )
-    kept = top_per_group(in_windows(scored, windows), ["term_id", "window_id"], _best_first(), limit)
+    kept = top_per_group(
+        in_windows(scored, windows), ["term_id", "window_id"], _best_first(), limit
+    )
     return kept.groupBy("video_id").agg(
         F.sort_array(F.collect_set("topic")).alias("topics"), F.count("*").alias("searches")
     )

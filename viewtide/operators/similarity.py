@@ -47,7 +47,9 @@ def similarity_edges(members: DataFrame, min_jaccard: Fraction, min_shared: int
     candidates = checkpoint(
         smaller.join(larger, "element")
         .where(in_prefixes & a_is_smaller & (F.col("size_a") >= needed))
-        .groupBy("a", "b", needed.alias("needed"), F.greatest("suffix_a", "suffix_b").alias("unseen"))
+        .groupBy(
+            "a", "b", needed.alias("needed"), F.greatest("suffix_a", "suffix_b").alias("unseen")
+        )
         .agg(F.count("*").alias("shared"), F.min("left_a").alias("left_after_shared"))
         .where(F.col("shared") + F.least("unseen", "left_after_shared") >= F.col("needed"))
     )

@@ -6,7 +6,8 @@ These follow the definitions word for word, pairs and all, and are meant for sma
 from viewtide.plans.common_sql import HITS, ITEMS, PERIOD, PUB_DATE, REPORT_ROWS, VIDEO_TAGS
 
 _PERIOD_COUNTS = """
-    count(*) FILTER (period = 'before') AS n_before, count(*) FILTER (period = 'after') AS n_after"""
+    count(*) FILTER (period = 'before') AS n_before,
+    count(*) FILTER (period = 'after') AS n_after"""
 _VIEWS = "views AS (FROM fact_video_stats WHERE view_count IS NOT NULL)"
 _CALENDAR = """
 calendar AS (
@@ -26,7 +27,8 @@ months AS (
 ), topics AS (SELECT DISTINCT topic FROM published),
 monthly AS (
     SELECT topic, pub_month,
-           (SELECT count(*) FROM published p WHERE p.topic = t.topic AND p.pub_month = m.pub_month) AS n
+           (SELECT count(*) FROM published p
+            WHERE p.topic = t.topic AND p.pub_month = m.pub_month) AS n
     FROM topics t, months m
 )"""
 
@@ -104,7 +106,8 @@ WITH paused AS (
                OVER (PARTITION BY channel_id ORDER BY published_at, video_id)) / 86400e6 AS days
     FROM dim_video WHERE channel_id IS NOT NULL
 )
-SELECT channel_id, period, count(*) AS pauses, median(days) AS median_days, max(days) AS longest_days
+SELECT channel_id, period, count(*) AS pauses, median(days) AS median_days,
+       max(days) AS longest_days
 FROM paused WHERE days IS NOT NULL GROUP BY ALL"""
 
 AGE_ADJUSTED_VIEWS = f"""
@@ -237,7 +240,8 @@ WITH {ITEMS}, sightings AS (
     FROM items WHERE snippet IS NOT NULL AND video_id <> ''
     WINDOW seen AS (PARTITION BY video_id ORDER BY fetched_at, item_id)
 ), numbered AS (
-    SELECT *, sum(is_change::INT) OVER (PARTITION BY video_id ORDER BY fetched_at, item_id) AS number
+    SELECT *,
+           sum(is_change::INT) OVER (PARTITION BY video_id ORDER BY fetched_at, item_id) AS number
     FROM sightings
 )
 SELECT video_id, number::INT AS version_no, title, channel_title, min(fetched_at) AS valid_from,
@@ -278,9 +282,11 @@ WITH runs AS (
     UNION SELECT run_id FROM detail_pages
 ), calls AS (
     SELECT run_id,
-           (SELECT count(DISTINCT page_id) FROM search_pages WHERE run_id = r.run_id) AS search_calls,
+           (SELECT count(DISTINCT page_id) FROM search_pages WHERE run_id = r.run_id)
+               AS search_calls,
            (SELECT (count(DISTINCT item_id) + 49) // 50 FROM video_items WHERE run_id = r.run_id)
-           + (SELECT count(DISTINCT page_id) FROM detail_pages WHERE run_id = r.run_id) AS detail_calls
+           + (SELECT count(DISTINCT page_id) FROM detail_pages WHERE run_id = r.run_id)
+               AS detail_calls
     FROM runs r
 )
 SELECT *, 100 * search_calls + detail_calls AS quota_units FROM calls"""

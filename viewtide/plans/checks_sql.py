@@ -70,7 +70,8 @@ _CONSTRAINTS = _listed(
 VIOLATIONS = f"quality_faults AS ({_QUALITY}), constraint_faults AS ({_CONSTRAINTS})"
 
 STAGED_BATCHES = ", ".join(
-    f"{alias} AS (SELECT file_stamp AS batch, * FROM {table})" for alias, table in _TABLE_NAMES.items()
+    f"{alias} AS (SELECT file_stamp AS batch, * FROM {table})"
+    for alias, table in _TABLE_NAMES.items()
 )
 
 DISCOVERY_BATCHES = f"""{WANTED}, {ITEMS},

@@ -23,7 +23,8 @@ def counter(text: str) -> str:
 
 def seconds(text: str) -> str:
     parts = " + ".join(
-        f"TRY_CAST('0' || regexp_extract({text}, '([0-9]+){unit}', 1) AS BIGINT)::HUGEINT * {weight}"
+        f"TRY_CAST('0' || regexp_extract({text}, '([0-9]+){unit}', 1) AS BIGINT)"
+        f"::HUGEINT * {weight}"
         for unit, weight in (("D", 86400), ("H", 3600), ("M", 60), ("S", 1))
     )
     form = "P([0-9]+D)?T([0-9]+H)?([0-9]+M)?([0-9]+S)?"
@@ -39,7 +40,8 @@ def real_date(text: str) -> str:
 def real_time(text: str) -> str:
     form = r".{10}T([01][0-9]|2[0-3])(:[0-5][0-9]){2}(\.[0-9]+)?(Z|[+-][01][0-9]:[0-5][0-9])"
     return f"""CASE WHEN regexp_full_match({text}, '{form}')
-        AND ({real_date(f"left({text}, 10)")}) IS NOT NULL THEN TRY_CAST({text} AS TIMESTAMPTZ) END"""
+        AND ({real_date(f"left({text}, 10)")}) IS NOT NULL
+        THEN TRY_CAST({text} AS TIMESTAMPTZ) END"""
 
 
 def words(text: str) -> str:

@@ -29,7 +29,9 @@ def _wanted(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.wanted_videos(*read_tables(spark, data_dir, "search_pages", "search_terms"))
 
 
-def scan_detail_pages(spark: SparkSession, data_dir: str, aside_dir: str | None = None) -> DataFrame:
+def scan_detail_pages(
+    spark: SparkSession, data_dir: str, aside_dir: str | None = None
+) -> DataFrame:
     """The main texts of every resource in the raw responses.
 
     Unreadable pages are published as the table ``unreadable_pages`` under ``aside_dir``.

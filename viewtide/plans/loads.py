@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from contextlib import suppress
 from datetime import UTC, datetime
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_star(spark, data_dir)
     warehouse.create_warehouse(spark, path, history)
     warehouse.create_warehouse(spark, path, history)
-    return stack(map(inventory.column_profile, schemas.STAR, read_star(spark, path)))
+    return stack(starmap(inventory.column_profile, read_star(spark, path).tables().items()))
 
 
 def discovery_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ FROM ({video_inventory("final_catalog", "final_facts", "final_links")})"""
 
 _NEWEST_FILES = ", ".join(
     f"""{alias} AS (
-        SELECT 1 AS batch, * FROM {table} WHERE file_stamp = (SELECT max(file_stamp) FROM {table}))"""
+        SELECT 1 AS batch, * FROM {table}
+        WHERE file_stamp = (SELECT max(file_stamp) FROM {table}))"""
     for alias, table in _STAGED_TABLES.items()
 )
 _FILES_AS_OF = ", ".join(
@@ -171,7 +172,8 @@ FROM (
     FROM final_catalog JOIN final_links USING (video_id) SEMI JOIN final_facts USING (video_id)
     GROUP BY ALL
 )
-LEFT JOIN (SELECT topic, period, count(*) AS n FROM report_rows GROUP BY ALL) USING (topic, period)"""
+LEFT JOIN (SELECT topic, period, count(*) AS n FROM report_rows GROUP BY ALL)
+    USING (topic, period)"""
 
 RESPONSE_BACKFILL_JOB = f"""
 WITH {RESOURCES}, readings AS (

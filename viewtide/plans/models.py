@@ -38,11 +38,10 @@ def view_gain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Every channel's output, audience and recency, and the segment of similar channels it is in."""
-    star = read_star(spark, data_dir)
-    return segments.with_segments(segments.channel_profiles(star.catalog, star.facts), count)
+    """Every channel's output, audience and recency, and its segment of similar channels."""
+    return segments.with_segments(segments.channel_profiles(read_star(spark, data_dir)), count)
 
 
-def emerging_themes(spark: SparkSession, data_dir: str, themes_per_topic: int = 16) -> DataFrame:
+def emerging_themes(spark: SparkSession, data_dir: str, themes_per_topic: int = 20) -> DataFrame:
     """Themes learned from titles and tags within each topic, and which rose after the cutoff."""
     return themes.emerging_themes(linked_videos(read_star(spark, data_dir)), themes_per_topic)

@@ -1,13 +1,14 @@
 """Overview, channel and video reports over the star schema."""
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.reports import channels, overview, rows, videos
 from viewtide.reports.rows import read_report_rows
 from viewtide.schemas import COUNTERS
-from viewtide.settings import CONTROL_TOPIC, TOPICS
+from viewtide.settings import CONTROL_TOPIC, CUTOFF, TOPICS
 from viewtide.sources.tables import read_star
 
 STUDIED_TOPICS = tuple(topic for topic in TOPICS if topic != CONTROL_TOPIC)
@@ -35,12 +36,12 @@ def derive_duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of every video."""
-    return rows.latest_snapshot(read_star(spark, data_dir).facts)
+    return read_star(spark, data_dir).latest()
 
 
-def video_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_wide(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The analysis table: one row per video and topic, with the newest counters."""
-    return read_report_rows(spark, data_dir).select(*rows.WIDE_COLUMNS)
+    return read_report_rows(spark, data_dir, cutoff).select(*rows.WIDE_COLUMNS)
 
 
 def filter_topics(
@@ -65,14 +66,16 @@ def distinct_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.distinct_channels(read_report_rows(spark, data_dir))
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Headline figures: videos, channels, and publications on each side of the cutoff."""
-    return overview.kpis(read_report_rows(spark, data_dir))
+    return overview.kpis(read_report_rows(spark, data_dir, cutoff))
 
 
-def volume_by_topic_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_topic_period(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The main question: how many videos each topic saw before and after the cutoff."""
-    return overview.volume_by_topic_period(read_report_rows(spark, data_dir))
+    return overview.volume_by_topic_period(read_report_rows(spark, data_dir, cutoff))
 
 
 def volume_by_year_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +88,11 @@ def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.topic_share(read_report_rows(spark, data_dir))
 
 
-def median_views_by_topic_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_views_by_topic_period(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The typical audience of each topic before and after the cutoff."""
-    return overview.median_views_by_topic_period(read_report_rows(spark, data_dir))
+    return overview.median_views_by_topic_period(read_report_rows(spark, data_dir, cutoff))
 
 
 def total_views_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ _LEADING_CHANNEL = """(
 
 _KPIS = """
 SELECT count(DISTINCT video_id) AS videos, count(DISTINCT channel_title) AS channels,
-       count(*) FILTER (period = 'before') AS n_before, count(*) FILTER (period = 'after') AS n_after,
+       count(*) FILTER (period = 'before') AS n_before,
+       count(*) FILTER (period = 'after') AS n_after,
        coalesce(string_agg(DISTINCT topic, ',' ORDER BY topic), '') AS topics
 FROM chosen"""
 _VOLUME = "SELECT topic, period, count(*) AS n FROM chosen GROUP BY ALL"

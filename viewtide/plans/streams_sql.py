@@ -28,7 +28,8 @@ SELECT time_bucket(INTERVAL 10 MINUTES, fetched_at) AS window_start, run_kind, c
 FROM items GROUP BY ALL"""
 
 NEW_TOPIC_LINKS_STREAM = f"""
-WITH {HITS}, answers AS (SELECT run_id, id AS video_id FROM video_items WHERE run_kind = 'discovery')
+WITH {HITS},
+answers AS (SELECT run_id, id AS video_id FROM video_items WHERE run_kind = 'discovery')
 SELECT video_id, topic, min(run_id) AS first_run_id
 FROM hits JOIN search_terms USING (term_id) SEMI JOIN answers USING (run_id, video_id)
 ANTI JOIN video_topic USING (video_id, topic)

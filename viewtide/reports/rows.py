@@ -31,18 +31,6 @@ WIDE_COLUMNS = (
 )
 
 
-def latest_snapshot(facts: DataFrame) -> DataFrame:
-    """The newest fact of each video. A null counter in it stays null.
-
-    A video has one fact per day, so the separate ``max_by`` calls pick the same row. Unlike a
-    window or a struct they need no sort, and counters that nobody uses are not even read.
-    """
-    return facts.groupBy("video_id").agg(
-        F.max("snapshot_date").alias("snapshot_date"),
-        *[F.max_by(counter, "snapshot_date").alias(counter) for counter in COUNTERS],
-    )
-
-
 def with_derived_columns(catalog: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """Add the UTC ``pub_date`` and ``pub_year``, the ``period`` and ``duration_min``."""
     return catalog.withColumns(
@@ -62,12 +50,12 @@ def linked_videos(star: Star, cutoff: datetime = CUTOFF) -> DataFrame:
 
 def report_rows(star: Star, cutoff: datetime = CUTOFF) -> DataFrame:
     """The linked videos with their newest fact. All three tables meet on one key."""
-    return linked_videos(star, cutoff).join(latest_snapshot(star.facts), "video_id")
+    return linked_videos(star, cutoff).join(star.latest(), "video_id")
 
 
-def read_report_rows(spark: SparkSession, path: str) -> DataFrame:
+def read_report_rows(spark: SparkSession, path: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The report rows of a warehouse or of a folder of plain tables."""
-    return report_rows(read_star(spark, path))
+    return report_rows(read_star(spark, path), cutoff)
 
 
 def of_topics(rows: DataFrame, topics: Collection[str] | None) -> DataFrame:

@@ -36,6 +36,7 @@ def combined(*parts: StructType) -> StructType:
 CATALOG_TABLE = "dim_video"
 FACT_TABLE = "fact_video_stats"
 LINK_TABLE = "video_topic"
+NEWEST_FACT_TABLE = "newest_facts"
 COUNTERS = ("view_count", "like_count", "comment_count")
 
 CATALOG = record(

@@ -1,8 +1,9 @@
 """Handing batches of JSON files to a later job or a stream.
 
 A large "file" is a folder of JSON Lines parts, so that many tasks write and read it. It is
-written out of sight and then renamed into place. Before that, a *packing list* in ``_batches``
-announces each batch and its number of records, by which a stream knows when it has them all.
+written out of sight and then renamed into place. Last comes a *packing list*, which announces the
+batch and its number of records. By that a stream knows when it has read them all, and a delivery
+that stopped half-way is never announced.
 """
 
 import uuid
@@ -15,10 +16,12 @@ from pyspark.sql.types import StructType
 
 from viewtide.session import concurrently
 from viewtide.sources.files import Folder
+from viewtide.sources.tables import FILES_PER_TRIGGER
 
-PACKING_LISTS = "_batches"
+PACKING_LIST = "packing_list"
 FILE_NAME = "file_name"
 SUFFIX = ".json"
+ONLY_PART = "part-0.json"
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # By default Spark reads a mistyped value as null, which would pass for a hidden counter.
 READ_OPTIONS = {"mode": "FAILFAST"}
@@ -35,8 +38,9 @@ def deliver(
     sizes: Mapping[str, int],
     even_if_empty: Iterable[str] = (),
 ) -> None:
-    """Write each row to the file in its ``FILE_NAME``. ``sizes`` are the records per batch.
+    """Write each row to the file in its ``FILE_NAME``.
 
+    ``sizes`` are the records per batch, in the order in which the batches are to be loaded.
     Earlier deliveries stay, and delivering a batch name again is an error.
     """
     if taken := sorted(sizes.keys() & set(announced_batches(folder))):
@@ -47,14 +51,15 @@ def deliver(
         rows.write.options(**WRITE_OPTIONS).partitionBy(FILE_NAME).json(folder.child(hidden))
         return {name.partition("=")[2]: f"{hidden}/{name}" for name in folder.names(hidden)}
 
-    written = concurrently(folder.spark, write, contents)
-    for batch, records in sizes.items():
-        folder.create_json(_packing_list(batch), {"records": records})
-    for files in written:
+    for files in concurrently(folder.spark, write, contents):
         for name, hidden_name in files.items():
             folder.rename(hidden_name, name)
     for name in even_if_empty:
         folder.make_folder(name)
+    for batch, records in sizes.items():
+        hidden = f"_incoming/{uuid.uuid4().hex}"
+        folder.create_json(f"{hidden}/{ONLY_PART}", {"records": records})
+        folder.rename(hidden, _packing_list(batch))
 
 
 def delivered_files(folder: Folder, kind: str) -> dict[str, str]:
@@ -67,20 +72,23 @@ def delivered_files(folder: Folder, kind: str) -> dict[str, str]:
 def stream(
     folder: Folder, kind: str, schema: StructType, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The present and future files of one kind, as a stream."""
-    reader = folder.spark.readStream.schema(schema).options(**READ_OPTIONS)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.json(folder.child(f"{kind}_*{SUFFIX}/part-*"))
+    """The records in the present and future files of one kind. Their first field is never null.
+
+    Packing lists are watched too. They give no record, but their arrival starts a micro-batch.
+    """
+    options = READ_OPTIONS | {"maxFilesPerTrigger": files_per_trigger or FILES_PER_TRIGGER}
+    parts = folder.child(f"{{{kind},{PACKING_LIST}}}_*{SUFFIX}/part-*")
+    lines = folder.spark.readStream.schema(schema).options(**options).json(parts)
+    return lines.dropna(subset=schema.names[0])
 
 
 def announced_batches(folder: Folder) -> list[str]:
-    return list(delivered_files(Folder(folder.spark, folder.child(PACKING_LISTS)), "batch"))
+    return list(delivered_files(folder, PACKING_LIST))
 
 
 def announced_size(folder: Folder, batch: str) -> int:
-    return folder.read_json(_packing_list(batch))["records"]
+    return folder.read_json(f"{_packing_list(batch)}/{ONLY_PART}")["records"]
 
 
 def _packing_list(batch: str) -> str:
-    return f"{PACKING_LISTS}/batch_{quote(batch, safe='')}{SUFFIX}"
+    return f"{PACKING_LIST}_{quote(batch, safe='')}{SUFFIX}"

@@ -52,11 +52,11 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
-        """Write a new small file that readers see either whole or not at all."""
+        """Write a new one-line file that readers see either whole or not at all."""
         unfinished = f"_{uuid.uuid4().hex}.tmp"
         stream = self._system.create(self._entry(unfinished), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         self.rename(unfinished, name)

@@ -1,14 +1,15 @@
 """Reading and writing a relational database over JDBC, on several connections at once."""
 
-import uuid
-from collections.abc import Iterator, Mapping
+import string
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Self
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.session import is_local
+from viewtide.session import is_local, work_folder
 
 CONFIG_PREFIX = "spark.viewtide.jdbc."
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
@@ -29,7 +30,7 @@ class Database:
         """The database that ``spark.viewtide.jdbc.url``, ``.user``, ``.password`` etc. name.
 
         With ``in_process_fallback``, a local session without a URL gets a new, empty Derby
-        database in its own memory. No other process can see that, so a cluster never does.
+        database inside its own process. No other process can see that, so a cluster never does.
         """
         options = {
             key.removeprefix(CONFIG_PREFIX): spark.conf.get(key)
@@ -38,29 +39,38 @@ class Database:
         }
         if "url" not in options:
             if not (in_process_fallback and is_local(spark)):
-                raise RuntimeError(f"Set {CONFIG_PREFIX}url to a database that executors can reach.")
-            options["url"] = f"jdbc:derby:memory:viewtide_{uuid.uuid4().hex};create=true"
+                raise RuntimeError(f"Set {CONFIG_PREFIX}url to a database that executors reach.")
+            options["url"] = _embedded_url(spark)
         return cls(spark, DEFAULT_OPTIONS | options)
 
+    @property
+    def url(self) -> str:
+        return self.options["url"]
+
     @property
     def product(self) -> str:
         """The kind of database, as the URL names it: ``postgresql``, ``derby``, ..."""
-        return self.options["url"].split(":")[1]
+        return self.url.split(":")[1]
 
     @property
     def connections(self) -> int:
         return int(self.options["numPartitions"])
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """A table, read in parallel over ranges of a number or date column.
+    def read(self, table: str, split_by: Sequence[str]) -> DataFrame:
+        """A table, read in parallel along the first of the ``split_by`` columns that it has.
 
         Spark sends filters and the choice of columns on to the database.
         """
-        span = f"SELECT MIN({quoted(split_by)}) AS low, MAX({quoted(split_by)}) AS high FROM {table}"
+        whole = self._load(dbtable=table)
+        column = next(name for name in split_by if name in whole.columns)
+        if dict(whole.dtypes)[column] == "string":
+            parts = _by_initial(column, self.connections)
+            return self.spark.read.jdbc(self.url, table, predicates=parts, properties=self.options)
+        span = f"SELECT MIN({quoted(column)}) AS low, MAX({quoted(column)}) AS high FROM {table}"
         low, high = self._load(query=span).first()
         if low is None:
-            return self._load(dbtable=table)
-        return self._load(dbtable=table, partitionColumn=split_by, lowerBound=low, upperBound=high)
+            return whole
+        return self._load(dbtable=table, partitionColumn=column, lowerBound=low, upperBound=high)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows, in one transaction per partition."""
@@ -88,7 +98,7 @@ class Database:
         credentials = java.util.Properties()
         for key in self.options.keys() & {"user", "password"}:
             credentials.setProperty(key, self.options[key])
-        connection = java.sql.DriverManager.getConnection(self.options["url"], credentials)
+        connection = java.sql.DriverManager.getConnection(self.url, credentials)
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -97,6 +107,28 @@ class Database:
             connection.close()
 
 
+def _embedded_url(spark: SparkSession) -> str:
+    folder = urlparse(work_folder(spark, "database"))
+    if folder.scheme not in ("", "file"):
+        return f"jdbc:derby:memory:{folder.path};create=true"
+    # Derby would otherwise write its log into the working directory.
+    settings = spark._jvm.java.lang.System.getProperties()
+    settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:{folder.path};create=true"
+
+
+def _by_initial(column: str, parts: int) -> list[str]:
+    """Conditions on the first character of a text, of which every row meets exactly one."""
+    initial = f"LOWER(SUBSTR(COALESCE({quoted(column)}, '') || ' ', 1, 1))"
+
+    def one_of(characters: str) -> str:
+        return f"{initial} IN ({', '.join(map(repr, characters))})"
+
+    alphabet = string.digits + string.ascii_lowercase
+    groups = [alphabet[start::parts] for start in range(min(parts, len(alphabet)))]
+    return [f"{one_of(groups[0])} OR NOT {one_of(alphabet)}", *map(one_of, groups[1:])]
+
+
 def quoted(*columns: str) -> str:
     """Column names as a comma-separated list of SQL identifiers."""
     return ", ".join('"{}"'.format(column.replace('"', '""')) for column in columns)

@@ -12,9 +12,10 @@ KIND = "run"
 
 def land_runs(items: DataFrame, path: str) -> None:
     """Deliver items as one batch per run. Copies are written, but announced only once."""
-    sizes = items.groupBy(F.col("run_id").cast("string")).agg(F.count_distinct("item_id"))
+    runs = items.groupBy("run_id").agg(F.count_distinct("item_id")).collect()
+    sizes = {str(run_id): size for run_id, size in sorted(runs)}
     named = items.select("*", delivery.file_name(KIND, F.col("run_id")))
-    delivery.deliver(Folder(items.sparkSession, path), [named], dict(sizes.collect()))
+    delivery.deliver(Folder(items.sparkSession, path), [named], sizes)
 
 
 def stream_runs(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:

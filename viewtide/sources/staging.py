@@ -63,7 +63,7 @@ class Staging:
                 )
                 for kind, records in zip(FILE_KINDS, tables, strict=True)
             ],
-            dict.fromkeys(stamps, 0) | dict(counts.collect()),
+            dict.fromkeys(stamps, 0) | dict(sorted(counts.collect())),
             [f"{kind.name}_{stamp}{delivery.SUFFIX}" for kind in FILE_KINDS for stamp in stamps],
         )
 
@@ -107,7 +107,9 @@ class Staging:
         folders = [self.folder.child(name) for stamp, name in files.items() if stamp not in arrays]
         parts = self._read_arrays(kind, arrays)
         if folders:
-            parts.append(self.spark.read.options(**delivery.READ_OPTIONS).json(folders, kind.schema))
+            parts.append(
+                self.spark.read.options(**delivery.READ_OPTIONS).json(folders, kind.schema)
+            )
         return stack(parts) if parts else small_table(self.spark, [], kind.schema)
 
     def _read_arrays(self, kind: FileKind, files: Mapping[str, str]) -> list[DataFrame]:

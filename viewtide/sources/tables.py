@@ -1,20 +1,42 @@
 """Parquet input: a folder with one ``<table>.parquet`` file or directory per table."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide import schemas
 from viewtide.operators.batches import RECORD_TABLES, Batches
+from viewtide.operators.merge import last_per_key
 from viewtide.sources.editions import newest_edition
 
+# A backlog is worked off in micro-batches of this many files, so that progress is kept.
+FILES_PER_TRIGGER = 5000
 
-class Star(NamedTuple):
-    """The star schema: one row per video, per video and day, and per video and topic."""
+
+@dataclass(frozen=True)
+class Star:
+    """The star schema: one row per video, per video and day, and per video and topic.
+
+    A warehouse also keeps the ``newest_facts`` of the videos, which spares reports the history.
+    """
 
     catalog: DataFrame
     facts: DataFrame
     links: DataFrame
+    newest_facts: DataFrame | None = None
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The three tables by name, in the order in which they are loaded."""
+        return dict(zip(schemas.STAR, (self.catalog, self.facts, self.links)))
+
+    def latest(self) -> DataFrame:
+        """The newest fact of each video."""
+        return latest_facts(self.facts) if self.newest_facts is None else self.newest_facts
+
+
+def latest_facts(facts: DataFrame) -> DataFrame:
+    """The newest fact of each video, taken whole: a null counter in it stays null."""
+    return last_per_key(facts, ["video_id"], ["snapshot_date"])
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,16 +61,15 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """A table as a stream of its present and future files."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER)
     # The file source refuses a path to a single file, but takes a pattern that matches one.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.schema(schemas.TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_star(spark: SparkSession, path: str) -> Star:
     """The star schema, from the current edition of a warehouse or from plain tables."""
     edition = newest_edition(spark, path)
-    if edition.tables:
-        return Star(*map(edition.read, schemas.STAR))
-    return Star(*read_tables(spark, path, *schemas.STAR))
+    if not edition.tables:
+        return Star(*read_tables(spark, path, *schemas.STAR))
+    kept = [schemas.NEWEST_FACT_TABLE] if schemas.NEWEST_FACT_TABLE in edition.tables else []
+    return Star(*map(edition.read, [*schemas.STAR, *kept]))

@@ -4,6 +4,9 @@ The catalog is rewritten by each load that offers catalog records. Facts and lin
 Facts are partitioned by day and sorted by video, so that a day or a video is read without the
 rest. Added facts and links note the batch that brought them in ``added_by``, a column that
 ordinary readers do not see.
+
+Beside the facts lies a copy of each video's newest one, which every load keeps current. Reports
+read that, so their cost follows the number of videos and not the length of the history.
 """
 
 from collections.abc import Sequence
@@ -16,10 +19,10 @@ from viewtide import schemas
 from viewtide.functions.parsing import overflows_int, parse_date, parse_instant
 from viewtide.functions.text import is_filled
 from viewtide.operators.merge import absent_rows, upsert
-from viewtide.schemas import CATALOG_TABLE, FACT_TABLE, LINK_TABLE
+from viewtide.schemas import CATALOG_TABLE, FACT_TABLE, LINK_TABLE, NEWEST_FACT_TABLE
 from viewtide.settings import TOPICS
 from viewtide.sources.editions import Draft, Edition, newest_edition
-from viewtide.sources.tables import Star, table_path
+from viewtide.sources.tables import Star, latest_facts, table_path
 
 # What a merge overwrites. All other catalog columns keep the value of the first load.
 REFRESHED_COLUMNS = (
@@ -47,18 +50,21 @@ def create_warehouse(spark: SparkSession, path: str, history: Star | None = None
     """Create the tables that are absent, filled from ``history`` if given. Others stay as is."""
     edition = newest_edition(spark, path)
     draft = edition.draft()
-    for position, (name, schema) in enumerate(schemas.STAR.items()):
+    for name, schema in schemas.STAR.items():
         if name not in edition.tables:
             draft.declare(name, schema)
             if history is not None:
-                draft.append(name, history[position].to(schema), **LAYOUTS[name])
+                draft.append(name, history.tables()[name].to(schema), **LAYOUTS[name])
+    if NEWEST_FACT_TABLE not in edition.tables:
+        draft.append(NEWEST_FACT_TABLE, latest_facts(draft.read(FACT_TABLE)))
     return edition if draft.tables == edition.tables else draft.publish()
 
 
 def branch_warehouse(spark: SparkSession, data_dir: str, path: str) -> Edition:
     """Start a new warehouse on top of the plain tables in ``data_dir``, without copying them.
 
-    Their files are read in place and never changed. All later writes go under ``path``.
+    Their files are read in place and never changed. All later writes go under ``path``. The newest
+    facts are kept apart only once :func:`create_warehouse` has been run on it as well.
     """
     edition = newest_edition(spark, path)
     if edition.tables:
@@ -116,7 +122,11 @@ def add_facts(draft: Draft, records: DataFrame, order: Sequence[str], origin: Co
     offered = records.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
     days = [row.snapshot_date for row in offered.select("snapshot_date").distinct().collect()]
     stored = draft.read(FACT_TABLE).where(F.col("snapshot_date").isin(days))
-    return _add_absent(draft, FACT_TABLE, stored, offered, order, origin)
+    added = _add_absent(draft, FACT_TABLE, stored, offered, order, origin)
+    if NEWEST_FACT_TABLE in draft.tables:
+        candidates = draft.read(NEWEST_FACT_TABLE).unionByName(added.drop("added_by"))
+        draft.rewrite(NEWEST_FACT_TABLE, latest_facts(candidates))
+    return added
 
 
 def add_links(draft: Draft, records: DataFrame, order: Sequence[str], origin: Column) -> DataFrame:

@@ -40,10 +40,10 @@ def start_new_links(
 
     def update(draft: Draft, arrived: DataFrame) -> None:
         ledger = Ledger(draft.spark, root, NEW_LINKS, "run_id", arrived.schema)
-        ledger.append(arrived.distinct())
+        runs = ledger.append(arrived.distinct())
         noted = _earliest(draft.read(FIRST_RUNS)).withColumnRenamed("first_run_id", "noted_run_id")
         news = (
-            _proposals(ledger.read(ledger.keys_in(arrived)))
+            _proposals(ledger.read(runs))
             .join(stored_links, LINK, "left_anti")
             .join(noted, LINK, "left")
             .where(F.isnull("noted_run_id") | (F.col("first_run_id") < F.col("noted_run_id")))

@@ -5,6 +5,7 @@ among them. So records first go to an inbox. A batch leaves it when it has as ma
 records as its packing list announced, and all batches announced before it have left.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from itertools import batched, takewhile
 
@@ -23,6 +24,8 @@ from viewtide.sources.staging import Staging, split_by_kind
 from viewtide.sources.warehouse import open_warehouse
 from viewtide.streaming.runner import Ledger, start
 
+logger = logging.getLogger(__name__)
+
 
 def start_snapshot_stream(
     spark: SparkSession,
@@ -31,7 +34,7 @@ def start_snapshot_stream(
     every: str | None = None,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Load snapshot runs as they land. Blocked runs go to the load log and the stream goes on."""
+    """Load snapshot runs as they land. Blocked ones are logged and the stream goes on."""
 
     def handle(items: DataFrame) -> None:
         inbox = Ledger(spark, warehouse_dir, SNAPSHOT, "run_id", items.schema)
@@ -55,7 +58,7 @@ def start_staged_stream(
     every: str | None = None,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Load staged batches as they appear. Blocked ones go to the load log and the stream goes on."""
+    """Load staged batches as they appear. Blocked ones are logged and the stream goes on."""
     staging = Staging(spark, staging_dir)
 
     def handle(records: DataFrame) -> None:
@@ -79,9 +82,13 @@ def _waiting(source: Folder, warehouse_dir: str, kind: str, order: Callable) ->
     }
 
 
-def _complete(inbox: Ledger, waiting: dict[str, int], record: list[str]) -> Iterator[tuple[str, ...]]:
+def _complete(
+    inbox: Ledger, waiting: dict[str, int], record: list[str]
+) -> Iterator[tuple[str, ...]]:
     """The waiting batches up to the first incomplete one, in groups that fit one load."""
     arrived = inbox.read(waiting).groupBy(F.col(inbox.key).cast("string"))
     sizes = dict(arrived.agg(F.count_distinct(*record)).collect())
-    ready = takewhile(lambda name: sizes.get(name, 0) >= waiting[name], waiting)
+    ready = list(takewhile(lambda name: sizes.get(name, 0) >= waiting[name], waiting))
+    for name in list(waiting)[len(ready) :]:
+        logger.info("Batch %s waits with %d of %d records", name, sizes.get(name, 0), waiting[name])
     return batched(ready, MAX_BATCHES_PER_LOAD)

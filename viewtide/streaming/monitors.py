@@ -18,7 +18,7 @@ from viewtide.schemas import COUNTERS
 from viewtide.sources.editions import Draft, newest_edition
 from viewtide.streaming.runner import Ledger, publishing, start
 
-LATEST_COUNTERS = "latest_counters"
+COUNTER_UPDATES = "counter_updates"
 DAILY_VIEWS = "daily_views"
 INGEST_HEALTH = "ingest_health"
 
@@ -41,17 +41,17 @@ def start_latest_counters(items: DataFrame, root: str, every: str | None = None)
     latest = _latest(readings)
 
     def update(draft: Draft, changed: DataFrame) -> None:
-        draft.append(LATEST_COUNTERS, changed)
-        if len(draft.tables[LATEST_COUNTERS].folders) > UPDATES_BEFORE_REWRITE:
-            draft.rewrite(LATEST_COUNTERS, _latest(draft.read(LATEST_COUNTERS)))
+        draft.append(COUNTER_UPDATES, changed)
+        if len(draft.tables[COUNTER_UPDATES].folders) > UPDATES_BEFORE_REWRITE:
+            draft.rewrite(COUNTER_UPDATES, _latest(draft.read(COUNTER_UPDATES)))
 
-    handle = publishing(root, update, {LATEST_COUNTERS: latest})
-    return start(latest, LATEST_COUNTERS, root, handle, every, output_mode="update")
+    handle = publishing(root, update, {COUNTER_UPDATES: latest})
+    return start(latest, COUNTER_UPDATES, root, handle, every, output_mode="update")
 
 
 def read_latest_counters(spark: SparkSession, root: str) -> DataFrame:
     """One row per video, from its most recently fetched item."""
-    return _latest(newest_edition(spark, root).read(LATEST_COUNTERS)).drop("item_id")
+    return _latest(newest_edition(spark, root).read(COUNTER_UPDATES)).drop("item_id")
 
 
 def start_daily_views(items: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -109,9 +109,9 @@ def _keep_daily_summary(
 
     def update(draft: Draft, rows: DataFrame) -> None:
         ledger = Ledger(draft.spark, root, table, day, rows.schema)
-        ledger.append(rows)
-        touched = ledger.keys_in(rows)
+        touched = ledger.append(rows)
         unchanged = draft.read(table).where(~F.col(day).cast("string").isin(touched))
-        draft.rewrite(table, unchanged.unionByName(summarise(ledger.read(touched))).hint("rebalance"))
+        refreshed = summarise(ledger.read(touched))
+        draft.rewrite(table, unchanged.unionByName(refreshed).hint("rebalance"))
 
     return start(stream, table, root, publishing(root, update, {table: summarise(stream)}), every)

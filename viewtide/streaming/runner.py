@@ -11,7 +11,7 @@ nothing, and results are published as editions, so a restart neither loses nor r
 from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -79,17 +79,17 @@ class Ledger:
         self.key = key
         self.schema = schema
 
-    def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy(self.key).parquet(self.folder.path)
+    def append(self, rows: DataFrame) -> list[str]:
+        """File rows, and return the keys that they touched."""
+        touched = Observation()
+        observed = rows.observe(touched, F.collect_set(self.key).alias("keys"))
+        observed.write.mode("append").partitionBy(self.key).parquet(self.folder.path)
+        return [str(key) for key in touched.get["keys"]]
 
     def keys(self) -> list[str]:
         """All keys that have rows."""
         return list(self._partitions())
 
-    def keys_in(self, rows: DataFrame) -> list[str]:
-        """The distinct keys of some rows."""
-        return [row[0] for row in rows.select(F.col(self.key).cast("string")).distinct().collect()]
-
     def read(self, keys: Iterable[str]) -> DataFrame:
         """The rows with these keys. The files of other partitions are not even listed."""
         partitions = self._partitions()
