@@ -32,7 +32,7 @@ PUBLISHED = [
 ]
 STORED = [f"v{number}" for number in range(60)] + ["", "V1", "v1 ", "é", "Ｚ", "🛰"]
 NEW = [f"n{number}" for number in range(15)]
-STAMPS = ["20260101_000000", "20260102_000000", "20260102_0000001", "2026: a/b [c] 100%", "z", "é"]
+STAMPS = ["", "20260102_000000", "20260102_0000001", "2026: a/b [c] 100%", "z", "é"]
 
 
 class OddTables:

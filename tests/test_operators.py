@@ -155,25 +155,34 @@ class TestComponents:
 
 
 class TestSimilarity:
-    def edges(self, spark, sets, *thresholds):
-        members = [(name, element) for name, elements in sets.items() for element in elements]
-        return rows_of(similarity_edges(frame(spark, "s int, e int", members), *thresholds))
+    def edges(self, spark, sets, thresholds, weight=lambda element: 1):
+        members = [(name, each, weight(each)) for name, held in sets.items() for each in held]
+        return rows_of(similarity_edges(frame(spark, "s int, e int, w int", members), *thresholds))
 
+    @pytest.mark.parametrize("heaviest", [1, 4])
     @pytest.mark.parametrize("thresholds", [(Fraction(1, 10), 2), (Fraction(2, 5), 1)])
-    def test_exactly_the_similar_pairs_are_found(self, spark, thresholds):
+    def test_exactly_the_similar_pairs_are_found(self, spark, thresholds, heaviest):
         draw = random.Random(13)
-        weights = [1 / rank for rank in range(1, 301)]
+        popularity = [1 / rank for rank in range(1, 301)]
         sizes = draw.choices([1, 2, 3, 5, 11, 20, 40, 90, 200], k=500)
-        distinct = {frozenset(draw.choices(range(300), weights, k=size)) for size in sizes}
+        distinct = {frozenset(draw.choices(range(300), popularity, k=size)) for size in sizes}
         sets = dict(enumerate(distinct))
-        edges = self.edges(spark, sets, *thresholds)
-        expected = brute_force.similar_pairs(sets, *thresholds)
+
+        def weight(element):
+            return 1 + element % heaviest
+
+        def spelt_out(held):
+            return {(element, copy) for element in held for copy in range(weight(element))}
+
+        edges = self.edges(spark, sets, thresholds, weight)
+        plain_sets = {name: spelt_out(held) for name, held in sets.items()}
+        expected = brute_force.similar_pairs(plain_sets, *thresholds)
         assert set(map(frozenset, edges)) == expected
         assert len(edges) == len(expected) > 100
 
     def test_copies_are_connected_without_listing_their_pairs(self, spark):
         sets = dict.fromkeys(range(3000), {1, 2}) | {5000: {1, 2, 3}, 5001: {1}, 5002: {1}}
-        edges = self.edges(spark, sets, Fraction(1, 10), 2)
+        edges = self.edges(spark, sets, (Fraction(1, 10), 2))
         assert sorted(edges) == [(0, name) for name in [*range(1, 3000), 5000]]
 
 

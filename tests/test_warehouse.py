@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,6 +133,14 @@ class TestSharedFolder:
         (file, *_) = session.work_table(spark.range(3)).inputFiles()
         assert spark.conf.get("spark.checkpoint.dir") in file
 
+    def test_a_job_removes_its_own_work_tables_and_no_others(self, spark):
+        earlier = session.work_table(spark.range(3))
+        with session.discarding_work_tables():
+            (file, *_) = session.work_table(earlier).inputFiles()
+            own = Path(urlparse(file).path).parent
+            assert own.exists()
+        assert not own.exists() and earlier.count() == 3
+
     def test_a_cluster_without_one_is_an_error(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

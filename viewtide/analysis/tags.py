@@ -37,9 +37,15 @@ def rising_tags(rows: DataFrame, limit: int = 25, min_videos: int = 3) -> DataFr
 def families(
     catalog: DataFrame, min_jaccard: Fraction = Fraction(1, 10), min_videos: int = 2
 ) -> DataFrame:
-    """Every tag with its family: the tags it keeps appearing with, directly or through others."""
-    carried = checkpoint(by_tag(catalog).select("tag", "video_id"))
-    tags = carried.groupBy("tag").agg(F.count("*").alias("videos"))
+    """Every tag with its family: the tags it keeps appearing with, directly or through others.
+
+    Channels reuse their tag lists, so videos with the same tags are first folded into one.
+    """
+    tag_lists = catalog.groupBy(F.sort_array(clean_tags(F.col("tags"))).alias("tags")).agg(
+        F.min("video_id").alias("video_id"), F.count("*").alias("videos")
+    )
+    carried = checkpoint(tag_lists.select(F.explode("tags").alias("tag"), "video_id", "videos"))
+    tags = carried.groupBy("tag").agg(F.sum("videos").alias("videos"))
     related = similarity_edges(carried, min_jaccard, min_videos)
     return with_components(tags, "tag", related, "family", "family_size")
 

@@ -11,7 +11,7 @@ from viewtide.operators.merge import stack
 from viewtide.reports import channels, overview
 from viewtide.reports.rows import WIDE_COLUMNS, of_topics, report_rows
 from viewtide.schemas import DOUBLE, LONG, TEXT, record
-from viewtide.session import concurrently, work_table
+from viewtide.session import concurrently, discarding_work_tables, work_table
 from viewtide.settings import CUTOFF
 from viewtide.sources.editions import Edition, newest_edition
 from viewtide.sources.tables import read_star
@@ -35,6 +35,7 @@ CONTROL_COLUMNS = {
 CONTROL_TOTALS = record(report=TEXT, n_rows=LONG, total=DOUBLE)
 
 
+@discarding_work_tables()
 def refresh_dashboard(
     spark: SparkSession,
     warehouse_dir: str,

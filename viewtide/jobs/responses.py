@@ -11,7 +11,7 @@ from viewtide.jobs.runs import gate_readings
 from viewtide.operators.normalize import counters
 from viewtide.operators.responses import page_items, parse_pages, unreadable_pages
 from viewtide.schemas import FACT_TABLE
-from viewtide.session import checkpoint
+from viewtide.session import checkpoint, discarding_work_tables
 from viewtide.sources.editions import Draft, Edition
 from viewtide.sources.tables import read_table
 from viewtide.sources.warehouse import open_warehouse, read_with_origin
@@ -27,6 +27,7 @@ def read_responses(pages: DataFrame, aside: Draft) -> DataFrame:
     return page_items(parsed)
 
 
+@discarding_work_tables()
 def backfill_responses(
     spark: SparkSession,
     input_dir: str,

@@ -24,11 +24,12 @@ from viewtide.operators.batches import Batches, discovered_items, item_readings
 from viewtide.operators.discovery import wanted_videos
 from viewtide.operators.merge import stack
 from viewtide.schemas import DISCOVERY, SNAPSHOT
-from viewtide.session import work_table
+from viewtide.session import discarding_work_tables, work_table
 from viewtide.sources.tables import read_table, read_tables
 from viewtide.sources.warehouse import open_warehouse
 
 
+@discarding_work_tables()
 def load_runs(
     spark: SparkSession,
     input_dir: str,

@@ -22,7 +22,7 @@ from viewtide.jobs.runs import discovery_batches
 from viewtide.operators import gate, quality
 from viewtide.operators.batches import Batches
 from viewtide.schemas import DISCOVERY, TEXT
-from viewtide.session import checkpoint, concurrently, small_table
+from viewtide.session import checkpoint, concurrently, discarding_work_tables, small_table
 from viewtide.sources.editions import Edition
 from viewtide.sources.staging import FILE_KINDS, Staging
 from viewtide.sources.tables import read_table
@@ -33,6 +33,7 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S"
 VALIDATION_EXAMPLES = 20
 
 
+@discarding_work_tables()
 def extract(
     spark: SparkSession,
     input_dir: str,
@@ -76,6 +77,7 @@ class Validation:
         return gate.describe_violations(sizes, self.violations, self.examples)
 
 
+@discarding_work_tables()
 def validate(spark: SparkSession, staging_dir: str) -> Validation:
     """Check the newest file of each kind as one batch. Nothing is loaded."""
     staging = Staging(spark, staging_dir)
@@ -134,6 +136,7 @@ def _newest_files(staging: Staging) -> DataFrame:
     return small_table(staging.spark, rows, schema)
 
 
+@discarding_work_tables()
 def load_newest(
     spark: SparkSession,
     staging_dir: str,
@@ -175,6 +178,7 @@ def backfill(
     return entries
 
 
+@discarding_work_tables()
 def load_stamps(
     edition: Edition, stamps: Sequence[str], staged: Batches, loaded_at: datetime | None = None
 ) -> list[LogEntry]:

@@ -14,55 +14,46 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.joins import lookup
 from viewtide.operators.merge import stack
-from viewtide.operators.ordering import range_slices, with_running_total
+from viewtide.operators.ordering import in_sequence, with_running_total
 from viewtide.session import checkpoint
 
-RARE_FIRST = ("holders", "element")
+COMMON_FIRST = ("rarity", "element")
 
 
 def similarity_edges(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
-    """Edges ``(a, b)`` between similar sets, from distinct (set, element) rows.
+    """Edges ``(a, b)`` between similar sets, from rows of (set, element, weight).
 
+    An element counts ``weight`` times in every set that holds it, so it can stand for many alike.
     Sets are similar if they share ``min_shared`` elements and reach ``min_jaccard``. Of equal sets
     the lowest stands for all, and the others have one edge to it. So the edges connect exactly
     what the similar pairs connect, without listing every pair among copies.
     """
-    members = members.toDF("set", "element")
+    members = members.toDF("set", "element", "weight")
     sets = checkpoint(_with_stand_ins(members, min_shared))
     copies = sets.where(F.col("set") != F.col("stand_in")).select("stand_in", "set").toDF("a", "b")
     originals = sets.where(F.col("set") == F.col("stand_in")).select("set", "size")
+    ranked = checkpoint(_ranked(members.join(originals, "set")))
 
-    def shared_needed(sizes: Column, ratio: Fraction) -> Column:
-        return F.greatest(F.ceil(sizes * ratio.numerator / ratio.denominator), F.lit(min_shared))
+    def at_least(size: Column, ratio: Fraction) -> Column:
+        return F.greatest(F.ceil(size * ratio.numerator / ratio.denominator), F.lit(min_shared))
 
     # Similar sets share at least this part of their two sizes added up.
     part = min_jaccard / (1 + min_jaccard)
-    ranked = checkpoint(_ranked(members.join(originals, "set")))
-    smaller = _side(ranked, "a", shared_needed(2 * F.col("size"), part) - 1)
-    larger = _side(ranked, "b", shared_needed(F.col("size"), min_jaccard) - 1)
-
-    needed = shared_needed(F.col("size_a") + F.col("size_b"), part)
-    in_prefixes = (F.col("left_a") >= F.col("suffix_a")) & (F.col("left_b") >= F.col("suffix_b"))
-    a_is_smaller = F.struct("size_a", "a") < F.struct("size_b", "b")
-    candidates = checkpoint(
-        smaller.join(larger, "element")
-        .where(in_prefixes & a_is_smaller & (F.col("size_a") >= needed))
-        .groupBy(
-            "a", "b", needed.alias("needed"), F.greatest("suffix_a", "suffix_b").alias("unseen")
-        )
-        .agg(F.count("*").alias("shared"), F.min("left_a").alias("left_after_shared"))
-        .where(F.col("shared") + F.least("unseen", "left_after_shared") >= F.col("needed"))
-    )
+    smaller = _side(ranked, "a", at_least(2 * F.col("size"), part) - 1)
+    larger = _side(ranked, "b", at_least(F.col("size"), min_jaccard) - 1)
+    needed = at_least(F.col("size_a") + F.col("size_b"), part)
+    candidates = checkpoint(_candidates(smaller, larger, needed))
+
     is_similar = F.col("shared") >= F.col("needed")
-    confirmed = (
+    recounted = (
         candidates.where(~is_similar)
         .join(smaller, "a")
         .where(F.col("left_a") < F.col("left_after_shared"))
         .join(larger, ["b", "element"], "left_semi")
         .groupBy("a", "b", "needed")
-        .agg((F.first("shared") + F.count("*")).alias("shared"))
+        .agg((F.max("shared") + F.sum("weight")).alias("shared"))
     )
-    return stack([copies, stack([candidates, confirmed]).where(is_similar).select("a", "b")])
+    return stack([copies, stack([candidates, recounted]).where(is_similar).select("a", "b")])
 
 
 def _with_stand_ins(members: DataFrame, min_size: int) -> DataFrame:
@@ -73,7 +64,7 @@ def _with_stand_ins(members: DataFrame, min_size: int) -> DataFrame:
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2)]
     sets = (
         members.groupBy("set")
-        .agg(F.count("*").alias("size"), F.struct(*halves).alias("fingerprint"))
+        .agg(F.sum("weight").alias("size"), F.struct(*halves).alias("fingerprint"))
         .where(F.col("size") >= min_size)
     )
     lowest = sets.groupBy("size", "fingerprint").agg(F.min("set").alias("stand_in"))
@@ -81,21 +72,39 @@ def _with_stand_ins(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _ranked(members: DataFrame) -> DataFrame:
-    """The members that another set could share, each with how many are ``left`` after it."""
-    popularity = members.groupBy("element").agg(F.count("*").alias("holders"))
-    sharable = lookup(members, popularity.where(F.col("holders") > 1), ["element"])
-    common_first = [F.desc(column) for column in RARE_FIRST]
-    sliced = range_slices(sharable, ["set", *common_first])
-    counted = with_running_total(sliced, ["set"], common_first, F.lit(1), "from_end")
-    return counted.select("set", "element", "size", (F.col("from_end") - 1).alias("left"))
+    """The members that another set could share, each with the weight ``left`` after it."""
+
+    def with_left(rows: DataFrame) -> DataFrame:
+        summed = with_running_total(rows, ["set"], COMMON_FIRST, F.col("weight"), "left")
+        return summed.withColumn("left", F.col("left") - F.col("weight")).drop("rarity")
+
+    rarities = members.groupBy("element").agg((-F.count("*")).alias("rarity"))
+    sharable = checkpoint(lookup(members, rarities.where(F.col("rarity") < -1), ["element"]))
+    return in_sequence(sharable, "set", COMMON_FIRST, with_left)
 
 
 def _side(ranked: DataFrame, name: str, suffix: Column) -> DataFrame:
-    """One side of the join. The last ``suffix`` elements of a set are too few to decide alone."""
+    """One side of the join. The last ``suffix`` of a set's weight is too little to decide alone."""
     return ranked.select(
         "element",
+        "weight",
         F.col("set").alias(name),
         F.col("size").alias(f"size_{name}"),
         F.col("left").alias(f"left_{name}"),
         suffix.alias(f"suffix_{name}"),
+        (F.col("left") + F.col("weight") > suffix).alias(f"in_prefix_{name}"),
+    )
+
+
+def _candidates(smaller: DataFrame, larger: DataFrame, needed: Column) -> DataFrame:
+    """The pairs that may reach ``needed``, with the weight ``shared`` by their prefixes."""
+    could_follow = F.least(F.greatest("suffix_a", "suffix_b"), "left_after_shared")
+    return (
+        smaller.where("in_prefix_a")
+        .join(larger.where("in_prefix_b"), ["element", "weight"])
+        .where((F.struct("size_a", "a") < F.struct("size_b", "b")) & (F.col("size_a") >= needed))
+        .groupBy("a", "b", "suffix_a", "suffix_b", needed.alias("needed"))
+        .agg(F.sum("weight").alias("shared"), F.min("left_a").alias("left_after_shared"))
+        .where(F.col("shared") + could_follow >= F.col("needed"))
+        .drop("suffix_a", "suffix_b")
     )

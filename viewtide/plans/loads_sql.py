@@ -86,7 +86,8 @@ SELECT {_CATALOG_COLUMNS}, {flat_tags("tags")} AS tags, first_seen_at,
        coalesce(topics, '') AS topics, coalesce(snapshots, 0) AS snapshots, view_sum
 FROM {catalog}
 LEFT JOIN (
-    SELECT video_id, string_agg(topic, ',' ORDER BY topic) AS topics FROM {links} GROUP BY ALL
+    SELECT video_id, string_agg(DISTINCT topic, ',' ORDER BY topic) AS topics
+    FROM {links} GROUP BY ALL
 ) USING (video_id)
 LEFT JOIN (
     SELECT video_id, count(*) AS snapshots, sum(view_count)::BIGINT AS view_sum

@@ -23,7 +23,7 @@ def with_flat_topics(rows: DataFrame) -> DataFrame:
 def video_inventory(star: Star) -> DataFrame:
     """Each catalog row with its topics, its number of facts and the sum of their views."""
     topics = star.links.groupBy("video_id").agg(
-        F.sort_array(F.collect_list("topic")).alias("topics")
+        F.sort_array(F.collect_set("topic")).alias("topics")
     )
     history = star.facts.groupBy("video_id").agg(
         F.count("*").alias("snapshots"), F.sum("view_count").alias("view_sum")

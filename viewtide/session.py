@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from viewtide.sources.files import Folder
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,11 +28,13 @@ SESSION_DEFAULTS = {
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # Recording a Python call site for every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 
+_work_tables: ContextVar[list[Folder]] = ContextVar("work_tables")
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, spark-submit decides."""
@@ -76,9 +82,27 @@ def work_table(rows: DataFrame) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    if (made := _work_tables.get(None)) is not None:
+        made.append(Folder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def discarding_work_tables() -> Iterator[None]:
+    """Remove the work tables written in this block or function when it ends, and nothing else.
+
+    This is for jobs that write their results. A DataFrame that is returned may still need them.
+    """
+    made: list[Folder] = []
+    outer = _work_tables.set(made)
+    try:
+        yield
+    finally:
+        _work_tables.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few Python rows, such as settings or log lines, as a DataFrame of known size."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

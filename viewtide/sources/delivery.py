@@ -41,6 +41,7 @@ def deliver(
     """Write each row to the file in its ``FILE_NAME``.
 
     ``sizes`` are the records per batch, in the order in which the batches are to be loaded.
+    The kinds in ``even_if_empty`` get a file in every batch, with or without rows.
     Earlier deliveries stay, and delivering a batch name again is an error.
     """
     if taken := sorted(sizes.keys() & set(announced_batches(folder))):
@@ -54,12 +55,13 @@ def deliver(
     for files in concurrently(folder.spark, write, contents):
         for name, hidden_name in files.items():
             folder.rename(hidden_name, name)
-    for name in even_if_empty:
-        folder.make_folder(name)
     for batch, records in sizes.items():
+        for kind in even_if_empty:
+            if batch not in delivered_files(folder, kind):
+                folder.make_folder(_name(kind, batch))
         hidden = f"_incoming/{uuid.uuid4().hex}"
         folder.create_json(f"{hidden}/{ONLY_PART}", {"records": records})
-        folder.rename(hidden, _packing_list(batch))
+        folder.rename(hidden, _name(PACKING_LIST, batch))
 
 
 def delivered_files(folder: Folder, kind: str) -> dict[str, str]:
@@ -87,8 +89,8 @@ def announced_batches(folder: Folder) -> list[str]:
 
 
 def announced_size(folder: Folder, batch: str) -> int:
-    return folder.read_json(f"{_packing_list(batch)}/{ONLY_PART}")["records"]
+    return folder.read_json(f"{_name(PACKING_LIST, batch)}/{ONLY_PART}")["records"]
 
 
-def _packing_list(batch: str) -> str:
-    return f"{PACKING_LIST}_{quote(batch, safe='')}{SUFFIX}"
+def _name(kind: str, batch: str) -> str:
+    return f"{kind}_{quote(batch, safe='')}{SUFFIX}"

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. Nothing here deletes or overwrites."""
+    """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -36,6 +36,10 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._entry(name))
 
+    def remove(self) -> None:
+        """Delete the folder and its content. Only for a folder that the caller has just made."""
+        self._system.delete(self._entry("."), True)
+
     def rename(self, old: str, new: str) -> None:
         """Rename an entry; raises ``FileExistsError`` rather than replace another."""
         if self.has(new):

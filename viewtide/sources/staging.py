@@ -64,7 +64,7 @@ class Staging:
                 for kind, records in zip(FILE_KINDS, tables, strict=True)
             ],
             dict.fromkeys(stamps, 0) | dict(sorted(counts.collect())),
-            [f"{kind.name}_{stamp}{delivery.SUFFIX}" for kind in FILE_KINDS for stamp in stamps],
+            even_if_empty=[kind.name for kind in FILE_KINDS if stamps],
         )
 
     def files(self, kind: FileKind) -> dict[str, str]:

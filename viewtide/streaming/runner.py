@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from viewtide.session import small_table
+from viewtide.session import discarding_work_tables, small_table
 from viewtide.sources.editions import Draft, newest_edition
 from viewtide.sources.files import Folder
 
+PARTITION = "part"
+
 
 def start(
     stream: DataFrame,
@@ -34,10 +36,15 @@ def start(
     With ``every``, such as ``"5 minutes"``, the stream keeps running. Without, it works off what
     has arrived and stops.
     """
+
+    @discarding_work_tables()
+    def on_micro_batch(rows: DataFrame, _number: int) -> None:
+        handle(rows)
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{root}/_streams/{name}/checkpoint")
-        .foreachBatch(lambda rows, _: handle(rows))
+        .foreachBatch(on_micro_batch)
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()
@@ -82,9 +89,12 @@ class Ledger:
     def append(self, rows: DataFrame) -> list[str]:
         """File rows, and return the keys that they touched."""
         touched = Observation()
-        observed = rows.observe(touched, F.collect_set(self.key).alias("keys"))
-        observed.write.mode("append").partitionBy(self.key).parquet(self.folder.path)
-        return [str(key) for key in touched.get["keys"]]
+        key = F.col(self.key).cast("string")
+        # The prefix keeps an empty key from being filed as null.
+        named = rows.withColumn(PARTITION, F.concat(F.lit(f"{self.key}_"), key))
+        observed = named.observe(touched, F.collect_set(key).alias("keys"))
+        observed.write.mode("append").partitionBy(PARTITION).parquet(self.folder.path)
+        return touched.get["keys"]
 
     def keys(self) -> list[str]:
         """All keys that have rows."""
@@ -96,9 +106,9 @@ class Ledger:
         paths = [partitions[key] for key in keys if key in partitions]
         if not paths:
             return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _partitions(self) -> dict[str, str]:
+        prefix = f"{PARTITION}={self.key}_"
         names = self.folder.names()
-        return {unquote(name.partition("=")[2]): self.folder.child(name) for name in names}
+        return {unquote(name.removeprefix(prefix)): self.folder.child(name) for name in names}
