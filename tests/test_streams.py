@@ -10,6 +10,7 @@ from tests import builders as b
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import OddTables
 from viewtide.jobs.load import read_log
+from viewtide.jobs.staged import extract
 from viewtide.plans import streams_sql
 from viewtide.plans.workbench import loaded_videos, restored_staging, trial_warehouse
 from viewtide.sources.editions import Draft, newest_edition
@@ -160,3 +161,16 @@ def test_staged_batches_cut_across_micro_batches_and_a_crash(spark, odd_dir, mon
     run_until_crash(monkeypatch, resume, after_publishing=False)
     resume().awaitTermination()
     assert_matches_sql(loaded_videos(spark, store), odd_dir, streams_sql.STAGED_LOAD_STREAM)
+
+
+def test_an_extract_with_several_topics_per_video_is_whole_for_the_stream(spark, tmp_path):
+    input_dir = b.write_tables(
+        tmp_path / "input",
+        search_terms=[b.term(1, "IA"), b.term(2, "DATA")],
+        search_pages=[b.search_page(1, 1, 1, ["a"]), b.search_page(2, 1, 2, ["a"])],
+        video_items=[b.item(1, 1, "a", kind="discovery")],
+    )
+    store = trial_warehouse(spark, input_dir)
+    extract(spark, input_dir, tmp_path / "staging")
+    loads.start_staged_stream(spark, tmp_path / "staging", store).awaitTermination()
+    assert_rows(read_star(spark, store).links, [("a", "DATA"), ("a", "IA")])

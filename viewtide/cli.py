@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide import schemas
@@ -268,6 +269,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("viewtide", description=__doc__)
+    parser.add_argument("--spark-log-level", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     subcommands = parser.add_subparsers(required=True, metavar="command")
     query_list = "\n".join(f"{name}: {_summary(each)}" for name, each in QUERIES.items())
     for command in COMMANDS:
@@ -286,12 +288,14 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
     arguments = vars(build_parser().parse_args(argv))
+    command, level = arguments.pop("command"), arguments.pop("spark_log_level")
+    spark = spark or build_session(config={"spark.log.level": level})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        return arguments.pop("command")(spark or build_session(), **arguments) or 0
+        return command(spark, **arguments) or 0
     except BlockedBatchError as error:
         logger.error("The quality gate blocked %d batch(es)", len(error.entries))
-    except (FileNotFoundError, FileExistsError, ConcurrentWriteError) as error:
+    except (AnalysisException, ConcurrentWriteError, FileExistsError, FileNotFoundError) as error:
         logger.error("%s", error)
     return 1

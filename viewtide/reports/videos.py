@@ -49,7 +49,7 @@ def most_viewed(rows: DataFrame, column: str) -> Column:
 
 def history(facts: DataFrame, video_id: Column | str) -> DataFrame:
     """The facts of one video, oldest first."""
-    point_no = F.row_number().over(Window.orderBy("snapshot_date"))
+    point_no = F.row_number().over(Window.partitionBy("video_id").orderBy("snapshot_date"))
     return (
         facts.where(F.col("video_id") == video_id)
         .select("video_id", point_no.alias("point_no"), "snapshot_date", *COUNTERS)

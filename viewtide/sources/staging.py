@@ -35,6 +35,9 @@ FILE_KINDS = (
     FileKind("video_topic", schemas.LINK_RECORD),
 )
 
+# What tells the records of a batch apart. The links extracted from one item share its row id.
+RECORD_KEY = ("file_kind", "row_id", "topic")
+
 
 class Staging:
     """Reads and writes the files of one staging folder."""

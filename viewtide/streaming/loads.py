@@ -6,7 +6,7 @@ records as its packing list announced, and all batches announced before it have
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from viewtide.schemas import SNAPSHOT
 from viewtide.sources import delivery
 from viewtide.sources.files import Folder
 from viewtide.sources.landing import stream_runs
-from viewtide.sources.staging import Staging, split_by_kind
+from viewtide.sources.staging import RECORD_KEY, Staging, split_by_kind
 from viewtide.sources.warehouse import open_warehouse
 from viewtide.streaming.runner import Ledger, start
 
@@ -65,7 +65,7 @@ def start_staged_stream(
         inbox = Ledger(spark, warehouse_dir, STAGED, "file_stamp", records.schema)
         inbox.append(records)
         waiting = _waiting(staging.folder, warehouse_dir, STAGED, str)
-        for stamps in _complete(inbox, waiting, ["file_kind", "row_id"]):
+        for stamps in _complete(inbox, waiting, RECORD_KEY):
             edition = open_warehouse(spark, warehouse_dir)
             load_stamps(edition, stamps, split_by_kind(inbox.read(stamps)))
 
@@ -83,11 +83,11 @@ def _waiting(source: Folder, warehouse_dir: str, kind: str, order: Callable) ->
 
 
 def _complete(
-    inbox: Ledger, waiting: dict[str, int], record: list[str]
+    inbox: Ledger, waiting: dict[str, int], record: Sequence[str]
 ) -> Iterator[tuple[str, ...]]:
     """The waiting batches up to the first incomplete one, in groups that fit one load."""
     arrived = inbox.read(waiting).groupBy(F.col(inbox.key).cast("string"))
-    sizes = dict(arrived.agg(F.count_distinct(*record)).collect())
+    sizes = dict(arrived.agg(F.count_distinct(F.struct(*record))).collect())
     ready = list(takewhile(lambda name: sizes.get(name, 0) >= waiting[name], waiting))
     for name in list(waiting)[len(ready) :]:
         logger.info("Batch %s waits with %d of %d records", name, sizes.get(name, 0), waiting[name])
