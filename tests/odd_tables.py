@@ -14,7 +14,7 @@ from tests import builders as b
 TITLES = [
     None, "", "demo", "Demo ", "SIG: système\td'information", 'l\'"IA"\n🤖', "data science", "Ｚ"
 ]
-CHANNEL_TITLES = [None, "", "Hot", "Hot", "Hot", "hot", " Hot", "Géo", "Géo", "🛰", "Ｚ"]
+CHANNEL_TITLES = [None, "", "Hot", "Hot", "Hot", "hot", " Hot", "Géo", "Ge\u0301o", "🛰", "Ｚ"]
 CHANNEL_IDS = [None, "", "hot", "hot", "hot", "c1", "c2", "c3", "C3"]
 TAGS = [None, "", " ", "gis", " GIS ", "\tgis", "machine learning", "Géomatique", "a|b", *"pqrstu"]
 COUNTS = [None, 0, 0, 1, 7, 7, 60, 900, -3, 2**40]

@@ -88,7 +88,7 @@ def test_minutes_take_halves_to_even_like_pandas(spark):
 def test_words_are_runs_of_letters_marks_and_digits(spark):
     cases = {
         "L'IA_en 2023 🤖 ÉTÉ": ["l", "ia", "en", "2023", "été"],
-        "Géo-入門": ["géo", "入門"],
+        "Ge\u0301o-入門": ["ge\u0301o", "入門"],
         "": [],
         None: [],
     }

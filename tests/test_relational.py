@@ -40,6 +40,17 @@ def test_a_later_export_updates_the_catalog_and_adds_only_what_is_missing(spark,
     assert_same_star(relational.import_star(database), later)
 
 
+def test_only_days_that_differ_are_fetched_even_if_their_sizes_agree(spark, database, monkeypatch):
+    relational.export_table(FACT_TABLE, b.table(spark, FACT_TABLE, FACTS), database)
+    other_video = b.fact("b", 3)
+    relational.export_table(FACT_TABLE, b.table(spark, FACT_TABLE, [other_video]), database)
+    all_facts = b.table(spark, FACT_TABLE, [*FACTS, other_video])
+    assert_rows(relational.import_facts(database), rows_of(all_facts))
+
+    monkeypatch.setattr(Database, "read", lambda *_: pytest.fail("the facts were fetched"))
+    relational.export_table(FACT_TABLE, all_facts, database)
+
+
 def test_tables_of_another_origin_are_read_in_parallel_and_whole(spark, database):
     ids = ["", "-x", "0", "a", "A", "b", "Z", "é", "'"]
     videos = [b.video(each, published_at=b.at(f"201{n}-01-01")) for n, each in enumerate(ids)]

@@ -9,6 +9,7 @@ from tests import builders as b
 from tests.compare import assert_rows, assert_same_star
 from viewtide.jobs import staged
 from viewtide.jobs.load import BlockedBatchError
+from viewtide.schemas import CATALOG_RECORD
 from viewtide.sources.staging import Staging
 from viewtide.sources.tables import read_star
 from viewtide.sources.warehouse import create_warehouse
@@ -97,17 +98,21 @@ def test_a_backfill_takes_up_only_what_is_new(spark, staging, store):
 
 
 def test_extracts_keep_earlier_files_and_can_be_loaded(spark, tmp_path, staging, store):
-    title = 'a "quoted"\nline 🤖'
+    title = 'a "quoted"\nline\u2028🤖'
+    awkward = {"title": title, "channelTitle": "", "channelId": None, "tags": [None, ""]}
     input_dir = b.write_tables(
         tmp_path / "input",
         search_terms=[b.term(1, "DATA")],
         search_pages=[b.search_page(1, 1, 1, ["a"])],
         video_items=[
-            b.item(1, 1, "a", kind="discovery", title=title, channelTitle="", tags=[None, ""]),
+            b.item(1, 1, "a", kind="discovery", **awkward),
             b.item(2, 2, "unasked", kind="discovery"),
         ],
     )
     assert staged.extract(spark, input_dir, staging, run_id=1, region="FR", stamp="1") == "1"
+    parts = staging.glob("dim_video_1.json/part-*")
+    (line,) = [line for part in parts for line in part.read_bytes().splitlines()]
+    assert json.loads(line).keys() >= set(CATALOG_RECORD.names)
     with pytest.raises(FileExistsError):
         staged.extract(spark, input_dir, staging, stamp="1")
     staged.load_newest(spark, staging, store)

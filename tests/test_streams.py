@@ -16,7 +16,7 @@ from viewtide.plans.workbench import loaded_videos, restored_staging, trial_ware
 from viewtide.sources.editions import Draft, newest_edition
 from viewtide.sources.landing import land_runs
 from viewtide.sources.tables import read_star, read_tables, stream_table
-from viewtide.streaming import drops, links, loads, monitors
+from viewtide.streaming import drops, links, loads, monitors, runner
 
 STREAMED = ("video_items", "search_pages")
 
@@ -77,7 +77,7 @@ def run_until_crash(monkeypatch, start, after_publishing: bool):
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_a_live_table_is_right_after_every_wave_despite_crashes(spark, tmp_path, monkeypatch, name):
     start, read, sql = LIVE_TABLES[name]
-    monkeypatch.setattr(monitors, "UPDATES_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(runner, "APPENDS_BEFORE_REWRITE", 2)
     tables = OddTables(seed=2).all()
     arriving = {table: tables.pop(table) for table in STREAMED}
     data_dir, root = b.write_tables(tmp_path / "in", **tables), str(tmp_path / "out")

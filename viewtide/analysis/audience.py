@@ -34,7 +34,8 @@ def engagement_by_duration(rows: DataFrame) -> DataFrame:
 
     def per_view(counter: str) -> Column:
         usable = F.col(counter).isNotNull() & (F.col("view_count") > 0)
-        return F.avg(F.when(usable, F.col(counter))) / F.avg(F.when(usable, F.col("view_count")))
+        reactions, views = (F.col(name).cast("double") for name in (counter, "view_count"))
+        return F.sum(F.when(usable, reactions)) / F.sum(F.when(usable, views))
 
     return rows.groupBy(*GROUP, band.alias("length_band")).agg(
         F.count("*").alias("n"),

@@ -143,7 +143,7 @@ def log(spark, warehouse_dir, output=None):
 
 
 def compact(spark, warehouse_dir):
-    """Rewrite facts and links into few files, and list the folders no longer in use."""
+    """Rewrite scattered tables into few files, and list the folders no longer in use."""
     print(*warehouse.compact_warehouse(spark, warehouse_dir).unused_folders(), sep="\n")
 
 

@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each step every node merges into the neighbour, or itself, that comes first in a hash order.
-The graph shrinks by a constant factor on average, so even a long chain takes a logarithmic
-number of steps. Neighbours are reduced by aggregates, so a hub is never gathered in one task.
+In each step every node merges into the node within two hops that comes first in a hash order. A
+star or a clique is gone after one step, and even a long chain takes only a logarithmic number.
+Neighbours are reduced by aggregates, so those of a hub are never gathered in one task.
 """
 
 from itertools import count
@@ -44,18 +44,22 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
         edges = _simple(edges)
         if edges.isEmpty():
             return merges
-        a, b = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("end")) for end in "ab")
-        merged = checkpoint(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
-            .groupBy("node")
-            .agg(F.min("first")["end"].alias("into"))
-        )
+        merged = checkpoint(_first_within_two_hops(edges, seed=step))
         merges.append(merged)
         for end in "ab":
             moved = edges.join(merged.withColumnRenamed("node", end), end)
             edges = moved.drop(end).withColumnRenamed("into", end)
 
 
+def _first_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
+    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in "ab")
+    first = F.min("first").alias("first")
+    arcs = edges.union(edges.select("b", "a"))
+    within_one_hop = arcs.withColumn("first", F.least(a, b)).groupBy("b").agg(first)
+    within_two_hops = lookup(arcs, within_one_hop, ["b"]).groupBy("a").agg(first)
+    return within_two_hops.select(F.col("a").alias("node"), "first.into")
+
+
 def _follow(merges: list[DataFrame]) -> DataFrame:
     """Where each node ended up. Going backwards keeps all joins but the last small."""
     roots = merges[-1]

@@ -22,7 +22,11 @@ PACKING_LIST = "packing_list"
 FILE_NAME = "file_name"
 SUFFIX = ".json"
 ONLY_PART = "part-0.json"
-WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+WRITE_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
 # By default Spark reads a mistyped value as null, which would pass for a hidden counter.
 READ_OPTIONS = {"mode": "FAILFAST"}
 

@@ -101,10 +101,14 @@ class Draft(Edition):
         self.tables[name].folders.append(folder)
         return self.spark.read.schema(rows.schema).parquet(self.root.child(folder))
 
-    def rewrite(self, name: str, rows: DataFrame, **layout: Sequence[str]) -> DataFrame:
-        """Make ``rows``, which may be computed from the table itself, all that a table holds."""
-        if name in self.tables:
-            self.tables[name] = TableFiles(self.tables[name].schema)
+    def rewrite(
+        self, name: str, rows: DataFrame, schema: StructType | None = None, **layout: Sequence[str]
+    ) -> DataFrame:
+        """Make ``rows``, which may be computed from the table itself, all that a table holds.
+
+        Readers see the columns of ``schema``, by default all.
+        """
+        self.tables[name] = TableFiles((schema or rows.schema).jsonValue())
         return self.append(name, rows, **layout)
 
     def publish(self) -> Edition:

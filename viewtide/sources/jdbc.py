@@ -67,11 +67,15 @@ class Database:
             parts = _by_initial(column, self.connections)
             return self.spark.read.jdbc(self.url, table, predicates=parts, properties=self.options)
         span = f"SELECT MIN({quoted(column)}) AS low, MAX({quoted(column)}) AS high FROM {table}"
-        low, high = self._load(query=span).first()
+        low, high = self.select(span).first()
         if low is None:
             return whole
         return self._load(dbtable=table, partitionColumn=column, lowerBound=low, upperBound=high)
 
+    def select(self, statement: str) -> DataFrame:
+        """The result of a statement that the database runs. It comes over one connection."""
+        return self._load(query=statement)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows, in one transaction per partition."""
         rows.write.format("jdbc").options(**self.options, dbtable=table).mode("append").save()

@@ -90,11 +90,14 @@ def read_with_origin(edition: Edition, name: str) -> DataFrame:
 
 
 def compact_warehouse(spark: SparkSession, path: str) -> Edition:
-    """Rewrite facts and links into one folder each, after many loads have left many."""
+    """Rewrite each table that many loads have spread over several folders into a single one."""
     edition = open_warehouse(spark, path)
     draft = edition.draft()
-    for name in (FACT_TABLE, LINK_TABLE):
-        draft.rewrite(name, read_with_origin(edition, name), **LAYOUTS[name])
+    for name, files in edition.tables.items():
+        if len(files.folders + files.adopted) > 1:
+            visible = edition.read(name)
+            rows = read_with_origin(edition, name) if name in (FACT_TABLE, LINK_TABLE) else visible
+            draft.rewrite(name, rows, visible.schema, **LAYOUTS.get(name, {}))
     return draft.publish()
 
 

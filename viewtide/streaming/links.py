@@ -10,7 +10,7 @@ from viewtide.operators.normalize import identified
 from viewtide.schemas import DISCOVERY
 from viewtide.settings import TOPICS
 from viewtide.sources.editions import Draft, newest_edition
-from viewtide.streaming.runner import Ledger, publishing, start
+from viewtide.streaming.runner import Ledger, append_compacting, publishing, start
 
 NEW_LINKS = "new_links"
 FIRST_RUNS = "first_runs"
@@ -48,8 +48,9 @@ def start_new_links(
             .join(noted, LINK, "left")
             .where(F.isnull("noted_run_id") | (F.col("first_run_id") < F.col("noted_run_id")))
         )
-        written = draft.append(FIRST_RUNS, news)
-        draft.append(NEW_LINKS, written.where(F.isnull("noted_run_id")).select(*LINK))
+        written = append_compacting(draft, FIRST_RUNS, news, _earliest)
+        unannounced = written.where(F.isnull("noted_run_id")).select(*LINK)
+        append_compacting(draft, NEW_LINKS, unannounced, lambda links: links.hint("rebalance"))
 
     tables = {NEW_LINKS: events.select(*LINK), FIRST_RUNS: _proposals(events)}
     return start(events, NEW_LINKS, root, publishing(root, update, tables), every)

@@ -16,13 +16,12 @@ from viewtide.operators.merge import last_per_key
 from viewtide.operators.normalize import ITEM_ORDER, counters, identified, view_readings
 from viewtide.schemas import COUNTERS
 from viewtide.sources.editions import Draft, newest_edition
-from viewtide.streaming.runner import Ledger, publishing, start
+from viewtide.streaming.runner import Ledger, append_compacting, publishing, start
 
 COUNTER_UPDATES = "counter_updates"
 DAILY_VIEWS = "daily_views"
 INGEST_HEALTH = "ingest_health"
 
-UPDATES_BEFORE_REWRITE = 16
 HEALTH_INTERVAL = "10 minutes"
 
 
@@ -41,9 +40,7 @@ def start_latest_counters(items: DataFrame, root: str, every: str | None = None)
     latest = _latest(readings)
 
     def update(draft: Draft, changed: DataFrame) -> None:
-        draft.append(COUNTER_UPDATES, changed)
-        if len(draft.tables[COUNTER_UPDATES].folders) > UPDATES_BEFORE_REWRITE:
-            draft.rewrite(COUNTER_UPDATES, _latest(draft.read(COUNTER_UPDATES)))
+        append_compacting(draft, COUNTER_UPDATES, changed, _latest)
 
     handle = publishing(root, update, {COUNTER_UPDATES: latest})
     return start(latest, COUNTER_UPDATES, root, handle, every, output_mode="update")

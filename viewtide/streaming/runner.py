@@ -20,6 +20,7 @@ from viewtide.session import discarding_work_tables, small_table
 from viewtide.sources.editions import Draft, newest_edition
 from viewtide.sources.files import Folder
 
+APPENDS_BEFORE_REWRITE = 16
 PARTITION = "part"
 
 
@@ -73,6 +74,16 @@ def publishing(
     return handle
 
 
+def append_compacting(
+    draft: Draft, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append a micro-batch's rows, and now and then rewrite the table through ``compact``."""
+    written = draft.append(table, rows)
+    if len(draft.tables[table].folders) > APPENDS_BEFORE_REWRITE:
+        draft.rewrite(table, compact(draft.read(table)))
+    return written
+
+
 class Ledger:
     """An append-only record of what a stream has seen, partitioned by the column ``key``.
 
