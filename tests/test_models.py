@@ -92,9 +92,8 @@ class TestForecast:
         origin = facts.agg(F.max("snapshot_date")).first()[0] - timedelta(days=7)
         altered = F.when(F.col("snapshot_date") > origin, 0).otherwise(F.col("view_count"))
         expected = rows_of(forecast.forecast(catalog, facts, origin))
-        assert_rows(
-            forecast.forecast(catalog, facts.withColumn("view_count", altered), origin), expected
-        )
+        again = forecast.forecast(catalog, facts.withColumn("view_count", altered), origin)
+        assert sorted(rows_of(again)) == sorted(expected)
 
     def test_awkward_tables(self, spark, awkward_dir):
         tested = models.view_gain_forecast(spark, awkward_dir)

@@ -8,6 +8,7 @@ With so few features the model is solved from normal equations, in one pass.
 from datetime import date, timedelta
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -68,16 +69,28 @@ def forecast(catalog: DataFrame, facts: DataFrame, origin: date) -> DataFrame:
             (views_on(WEEK) - F.col("view_count")).alias("next_gain"),
             _features().alias("features"),
         )
-    ).withColumn("features", array_to_vector(F.col("features")))
-
-    training = readings.dropna(subset="next_gain").withColumn("label", _log(F.col("next_gain")))
+    )
+    log_gain = _fit(readings.dropna(subset="next_gain"))
+    gain = F.expm1(F.greatest(F.least(log_gain, F.lit(MAX_LOG_GAIN)), F.lit(0.0)))
     current = readings.where(F.col("snapshot_date") == origin)
-    if training.isEmpty():
-        scored = current.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(current)
-    gain = F.expm1(F.greatest(F.least("prediction", F.lit(MAX_LOG_GAIN)), F.lit(0.0)))
-    return scored.select("video_id", "origin_views", gain.alias("predicted_gain"))
+    return current.select("video_id", "origin_views", gain.alias("predicted_gain"))
+
+
+def _fit(examples: DataFrame) -> Column:
+    """The fitted model, as an expression over ``features``.
+
+    Its weights are cut to six decimals. The digits beyond depend on the order in which tasks
+    finish, and would make two runs on the same data differ.
+    """
+    if examples.isEmpty():
+        return F.lit(0.0)
+    training = examples.select(
+        array_to_vector(F.col("features")).alias("features"),
+        _log(F.col("next_gain")).alias("label"),
+    )
+    model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
+    intercept, *weights = np.around([model.intercept, *model.coefficients], 6).tolist()
+    return intercept + sum(F.col("features")[n] * weight for n, weight in enumerate(weights))
 
 
 def backtest(catalog: DataFrame, facts: DataFrame) -> DataFrame:
