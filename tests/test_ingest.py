@@ -9,6 +9,8 @@ from tests import builders as b
 from tests.compare import assert_rows, rows_of
 from viewtide.operators import discovery, quality, responses, search
 from viewtide.operators.batches import Batches, discovered_items
+from viewtide.plans import ingest
+from viewtide.sources.editions import newest_edition
 
 
 def discovery_of(spark, items, topics: dict) -> Batches:
@@ -65,6 +67,13 @@ class TestResponses:
         assert_rows(responses.unreadable_pages(parsed).select("page_id", "body"), enumerate(bodies))
         assert responses.page_items(parsed).isEmpty()
 
+    def test_scanning_again_sets_no_page_aside_twice(self, spark, tmp_path):
+        data_dir = b.write_tables(tmp_path / "in", detail_pages=[b.detail_page(7, 1, "<p>")])
+        for _ in range(2):
+            ingest.scan_detail_pages(spark, data_dir, aside_dir=tmp_path / "aside")
+        aside = newest_edition(spark, tmp_path / "aside").read("unreadable_pages")
+        assert_rows(aside.select("page_id", "body"), [(7, "<p>")])
+
     def test_objects_without_items_are_readable_and_add_nothing(self, spark):
         parsed = self.parsed(spark, ["{}", '{"items": null}', ' {"items": []}\n', '{"error": {}}'])
         assert responses.unreadable_pages(parsed).isEmpty()

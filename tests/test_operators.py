@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
-from viewtide.operators import merge, ordering
+from viewtide.operators import merge, ordering, similarity
 from viewtide.operators.components import with_components
 from viewtide.operators.cover import greedy_cover
 from viewtide.operators.medians import exact_medians
-from viewtide.operators.similarity import similarity_edges
 
 
 @pytest.fixture
@@ -157,11 +156,13 @@ class TestComponents:
 class TestSimilarity:
     def edges(self, spark, sets, thresholds, weight=lambda element: 1):
         members = [(name, each, weight(each)) for name, held in sets.items() for each in held]
-        return rows_of(similarity_edges(frame(spark, "s int, e int, w int", members), *thresholds))
+        table = frame(spark, "s int, e int, w int", members)
+        return rows_of(similarity.similarity_edges(table, *thresholds))
 
     @pytest.mark.parametrize("heaviest", [1, 4])
     @pytest.mark.parametrize("thresholds", [(Fraction(1, 10), 2), (Fraction(2, 5), 1)])
-    def test_exactly_the_similar_pairs_are_found(self, spark, thresholds, heaviest):
+    def test_exactly_the_similar_pairs_are_found(self, spark, monkeypatch, thresholds, heaviest):
+        monkeypatch.setattr(similarity, "HOLDERS_PER_BLOCK", 40)
         draw = random.Random(13)
         popularity = [1 / rank for rank in range(1, 301)]
         sizes = draw.choices([1, 2, 3, 5, 11, 20, 40, 90, 200], k=500)

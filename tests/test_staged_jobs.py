@@ -48,6 +48,12 @@ def test_the_newest_file_of_each_kind_is_chosen_by_name(spark, staging):
     assert staged.validate(spark, staging) == staged.Validation(1, 0, 1, 0, [])
 
 
+def test_a_delivery_that_stopped_half_way_is_not_seen(spark, staging):
+    drop_batch(staging, "1")
+    (staging / "dim_video_2.json").mkdir()
+    assert Staging(spark, staging).stamps() == ["1"]
+
+
 def test_records_of_an_array_file_apply_in_file_order_and_twice_is_once(spark, staging, store):
     videos = [b.staged_video(0, "", "a", title=f"é{n}", category_id=str(n)) for n in range(50)]
     drop_batch(staging, "1", videos)

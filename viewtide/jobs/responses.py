@@ -21,9 +21,12 @@ UNREADABLE_TABLE = "unreadable_pages"
 
 
 def read_responses(pages: DataFrame, aside: Draft) -> DataFrame:
-    """The resources on the readable pages. The others are written to ``UNREADABLE_TABLE``."""
+    """The resources on the readable pages. The others go, once each, to ``UNREADABLE_TABLE``."""
     parsed = checkpoint(parse_pages(pages))
-    aside.append(UNREADABLE_TABLE, unreadable_pages(parsed).hint("rebalance"))
+    unreadable = unreadable_pages(parsed)
+    if UNREADABLE_TABLE in aside.tables:
+        unreadable = unreadable.join(aside.read(UNREADABLE_TABLE), "page_id", "left_anti")
+    aside.append(UNREADABLE_TABLE, unreadable.hint("rebalance"))
     return page_items(parsed)
 
 

@@ -18,6 +18,8 @@ from viewtide.operators.ordering import in_sequence, with_running_total
 from viewtide.session import checkpoint
 
 COMMON_FIRST = ("rarity", "element")
+# The holders of one element are joined in blocks of about this many, each in a task of its own.
+HOLDERS_PER_BLOCK = 500
 
 
 def similarity_edges(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
@@ -76,7 +78,7 @@ def _ranked(members: DataFrame) -> DataFrame:
 
     def with_left(rows: DataFrame) -> DataFrame:
         summed = with_running_total(rows, ["set"], COMMON_FIRST, F.col("weight"), "left")
-        return summed.withColumn("left", F.col("left") - F.col("weight")).drop("rarity")
+        return summed.withColumn("left", F.col("left") - F.col("weight"))
 
     rarities = members.groupBy("element").agg((-F.count("*")).alias("rarity"))
     sharable = checkpoint(lookup(members, rarities.where(F.col("rarity") < -1), ["element"]))
@@ -88,6 +90,7 @@ def _side(ranked: DataFrame, name: str, suffix: Column) -> DataFrame:
     return ranked.select(
         "element",
         "weight",
+        F.ceil(-F.col("rarity") / HOLDERS_PER_BLOCK).alias("blocks"),
         F.col("set").alias(name),
         F.col("size").alias(f"size_{name}"),
         F.col("left").alias(f"left_{name}"),
@@ -99,9 +102,11 @@ def _side(ranked: DataFrame, name: str, suffix: Column) -> DataFrame:
 def _candidates(smaller: DataFrame, larger: DataFrame, needed: Column) -> DataFrame:
     """The pairs that may reach ``needed``, with the weight ``shared`` by their prefixes."""
     could_follow = F.least(F.greatest("suffix_a", "suffix_b"), "left_after_shared")
+    in_one_block = larger.withColumn("block", F.pmod(F.xxhash64("b"), "blocks") + 1)
     return (
         smaller.where("in_prefix_a")
-        .join(larger.where("in_prefix_b"), ["element", "weight"])
+        .withColumn("block", F.explode(F.sequence(F.lit(1), "blocks")))
+        .join(in_one_block.where("in_prefix_b"), ["element", "weight", "block"])
         .where((F.struct("size_a", "a") < F.struct("size_b", "b")) & (F.col("size_a") >= needed))
         .groupBy("a", "b", "suffix_a", "suffix_b", needed.alias("needed"))
         .agg(F.sum("weight").alias("shared"), F.min("left_a").alias("left_after_shared"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from viewtide.sources.files import Folder
+from viewtide.sources.files import ScratchFolder
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -33,7 +33,7 @@ SESSION_DEFAULTS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
-_work_tables: ContextVar[list[Folder]] = ContextVar("work_tables")
+_work_tables: ContextVar[list[ScratchFolder]] = ContextVar("work_tables")
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -65,7 +65,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/viewtide/{purpose}-{uuid.uuid4().hex}"
+    return f"{_work_area(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _work_area(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/viewtide"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -77,14 +81,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def work_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that joins are planned with the true size.
 
-    Loops need this: a checkpoint inherits the size estimate of its plan, and estimates
-    multiply with every join.
+    It also suits rows that are read many times, a few columns at a time. Loops need it: a
+    checkpoint inherits the size estimate of its plan, and estimates multiply with every join.
     """
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    if (made := _work_tables.get(None)) is not None:
-        made.append(Folder(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, _work_area(spark))
+    _work_tables.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -93,7 +97,7 @@ def discarding_work_tables() -> Iterator[None]:
 
     This is for jobs that write their results. A DataFrame that is returned may still need them.
     """
-    made: list[Folder] = []
+    made: list[ScratchFolder] = []
     outer = _work_tables.set(made)
     try:
         yield

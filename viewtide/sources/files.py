@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store."""
+    """A folder on local disk, HDFS or an object store. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -36,10 +36,6 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._entry(name))
 
-    def remove(self) -> None:
-        """Delete the folder and its content. Only for a folder that the caller has just made."""
-        self._system.delete(self._entry("."), True)
-
     def rename(self, old: str, new: str) -> None:
         """Rename an entry; raises ``FileExistsError`` rather than replace another."""
         if self.has(new):
@@ -67,3 +63,13 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))
+
+
+class ScratchFolder(Folder):
+    """A new folder under a name of its own invention: the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path(self.path), True)

@@ -71,8 +71,16 @@ class Staging:
         )
 
     def files(self, kind: FileKind) -> dict[str, str]:
-        """The file names of one kind by stamp, oldest first. Only names count, not file times."""
-        return delivery.delivered_files(self.folder, kind.name)
+        """The file names of one kind by stamp, oldest first. Only names count, not file times.
+
+        The folders of a delivery that has not been announced, and may be incomplete, are left out.
+        """
+        announced = set(delivery.announced_batches(self.folder))
+        return {
+            stamp: name
+            for stamp, name in delivery.delivered_files(self.folder, kind.name).items()
+            if stamp in announced or not self.folder.is_folder(name)
+        }
 
     def stamps(self) -> list[str]:
         """The stamps that have a file of any kind, oldest first."""
