@@ -1,13 +1,15 @@
 """Queries without a SQL statement of their own: against exact figures or brute force."""
 
+import random
 from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests import builders as b
 from tests.compare import assert_rows, rows_of, sql_rows
-from viewtide.analysis import sketches
+from viewtide.analysis import searches, sketches
 from viewtide.plans import analysis, estimates
 from viewtide.plans.common_sql import HITS, REPORT_ROWS, VIDEO_TAGS
 from viewtide.settings import TOPICS
@@ -85,6 +87,15 @@ def test_frequent_tags_stand_out_among_far_more_tags_than_the_sketch_holds(spark
     assert counts == pytest.approx({"one in 3": 10_000, "one in 50": 600}, abs=300)
 
 
+def test_completeness_recovers_the_size_of_a_known_population(spark):
+    draw, population = random.Random(19), [f"v{number}" for number in range(3000)]
+    pages = [b.search_page(run, run, 1, draw.sample(population, 50)) for run in range(40)]
+    terms = b.table(spark, "search_terms", [b.term(1, "IA")])
+    (row,) = searches.completeness(terms, b.table(spark, "search_pages", pages)).collect()
+    assert row.videos < 0.6 * len(population)
+    assert row.estimated_videos == pytest.approx(len(population), rel=0.1)
+
+
 def test_search_term_cover(spark, data_dir):
     videos_of = brute_force.grouped(
         sql_rows(data_dir, f"WITH {HITS} SELECT term_id, video_id FROM kept_hits")

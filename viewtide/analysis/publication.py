@@ -16,8 +16,10 @@ from viewtide.functions.dates import (
     period_counts,
     utc_date,
 )
+from viewtide.operators.joins import lookup
 from viewtide.operators.medians import exact_medians
 from viewtide.operators.ordering import SLICE, with_previous
+from viewtide.reports.rows import with_channel
 from viewtide.settings import CONTROL_TOPIC, CUTOFF, STUDY_START
 
 MONTHS_TO_FIT = 2
@@ -58,6 +60,32 @@ def rate_change(
     )
 
 
+def growth_sensitivity(rows: DataFrame) -> DataFrame:
+    """How much each topic's share of publications after the cutoff hangs on single channels.
+
+    Videos of one channel are not independent, so the ``standard_error`` is a jackknife that leaves
+    out one channel at a time. That needs no further pass: each channel is subtracted from its
+    topic's totals. ``lowest_share`` and ``highest_share`` are the extremes of those shares. All
+    three are null for a topic with one channel. Rows without a channel title are left out.
+    """
+    per_channel = with_channel(rows).groupBy("topic", "channel_title").agg(*period_counts())
+    own_rows = F.col("n_before") + F.col("n_after")
+    totals = per_channel.groupBy("topic").agg(
+        F.sum(own_rows).alias("n"), F.sum("n_after").alias("all_after")
+    )
+    without_channel = _quotient(F.col("all_after") - F.col("n_after"), F.col("n") - own_rows)
+    return (
+        lookup(per_channel, totals, ["topic"])
+        .groupBy("topic", "n", (F.col("all_after") / F.col("n")).alias("after_share"))
+        .agg(
+            F.count("*").alias("channels"),
+            F.sqrt((F.count("*") - 1) * F.var_pop(without_channel)).alias("standard_error"),
+            F.min(without_channel).alias("lowest_share"),
+            F.max(without_channel).alias("highest_share"),
+        )
+    )
+
+
 def _monthly_counts(rows: DataFrame, from_month: Column | None = None) -> DataFrame:
     """``n`` per topic and ``month`` without gaps, over the span of all topics together.
 
@@ -154,7 +182,7 @@ def entry_cohorts(rows: DataFrame) -> DataFrame:
     entry_year = F.min("pub_year").over(Window.partitionBy("topic", "channel_title"))
     cohort_size = F.max("channels").over(Window.partitionBy("topic", "entry_year"))
     return (
-        rows.where(F.col("channel_title").isNotNull())
+        with_channel(rows)
         .groupBy("topic", "channel_title", "pub_year")
         .agg(F.count("*").alias("n"))
         .withColumn("entry_year", entry_year)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtide.operators.cover import greedy_cover
 from viewtide.operators.discovery import found_videos, search_results
 from viewtide.operators.merge import stack
-from viewtide.settings import DETAIL_CALL_UNITS, IDS_PER_REQUEST, SEARCH_CALL_UNITS
+from viewtide.settings import DETAIL_CALL_UNITS, HITS_PER_SEARCH, IDS_PER_REQUEST, SEARCH_CALL_UNITS
 
 
 def _total(column: str) -> Column:
@@ -58,6 +58,33 @@ def term_yield(terms: DataFrame, pages: DataFrame, catalog: DataFrame) -> DataFr
     return terms.select("term_id", "topic").join(figures, "term_id", "left").fillna(0)
 
 
+def completeness(terms: DataFrame, pages: DataFrame) -> DataFrame:
+    """How many of the findable videos discovery has found, per topic and publication window.
+
+    Searches are cut off, so a window with more videos is undercounted more, which would bend any
+    comparison of periods. Many videos that only one search found mean many that none did: the
+    estimator of Chao (1987) turns that into a lower estimate of the total. It is null where no
+    video was found exactly twice.
+    """
+    group = ["topic", "window_id"]
+    results = search_results(pages).join(terms.select("term_id", "topic"), "term_id")
+    effort = results.groupBy(*group).agg(
+        F.count("*").alias("searches"),
+        F.count_if(F.size("hits") == HITS_PER_SEARCH).alias("full_searches"),
+    )
+    once, twice = (F.count_if(F.col("count") == times).cast("double") for times in (1, 2))
+    unseen = F.try_divide(once * once, 2 * twice)
+    catch = (
+        found_videos(results)
+        .groupBy(*group, "video_id")
+        .count()
+        .groupBy(*group)
+        .agg(F.count("*").alias("videos"), (F.count("*") + unseen).alias("estimated_videos"))
+    )
+    figures = effort.join(catch, group, "left").fillna({"videos": 0})
+    return figures.withColumn("found_share", F.col("videos") / F.col("estimated_videos"))
+
+
 def rank_changes(pages: DataFrame) -> DataFrame:
     """How each search's videos and ranks differ from the same search in the run before.
 

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewtide.session import checkpoint
+from viewtide.session import checkpoint, shuffle_partitions
 
 SLICE = "_slice"
 STEPS_PER_E_FOLD = 512
@@ -47,13 +47,10 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     They are estimated from a sample, so use them to choose a plan and never to choose rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    fair_share = counts.agg(F.sum("count") / partitions).scalar()
-    hot = counts.where(
-        F.col("count") > F.greatest(fair_share, F.lit(HOT_KEY_ROWS * HOT_KEY_SAMPLE))
-    )
-    return [row[key] for row in hot.collect()]
+    fair_share = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    too_many = F.greatest(fair_share, F.lit(HOT_KEY_ROWS * HOT_KEY_SAMPLE))
+    return [row[key] for row in counts.where(F.col("count") > too_many).collect()]
 
 
 def in_sequence(
@@ -76,9 +73,8 @@ def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over each row's group, up to and including the row."""
-    so_far = F.sum(amount).over(
-        _inside(rows, keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    up_to_row = _inside(rows, keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.sum(amount).over(up_to_row)
     if SLICE not in rows.columns:
         return rows.withColumn(name, so_far)
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -107,9 +103,8 @@ def with_previous(
     )
     opens_slice = F.row_number().over(inside) == 1
     previous = F.when(opens_slice, F.col("_last")).otherwise(F.lag(column).over(inside))
-    return rows.join(handed_over, [*keys, SLICE], "left").select(
-        *rows.columns, previous.alias(name)
-    )
+    with_last = rows.join(handed_over, [*keys, SLICE], "left")
+    return with_last.select(*rows.columns, previous.alias(name))
 
 
 def _inside(rows: DataFrame, keys: Sequence[str], order: Order) -> WindowSpec:

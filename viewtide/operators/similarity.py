@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from viewtide.operators.joins import lookup
 from viewtide.operators.merge import stack
 from viewtide.operators.ordering import in_sequence, with_running_total
-from viewtide.session import checkpoint
+from viewtide.session import checkpoint, shuffle_partitions
 
 COMMON_FIRST = ("rarity", "element")
-# The holders of one element are joined in blocks of about this many, each in a task of its own.
+# The holders of one element are joined in blocks of about this many, spread over tasks.
 HOLDERS_PER_BLOCK = 500
 
 
@@ -103,10 +103,13 @@ def _candidates(smaller: DataFrame, larger: DataFrame, needed: Column) -> DataFr
     """The pairs that may reach ``needed``, with the weight ``shared`` by their prefixes."""
     could_follow = F.least(F.greatest("suffix_a", "suffix_b"), "left_after_shared")
     in_one_block = larger.withColumn("block", F.pmod(F.xxhash64("b"), "blocks") + 1)
+    keys = ["element", "weight", "block"]
     return (
         smaller.where("in_prefix_a")
         .withColumn("block", F.explode(F.sequence(F.lit(1), "blocks")))
-        .join(in_one_block.where("in_prefix_b"), ["element", "weight", "block"])
+        # A fixed number of partitions: judged by its input, this join looks smaller than it is.
+        .repartition(shuffle_partitions(smaller.sparkSession), *keys)
+        .join(in_one_block.where("in_prefix_b"), keys)
         .where((F.struct("size_a", "a") < F.struct("size_b", "b")) & (F.col("size_a") >= needed))
         .groupBy("a", "b", "suffix_a", "suffix_b", needed.alias("needed"))
         .agg(F.sum("weight").alias("shared"), F.min("left_a").alias("left_after_shared"))

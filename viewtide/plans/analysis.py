@@ -12,6 +12,11 @@ def publication_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return publication.rate_change(read_report_rows(spark, data_dir))
 
 
+def volume_growth_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each topic's growth after the cutoff is broad or hangs on a few channels."""
+    return publication.growth_sensitivity(read_report_rows(spark, data_dir))
+
+
 def monthly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's publications month by month, with a moving average and the yearly change."""
     return publication.monthly_trend(read_report_rows(spark, data_dir))
@@ -127,6 +132,11 @@ def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.term_yield(*tables)
 
 
+def discovery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each topic's videos the searches have found, per publication window."""
+    return searches.completeness(*read_tables(spark, data_dir, "search_terms", "search_pages"))
+
+
 def search_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable each search's results are from one discovery run to the next."""
     return searches.rank_changes(read_table(spark, data_dir, "search_pages"))

@@ -56,6 +56,21 @@ SELECT *, rate_ratio / nullif((SELECT rate_ratio FROM rates WHERE topic = 'GEOMA
           AS ratio_vs_control
 FROM rates"""
 
+VOLUME_GROWTH_SENSITIVITY = f"""
+WITH {REPORT_ROWS}, kept AS (
+    SELECT topic, channel_title, (period = 'after')::INT AS is_after
+    FROM report_rows WHERE channel_title IS NOT NULL
+), left_out AS (
+    SELECT topic, (SELECT avg(is_after) FROM kept k
+                   WHERE k.topic = c.topic AND k.channel_title <> c.channel_title) AS share
+    FROM (SELECT DISTINCT topic, channel_title FROM kept) c
+)
+SELECT topic, n, after_share, count(*) AS channels,
+       sqrt((count(*) - 1) * var_pop(share)) AS standard_error, min(share) AS lowest_share,
+       max(share) AS highest_share
+FROM (SELECT topic, count(*) AS n, avg(is_after) AS after_share FROM kept GROUP BY ALL)
+JOIN left_out USING (topic) GROUP BY ALL"""
+
 MONTHLY_VOLUME_TREND = f"""
 WITH {_monthly("min(pub_month)", "max(pub_month)")}
 SELECT *, (sum(n) OVER series)::BIGINT AS running_n,
@@ -304,6 +319,24 @@ SELECT term_id, topic,
 FROM search_terms t LEFT JOIN found f USING (term_id) LEFT JOIN dim_video d USING (video_id)
 GROUP BY term_id, topic"""
 
+DISCOVERY_COMPLETENESS = f"""
+WITH {HITS}, effort AS (
+    SELECT topic, window_id, count(*) AS searches, count(hit_rank) AS full_searches
+    FROM (SELECT DISTINCT run_id, term_id, window_id FROM search_pages)
+    JOIN search_terms USING (term_id)
+    LEFT JOIN (FROM hits WHERE hit_rank = 100) USING (run_id, term_id, window_id) GROUP BY ALL
+), sightings AS (
+    SELECT topic, window_id, video_id, count(DISTINCT (run_id, term_id)) AS times
+    FROM kept_hits JOIN search_terms USING (term_id) GROUP BY ALL
+), counted AS (
+    SELECT effort.*, count(video_id) AS videos, count(*) FILTER (times = 1) AS once,
+           count(*) FILTER (times = 2) AS twice
+    FROM effort LEFT JOIN sightings USING (topic, window_id) GROUP BY ALL
+)
+SELECT * EXCLUDE (once, twice), videos + once * once / nullif(2 * twice, 0) AS estimated_videos,
+       videos / estimated_videos AS found_share
+FROM counted"""
+
 SEARCH_RANK_CHANGES = f"""
 WITH {HITS}, successive AS (
     SELECT *, lag(run_id) OVER (PARTITION BY term_id, window_id ORDER BY run_id) AS previous_run_id
