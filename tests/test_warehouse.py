@@ -1,5 +1,6 @@
 """Editions, the warehouse's layout, and the shared folder."""
 
+import os
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -96,7 +97,8 @@ class TestWarehouse:
     def test_a_branch_leaves_its_source_untouched(self, spark, tmp_path):
         source = b.write_tables(tmp_path / "in", fact_video_stats=[b.fact("a", 1)])
         files = sorted(Path(source).rglob("*"))
-        warehouse.branch_warehouse(spark, source, str(tmp_path / "out"))
+        branch = warehouse.branch_warehouse(spark, os.path.relpath(source), str(tmp_path / "out"))
+        assert branch.tables[FACT_TABLE].adopted == [f"file:{source}/{FACT_TABLE}.parquet"]
         assert add_fact(spark, str(tmp_path / "out"), "2026-06-05", 5).read(FACT_TABLE).count() == 2
         assert sorted(Path(source).rglob("*")) == files
         with pytest.raises(FileExistsError):

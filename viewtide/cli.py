@@ -84,10 +84,9 @@ QUERY_OPTIONS = (
 
 def init(spark, warehouse_dir, history=None, in_place=False):
     """Create the warehouse tables that are absent."""
-    if history and in_place:
+    if history and in_place and not newest_edition(spark, warehouse_dir).tables:
         warehouse.branch_warehouse(spark, history, warehouse_dir)
-    else:
-        warehouse.create_warehouse(spark, warehouse_dir, history and read_star(spark, history))
+    warehouse.create_warehouse(spark, warehouse_dir, history and read_star(spark, history))
 
 
 def discover(spark, input_dir, warehouse_dir, run=None, region=None):

@@ -83,7 +83,7 @@ class Draft(Edition):
 
     def adopt(self, name: str, path: str) -> None:
         """Make existing Parquet files part of a table, without copying or touching them."""
-        self.tables[name].adopted.append(path)
+        self.tables[name].adopted.append(Folder(self.spark, path).absolute())
 
     def append(
         self,

@@ -120,7 +120,8 @@ def merge_catalog(
 def add_facts(draft: Draft, records: DataFrame, order: Sequence[str], origin: Column) -> DataFrame:
     """Append checked fact records, and return those added. A day's first reading wins.
 
-    Only the days that occur in the records are read from the stored history.
+    Only the days that occur in the records are read from the stored history. ``origin`` gives a
+    record's ``added_by``.
     """
     offered = records.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
     days = [row.snapshot_date for row in offered.select("snapshot_date").distinct().collect()]
