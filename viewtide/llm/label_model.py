@@ -43,7 +43,7 @@ class LabelModel:
         known, weights = ~np.isnan(labels), counts.astype(np.float64)
         if known.any():
             weights[~known] *= min(1, weights[known].sum() / max(weights[~known].sum(), 1))
-        belief = np.where(known, labels, np.minimum(votes.sum(axis=1) / STRONG, 1) ** 2)
+        belief = np.where(known, labels, (votes == STRONG).any(axis=1))
         for _ in range(_MOST_STEPS):
             model = cls._most_likely(votes, weights * np.stack([1 - belief, belief]))
             belief, before = np.where(known, labels, model.posterior(votes)), belief

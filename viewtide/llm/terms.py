@@ -1,6 +1,6 @@
 """The terms of a text, its words and their stems, and finding those that go with a label.
 
-A stem is written as the start of a word and a star, so ``idio*`` stands for "idiot" and "idiotic".
+A stem is the start of a longer word: ``idiot*`` stands for "idiots" and "idiotic", but not "idiot".
 Stems let a lexicon cover inflected and compound forms without knowing the language.
 """
 
@@ -14,17 +14,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.frames import Columns, annotate, map_slices
+from viewtide.llm.frames import Columns, annotate, map_slices, settle
 from viewtide.llm.ragged import as_lists
 from viewtide.llm.texts import LETTER_OR_DIGIT, Texts
 from viewtide.llm.training import collect_sample
 
-STEM_LENGTHS = (3, 4, 5, 7)
+STEM_LENGTHS = range(3, 8)
+NOTICEABLE_SHARE = 0.004
 
 # Punctuation beyond ASCII that clings to words.
 _CLINGING = "¡¿«»‘’‚“”„–—…"
-# So many of the terms that the most positive texts have are examined as features.
-_EXAMINED_TERMS = 50_000
+# On average no more than this many terms pass for telling by chance.
+_LUCKY_TERMS = 10
+_TALLY = "term string, least int, n long, hits double"
+
+
+def is_noticeable(counts: np.ndarray, n_words: np.ndarray, least: int = 1) -> np.ndarray:
+    """Whether so many uses stand out in texts of that length. A long text has almost any word."""
+    return counts >= np.maximum(least, NOTICEABLE_SHARE * n_words)
 
 
 @dataclass(frozen=True)
@@ -69,7 +76,7 @@ def _forms(words: pa.Array) -> pa.Array:
     lengths, forms = pc.utf8_length(words), [words]
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+        forms.append(pc.if_else(pc.greater(lengths, length), stems, None))
     return pa.concat_arrays(forms)
 
 
@@ -96,14 +103,29 @@ def collect_term_counts(
 def telling_terms(sample: DataFrame, least_precision: float, limit: int) -> list[str]:
     """Up to ``limit`` terms that mark a high ``target`` in a sample, the most telling first.
 
-    A term needs a mean target of ``least_precision`` among the texts that have it, and a likelihood
-    ratio against chance that only one of all examined terms should reach by luck.
+    A term is judged by the texts in which it is noticeable, and by those that also repeat it. In
+    either group it needs a mean target of ``least_precision``, and a likelihood ratio against
+    chance that hardly any of the examined terms should reach by luck.
     """
-    frequent = _tally(sample.where("target >= 0.5"), None).where("n > 1")
-    frequent = frequent.orderBy(F.desc("n"), "term").limit(_EXAMINED_TERMS)
-    examined = frequent.toArrow()["term"].combine_chunks()
-    base = sample.agg(F.avg("target")).first()[0]
-    if not len(examined) or base == 1:
+
+    def tally(batch: pa.RecordBatch) -> pa.Table:
+        found = TermCounts.of(batch["text"])
+        targets, parts = batch["target"].to_numpy()[found.rows], []
+        for least in (1, 2):
+            has = is_noticeable(found.counts, found.n_words[found.rows], least)
+            n, hits = found.per_term(has), found.per_term(has * targets)
+            part = {"term": found.vocabulary, "least": np.full(len(n), least), "n": n, "hits": hits}
+            parts.append(pa.table(part).filter(n > 0))
+        return pa.concat_tables(parts)
+
+    examined = settle(
+        map_slices(sample.select("text", "target"), tally, _TALLY)
+        .groupBy("term", "least")
+        .agg(F.sum("n").alias("n"), F.round(F.sum("hits"), 6).alias("hits"))
+        .where("hits > 1.5")
+    )
+    base, n_examined = sample.agg(F.avg("target")).first()[0], examined.count()
+    if not n_examined or base == 1:
         return []
 
     def surprise(count: Column, share: float) -> Column:
@@ -112,22 +134,10 @@ def telling_terms(sample: DataFrame, least_precision: float, limit: int) -> list
     hits = F.col("hits")
     evidence = F.round(surprise(hits, base) + surprise(F.col("n") - hits, 1 - base), 6)
     telling = (
-        _tally(sample, examined)
-        .where(hits / F.col("n") >= max(least_precision, base))
-        .where(evidence >= math.log(len(examined)))
-        .orderBy(evidence.desc(), "term")
+        examined.where(hits / F.col("n") >= max(least_precision, base))
+        .groupBy("term")
+        .agg(F.max(evidence).alias("evidence"))
+        .where(F.col("evidence") >= math.log(1 + n_examined / _LUCKY_TERMS))
+        .orderBy(F.desc("evidence"), "term")
     )
     return [row["term"] for row in telling.limit(limit).collect()]
-
-
-def _tally(sample: DataFrame, vocabulary: pa.Array | None) -> DataFrame:
-    """For each ``term``, the number ``n`` of texts that have it and the sum of their targets."""
-
-    def tally(batch: pa.RecordBatch) -> pa.Table:
-        found = TermCounts.of(batch["text"], vocabulary)
-        n = found.per_term(np.ones(len(found.rows)))
-        hits = found.per_term(batch["target"].to_numpy()[found.rows])
-        return pa.table({"term": found.vocabulary, "n": n, "hits": hits}).filter(n > 0)
-
-    partial = map_slices(sample.select("text", "target"), tally, "term string, n long, hits double")
-    return partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))

@@ -27,8 +27,8 @@ _FEATURES = 2000
 _FEATURE_PRECISION = 0.5
 _STEPS = 400
 _RATE = 0.3
-_L1 = 0.3
-_L2 = 0.01
+_L1 = 0.1
+_L2 = 0.3
 
 
 @dataclass(frozen=True)

@@ -8,21 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from viewtide.llm.terms import TermCounts, collect_term_counts, telling_terms
+from viewtide.llm.terms import TermCounts, collect_term_counts, is_noticeable, telling_terms
 
 ABSTAIN, WEAK, STRONG = VOTES = (0, 1, 2)
 
-# A lexicon votes strongly from this many hits on, if they also make up this share of the words.
+# A lexicon votes strongly from this many hits on, if they are noticeable in the text.
 STRONG_HITS = 2
-STRONG_SHARE = 0.004
 
 # Common English abuse by kind. A star marks a stem. Other languages come from mined lexicons.
 LEXICONS = {
-    "stupidity": ("cretin", "dimwit", "dumb", "dumbass", "fool", "idiot*", "imbecil*", "moron*",
-                  "stupid"),
-    "contempt": ("clown", "coward", "freak", "jerk", "loser*", "pathetic", "useless", "worthless"),
-    "disgust": ("disgusting", "filth*", "garbage", "parasite", "scum*", "trash", "vermin", "vile"),
-    "profanity": ("asshole*", "bastard*", "bitch*", "bullshit", "crap", "fuck*", "shit*"),
+    "stupidity": "cretin dimwit dumb dumbass fool idiot idiot* imbecil* moron moron* stupid".split(),
+    "contempt": "clown clowns coward freak jerk loser losers pathetic useless worthless".split(),
+    "disgust": "disgusting filth filthy garbage parasite scum scumbag trash vermin".split(),
+    "profanity": "asshol* bastard bastards bitch bitch* bullshit fuck fuck* shit shitty".split(),
 }
 
 # RE2 expressions for the form, rather than the vocabulary, of an attack.
@@ -56,10 +54,10 @@ class Voters:
         """One row per text and one column per voter. A pattern that matches votes weakly."""
         terms, votes = self.terms(), []
         found = TermCounts.of(texts, pa.array(terms, pa.string()))
-        enough = np.maximum(STRONG_HITS, STRONG_SHARE * found.n_words)
         for lexicon in self.lexicons.values():
             hits = found.per_text(found.counts * np.isin(terms, lexicon)[found.terms])
-            votes.append(np.select([hits >= enough, hits > 0], [STRONG, WEAK], ABSTAIN))
+            is_strong = is_noticeable(hits, found.n_words, STRONG_HITS)
+            votes.append(np.select([is_strong, hits > 0], [STRONG, WEAK], ABSTAIN))
         for pattern in self.patterns.values():
             matched = pc.match_substring_regex(texts, pattern).fill_null(False)
             votes.append(np.where(matched.to_numpy(zero_copy_only=False), WEAK, ABSTAIN))
