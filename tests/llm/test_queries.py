@@ -1,10 +1,13 @@
 """All corpus queries and operators on odd and empty tables, and against SQL where there is some."""
 
+import pickle
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
@@ -84,6 +87,25 @@ def test_each_query_gives_a_row_per_document_and_agrees_with_its_sql(spark, requ
     run_together(check, SQL_OF)
 
 
+@pytest.fixture
+def executors_without_the_library(monkeypatch):
+    """After the test, load all its task code in a Python that cannot import this library."""
+    shipped, dumps = [], CloudPickleSerializer.dumps
+
+    def recording(serializer, command):
+        shipped.append(payload := dumps(serializer, command))
+        return payload
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)
+    yield
+    script = (
+        "import pickle, sys; sys.modules['viewtide'] = None;"
+        "assert [pickle.loads(each) for each in pickle.load(sys.stdin.buffer)]"
+    )
+    subprocess.run([sys.executable, "-c", script], input=pickle.dumps(shipped), check=True)
+
+
+@pytest.mark.usefixtures("executors_without_the_library")
 def test_other_columns_pass_through_and_a_column_named_like_a_result_is_replaced(spark, rng):
     extras = {name: F.concat(F.lit(name), "doc_id") for name in WORKING_NAMES} | {
         "odd.name": F.create_map(F.lit("at"), F.struct(F.timestamp_seconds("doc_id").alias("t"))),

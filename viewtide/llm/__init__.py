@@ -10,5 +10,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the tasks, so executors need not have this library installed.
+# Task code travels with the tasks, so executors need not have this library installed. That holds
+# as long as no function or class that a task uses refers to the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,7 +18,7 @@ from viewtide.llm.frames import Columns, annotate, map_slices, settle
 from viewtide.llm.label_model import LabelModel
 from viewtide.llm.terms import TermCounts, collect_term_counts, telling_terms
 from viewtide.llm.training import SAMPLE_ROWS, descend, is_sampled, sigmoid, with_sampled_labels
-from viewtide.llm.voters import Voters
+from viewtide.llm.voters import Voters, with_mined_lexicons
 from viewtide.session import discarding_work_tables
 
 MINED_LEXICONS = 3
@@ -62,7 +62,7 @@ class ToxicityClassifier:
             drawn = is_sampled(docs, sample_rows)
             sample = settle(rows.where(F.col("label").isNotNull() | drawn))
             labelled = sample.select("text", F.col("label").alias("target")).dropna(subset="target")
-            voters = voters.with_mined_lexicons(labelled, mined_lexicons, sample_rows)
+            voters = with_mined_lexicons(voters, labelled, mined_lexicons, sample_rows)
             label_model = _fit_label_model(rows, voters)
 
             taught = settle(_with_posteriors(sample, voters, label_model))

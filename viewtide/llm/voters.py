@@ -63,22 +63,23 @@ class Voters:
             votes.append(np.where(matched.to_numpy(zero_copy_only=False), WEAK, ABSTAIN))
         return np.column_stack(votes).astype(np.uint8)
 
-    def with_mined_lexicons(self, labelled: DataFrame, count: int, sample_rows: int) -> "Voters":
-        """Add up to ``count`` lexicons drawn from a sample with ``text`` and a known ``target``.
-
-        Each is a greedy cover of the toxic texts by telling terms that no earlier one has taken.
-        Covering keeps out the many harmless words that merely share a much copied toxic text.
-        """
-        terms = telling_terms(labelled, _MINED_PRECISION, _MINED_CANDIDATES)
-        if not terms:
-            return self
-        toxic, _ = collect_term_counts(labelled.where("target >= 0.5"), terms, sample_rows)
-        free, lexicons = np.ones(len(terms), bool), dict(self.lexicons)
-        for number in range(1, count + 1):
-            if chosen := _cover(toxic, free):
-                lexicons[f"mined_{number}"] = [terms[term] for term in chosen]
-                free[chosen] = False
-        return Voters(lexicons, self.patterns)
+
+def with_mined_lexicons(voters: Voters, labelled: DataFrame, count: int, sample_rows: int) -> Voters:
+    """Add up to ``count`` lexicons drawn from a sample with ``text`` and a known ``target``.
+
+    Each is a greedy cover of the toxic texts by telling terms that no earlier one has taken.
+    Covering keeps out the many harmless words that merely share a much copied toxic text.
+    """
+    terms = telling_terms(labelled, _MINED_PRECISION, _MINED_CANDIDATES)
+    if not terms:
+        return voters
+    toxic, _ = collect_term_counts(labelled.where("target >= 0.5"), terms, sample_rows)
+    free, lexicons = np.ones(len(terms), bool), dict(voters.lexicons)
+    for number in range(1, count + 1):
+        if chosen := _cover(toxic, free):
+            lexicons[f"mined_{number}"] = [terms[term] for term in chosen]
+            free[chosen] = False
+    return Voters(lexicons, voters.patterns)
 
 
 def _cover(texts: TermCounts, free: np.ndarray) -> list[int]:
