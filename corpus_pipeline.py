@@ -43,7 +43,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated runs of 35 words, and drop the documents that had nothing else.
 
-    ``n_chars``, if there is one, follows a text that was cut. Null and empty texts stay as they are.
+    ``n_chars``, if there is one, follows a text that was cut. Null and empty texts stay.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_repeated_passages(docs.select(others, "text"))

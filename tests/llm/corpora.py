@@ -16,8 +16,8 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "  Two words\n",
-    "no break and other　spaces stay inside words",
-    "É and é, İ and ı, ß and ẞ differ; é too",
+    "no\u00a0break and\u2028other\u3000spaces stay inside words",
+    "É and é, İ and ı, ß and ẞ differ; e\u0301 too",
     "漢字だけの文章には空白がありません 🙂🙃 \U0010ffff",
     "nul\x00byte and \x1f \x7f controls",
     "a literal ▁ mark, <s> and <0x41>",

@@ -55,7 +55,8 @@ def test_scores_equal_the_definition(spark, many_partitions, depth):
     model = ContextTree.fit(frame(spark, enumerate(training)), depth)
     found = by_id(score(frame(spark, enumerate(texts)), [model.scorer()], block_bytes=150))
     expected = {text: log10_probability(text, training, depth) for text in set(texts)}
-    assert [found[n]["score"] for n in sorted(found)] == pytest.approx(list(map(expected.get, texts)))
+    for n, text in enumerate(texts):
+        assert found[n]["score"] == pytest.approx(expected[text])
     assert [found[n]["n_bytes"] for n in range(5)] == [9, 8, 8, 1, 1]
 
 

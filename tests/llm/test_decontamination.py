@@ -29,8 +29,9 @@ def assert_matches_brute_force(spark, texts, items, window):
         (places, item_ids), row = hits(text, items, window), found[n]
         assert (row["n_words"], row["n_hit"]) == (len(words(text)), len(places))
         assert (row["item_ids"], row["contaminated"]) == (item_ids, bool(places))
-        assert {s["first_word"] + k for s in row["hit_spans"] for k in range(s["n_words"])} == places
-        assert len(row["hit_spans"]) == sum(place - 1 not in places for place in places)
+        spans = row["hit_spans"]
+        assert {s["first_word"] + k for s in spans for k in range(s["n_words"])} == places
+        assert len(spans) == sum(place - 1 not in places for place in places)
     assert 0 < sum(row["contaminated"] for row in found.values()) < len(texts)
 
 

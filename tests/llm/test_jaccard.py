@@ -65,7 +65,8 @@ def test_classes_and_link_counts_equal_brute_force(spark, many_partitions, texts
 def test_each_link_between_different_texts_is_listed_once(spark, texts):
     found = similar_pairs(frame(spark, enumerate(texts)), Similarity(stripe_rows=16)).collect()
     first_copies = {texts.index(text) for text in texts}
-    expected = [(*ends, n) for ends, n in all_links(texts, 5, 0.8).items() if {*ends} <= first_copies]
+    links = all_links(texts, 5, 0.8)
+    expected = [(*ends, overlap) for ends, overlap in links.items() if {*ends} <= first_copies]
     assert sorted((row["doc_a"], row["doc_b"], row["overlap"]) for row in found) == expected
 
 

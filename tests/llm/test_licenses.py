@@ -18,7 +18,8 @@ def test_whole_texts_match_whatever_their_form_but_not_with_other_words(spark):
     cases = [
         (f"The MIT Licence (MIT)\n\nCopyright (c) 2019-2024 Ada Example\n{MIT}", "MIT"),
         ("© Example Ltd\r\n" + MIT.upper().replace('"', "“").replace("\n", "\r\n"), "MIT"),
-        (MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace("fi", "ﬁ"), "MIT"),
+        (MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), "MIT"),
+        (MIT.replace("fi", "ﬁ"), "MIT"),
         (textwrap.indent(f"Copyright [yyyy] [name]\n{APACHE_HEADER}", " * "), "Apache-2.0"),
         (f"Copyright Example Org\nAll rights reserved.\n{BSD}", "BSD-3-Clause"),
         (BSD.replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR"), "BSD-3-Clause"),
@@ -30,12 +31,14 @@ def test_whole_texts_match_whatever_their_form_but_not_with_other_words(spark):
     ]
     found = by_id(scan_licenses(frame(spark, enumerate(text for text, _ in cases))))
     assert [found[n]["license"] for n in sorted(found)] == [name for _, name in cases]
-    assert all(row["licenses"] == [row["license"]][: bool(row["license"])] for row in found.values())
+    for n, (_, name) in enumerate(cases):
+        assert found[n]["licenses"] == ([name] if name else [])
 
 
 def test_no_line_width_makes_licence_prose_pass_for_a_copyright_line():
     for text in (MIT, BSD, APACHE_HEADER):
-        assert {canonical(textwrap.fill(text, width)) for width in range(50, 130)} == {canonical(text)}
+        forms = {canonical(textwrap.fill(text, width)) for width in range(50, 130)}
+        assert forms == {canonical(text)}
 
 
 def test_no_two_standard_licences_share_a_wording():

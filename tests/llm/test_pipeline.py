@@ -35,7 +35,7 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, rng, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["odd_corpus_dir", "empty_corpus_dir"])
-def test_filtering_stages_keep_the_columns_of_odd_and_empty_tables(spark, request, tmp_path, folder):
+def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, request, tmp_path, folder):
     folder = request.getfixturevalue(folder)
     clashing = "row score predicted n_words n_removed component_id text_key leads".split()
     docs = read(spark, folder, "documents").withColumns(dict.fromkeys(clashing, F.lit("mine")))

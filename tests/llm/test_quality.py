@@ -42,8 +42,8 @@ def test_the_flat_arrays_score_like_walking_each_tree(wavy):
             node = forest.child[node] + int(row[forest.feature[node]] > forest.threshold[node])
         return forest.value[node]
 
-    walked = [forest.bias + sum(leaf_value(root, row) for root in forest.roots) for row in rows[:50]]
-    assert forest.margins(rows[:50]) == pytest.approx(walked)
+    walked = [sum(leaf_value(root, row) for root in forest.roots) for row in rows[:50]]
+    assert forest.margins(rows[:50]) - forest.bias == pytest.approx(walked)
     assert np.mean((forest.margins(rows[5000:]) > 0) == labels[5000:]) > 0.85
 
 
@@ -110,7 +110,8 @@ def test_prior_and_junk_are_found_without_one_bad_example(spark, rng, good_share
     model = QualityClassifier.fit(trusted, frame(spark, enumerate(mixture(rng, 1500, good_share))))
     assert good_share - 0.08 < model.prior < good_share + 0.01
     fresh = model.score(frame(spark, enumerate(mixture(rng, 400, 0.5))))
-    right = share_right_by_label(fresh.withColumn("label", F.expr("int(doc_id < 200)")), "predicted")
+    labelled = fresh.withColumn("label", F.expr("int(doc_id < 200)"))
+    right = share_right_by_label(labelled, "predicted")
     assert min(right.values()) > 0.95
 
 

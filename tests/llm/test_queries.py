@@ -58,7 +58,7 @@ OPERATORS = {
     "n_hit": lambda docs: with_contamination(docs, docs.withColumn("item_id", F.col("doc_id"))),
     "predicted": lambda docs: QualityClassifier.fit(docs, docs).score(docs),
 }
-WORKING_NAMES = "block _hash _copies _0 text_key node key n label target row size count votes".split()
+WORKING_NAMES = "block _hash _copies _0 text_key node key n label target row size votes".split()
 
 
 def run_together(check, cases):
@@ -126,7 +126,9 @@ def test_other_columns_pass_through_and_a_column_named_like_a_result_is_replaced
 @pytest.mark.parametrize(
     ("query", "fold"), [(queries.toxicity_scores, (5, 0)), (queries.quality_scores, (3, 1))]
 )
-def test_held_out_labels_and_file_layout_do_not_change_scores(spark, sample_dir, tmp_path, query, fold):
+def test_held_out_labels_and_file_layout_do_not_change_scores(
+    spark, sample_dir, tmp_path, query, fold
+):
     flipped = {
         name: F.when(in_fold(*fold), 1 - F.col(name)).otherwise(F.col(name))
         for name in ("quality", "toxic")

@@ -49,7 +49,7 @@ def n_best(spark, texts, vocabulary, n):
     every = F.transform(F.sequence(F.lit(1), F.size("runners_up") + 1), lambda r: segmentation(r))
     rows = by_id(encoded.withColumn("every", every))
     return [
-        list(zip(map(tuple, row["every"]), (each["log_prob"] for each in [row, *row["runners_up"]])))
+        [(tuple(ids), x["log_prob"]) for ids, x in zip(row["every"], [row, *row["runners_up"]])]
         for _, row in sorted(rows.items())
     ]
 
@@ -73,7 +73,8 @@ def test_scores_agree_with_the_n_best_of_sentencepiece(spark, rng, model_bytes,
     library = SentencePieceProcessor(model_proto=unigram.SerializeToString())
     texts = [prose(rng, 12) for _ in range(40)] + ["Unbelievably   tokenized;\r\n\t𝔘 text"]
     for text, found in zip(texts, n_best(spark, texts, vocabulary, 6)):
-        expected = [vocabulary.scores[ids].sum() for ids in library.nbest_encode(text, nbest_size=6)]
+        theirs = library.nbest_encode(text, nbest_size=6)
+        expected = [vocabulary.scores[ids].sum() for ids in theirs]
         ours = [vocabulary.scores[list(ids)].sum() for ids, _ in found]
         assert ours == pytest.approx(expected, abs=1e-3)
         assert {library.decode(list(ids)) for ids, _ in found} == {text}

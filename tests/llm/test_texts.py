@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, words_of
 from viewtide.llm.texts import Texts, sequence_hashes, slices
 
-TEXTS = st.lists(st.none() | st.text(" \t\nab\x00é 🙂", max_size=40), min_size=1, max_size=8)
+TEXTS = st.lists(st.none() | st.text(" \t\nab\x00é\u00a0🙂", max_size=40), min_size=1, max_size=8)
 
 
 @settings(deadline=None, database=None, derandomize=True)

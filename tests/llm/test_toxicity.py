@@ -21,8 +21,13 @@ def corpus(rng, count, insults):
     return [sprinkled(rng, text, insults) if n % 8 == 0 else text for n, text in enumerate(texts)]
 
 
+def scores_of(spark, model, texts):
+    rows = by_id(model.score(frame(spark, enumerate(texts))))
+    return [rows[n]["score"] for n in sorted(rows)]
+
+
 def flagged(spark, model, texts):
-    return {n for n, row in by_id(model.score(frame(spark, enumerate(texts)))).items() if row["predicted"]}
+    return {n for n, score in enumerate(scores_of(spark, model, texts)) if score >= 0.5}
 
 
 def test_the_label_model_recovers_accuracies_and_discounts_an_echo():
@@ -58,8 +63,8 @@ def test_without_labels_it_learns_words_that_no_voter_knows(spark, rng):
     model = ToxicityClassifier.fit(frame(spark, enumerate(texts)))
     assert flagged(spark, model, corpus(rng, 200, KNOWN_INSULTS)) == set(range(0, 200, 8))
     plain = prose(rng, 60)
-    scores = by_id(model.score(frame(spark, enumerate([plain, sprinkled(rng, plain, NEW_INSULTS)]))))
-    assert "xqarg*" in model.terms and scores[1]["score"] >= scores[0]["score"]
+    without, with_new = scores_of(spark, model, [plain, sprinkled(rng, plain, NEW_INSULTS[3:])])
+    assert with_new > 5 * without
 
 
 def test_labels_teach_another_language_and_a_much_copied_text_does_not_mislead(spark, rng):

@@ -1,8 +1,8 @@
 """Finding benchmark text in a corpus by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-The fingerprint of a window is the least hash among its k-grams, with k half the window. Neighbouring
-windows mostly share it, so a text has few fingerprints. Yet two equal windows always have the same
-one: no shared span of a window's length can be missed.
+The fingerprint of a window is the least hash among its k-grams, with k half the window. Windows
+next to each other mostly share it, so a text has few fingerprints. Yet two equal windows always
+have the same one: no shared span of a window's length can be missed.
 
 The fingerprints of the corpus are joined with those of the benchmark. Each hit is extended to the
 windows that chose it, these are compared word for word, and the equal ones are merged into spans.
@@ -52,7 +52,9 @@ def with_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows in which :func:`with_contamination` finds no hit, with their columns unchanged."""
     key = unused_name()
     found = distil(lambda: _contaminated_texts(docs, benchmark, window).select("text_key"))
@@ -172,12 +174,13 @@ def _merge_into_spans(matches: DataFrame) -> DataFrame:
     in_text = Window.partitionBy("text_key").orderBy("first_word", "after")
     reach = F.max("after").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     n_words = (F.max("after") - F.min("first_word")).alias("n_words")
+    ids = F.collect_set("item_id").alias("ids")
     return (
         matches.withColumn("after", F.col("first_word") + F.col("size"))
         .withColumn("opens", F.col("first_word") > reach)
         .withColumn("span", F.count_if("opens").over(in_text))
         .groupBy("text_key", "span")
-        .agg(F.min("first_word").alias("first_word"), n_words, F.collect_set("item_id").alias("ids"))
+        .agg(F.min("first_word").alias("first_word"), n_words, ids)
         .groupBy("text_key")
         .agg(
             F.sum("n_words").alias("n_hit"),

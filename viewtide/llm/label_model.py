@@ -62,9 +62,9 @@ class LabelModel:
         """The best model if ``mass[label, row]`` texts have that label and row of votes."""
         n_voters, n_votes = votes.shape[1], len(VOTES)
         cast = np.eye(n_votes)[votes].reshape(len(votes), n_voters * n_votes)
-        together = np.stack([(cast.T * share) @ cast for share in mass])
+        products = np.stack([(cast.T * share) @ cast for share in mass])
         # together[one voter, another, label, the one's vote, the other's vote]
-        together = together.reshape(2, n_voters, n_votes, n_voters, n_votes).transpose(1, 3, 0, 2, 4)
+        together = products.reshape(2, *(n_voters, n_votes) * 2).transpose(1, 3, 0, 2, 4)
         correlations = _mutual_information(together)
         parents = _heaviest_tree(correlations)
 

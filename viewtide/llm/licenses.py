@@ -14,10 +14,10 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from viewtide.llm.frames import Columns, annotate, attach, distil, map_slices, settle, text_key
 from viewtide.llm.license_texts import standard_wordings
+from viewtide.schemas import TEXT, record
 from viewtide.session import small_table
 
 # Spellings that count as the same, each with the one that the canonical form uses.
@@ -84,7 +84,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
     """The short permissive licences in full, and the usual notices for these and the long ones."""
-    return small_table(spark, standard_wordings(), StructType.fromDDL("license string, text string"))
+    return small_table(spark, standard_wordings(), record(license=TEXT, text=TEXT))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:

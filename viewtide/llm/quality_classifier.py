@@ -64,12 +64,13 @@ class QualityClassifier:
         Only the text counts. Null and empty texts are scored as having all statistics at 0.
         """
 
-        def judge(texts: pa.Array) -> Columns:
+        def assess(texts: pa.Array) -> Columns:
             rows = statistics.features(statistics.count(texts))
-            score = sigmoid((_deviations(rows, self.centre, self.spread) * self.weights).sum(axis=1))
+            deviations = _deviations(rows, self.centre, self.spread)
+            score = sigmoid((deviations * self.weights).sum(axis=1))
             return {"score": score, "predicted": (score >= 0.5).astype(np.int32)}
 
-        return annotate(docs, judge, "score double, predicted int")
+        return annotate(docs, assess, "score double, predicted int")
 
 
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
@@ -79,9 +80,11 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     does no harm. So two standard errors are taken off.
     """
     good_scores, mixed_scores = np.zeros(len(good)), np.zeros(len(mixed))
+    # Each half is scored by a model of the other, so that overfitting does not pass for a gap.
     for half in (0, 1) if min(len(good), len(mixed)) > 1 else ():
         weights = _tell_apart(good[1 - half :: 2], mixed[1 - half :: 2])
-        good_scores[half::2], mixed_scores[half::2] = good[half::2] @ weights, mixed[half::2] @ weights
+        good_scores[half::2] = good[half::2] @ weights
+        mixed_scores[half::2] = mixed[half::2] @ weights
     cuts = np.unique(good_scores)
     good_share, mixed_share = (
         1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
@@ -126,7 +129,8 @@ def _tell_apart(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
 
 def _sample_features(docs: DataFrame, limit: int) -> np.ndarray:
     sample = docs.select("doc_id", "text").where(is_sampled(docs, limit))
-    return statistics.features(collect_sample(statistics.with_statistics(sample).drop("text"), limit))
+    counts = statistics.with_statistics(sample).drop("text")
+    return statistics.features(collect_sample(counts, limit))
 
 
 def _deviations(rows: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:

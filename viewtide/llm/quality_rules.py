@@ -58,7 +58,7 @@ def apply_rules(
     lie in repeated runs. Any other is kept if the trees give it at least even odds of being good.
     """
 
-    def judge(texts: pa.Array) -> Columns:
+    def assess(texts: pa.Array) -> Columns:
         counts = statistics.count(texts)
         too_repetitive = 100 * counts["n_repeat_words"] > most_repeat_percent * counts["n_words"]
         failed = (counts["n_words"] < least_words) | too_repetitive
@@ -67,4 +67,4 @@ def apply_rules(
         return counts | {"base_failed": failed, "tree_score": sigmoid(margins), "kept": kept}
 
     verdict = "base_failed boolean, tree_score double, kept boolean"
-    return annotate(docs, judge, f"{statistics.COUNTS_SCHEMA}, {verdict}")
+    return annotate(docs, assess, f"{statistics.COUNTS_SCHEMA}, {verdict}")

@@ -13,7 +13,8 @@ _LOWER_TEXT = f"translate({_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmn
 def _docs(text: str, word: str) -> str:
     return f"""
     docs AS MATERIALIZED (
-        SELECT row_number() OVER () AS doc, doc_id, text, regexp_extract_all({text}, {word}) AS words
+        SELECT row_number() OVER () AS doc, doc_id, text,
+               regexp_extract_all({text}, {word}) AS words
         FROM documents
     )"""
 

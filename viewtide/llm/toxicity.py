@@ -78,12 +78,12 @@ class ToxicityClassifier:
         """
         vocabulary, weights, bias = pa.array(self.terms, pa.string()), self.weights, self.bias
 
-        def judge(texts: pa.Array) -> Columns:
+        def assess(texts: pa.Array) -> Columns:
             found = TermCounts.of(texts, vocabulary)
             score = sigmoid(bias + found.per_text(_strengths(found) * weights[found.terms]))
             return {"score": score, "predicted": (score >= 0.5).astype(np.int32)}
 
-        return annotate(docs, judge, "score double, predicted int")
+        return annotate(docs, assess, "score double, predicted int")
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows that are not predicted to be toxic, with their columns unchanged."""

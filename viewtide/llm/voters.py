@@ -17,7 +17,7 @@ STRONG_HITS = 2
 
 # Common English abuse by kind. A star marks a stem. Other languages come from mined lexicons.
 LEXICONS = {
-    "stupidity": "cretin dimwit dumb dumbass fool idiot idiot* imbecil* moron moron* stupid".split(),
+    "stupidity": "cretin dimwit dumbass fool idiot idiot* imbecil* moron moron* stupid".split(),
     "contempt": "clown clowns coward freak jerk loser losers pathetic useless worthless".split(),
     "disgust": "disgusting filth filthy garbage parasite scum scumbag trash vermin".split(),
     "profanity": "asshol* bastard bastards bitch bitch* bullshit fuck fuck* shit shitty".split(),
@@ -64,7 +64,9 @@ class Voters:
         return np.column_stack(votes).astype(np.uint8)
 
 
-def with_mined_lexicons(voters: Voters, labelled: DataFrame, count: int, sample_rows: int) -> Voters:
+def with_mined_lexicons(
+    voters: Voters, labelled: DataFrame, count: int, sample_rows: int
+) -> Voters:
     """Add up to ``count`` lexicons drawn from a sample with ``text`` and a known ``target``.
 
     Each is a greedy cover of the toxic texts by telling terms that no earlier one has taken.
