@@ -95,6 +95,14 @@ class TestForecast:
         again = forecast.forecast(catalog, facts.withColumn("view_count", altered), origin)
         assert sorted(rows_of(again)) == sorted(expected)
 
+    def test_it_learns_from_readings_however_old(self, spark):
+        days = [*range(-150, -100), 1]
+        facts = [b.fact(str(n), day, 100 * n * (day + 500)) for n in range(1, 21) for day in days]
+        star = b.star(spark, [b.video(str(n)) for n in range(1, 21)], facts, [])
+        found = forecast.forecast(star.catalog, star.facts, b.day(1))
+        expected = {str(n): 700 * n for n in range(1, 21)}
+        assert dict(rows_of(found.drop("origin_views"))) == pytest.approx(expected, rel=0.25)
+
     def test_awkward_tables(self, spark, awkward_dir):
         tested = models.view_gain_forecast(spark, awkward_dir)
         assert_matches_sql(tested.drop("predicted_gain"), awkward_dir, GAINS)
@@ -148,6 +156,19 @@ class TestThemes:
             "steady": {"neural networks", "spreadsheets"},
         }
 
+    def test_a_small_theme_is_found_behind_hundreds_of_commoner_words(self, spark):
+        titles = [f"common{n} subject{n}" for n in range(150)] * 8 + ["quantum maps"] * 6
+        videos = [b.video(str(n), title=title) for n, title in enumerate(titles)]
+        star = b.star(spark, videos, [], [b.link(video["video_id"]) for video in videos])
+        found = themes.emerging_themes(linked_videos(star))
+        assert dict(rows_of(found.select("theme", "n_before"))) == Counter(titles)
+
+    def test_a_topic_on_its_own_yields_subjects_and_not_stock_phrases(self, spark, sample_dir):
+        one_topic = linked_videos(read_star(spark, sample_dir)).where("topic = 'IA'")
+        names = {row.theme for row in themes.emerging_themes(one_topic).collect()}
+        assert {"chat agents", "machine learning", "neural networks"} <= names
+        assert not {"avec", "days", "for", "jours", "vs", "with"} & set(" ".join(names).split())
+
     def test_every_linked_video_counts_under_one_theme(self, spark, awkward_dir):
         counted = models.emerging_themes(spark, awkward_dir).groupBy("topic")
         videos = counted.agg(F.sum(F.col("n_before") + F.col("n_after")).alias("n"))

@@ -18,8 +18,6 @@ from viewtide.analysis.history import WEEK, video_days, views_on, with_views
 from viewtide.functions.dates import utc_date
 from viewtide.session import checkpoint
 
-# Audiences drift, so the model learns from the weeks before the origin and not from all time.
-HISTORY_DAYS = 12 * WEEK
 # Growth is measured over this many of the last readings.
 SPANS = (1, 3, 7, 14)
 # The logarithm of the largest 64-bit counter: no forecast can be higher.
@@ -55,11 +53,10 @@ def _features() -> Column:
 def forecast(catalog: DataFrame, facts: DataFrame, origin: date) -> DataFrame:
     """The ``predicted_gain`` of each video that has a view count on ``origin``.
 
-    Facts after the origin are not read at all. With nothing to learn from, the forecast is 0.
+    It learns from all facts up to the origin and reads no later one. With nothing to learn from,
+    the forecast is 0.
     """
-    past = with_views(facts).where(
-        F.col("snapshot_date").between(F.date_sub(F.lit(origin), HISTORY_DAYS), origin)
-    )
+    past = with_views(facts).where(F.col("snapshot_date") <= origin)
     published = catalog.select("video_id", utc_date("published_at").alias("pub_date"))
     readings = checkpoint(
         past.join(published, "video_id", "left").select(

@@ -1,36 +1,37 @@
 """Finer themes within each topic, and how they fared across the cutoff.
 
-A topic's vocabulary is its most frequent *distinctive* words: those far more common in it than in
-the other topics. That removes stop words and stock phrases in any language without a word list.
-A video's *wording* is its set of vocabulary words, and spherical k-means clusters the wordings.
-Each cluster is a theme, named after the words at its centre. Dates play no part in the learning.
-
-The k-means steps are joins and aggregates, so all topics are clustered in the same passes. They
-start from the most frequent wordings, which makes the themes the same from one run to the next.
+A topic's vocabulary is all its *subject words*. Such a word is far more common in the topic than in
+the others, and uploaders who put it in a title tend to repeat it as a tag. Either test removes stop
+words and stock phrases in any language without a word list, and each works where the other has
+nothing to go by. A word weighs the share of the topic's videos that lack it.
+
+A video's *wording* is its subject words, and spherical k-means clusters the wordings until they fit
+no better. Each cluster is a theme, named after the words at its centre. It starts from every phrase
+that recurs, so small themes get their chance and all runs agree. Dates play no part in this. The
+steps are joins and aggregates, so all topics are clustered in the same passes.
 """
 
-import math
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.dates import period_counts
-from viewtide.functions.text import joined, or_empty, video_words
+from viewtide.functions.text import joined, words
+from viewtide.operators.joins import lookup
+from viewtide.operators.merge import stack
 from viewtide.operators.ordering import top_per_group
-from viewtide.schemas import DOUBLE, INT, TEXT, record
-from viewtide.session import checkpoint, small_table, work_table
+from viewtide.session import work_table
 
-VOCABULARY_SIZE = 200
 MIN_VIDEOS_PER_WORD = 3
 MIN_DISTINCTIVENESS = 3
 
-# Cosine similarities: the most between two starting points, the least for joining a theme.
-MAX_SEED_SIMILARITY = 0.5
+# A seed needs this many videos, which must be this share of all uses of its commonest word.
+MIN_VIDEOS_PER_SEED = 5
+MIN_COHESION = 0.15
+# The least cosine similarity for joining a theme, and the least weight of a word in a centre.
 MIN_SIMILARITY = 0.2
-SEED_CANDIDATES = 200
-STEPS = 2
-CENTRES = record(topic=TEXT, theme_no=INT, word=TEXT, weight=DOUBLE)
+MIN_CENTRE_WEIGHT = 0.05
+# The clustering ends when a step improves its fit by less than this share.
+TOLERANCE = 0.005
 
 WORDS_IN_NAME = 3
 NO_THEME = "(none)"
@@ -39,125 +40,176 @@ NO_THEME = "(none)"
 MIN_Z_SCORE = 3
 NEW_FROM_GROWTH = 10
 
+_WORD = ["topic", "word"]
+_THEME = ["topic", "seed"]
 
-def emerging_themes(linked: DataFrame, themes_per_topic: int = 20) -> DataFrame:
+
+def emerging_themes(linked: DataFrame, min_share: float = 0.001) -> DataFrame:
     """One row per topic and theme: its videos and shares in both periods, and its ``trend``.
 
     ``linked`` has one row per video and topic. Each counts under exactly one theme, or under
-    ``(none)`` if it is close to none. ``trend`` is new, growing, steady or fading.
+    ``(none)`` if it is close to none. ``trend`` is new, growing, steady or fading. ``min_share``
+    is the part of a topic's videos that it takes to start a theme.
     """
-    videos = checkpoint(linked.select("topic", "period", "pub_date", video_words().alias("words")))
-    vocabulary = work_table(_distinctive_words(videos))
-    wordings = checkpoint(_wordings(videos, vocabulary))
-    centres = _seeds(wordings, themes_per_topic)
-    for _ in range(STEPS):
-        centres = work_table(_centres(_assigned(wordings, centres)))
+    videos = work_table(
+        linked.select(
+            F.monotonically_increasing_id().alias("video"),
+            *["topic", "period", "pub_date"],
+            *[F.array_distinct(words(F.col(text))).alias(text) for text in ("title", "tags")],
+        )
+    )
+    wordings = work_table(_wordings(videos, work_table(_subject_words(videos))))
+    entries = work_table(_unit_vectors(wordings))
+
+    centres, fit = _seeds(wordings, min_share), 0.0
+    while True:
+        assigned = work_table(_assigned(entries, centres))
+        centres = work_table(_centres(entries.join(assigned, "wording")))
+        # The length of a theme's summed vectors is its videos' summed similarity to its centre.
+        before, fit = fit, centres.dropDuplicates(_THEME).agg(F.sum("length")).first()[0] or 0.0
+        if fit <= before * (1 + TOLERANCE):
+            break
+
     totals = [
         F.min("first_published").alias("first_published"),
         *[F.sum(count).alias(count) for count in ("n_before", "n_after")],
     ]
     return _with_trends(
-        _assigned(wordings, centres)
-        .groupBy("topic", "theme_no")
+        wordings.join(assigned, "wording", "left")
+        .groupBy(*_THEME)
         .agg(*totals)
-        .join(_names(centres, vocabulary), ["topic", "theme_no"], "left")
+        .join(_names(centres), _THEME, "left")
         .groupBy("topic", F.coalesce("theme", F.lit(NO_THEME)).alias("theme"))
         .agg(*totals)
     )
 
 
-def _distinctive_words(videos: DataFrame) -> DataFrame:
-    """One row per topic with its ``vocabulary``, in the order in which texts tend to use it."""
-    sizes = videos.groupBy("topic").agg(F.count("*").alias("size"))
-    size_of = sizes.agg(F.map_from_entries(F.collect_list(F.struct("topic", "size")))).scalar()
-    size = size_of[F.col("topic")]
-    uses_elsewhere = F.sum("uses").over(Window.partitionBy("word")) - F.col("uses")
-    share_elsewhere = F.try_divide("uses_elsewhere", sizes.agg(F.sum("size")).scalar() - size)
-    distinctive = (
-        videos.select("topic", F.posexplode("words").alias("position", "word"))
+def _each_word(videos: DataFrame) -> DataFrame:
+    """Each video once per distinct word, or once with a null if it has none."""
+    each = F.posexplode_outer(F.array_union("title", "tags"))
+    return videos.select("*", each.alias("at", "word"))
+
+
+def _subject_words(videos: DataFrame) -> DataFrame:
+    """Each topic's subject words with their ``uses`` and ``weight``, and the topic's ``size``."""
+    in_title, in_tags = F.col("at") < F.size("title"), F.array_contains("tags", F.col("word"))
+    counts = work_table(
+        _each_word(videos)
         .where(F.col("word").rlike(r"\p{L}"))
-        .groupBy("topic", "word")
-        .agg(F.count("*").alias("uses"), F.avg("position").alias("position"))
-        .withColumn("uses_elsewhere", uses_elsewhere)
-        .where(F.col("uses") >= MIN_VIDEOS_PER_WORD)
-        .where(F.col("uses") / size >= MIN_DISTINCTIVENESS * F.coalesce(share_elsewhere, F.lit(0)))
+        .groupBy(*_WORD)
+        .agg(
+            F.count("*").alias("uses"),
+            F.count_if(in_title).alias("titles"),
+            F.count_if(in_title & in_tags).alias("echoes"),
+        )
     )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    topics = stack([videos.select("topic", F.lit(1).alias("size")), counts]).groupBy("topic")
+    usual_echo = F.coalesce(F.try_divide(F.sum("echoes"), F.sum("titles")), F.lit(0))
+    topics = topics.agg(F.sum("size").alias("size"), usual_echo.alias("usual_echo"))
+
+    uses, size, echoes, titles = map(F.col, ("uses", "size", "echoes", "titles"))
+    share_elsewhere = F.try_divide(F.col("all_uses") - uses, videos.count() - size)
+    # How often a title's word is repeated as a tag, beyond how often any other title has that tag.
+    echo = echoes / (titles + 1) - (uses - titles) / (size - titles + 1)
+    everywhere = counts.withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
     return (
-        top_per_group(distinctive, ["topic"], [F.desc("uses"), "word"], VOCABULARY_SIZE)
-        .groupBy("topic")
-        .agg(in_order.alias("vocabulary"))
+        lookup(everywhere.where(uses >= MIN_VIDEOS_PER_WORD), topics, ["topic"])
+        .where(uses / size >= MIN_DISTINCTIVENESS * F.coalesce(share_elsewhere, F.lit(0)))
+        .where(F.greatest(echo, F.lit(0)) >= F.col("usual_echo") / 2)
+        .select(*_WORD, "uses", "size", (1 - uses / (size + 1)).alias("weight"))
     )
 
 
 def _wordings(videos: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Videos counted by their wording, which is all that the clustering sees of them."""
-    wording = F.sort_array(F.array_intersect(or_empty(F.col("vocabulary")), "words"))
+    """Videos counted by their subject words in reading order, which is all that the model sees."""
+    entry = F.struct("at", F.struct("word", "weight", "uses", "size").alias("entry"))
+    in_order = F.sort_array(F.collect_list(F.when(F.col("uses").isNotNull(), entry)))["entry"]
+    first_published = F.min("pub_date").alias("first_published")
     return (
-        videos.join(vocabulary, "topic", "left")
-        .groupBy("topic", wording.alias("words"))
-        .agg(*period_counts(), F.min("pub_date").alias("first_published"))
+        _each_word(videos)
+        .join(vocabulary, _WORD, "left")
+        .groupBy("video", "topic", "period", "pub_date")
+        .agg(in_order.alias("words"))
+        .groupBy("topic", "words")
+        .agg(F.min("video").alias("wording"), *period_counts(), first_published)
         .withColumn("videos", F.col("n_before") + F.col("n_after"))
     )
 
 
-def _seeds(wordings: DataFrame, themes_per_topic: int) -> DataFrame:
-    """Starting centres: each topic's most frequent wordings that do not resemble one another."""
-    frequent_first = [F.desc("videos"), "words"]
-    worded = wordings.where(F.size("words") > 0)
-    candidates = top_per_group(worded, ["topic"], frequent_first, SEED_CANDIDATES).collect()
-    seeds = defaultdict(list)
-    for candidate in sorted(candidates, key=lambda row: row.place):
-        words, chosen = set(candidate.words), seeds[candidate.topic]
-        similarities = (len(words & seed) / math.sqrt(len(words) * len(seed)) for seed in chosen)
-        if len(chosen) < themes_per_topic and max(similarities, default=0) <= MAX_SEED_SIMILARITY:
-            chosen.append(words)
-    rows = [
-        (topic, theme_no, word, 1 / math.sqrt(len(words)))
-        for topic, chosen in seeds.items()
-        for theme_no, words in enumerate(chosen)
-        for word in words
-    ]
-    return small_table(wordings.sparkSession, rows, CENTRES)
+def _unit_vectors(wordings: DataFrame) -> DataFrame:
+    """One row per word of each wording, with its ``value`` in the vector and its place ``at``."""
+    length = F.sqrt(F.aggregate("words.weight", F.lit(0.0), lambda total, x: total + x * x))
+    each = F.posexplode("words").alias("at", "entry")
+    value = (F.col("entry.weight") / F.col("length")).alias("value")
+    keys = ["topic", "wording", "videos"]
+    return wordings.select(*keys, length.alias("length"), each).select(
+        *keys, "at", "entry.word", value
+    )
 
 
-def _assigned(wordings: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each wording with the ``theme_no`` of the most similar centre; null if none is close."""
-    similarity = F.round(F.try_divide(F.sum("weight"), F.sqrt(F.size("words"))), 9)
-    closest = F.max_by("theme_no", F.struct("similarity", -F.col("theme_no")))
+def _seeds(wordings: DataFrame, min_share: float) -> DataFrame:
+    """Starting centres: recurring two-word phrases, and the leading words of videos without one."""
+
+    def recurring(candidates: DataFrame) -> DataFrame:
+        least = F.greatest(
+            F.lit(MIN_VIDEOS_PER_SEED),
+            min_share * F.col("phrase")[0]["size"],
+            MIN_COHESION * F.array_max("phrase.uses"),
+        )
+        counted = candidates.groupBy("topic", "phrase").agg(F.sum("videos").alias("videos"))
+        return counted.where(F.col("videos") >= least).drop("videos")
+
+    def prominence(word: Column) -> Column:
+        return F.struct((word["uses"] * word["weight"]).alias("rank"), word.alias("word"))
+
+    pairs = F.transform("words", lambda _, at: F.slice("words", at + 1, 2))
+    paired = wordings.withColumn("phrase", F.explode(pairs)).where(F.size("phrase") == 2)
+    phrases = work_table(recurring(paired))
+    phrased = paired.join(phrases, ["topic", "phrase"], "left_semi")
+    leader = F.array(F.array_max(F.transform("words", prominence))["word"])
+    others = wordings.where(F.size("words") > 0).join(phrased, "wording", "left_anti")
+    return stack([phrases, recurring(others.withColumn("phrase", leader))]).select(
+        "topic",
+        joined(F.col("phrase.word"), " ").alias("seed"),
+        F.explode("phrase.word").alias("word"),
+        (1 / F.sqrt(F.size("phrase"))).alias("weight"),
+    )
+
+
+def _assigned(entries: DataFrame, centres: DataFrame) -> DataFrame:
+    """The wordings that are close to a centre, each with the ``seed`` of the most similar one."""
     return (
-        wordings.withColumn("word", F.explode_outer("words"))
-        .join(centres, ["topic", "word"], "left")
-        .groupBy(*wordings.columns, "theme_no")
-        .agg(similarity.alias("similarity"))
-        .groupBy(*wordings.columns)
-        .agg(F.when(F.max("similarity") >= MIN_SIMILARITY, closest).alias("theme_no"))
+        entries.join(centres.select(*_THEME, "word", "weight"), _WORD)
+        .groupBy("wording", "seed")
+        .agg(F.round(F.sum(F.col("value") * F.col("weight")), 9).alias("similarity"))
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+        .groupBy("wording")
+        .agg(F.max(F.struct("similarity", "seed"))["seed"].alias("seed"))
     )
 
 
-def _centres(assigned: DataFrame) -> DataFrame:
-    """The mean direction of each theme's videos, as one weight per word."""
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("topic", "theme_no")))
+def _centres(members: DataFrame) -> DataFrame:
+    """The mean direction of each theme's videos, as one weight per word that matters in it."""
+    weight = F.sum(F.col("videos") * F.col("value")).alias("weight")
+    position = (F.sum(F.col("videos") * F.col("at")) / F.sum("videos")).alias("position")
+    summed = members.groupBy(*_THEME, "word").agg(weight, position)
+    lengths = summed.groupBy(*_THEME).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     return (
-        assigned.dropna(subset="theme_no")
-        .withColumn("word", F.explode("words"))
-        .groupBy("topic", "theme_no", "word")
-        .agg(F.sum(F.col("videos") / F.sqrt(F.size("words"))).alias("weight"))
-        .withColumn("weight", F.round(F.col("weight") / length, 9))
+        lookup(summed, lengths, _THEME)
+        .withColumn("weight", F.round(F.col("weight") / F.col("length"), 9))
+        .where(F.col("weight") >= MIN_CENTRE_WEIGHT)
     )
 
 
-def _names(centres: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _names(centres: DataFrame) -> DataFrame:
     """Each centre's heaviest words, down to half the greatest weight, in reading order."""
-    theme = ["topic", "theme_no"]
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     return (
-        top_per_group(centres, theme, [F.desc("weight"), "word"], WORDS_IN_NAME)
-        .withColumn("greatest", F.max("weight").over(Window.partitionBy(*theme)))
+        top_per_group(centres, _THEME, [F.desc("weight"), "word"], WORDS_IN_NAME)
+        .withColumn("greatest", F.max("weight").over(Window.partitionBy(*_THEME)))
         .where(F.col("weight") >= F.col("greatest") / 2)
-        .groupBy(*theme)
-        .agg(F.collect_list("word").alias("words"))
-        .join(vocabulary, "topic")
-        .select(*theme, joined(F.array_intersect("vocabulary", "words"), " ").alias("theme"))
+        .groupBy(*_THEME)
+        .agg(joined(in_order, " ").alias("theme"))
     )
 
 

@@ -42,6 +42,6 @@ def channel_segments(spark: SparkSession, data_dir: str, count: int = 5) -> Data
     return segments.with_segments(segments.channel_profiles(read_star(spark, data_dir)), count)
 
 
-def emerging_themes(spark: SparkSession, data_dir: str, themes_per_topic: int = 20) -> DataFrame:
+def emerging_themes(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
     """Themes learned from titles and tags within each topic, and which rose after the cutoff."""
-    return themes.emerging_themes(linked_videos(read_star(spark, data_dir)), themes_per_topic)
+    return themes.emerging_themes(linked_videos(read_star(spark, data_dir)), min_share)
