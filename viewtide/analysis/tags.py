@@ -11,7 +11,7 @@ from viewtide.functions.text import clean_tags
 from viewtide.operators.components import with_components
 from viewtide.operators.merge import stack
 from viewtide.operators.ordering import top_per_group
-from viewtide.operators.similarity import similarity_edges
+from viewtide.operators.similarity import connecting_edges
 from viewtide.session import checkpoint, work_table
 from viewtide.settings import TOPICS
 
@@ -46,7 +46,7 @@ def families(
     )
     carried = checkpoint(tag_lists.select(F.explode("tags").alias("tag"), "video_id", "videos"))
     tags = carried.groupBy("tag").agg(F.sum("videos").alias("videos"))
-    related = similarity_edges(carried, min_jaccard, min_videos)
+    related = connecting_edges(carried, min_jaccard, min_videos)
     return with_components(tags, "tag", related, "family", "family_size")
 
 

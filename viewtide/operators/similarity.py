@@ -5,6 +5,10 @@ quadratic in the most widely held one. Instead elements are ordered from rare to
 are similar enough must already meet among their rarer elements, their *prefixes*, so only those
 are joined, and the rest is consulted just for the pairs that remain in doubt. Equal sets are
 folded into one beforehand. Sets stay spread over rows throughout, so they may be of any size.
+
+Where very many sets are alike, even the similar pairs are too many. If only the connected groups
+are wanted, :func:`connecting_edges` first links each set to a few likely partners, and then pairs
+only sets that this has left in different groups.
 """
 
 from fractions import Fraction
@@ -12,28 +16,48 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.operators.components import with_components
 from viewtide.operators.joins import lookup
 from viewtide.operators.merge import stack
-from viewtide.operators.ordering import in_sequence, with_running_total
-from viewtide.session import checkpoint, shuffle_partitions
+from viewtide.operators.ordering import in_sequence, top_per_group, with_running_total
+from viewtide.session import checkpoint, shuffle_partitions, work_table
 
 COMMON_FIRST = ("rarity", "element")
 # The holders of one element are joined in blocks of about this many, spread over tasks.
 HOLDERS_PER_BLOCK = 500
+# The sets of an element with more holders than this look for partners first, in so many draws.
+CROWDED_HOLDERS = 64
+DRAWS = 3
+
 
+def connecting_edges(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
+    """Edges between similar sets that connect exactly what :func:`similarity_edges` connects."""
+    members = members.toDF("set", "element", "weight")
+    likely = work_table(_likely_edges(members, min_jaccard, min_shared))
+    groups = with_components(members.select("set").distinct(), "set", likely, "group", "_size")
+    return stack([likely, similarity_edges(members, min_jaccard, min_shared, groups.drop("_size"))])
 
-def similarity_edges(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
+
+def similarity_edges(
+    members: DataFrame, min_jaccard: Fraction, min_shared: int = 1, groups: DataFrame | None = None
+) -> DataFrame:
     """Edges ``(a, b)`` between similar sets, from rows of (set, element, weight).
 
     An element counts ``weight`` times in every set that holds it, so it can stand for many alike.
     Sets are similar if they share ``min_shared`` elements and reach ``min_jaccard``. Of equal sets
     the lowest stands for all, and the others have one edge to it. So the edges connect exactly
     what the similar pairs connect, without listing every pair among copies.
+
+    With ``groups`` of (set, group), similar sets of the same group are not looked for.
     """
     members = members.toDF("set", "element", "weight")
     sets = checkpoint(_with_stand_ins(members, min_shared))
     copies = sets.where(F.col("set") != F.col("stand_in")).select("stand_in", "set").toDF("a", "b")
     originals = sets.where(F.col("set") == F.col("stand_in")).select("set", "size")
+    if groups is None:
+        originals = originals.withColumn("group", F.col("set"))
+    else:
+        originals = originals.join(groups, "set")
     ranked = checkpoint(_ranked(members.join(originals, "set")))
 
     def at_least(size: Column, ratio: Fraction) -> Column:
@@ -58,6 +82,45 @@ def similarity_edges(members: DataFrame, min_jaccard: Fraction, min_shared: int
     return stack([copies, stack([candidates, recounted]).where(is_similar).select("a", "b")])
 
 
+def _likely_edges(members: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
+    """At most two verified edges per set and draw, at a cost in proportion to the members.
+
+    A draw puts the elements in a random order. Sets that begin alike in it tend to be similar, so
+    each is compared with one of those that share its first element, and its first two.
+    """
+    crowded = members.groupBy("element").count().where(F.col("count") > CROWDED_HOLDERS)
+    sizes = (
+        lookup(members, crowded, ["element"], "left")
+        .groupBy("set")
+        .agg(F.sum("weight").alias("size"), F.count("count").alias("crowded"))
+        .where((F.col("crowded") > 0) & (F.col("size") >= min_shared))
+    )
+    held = work_table(lookup(members, sizes.drop("crowded"), ["set"]))
+    drawn = held.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS))))
+    opening = F.sort_array(F.collect_list(F.struct("place", "element")))["element"]
+    starts = work_table(
+        top_per_group(drawn, ["set", "draw"], [F.xxhash64("draw", "element")], 2)
+        .groupBy("set", "draw", "size")
+        .agg(opening.alias("start"))
+        .withColumn("start", F.explode(F.array(F.slice("start", 1, 1), "start")))
+    )
+    one = F.min_by(F.struct("set", "size"), F.xxhash64("draw", "set")).alias("partner")
+    union = F.col("sizes") - F.col("shared")
+    return (
+        lookup(starts, starts.groupBy("draw", "start").agg(one), ["draw", "start"])
+        .selectExpr("set", "partner.set AS b", "size + partner.size AS sizes")
+        .where(F.col("set") != F.col("b"))
+        .distinct()
+        .join(held, "set")
+        .join(held.select(F.col("set").alias("b"), "element"), ["b", "element"], "left_semi")
+        .groupBy(F.col("set").alias("a"), "b", "sizes")
+        .agg(F.sum("weight").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+        .where(F.col("shared") * min_jaccard.denominator >= union * min_jaccard.numerator)
+        .select("a", "b")
+    )
+
+
 def _with_stand_ins(members: DataFrame, min_size: int) -> DataFrame:
     """The sets that are large enough, with their ``size`` and the lowest set equal to them.
 
@@ -74,23 +137,35 @@ def _with_stand_ins(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _ranked(members: DataFrame) -> DataFrame:
-    """The members that another set could share, each with the weight ``left`` after it."""
+    """The members that another set could share, each with the weight ``left`` after it.
+
+    The group with the most holders of an element is its ``main`` one.
+    """
 
     def with_left(rows: DataFrame) -> DataFrame:
         summed = with_running_total(rows, ["set"], COMMON_FIRST, F.col("weight"), "left")
         return summed.withColumn("left", F.col("left") - F.col("weight"))
 
-    rarities = members.groupBy("element").agg((-F.count("*")).alias("rarity"))
-    sharable = checkpoint(lookup(members, rarities.where(F.col("rarity") < -1), ["element"]))
+    rarities = (
+        members.groupBy("element", "group")
+        .count()
+        .groupBy("element")
+        .agg((-F.sum("count")).alias("rarity"), F.max(F.struct("count", "group")).alias("main"))
+        .where(F.col("main.count") < -F.col("rarity"))
+    )
+    sharable = checkpoint(lookup(members, rarities, ["element"]))
     return in_sequence(sharable, "set", COMMON_FIRST, with_left)
 
 
 def _side(ranked: DataFrame, name: str, suffix: Column) -> DataFrame:
     """One side of the join. The last ``suffix`` of a set's weight is too little to decide alone."""
+    holders = {"main": F.col("main.count"), "other": -F.col("rarity") - F.col("main.count")}
     return ranked.select(
         "element",
         "weight",
-        F.ceil(-F.col("rarity") / HOLDERS_PER_BLOCK).alias("blocks"),
+        *[F.ceil(n / HOLDERS_PER_BLOCK).alias(f"{kind}_blocks") for kind, n in holders.items()],
+        (F.col("group") == F.col("main.group")).alias("in_main"),
+        F.col("group").alias(f"group_{name}"),
         F.col("set").alias(name),
         F.col("size").alias(f"size_{name}"),
         F.col("left").alias(f"left_{name}"),
@@ -100,16 +175,24 @@ def _side(ranked: DataFrame, name: str, suffix: Column) -> DataFrame:
 
 
 def _candidates(smaller: DataFrame, larger: DataFrame, needed: Column) -> DataFrame:
-    """The pairs that may reach ``needed``, with the weight ``shared`` by their prefixes."""
+    """The pairs that may reach ``needed``, with the weight ``shared`` by their prefixes.
+
+    An element's main group has the blocks from 0 down and the others those from 1 up. The main
+    group's sets visit only the latter, so its pairs are never formed.
+    """
     could_follow = F.least(F.greatest("suffix_a", "suffix_b"), "left_after_shared")
-    in_one_block = larger.withColumn("block", F.pmod(F.xxhash64("b"), "blocks") + 1)
+    main_block, other_block = (F.pmod(F.xxhash64("b"), f"{x}_blocks") for x in ("main", "other"))
+    own_block = F.when(F.col("in_main"), -main_block).otherwise(other_block + 1)
+    first_block = F.when(F.col("in_main"), 1).otherwise(1 - F.col("main_blocks"))
+    in_one_block = larger.withColumn("block", own_block)
     keys = ["element", "weight", "block"]
     return (
         smaller.where("in_prefix_a")
-        .withColumn("block", F.explode(F.sequence(F.lit(1), "blocks")))
+        .withColumn("block", F.explode(F.sequence(first_block, "other_blocks")))
         # A fixed number of partitions: judged by its input, this join looks smaller than it is.
         .repartition(shuffle_partitions(smaller.sparkSession), *keys)
         .join(in_one_block.where("in_prefix_b"), keys)
+        .where(F.col("group_a") != F.col("group_b"))
         .where((F.struct("size_a", "a") < F.struct("size_b", "b")) & (F.col("size_a") >= needed))
         .groupBy("a", "b", "suffix_a", "suffix_b", needed.alias("needed"))
         .agg(F.sum("weight").alias("shared"), F.min("left_a").alias("left_after_shared"))
