@@ -75,7 +75,7 @@ def test_frequent_tags(spark, data_dir):
         assert topic_videos == total and videos >= 0.01 * total >= abs(estimate - videos)
 
 
-def test_frequent_tags_stand_out_among_far_more_tags_than_the_sketch_holds(spark):
+def test_frequent_tags_stand_out_among_very_many_rare_ones(spark):
     number = F.col("id")
     rare = [F.concat(F.lit(f"rare {position} "), number) for position in range(8)]
     planted = [F.when(number % step == 0, f"one in {step}") for step in (3, 50, 101)]
@@ -87,10 +87,17 @@ def test_frequent_tags_stand_out_among_far_more_tags_than_the_sketch_holds(spark
     assert counts == pytest.approx({"one in 3": 10_000, "one in 50": 600}, abs=300)
 
 
-def test_completeness_recovers_the_size_of_a_known_population(spark):
+def test_frequent_tags_of_one_video_with_very_many(spark):
+    catalog = b.table(spark, "dim_video", [b.video("a", tags=list(map(str, range(1500))))])
+    found = sketches.frequent_tags(catalog, b.table(spark, "video_topic", [b.link("a")]))
+    assert_rows(found, [("IA", str(number), 1, 1) for number in range(1500)])
+
+
+def test_completeness_recovers_a_population_from_unrelated_terms_that_are_each_run_twice(spark):
     draw, population = random.Random(19), [f"v{number}" for number in range(3000)]
-    pages = [b.search_page(run, run, 1, draw.sample(population, 50)) for run in range(40)]
-    terms = b.table(spark, "search_terms", [b.term(1, "IA")])
+    hits = [draw.sample(population, 50) for _ in range(40)]
+    pages = [b.search_page(n, n // 40, n % 40, hits[n % 40]) for n in range(80)]
+    terms = b.table(spark, "search_terms", [b.term(number, "IA") for number in range(40)])
     (row,) = searches.completeness(terms, b.table(spark, "search_pages", pages)).collect()
     assert row.videos < 0.6 * len(population)
     assert row.estimated_videos == pytest.approx(len(population), rel=0.1)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtide.functions.text import filled_only
 from viewtide.operators.cover import greedy_cover
 from viewtide.operators.discovery import found_videos, search_results
 from viewtide.operators.merge import stack
@@ -59,30 +60,49 @@ def term_yield(terms: DataFrame, pages: DataFrame, catalog: DataFrame) -> DataFr
 
 
 def completeness(terms: DataFrame, pages: DataFrame) -> DataFrame:
-    """How many of the findable videos discovery has found, per topic and publication window.
+    """At most how many of the findable videos discovery took, per topic and publication window.
 
     Searches are cut off, so a window with more videos is undercounted more, which would bend any
-    comparison of periods. Many videos that only one search found mean many that none did: the
-    estimator of Chao (1987) turns that into a lower estimate of the total. It is null where no
-    video was found exactly twice.
+    comparison of periods. ``videos`` were taken, and ``listed_videos`` are on the pages, also
+    beyond the cut-off. Many that only one wording listed mean many that none did, and the estimator
+    of Chao (1987), corrected for bias, turns that into ``estimated_videos``.
+
+    A search that is run again returns much the same videos, so it is no second sighting: only
+    different term texts are. Rankings favour the same videos even then. The estimate is therefore a
+    floor, and ``found_share`` a ceiling: a low one proves a gap, a high one proves nothing.
     """
     group = ["topic", "window_id"]
-    results = search_results(pages).join(terms.select("term_id", "topic"), "term_id")
+    terms = terms.select("term_id", "topic", F.lower(F.trim("term")).alias("wording"))
+    results = search_results(pages).join(terms, "term_id")
     effort = results.groupBy(*group).agg(
         F.count("*").alias("searches"),
         F.count_if(F.size("hits") == HITS_PER_SEARCH).alias("full_searches"),
+        F.count_distinct("wording").alias("wordings"),
     )
-    once, twice = (F.count_if(F.col("count") == times).cast("double") for times in (1, 2))
-    unseen = F.try_divide(once * once, 2 * twice)
+    taken = found_videos(results).select(*group, "video_id", F.lit(True).alias("taken"))
+    hit = F.explode(filled_only(F.col("items.id.videoId"))).alias("video_id")
+    listed = pages.join(terms, "term_id").select(*group, hit, "wording")
+    once, twice = (F.count_if(F.col("sightings") == times).cast("double") for times in (1, 2))
     catch = (
-        found_videos(results)
+        stack([taken, listed])
+        .distinct()
         .groupBy(*group, "video_id")
-        .count()
+        .agg(F.count("wording").alias("sightings"), F.count("taken").alias("taken"))
         .groupBy(*group)
-        .agg(F.count("*").alias("videos"), (F.count("*") + unseen).alias("estimated_videos"))
+        .agg(
+            F.sum("taken").alias("videos"),
+            F.count("*").alias("listed_videos"),
+            (once * (once - 1) / (2 * (twice + 1))).alias("unseen"),
+        )
+    )
+    estimate = F.col("listed_videos") + F.col("unseen") * (1 - 1 / F.col("wordings"))
+    return (
+        effort.join(catch, group, "left")
+        .fillna(0)
+        .withColumn("estimated_videos", estimate)
+        .withColumn("found_share", F.try_divide("videos", "estimated_videos"))
+        .drop("unseen")
     )
-    figures = effort.join(catch, group, "left").fillna({"videos": 0})
-    return figures.withColumn("found_share", F.col("videos") / F.col("estimated_videos"))
 
 
 def rank_changes(pages: DataFrame) -> DataFrame:

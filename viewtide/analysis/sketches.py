@@ -1,6 +1,4 @@
-"""Estimates from mergeable sketches: one pass, bounded memory and a tiny shuffle."""
-
-import math
+"""Figures in one pass and bounded memory, most of them estimated from mergeable sketches."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtide.analysis.history import WEEK, with_views
 from viewtide.functions.dates import days_from
 from viewtide.functions.text import clean_tags, is_filled
-from viewtide.session import checkpoint
+from viewtide.session import work_table
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8 % in at most 16 KB.
 HLL_BITS = 14
@@ -89,30 +87,16 @@ def weekly_reach(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def frequent_tags(
-    catalog: DataFrame, links: DataFrame, share: float = 0.02, error: float = 0.01
-) -> DataFrame:
-    """Each topic's most used tags, from a frequent-items sketch.
+def frequent_tags(catalog: DataFrame, links: DataFrame, share: float = 0.02) -> DataFrame:
+    """The tags on at least ``share`` of a topic's videos, with their exact counts.
 
-    Every tag on at least ``share`` of a topic's videos is reported, and none that falls short of
-    it by more than ``error``. The sketch's error grows with the number of tags per video, so its
-    size is chosen from that, and does not depend on the number of videos or of distinct tags.
+    The memory that a frequent-items sketch needs grows with the longest tag lists. A hash aggregate
+    needs none beyond what a task has, since it spills, and it splits a large topic over all tasks.
     """
-    tagged = catalog.select("video_id", clean_tags(F.col("tags")).alias("tags"))
-    videos = checkpoint(tagged.join(links, "video_id").select("topic", "tags"))
-    per_topic = videos.groupBy("topic").agg(F.avg(F.size("tags")).alias("mean"))
-    tags_per_video = per_topic.agg(F.max("mean")).first()[0] or 0
-    # With m counters a count is off by at most 3.5 / m of all tags seen; aim at half the error.
-    counters = math.ceil(3.5 * max(tags_per_video, 1) / (error / 2))
-    heavy = F.call_function("approx_top_k", F.col("tag"), F.lit(counters), F.lit(counters))
-    return (
-        videos.select("topic", F.posexplode_outer("tags").alias("position", "tag"))
-        .groupBy("topic")
-        .agg(
-            heavy.alias("heavy"),
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("topic_videos"),
-        )
-        .select("topic", F.inline("heavy").alias("tag", "videos"), "topic_videos")
-        .where(F.col("tag").isNotNull())
-        .where(F.col("videos") >= (share - error / 2) * F.col("topic_videos"))
-    )
+    # A null stands for the video itself, so that the same pass counts the topic's videos.
+    tag = F.explode(F.array_append(clean_tags(F.col("tags")), None)).alias("tag")
+    tagged = catalog.select("video_id", "tags").join(links, "video_id").select("topic", tag)
+    counts = work_table(tagged.groupBy("topic", "tag").agg(F.count("*").alias("videos")))
+    topics = counts.where(F.isnull("tag")).select("topic", F.col("videos").alias("topic_videos"))
+    frequent = F.col("videos") / F.col("topic_videos") >= share
+    return counts.dropna(subset="tag").join(topics, "topic").where(frequent)

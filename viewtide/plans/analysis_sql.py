@@ -320,21 +320,23 @@ FROM search_terms t LEFT JOIN found f USING (term_id) LEFT JOIN dim_video d USIN
 GROUP BY term_id, topic"""
 
 DISCOVERY_COMPLETENESS = f"""
-WITH {HITS}, effort AS (
-    SELECT topic, window_id, count(*) AS searches, count(hit_rank) AS full_searches
-    FROM (SELECT DISTINCT run_id, term_id, window_id FROM search_pages)
-    JOIN search_terms USING (term_id)
+WITH {HITS}, terms AS (SELECT *, lower(trim(term, ' ')) AS wording FROM search_terms), effort AS (
+    SELECT topic, window_id, count(*) AS searches, count(hit_rank) AS full_searches,
+           count(DISTINCT wording) AS wordings
+    FROM (SELECT DISTINCT run_id, term_id, window_id FROM search_pages) JOIN terms USING (term_id)
     LEFT JOIN (FROM hits WHERE hit_rank = 100) USING (run_id, term_id, window_id) GROUP BY ALL
 ), sightings AS (
-    SELECT topic, window_id, video_id, count(DISTINCT (run_id, term_id)) AS times
-    FROM kept_hits JOIN search_terms USING (term_id) GROUP BY ALL
+    SELECT topic, window_id, video_id, count(DISTINCT wording) AS times, min(hit_rank) AS best
+    FROM hits JOIN terms USING (term_id) GROUP BY ALL
 ), counted AS (
-    SELECT effort.*, count(video_id) AS videos, count(*) FILTER (times = 1) AS once,
-           count(*) FILTER (times = 2) AS twice
+    SELECT effort.*, count(*) FILTER (best <= 100) AS videos, count(video_id) AS listed_videos,
+           count(*) FILTER (times = 1) AS once, count(*) FILTER (times = 2) AS twice
     FROM effort LEFT JOIN sightings USING (topic, window_id) GROUP BY ALL
 )
-SELECT * EXCLUDE (once, twice), videos + once * once / nullif(2 * twice, 0) AS estimated_videos,
-       videos / estimated_videos AS found_share
+SELECT * EXCLUDE (once, twice),
+       listed_videos + (wordings - 1) / wordings * once * (once - 1) / (2 * twice + 2)
+           AS estimated_videos,
+       videos / nullif(estimated_videos, 0) AS found_share
 FROM counted"""
 
 SEARCH_RANK_CHANGES = f"""
