@@ -129,7 +129,15 @@ def top_per_group(
     """The first ``limit`` rows of each group, numbered from 1.
 
     Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), each task applies the limit
-    before the shuffle, so a hot group sends only ``limit`` rows per task.
+    before the shuffle, so a hot group sends only ``limit`` rows per task. Beyond it Spark does not,
+    so each group is first cut down in as many parts as there are partitions.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= limit)
+
+    def cut(rows: DataFrame, *parts: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))
+        return rows.withColumn(name, place).where(F.col(name) <= limit)
+
+    spark = rows.sparkSession
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, F.pmod(F.xxhash64("*"), shuffle_partitions(spark)))
+    return cut(rows)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.medians import exact_medians
 from viewtide.operators.ordering import top, top_per_group
-from viewtide.reports.rows import of_channel, with_channel
+from viewtide.reports.rows import of_channel, opens_video, with_channel
 from viewtide.reports.videos import most_viewed_first
 from viewtide.schemas import COUNTERS
 
@@ -63,9 +63,10 @@ def top_videos(rows: DataFrame, limit: int = 20) -> DataFrame:
 def _totals(rows: DataFrame) -> DataFrame:
     return (
         with_channel(rows)
+        .withColumn("opens_video", opens_video())
         .groupBy("channel_title")
         .agg(
-            F.count_distinct("video_id").alias("videos"),
+            F.count_if("opens_video").alias("videos"),
             F.coalesce(F.sum("view_count"), F.lit(0)).alias("total_views"),
         )
     )

@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 from viewtide.functions.dates import period_counts
 from viewtide.functions.text import joined
 from viewtide.operators.medians import exact_medians
+from viewtide.reports.rows import opens_video
 from viewtide.settings import TREND_POINTS
 
 
 def kpis(rows: DataFrame) -> DataFrame:
     """One row: distinct videos and channels, rows on each side of the cutoff, and the topics."""
-    return rows.agg(
-        F.count_distinct("video_id").alias("videos"),
+    counts = (
+        rows.withColumn("opens_video", opens_video())
+        .groupBy("channel_title", "topic")
+        .agg(F.count_if("opens_video").alias("videos"), *period_counts())
+    )
+    videos, *periods = (F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts.columns[2:])
+    return counts.agg(
+        videos,
         F.count_distinct("channel_title").alias("channels"),
-        *period_counts(),
+        *periods,
         joined(F.sort_array(F.collect_set("topic")), ",").alias("topics"),
     )
 

@@ -8,7 +8,7 @@ video with two topics has two rows, so sums and medians count it twice, while fi
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.dates import minutes, period, utc_date
@@ -58,6 +58,14 @@ def read_report_rows(spark: SparkSession, path: str, cutoff: datetime = CUTOFF)
     return report_rows(read_star(spark, path), cutoff)
 
 
+def opens_video() -> Column:
+    """True in one report row of each video, so that videos are counted without a distinct.
+
+    The rows come out of their join grouped by video, so this costs no shuffle of its own.
+    """
+    return F.row_number().over(Window.partitionBy("video_id").orderBy(F.lit(0))) == 1
+
+
 def of_topics(rows: DataFrame, topics: Collection[str] | None) -> DataFrame:
     """The rows of the chosen topics; ``None`` chooses all."""
     return rows if topics is None else rows.where(F.col("topic").isin(*topics))
