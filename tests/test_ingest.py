@@ -56,13 +56,15 @@ class TestResponses:
 
     def parsed(self, spark, bodies):
         pages = [b.detail_page(number, 1, body) for number, body in enumerate(bodies)]
-        return responses.parse_pages(b.table(spark, "detail_pages", pages * 2))
+        twice = b.table(spark, "detail_pages", pages * 2)
+        return responses.parse_pages(responses.each_page_once(twice))
 
     def test_anything_but_one_whole_object_is_set_aside_once(self, spark):
         cut_off = [self.WHOLE[:length] for length in range(len(self.WHOLE))]
         followed = [self.WHOLE + rest for rest in (" x", "}", "]}", self.WHOLE, f",{self.WHOLE}")]
         others = [None, "null", "7", f"[{self.WHOLE}]", "<p>", "{'items': []}", '{"items": [nope]}']
-        bodies = cut_off + followed + others
+        forged = [self.WHOLE + rest for rest in (',{"_end_of_body":true}', ',{"_end":true}]}')]
+        bodies = cut_off + followed + forged + others
         parsed = self.parsed(spark, bodies)
         assert_rows(responses.unreadable_pages(parsed).select("page_id", "body"), enumerate(bodies))
         assert responses.page_items(parsed).isEmpty()

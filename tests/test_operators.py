@@ -114,14 +114,15 @@ class TestMerge:
             expected[key] = (expected.get(key, (kept,))[0], fresh)
 
         columns = "key int, kept string, fresh string"
-        merged = merge.upsert(
+        merged = merge.merged_rows(
             frame(spark, columns, [(key, *row) for key, row in stored.items()]),
             frame(spark, f"{columns}, turn int", offers[::-1]),
             ["key"],
             ["turn"],
             refreshed=["fresh"],
         )
-        assert_rows(merged, [(key, *row) for key, row in expected.items()])
+        offered_keys = {key for key, *_ in offers}
+        assert_rows(merged, [(key, key in stored, *expected[key]) for key in offered_keys])
 
     @pytest.mark.parametrize("order", [["turn"], ["file", "turn"]])
     def test_the_first_row_of_a_new_key_wins_whole(self, spark, order):
@@ -181,6 +182,29 @@ class TestSimilarity:
         assert set(map(frozenset, edges)) == expected
         assert len(edges) == len(expected) > 100
 
+    @pytest.mark.parametrize("thresholds", [(Fraction(1, 10), 2), (Fraction(2, 5), 1)])
+    def test_linking_likely_partners_first_keeps_the_groups(self, spark, monkeypatch, thresholds):
+        monkeypatch.setattr(similarity, "HOLDERS_PER_BLOCK", 15)
+        monkeypatch.setattr(similarity, "CROWDED_HOLDERS", 10)
+        draw = random.Random(29)
+        sets = {
+            name: {12 * (name % 9) + n for n in draw.sample(range(13), draw.choice([1, 2, 3, 6]))}
+            for name in range(600)
+        }
+        members = frame(spark, "s int, e int, w int", [(n, e, 1) for n in sets for e in sets[n]])
+        edges = rows_of(similarity.connecting_edges(members, *thresholds))
+        expected = brute_force.similar_pairs(sets, *thresholds)
+        assert set(map(frozenset, edges)) < expected
+        assert brute_force.components(sets, edges) == brute_force.components(sets, expected)
+
+    def test_the_edges_among_very_many_similar_sets_grow_only_with_their_number(self, spark):
+        draw = random.Random(31)
+        members = [(name, each, 1) for name in range(2000) for each in draw.sample(range(20), 10)]
+        table = frame(spark, "s int, e int, w int", members)
+        edges = rows_of(similarity.connecting_edges(table, Fraction(1, 10), 2))
+        assert len(edges) < 7 * 2000
+        assert {size for *_, size in brute_force.components(range(2000), edges)} == {2000}
+
     def test_copies_are_connected_without_listing_their_pairs(self, spark):
         sets = dict.fromkeys(range(3000), {1, 2}) | {5000: {1, 2, 3}, 5001: {1}, 5002: {1}}
         edges = self.edges(spark, sets, (Fraction(1, 10), 2))

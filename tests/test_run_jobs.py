@@ -6,7 +6,7 @@ import pytest
 
 from tests import builders as b
 from tests.compare import assert_rows, assert_same_star, rows_of
-from viewtide.jobs import responses, runs
+from viewtide.jobs import load, responses, runs
 from viewtide.jobs.load import BlockedBatchError, read_log
 from viewtide.sources.editions import Draft
 from viewtide.sources.tables import read_star
@@ -84,15 +84,40 @@ def test_running_again_changes_nothing(spark, input_dir, all_at_once):
     path, _ = all_at_once
     edition = open_warehouse(spark, path).number
     assert runs.load_runs(spark, input_dir, path) == []
-    assert runs.run_discovery(spark, input_dir, path, run_id=2) == []
     assert open_warehouse(spark, path).number == edition
 
 
+def test_the_rest_of_a_run_that_was_loaded_while_landing_follows(spark, tmp_path):
+    items = [b.item(1, 1, "old"), discovered(2, 2, "first"), discovered(3, 2, "second")]
+    input_dir = b.write_tables(
+        tmp_path / "input",
+        dim_video=[b.video("old"), b.video("other")],
+        search_terms=[b.term(1, "IA")],
+        search_pages=[b.search_page(1, 2, 1, ["first"])],
+        video_items=items,
+    )
+    path = branch_warehouse(spark, input_dir, tmp_path / "store").root.path
+
+    def facts_added(**options):
+        return [entry.facts_added for entry in runs.load_runs(spark, input_dir, path, **options)]
+
+    assert facts_added() == [1, 1]
+    b.add_file(input_dir, "video_items", items)
+    assert facts_added() == []
+    b.add_file(input_dir, "video_items", [b.item(4, 1, "other")])
+    b.add_file(input_dir, "search_pages", [b.search_page(2, 2, 1, ["second"], page_no=2)])
+    assert facts_added() == [1, 1]
+
+    loaded = read_star(spark, path)
+    assert facts_added(run_id=2) == [0]
+    assert_same_star(read_star(spark, path), loaded)
+
+
 def test_one_run_per_load_with_a_crash_between_gives_the_same(
     spark, input_dir, all_at_once, new_warehouse, monkeypatch
 ):
     path = new_warehouse()
-    monkeypatch.setattr(runs, "MAX_BATCHES_PER_LOAD", 1)
+    monkeypatch.setattr(load, "MAX_BATCHES_PER_LOAD", 1)
     publish = Draft.publish
 
     def crash_in_the_second_load(draft):
@@ -147,9 +172,13 @@ def test_responses_load_once_and_unreadable_pages_are_kept_aside(spark, tmp_path
     entries = responses.backfill_responses(spark, input_dir, path)
     assert [(each.status, each.facts_added) for each in entries] == [("loaded", 1), ("loaded", 0)]
     assert responses.backfill_responses(spark, input_dir, path) == []
+    b.add_file(input_dir, "detail_pages", [b.detail_page(4, 30, body, day_number=2)])
+    (grown,) = responses.backfill_responses(spark, input_dir, path)
+    assert (grown.name, grown.facts_added) == ("30", 1)
 
     edition = open_warehouse(spark, path)
-    assert_rows(responses.recovered_facts(edition), [("old", b.day(1), 8, None, None, 30)])
+    expected = [("old", b.day(number), 8, None, None, 30) for number in (1, 2)]
+    assert_rows(responses.recovered_facts(edition), expected)
     assert_rows(
         edition.read(responses.UNREADABLE_TABLE).select("page_id", "body"), [(2, body[:-1])]
     )

@@ -10,6 +10,7 @@ from tests.compare import assert_rows, assert_same_star
 from viewtide.jobs import staged
 from viewtide.jobs.load import BlockedBatchError
 from viewtide.schemas import CATALOG_RECORD
+from viewtide.sources.delivery import IncompleteDeliveryError
 from viewtide.sources.staging import Staging
 from viewtide.sources.tables import read_star
 from viewtide.sources.warehouse import create_warehouse
@@ -48,10 +49,40 @@ def test_the_newest_file_of_each_kind_is_chosen_by_name(spark, staging):
     assert staged.validate(spark, staging) == staged.Validation(1, 0, 1, 0, [])
 
 
-def test_a_delivery_that_stopped_half_way_is_not_seen(spark, staging):
+def json_lines(*views):
+    facts = [b.staged_fact(None, None, "a", f"2026-06-0{n}", own) for n, own in enumerate(views, 1)]
+    return "".join(json.dumps(fact) + "\n\n" for fact in facts)
+
+
+def test_an_unfinished_delivery_is_an_error_until_it_is_marked(spark, staging, store):
+    drop_batch(staging, "1")
+    (staging / "fact_stats_2.json").mkdir()
+    (staging / "fact_stats_2.json" / "part-0").write_text(json_lines(4, 5))
+    for job in (staged.load_newest, staged.backfill):
+        with pytest.raises(IncompleteDeliveryError, match="batch 2"):
+            job(spark, staging, store)
+    assert read_star(spark, store).facts.count() == 1
+
+    (staging / "fact_stats_2.json" / "_SUCCESS").touch()
+    assert Staging(spark, staging).newest_stamps() == ["1", "2", "1"]
+    assert staged.validate(spark, staging) == staged.Validation(1, 2, 1, 0, [])
+
+
+def test_every_record_of_a_json_lines_file_is_checked(spark, staging):
     drop_batch(staging, "1")
-    (staging / "dim_video_2.json").mkdir()
-    assert Staging(spark, staging).stamps() == ["1"]
+    (staging / "fact_stats_1.json").write_text("\ufeff" + json_lines(1, 2, -5), encoding="utf-8")
+    example = "negative: view_count = -5 for video a (staged_facts, row 3)"
+    assert staged.validate(spark, staging) == staged.Validation(1, 3, 1, 1, [example])
+
+
+# These files are broken on purpose.
+@pytest.mark.parametrize(
+    "text", ["[{}] x", "[{}]\n[{}]", "[{}", "[{},]", "{} {}", '{}\n{"a":', " "]
+)
+def test_a_file_that_cannot_be_read_whole_is_fatal(spark, staging, text):
+    (staging / "video_topic_1.json").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD|whole JSON records|is empty"):
+        Staging(spark, staging).read(["1"]).links.collect()
 
 
 def test_records_of_an_array_file_apply_in_file_order_and_twice_is_once(spark, staging, store):

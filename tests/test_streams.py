@@ -1,22 +1,27 @@
 """Streams reach the batch result however their input is cut, ordered, repeated or interrupted."""
 
+import json
+import random
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import builders as b
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import OddTables
+from viewtide.cli import main
 from viewtide.jobs.load import read_log
 from viewtide.jobs.staged import extract
 from viewtide.plans import streams_sql
 from viewtide.plans.workbench import loaded_videos, restored_staging, trial_warehouse
+from viewtide.sources import editions
 from viewtide.sources.editions import Draft, newest_edition
 from viewtide.sources.landing import land_runs
 from viewtide.sources.tables import read_star, read_tables, stream_table
-from viewtide.streaming import drops, links, loads, monitors, runner
+from viewtide.streaming import drops, links, loads, monitors
 
 STREAMED = ("video_items", "search_pages")
 
@@ -32,7 +37,7 @@ def start_new_links(spark, data_dir, root):
 
 
 def published(table):
-    return lambda spark, root: newest_edition(spark, root).read(table).drop("fetch_date")
+    return lambda spark, root: newest_edition(spark, root).read(table)
 
 
 LIVE_TABLES = {
@@ -77,7 +82,7 @@ def run_until_crash(monkeypatch, start, after_publishing: bool):
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_a_live_table_is_right_after_every_wave_despite_crashes(spark, tmp_path, monkeypatch, name):
     start, read, sql = LIVE_TABLES[name]
-    monkeypatch.setattr(runner, "APPENDS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(editions, "MAX_FOLDERS", 2)
     tables = OddTables(seed=2).all()
     arriving = {table: tables.pop(table) for table in STREAMED}
     data_dir, root = b.write_tables(tmp_path / "in", **tables), str(tmp_path / "out")
@@ -94,6 +99,41 @@ def test_a_live_table_is_right_after_every_wave_despite_crashes(spark, tmp_path,
         assert_matches_sql(read(spark, root), data_dir, sql)
 
 
+@pytest.mark.parametrize("name", ["daily views", "ingest health", "new links", "counter drops"])
+def test_a_micro_batch_writes_no_more_for_all_that_came_before(spark, tmp_path, configure, name):
+    start, read, sql = LIVE_TABLES[name]
+    configure({"spark.sql.shuffle.partitions": "2"})
+    data_dir = b.write_tables(tmp_path / "in", search_terms=[b.term(1, "IA")])
+    root, written = tmp_path / "out", []
+    for wave in range(4):
+        ids = {number: f"v{number}" for number in range(40 * wave, 40 * wave + 40)}
+        items = [b.item(number, 1, video, kind="discovery") for number, video in ids.items()]
+        b.add_file(data_dir, "video_items", items)
+        b.add_file(data_dir, "search_pages", [b.search_page(wave, 1, 1, list(ids.values()))])
+        start(spark, data_dir, str(root)).awaitTermination()
+        all_rows = sum(pq.read_metadata(file).num_rows for file in root.rglob("*.parquet"))
+        written.append(all_rows - sum(written))
+    assert len(set(written)) == 1
+    assert_matches_sql(read(spark, str(root)), data_dir, sql)
+
+
+@pytest.mark.parametrize("name", ["daily views", "counter drops"])
+def test_readings_in_any_order_and_with_long_gaps(spark, tmp_path, configure, name):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    draw, (start, read, sql) = random.Random(41), LIVE_TABLES[name]
+    days = [1, 2, 3, 20, 21, 90]
+    items = [
+        b.item(n, 1, f"v{draw.randrange(25)}", str(draw.randrange(9)), draw.choice(days))
+        for n in range(200)
+    ]
+    data_dir, root = b.write_tables(tmp_path / "in"), str(tmp_path / "out")
+    for latest_day in (90, 3, 21, 90):
+        arriving = [item for item in items if item["snapshot_date"] <= b.day(latest_day)]
+        b.add_file(data_dir, "video_items", draw.sample(arriving, 60))
+        start(spark, data_dir, root).awaitTermination()
+        assert_matches_sql(read(spark, root), data_dir, sql)
+
+
 def test_late_readings_add_change_and_withdraw_alerts(spark, tmp_path):
     def alerts_after(*readings):
         items = [b.item(day, 1, "a", str(views), day_number=day) for day, views in readings]
@@ -132,6 +172,23 @@ class TestSnapshotStream:
         assert_rows(self.log(spark, store), [("9", "blocked", 1, 0), ("10", "loaded", 0, 1)])
         assert_rows(read_star(spark, store).facts, [("a", b.day(1), 7, 1, 0)])
 
+    def test_plain_files_are_loaded_and_others_reported(self, spark, tmp_path, store, caplog):
+        def item(video, day):
+            return {"id": video, "snapshot_date": day, "statistics": {"viewCount": "3"}}
+
+        landing = tmp_path / "landing"
+        (landing / "run_11.json").mkdir(parents=True)
+        lines = [json.dumps(item(video, "2026-06-01")) for video in "ab"]
+        (landing / "run_1.json").write_text("\n".join(lines))
+        (landing / "run_2.json").write_text(json.dumps([item("a", "2026-06-02")]))
+        (landing / "run_10.json").write_text(json.dumps(item("a", None)))
+        (landing / "run_x.json").write_text("[]")
+        assert main(["watch-runs", str(landing), store], spark) == 0
+
+        expected = [("1", "loaded", 0, 2), ("2", "loaded", 0, 1), ("10", "blocked", 1, 0)]
+        assert_rows(self.log(spark, store), expected)
+        assert "run_x.json is not taken" in caplog.text and "11 is not whole" in caplog.text
+
     def test_crashes_and_replayed_files_add_nothing_twice(
         self, spark, tmp_path, store, monkeypatch
     ):
@@ -163,6 +220,19 @@ def test_staged_batches_cut_across_micro_batches_and_a_crash(spark, odd_dir, mon
     assert_matches_sql(loaded_videos(spark, store), odd_dir, streams_sql.STAGED_LOAD_STREAM)
 
 
+def test_plain_staged_files_are_loaded_once_their_batch_is_whole(spark, tmp_path, empty_dir):
+    store = trial_warehouse(spark, empty_dir)
+    arriving = {
+        "fact_stats_1.json": json.dumps([b.staged_fact(None, None, "a")]),
+        "dim_video_1.json": json.dumps(b.staged_video(None, None, "a", first_seen_at=None)),
+    }
+    for name, text in arriving.items():
+        assert read_star(spark, store).facts.isEmpty()
+        (tmp_path / name).write_text(text)
+        loads.start_staged_stream(spark, tmp_path, store).awaitTermination()
+    assert_rows(read_star(spark, store).facts, [("a", b.day(1), 10, 1, 0)])
+
+
 def test_an_extract_with_several_topics_per_video_is_whole_for_the_stream(spark, tmp_path):
     input_dir = b.write_tables(
         tmp_path / "input",

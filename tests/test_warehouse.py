@@ -1,6 +1,7 @@
 """Editions, the warehouse's layout, and the shared folder."""
 
 import os
+import random
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,8 +14,8 @@ from tests import builders as b
 from tests.compare import assert_rows, assert_same_star, rows_of
 from viewtide import session
 from viewtide.reports.rows import report_rows
-from viewtide.schemas import CATALOG_TABLE, FACT_TABLE, STAR
-from viewtide.sources import warehouse
+from viewtide.schemas import CATALOG_TABLE, FACT_TABLE, NEWEST_FACT_TABLE, STAR
+from viewtide.sources import editions, warehouse
 from viewtide.sources.editions import ConcurrentWriteError, newest_edition
 from viewtide.sources.tables import read_star
 
@@ -62,8 +63,40 @@ class TestEditions:
             )
         assert newest_edition(spark, tmp_path).read("numbers").count() == 3
 
+    def test_patches_apply_in_order_through_merging_and_folding(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(editions, "MAX_FOLDERS", 2)
+        draw, expected = random.Random(37), dict.fromkeys(range(10), 0)
+        draft = newest_edition(spark, tmp_path).draft()
+        draft.append("values", b.frame(spark, "key int, value int", expected.items()))
+        for turn, patches in enumerate([1, 2, 1, 2, 0], start=1):
+            monkeypatch.setattr(editions, "SMALL_PATCH_BYTES", 10**6 if patches else 0)
+            changes = [(key, draw.choice([turn, None, -1])) for key in draw.sample(range(14), 6)]
+            rows = b.frame(spark, "key int, value int", changes)
+            draft.patch("values", rows, ["key"], removed=F.col("value").eqNullSafe(-1))
+            expected = {key: n for key, n in (expected | dict(changes)).items() if n != -1}
+            assert_rows(draft.read("values"), expected.items())
+            assert len(draft.tables["values"].patches) == patches
+
 
 class TestWarehouse:
+    def test_a_small_load_rewrites_no_table(self, spark, tmp_path, sample_dir):
+        history = read_star(spark, sample_dir)
+        before = warehouse.create_warehouse(spark, tmp_path, history)
+        draft = before.draft()
+        ids = ["a", *(row.video_id for row in history.catalog.take(9))]
+        records = [b.staged_video(n, "s", each, title="merged") for n, each in enumerate(ids)]
+        warehouse.merge_catalog(draft, b.table(spark, "staged_dim", records), ["row_id"])
+        draft.publish()
+        after = add_fact(spark, tmp_path, "2026-06-09", views=90)
+        for name in (CATALOG_TABLE, NEWEST_FACT_TABLE):
+            assert after.tables[name].folders == before.tables[name].folders
+            assert after.read(name).count() == before.read(name).count() + 1
+        assert after.read(CATALOG_TABLE).where("title = 'merged'").count() == 10
+
+        compacted = warehouse.compact_warehouse(spark, tmp_path)
+        assert not compacted.tables[CATALOG_TABLE].patches
+        assert_rows(compacted.read(CATALOG_TABLE), rows_of(after.read(CATALOG_TABLE)))
+
     def test_an_empty_warehouse_has_the_declared_tables(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
             warehouse.open_warehouse(spark, str(tmp_path))

@@ -14,7 +14,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide import schemas
-from viewtide.jobs import dashboard, relational, responses, runs, staged
+from viewtide.jobs import (
+    catalog_reports,
+    dashboard,
+    inbox,
+    quarantine,
+    relational,
+    responses,
+    runs,
+    staged,
+)
 from viewtide.jobs.load import BlockedBatchError, raise_if_blocked, read_log
 from viewtide.plans.registry import QUERIES
 from viewtide.session import build_session
@@ -22,12 +31,20 @@ from viewtide.settings import CUTOFF
 from viewtide.sources import warehouse
 from viewtide.sources.editions import ConcurrentWriteError, newest_edition
 from viewtide.sources.jdbc import Database, query
+from viewtide.sources.json_files import UnreadableFileError
 from viewtide.sources.tables import read_star, read_table, stream_table
 from viewtide.streaming import drops, links, loads, monitors
 
 logger = logging.getLogger("viewtide")
 
 SHOWN_ROWS = 40
+INPUT_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    FileExistsError,
+    FileNotFoundError,
+    UnreadableFileError,
+)
 MONITORS = {
     "latest-counters": monitors.start_latest_counters,
     "daily-views": monitors.start_daily_views,
@@ -48,7 +65,10 @@ ARGUMENTS = {
     "data_dir": {"help": "a warehouse, or a folder with <table>.parquet"},
     "history": {"help": "folder with a star schema to start from"},
     "in_place": {"action": "store_true", "help": "read the history where it is; do not copy it"},
-    "run": {"type": int, "help": "this run only, even if it was blocked before"},
+    "run": {"type": int, "help": "this run only, whatever became of it before"},
+    "inbox_dir": {"help": "folder with run_id=<number>/snapshot_date=<YYYY-MM-DD>/<response file>"},
+    "landing_dir": {"help": "folder with run_<number>.json, as JSON Lines or one array of items"},
+    "reports": {"nargs": "+", "choices": catalog_reports.REPORTS, "metavar": "report"},
     "retry_blocked": {"action": "store_true", "help": "try blocked batches again"},
     "cutoff": {"type": instant},
     "topics": {"nargs": "+"},
@@ -79,6 +99,7 @@ QUERY_OPTIONS = (
     "published_after",
     "published_before",
     "model_dir",
+    "warehouse_dir",
 )
 
 
@@ -110,6 +131,17 @@ def recover(spark, input_dir, warehouse_dir, retry_blocked=False):
     raise_if_blocked(responses.backfill_responses(spark, input_dir, warehouse_dir, retry_blocked))
 
 
+def load_inbox(spark, inbox_dir, warehouse_dir, run=None):
+    """Load snapshots from plain response files, as far as they have landed."""
+    reports = inbox.load_inbox(spark, inbox_dir, warehouse_dir, run)
+    raise_if_blocked([report.entry for report in reports])
+
+
+def salvage(spark, input_dir, warehouse_dir):
+    """Quarantine the faulty items of blocked snapshot runs and load the others."""
+    raise_if_blocked(quarantine.recover_blocked_runs(spark, input_dir, warehouse_dir))
+
+
 def extract(spark, input_dir, staging_dir, run=None, region=None):
     """Stage the newest discovery run as JSON files."""
     stamp = staged.extract(spark, input_dir, staging_dir, run, region)
@@ -151,6 +183,15 @@ def refresh(spark, data_dir, output_dir, cutoff=CUTOFF, topics=None):
     dashboard.refresh_dashboard(spark, data_dir, output_dir, cutoff, topics)
 
 
+def check_catalog(spark, warehouse_dir, input_dir, output_dir, reports=None):
+    """Publish the catalog searches and checks for the warehouse as it is now."""
+    names = reports or catalog_reports.REPORTS
+    published = catalog_reports.publish_catalog_reports(
+        spark, warehouse_dir, input_dir, output_dir, names
+    )
+    _present(catalog_reports.report_figures(published), None)
+
+
 def export_db(spark, data_dir):
     """Copy the star schema to the database in spark.viewtide.jdbc.url."""
     relational.export_star(read_star(spark, data_dir), Database.from_config(spark))
@@ -219,6 +260,8 @@ COMMANDS = (
     snapshot,
     catch_up,
     recover,
+    load_inbox,
+    salvage,
     extract,
     validate,
     load,
@@ -231,6 +274,7 @@ COMMANDS = (
     import_db,
     pull_facts,
     refresh,
+    check_catalog,
     run_query,
     sql,
     show,
@@ -295,6 +339,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return command(spark, **arguments) or 0
     except BlockedBatchError as error:
         logger.error("The quality gate blocked %d batch(es)", len(error.entries))
-    except (AnalysisException, ConcurrentWriteError, FileExistsError, FileNotFoundError) as error:
+    except INPUT_ERRORS as error:
         logger.error("%s", error)
     return 1

@@ -1,5 +1,6 @@
 """Strict conversions from text. What does not fit gives null, never an error or a guess."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,6 +18,12 @@ _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 DATE_PATTERN = rf"\A{_DAY}\z"
 INSTANT_PATTERN = rf"\A{_DAY}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})\z"
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark stops reading after the first JSON value and would accept anything behind it. So a text is
+# parsed with this object, which no input can know, appended. It is whole if the parser gets there.
+END_MARK = f"_end_{uuid.uuid4().hex}"
+END_OBJECT = f'{{"{END_MARK}":true}}'
+
 
 def parse_duration(text: Column) -> Column:
     """Seconds in ``P[nD]T[nH][nM][nS]``; null for any other form or beyond 64 bits."""

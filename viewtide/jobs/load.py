@@ -3,12 +3,16 @@
 The three tables and the log are published in one step. A load that stops anywhere has therefore
 changed nothing, and running it again gives the same tables and the same log as if it had never
 stopped.
+
+The log notes each batch's *extent*: how much of it had landed, in any measure that grows with it.
+A batch that has grown since is taken up again, so loading one too early loses nothing.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +23,7 @@ from viewtide.operators import gate
 from viewtide.operators.batches import POSITION, Batches
 from viewtide.operators.merge import stack
 from viewtide.schemas import CATALOG_TABLE, INSTANT, LONG, TEXT, TEXTS
-from viewtide.session import checkpoint, small_table
+from viewtide.session import small_table
 from viewtide.sources import warehouse
 from viewtide.sources.editions import Edition
 
@@ -48,6 +52,7 @@ LOG_SCHEMA = schemas.record(
     facts_added=LONG,
     views_added=LONG,
     links_added=LONG,
+    extent=LONG,
 )
 
 
@@ -79,6 +84,7 @@ class LogEntry:
     facts_added: int = 0
     views_added: int = 0
     links_added: int = 0
+    extent: int | None = None
 
     def __str__(self) -> str:
         batch = f"{BatchId(self.kind, self.name)} {self.status}"
@@ -107,36 +113,65 @@ def read_log(edition: Edition) -> DataFrame:
     """The load log of a warehouse."""
     if LOG_TABLE not in edition.tables:
         return small_table(edition.spark, [], LOG_SCHEMA)
-    return edition.read(LOG_TABLE)
+    return edition.read(LOG_TABLE, LOG_SCHEMA)
 
 
-def settled_batches(edition: Edition, retry_blocked: bool = False) -> set[BatchId]:
-    """The batches not to take up again: those loaded and, unless retried, those blocked."""
-    if LOG_TABLE not in edition.tables:
-        return set()
-    statuses = [LOADED] if retry_blocked else [LOADED, BLOCKED]
-    log = edition.read(LOG_TABLE).where(F.col("status").isin(statuses))
-    return {BatchId(*row) for row in log.select("kind", "name").collect()}
+def logged_statuses(edition: Edition, landed: Mapping[BatchId, int]) -> dict[BatchId, str]:
+    """What became of those batches that were tried with all that has ``landed`` of them."""
+    if LOG_TABLE not in edition.tables or not landed:
+        return {}
+    rows = ((*batch, extent) for batch, extent in landed.items())
+    asked = small_table(edition.spark, rows, schemas.record(kind=TEXT, name=TEXT, landed=LONG))
+    tried = (
+        read_log(edition)
+        .join(asked, ["kind", "name"])
+        .where(F.coalesce("extent", "landed") >= F.col("landed"))
+        .groupBy("kind", "name")
+        .agg(F.when(F.bool_or(F.col("status") == LOADED), LOADED).otherwise(BLOCKED))
+    )
+    return {BatchId(kind, name): status for kind, name, status in tried.collect()}
+
+
+def waiting_batches(
+    edition: Edition, landed: Mapping[BatchId, int], retry_blocked: bool = False
+) -> dict[BatchId, int]:
+    """The ``landed`` batches that are new or have grown and, if retried, the blocked ones."""
+    statuses = logged_statuses(edition, landed)
+    settled = {LOADED} if retry_blocked else {LOADED, BLOCKED}
+    return {batch: extent for batch, extent in landed.items() if statuses.get(batch) not in settled}
+
+
+def in_loads(batches: Mapping[BatchId, int]) -> Iterator[dict[BatchId, int]]:
+    """The batches in order, in groups that fit one load."""
+    return map(dict, batched(batches.items(), MAX_BATCHES_PER_LOAD))
 
 
 class Load:
-    """One load of up to ``MAX_BATCHES_PER_LOAD`` batches, which apply in the order of ``ids``.
+    """One load of up to ``MAX_BATCHES_PER_LOAD`` batches, given in order and with their extents.
 
-    Records name their batch by its position in ``ids``; see :meth:`position`. Hand every batch
+    Records name their batch by its position among them; see :meth:`position`. Hand every batch
     to :meth:`gate`, then call :meth:`commit`.
     """
 
-    def __init__(self, edition: Edition, ids: Sequence[BatchId], loaded_at: datetime | None = None):
-        if len(ids) > MAX_BATCHES_PER_LOAD:
+    def __init__(
+        self, edition: Edition, extents: Mapping[BatchId, int], loaded_at: datetime | None = None
+    ):
+        if len(extents) > MAX_BATCHES_PER_LOAD:
             raise ValueError(f"One load takes at most {MAX_BATCHES_PER_LOAD} batches")
         self.spark = edition.spark
-        self.ids = list(ids)
+        self.ids = list(extents)
         self.loaded_at = loaded_at or datetime.now(UTC)
         self.catalog = edition.read(CATALOG_TABLE)
         self.draft = edition.draft()
         self.accepted: Batches | None = None
+        self._extents = extents
+        self._days: set[date] = set()
         self._entries: dict[str, LogEntry] = {}
 
+    def names(self, kind: str) -> list[str]:
+        """The names of this load's batches of one kind."""
+        return [batch.name for batch in self.ids if batch.kind == kind]
+
     def position(self, kind: str, name: Column) -> Column:
         """The ``batch`` of records, from the name of their batch; 0 for one outside this load."""
         label = F.concat(F.lit(f"{kind}/"), name.cast("string"))
@@ -147,22 +182,27 @@ class Load:
 
         Pass stored ``batches``, not a plan, so that the rows written are the very rows checked.
         """
-        positions = [(n,) for n, batch in enumerate(self.ids, start=1) if batch.kind == kind]
-        expected = small_table(self.spark, positions, schemas.record(batch=LONG))
-        verdicts = gate.verdicts(expected, batches, checkpoint(violations)).collect()
-        for verdict in verdicts:
-            batch = self.ids[verdict.batch - 1]
+        tallies = {row.batch: row for row in gate.tallies(batches, violations).collect()}
+        examples = {}
+        if blocked := [position for position, tally in tallies.items() if tally.violations]:
+            examples = dict(gate.examples(violations.where(F.col("batch").isin(blocked))).collect())
+        passed, counts = [], [*gate.ROW_COUNTS.values(), "violations"]
+        for position, batch in enumerate(self.ids, start=1):
+            if batch.kind != kind:
+                continue
+            tally = tallies.get(position)
             self._entries[str(batch)] = LogEntry(
                 *batch,
-                LOADED if verdict.passed else BLOCKED,
+                BLOCKED if position in blocked else LOADED,
                 self.loaded_at,
-                verdict.dim_rows,
-                verdict.fact_rows,
-                verdict.topic_rows,
-                verdict.violations,
-                verdict.examples,
+                *(tally[count] if tally else 0 for count in counts),
+                examples.get(position, []),
+                extent=self._extents[batch],
             )
-        if passed := [verdict.batch for verdict in verdicts if verdict.passed]:
+            if position not in blocked:
+                passed.append(position)
+                self._days.update(tally.days if tally else ())
+        if passed:
             clean = batches.map(lambda records: records.where(F.col("batch").isin(passed)))
             self.accepted = clean if self.accepted is None else self.accepted.union(clean)
 
@@ -177,6 +217,8 @@ class Load:
         entries = [self._entries[str(batch)] for batch in self.ids]
         log = small_table(self.spark, map(astuple, entries), LOG_SCHEMA)
         self.draft.append(LOG_TABLE, log.coalesce(1))
+        self.draft.tables[LOG_TABLE].schema = LOG_SCHEMA.jsonValue()
+        self.draft.merge_small_folders(LOG_TABLE)
         self.draft.publish()
         for entry in entries:
             logger.log(logging.INFO if entry.status == LOADED else logging.WARNING, "%s", entry)
@@ -187,12 +229,12 @@ class Load:
         label = F.element_at(self._labels(), F.col("batch").cast("int"))
         changes = []
         if records.catalog is not None:
-            warehouse.merge_catalog(self.draft, records.catalog, POSITION, self.loaded_at)
-            changes.append(self._catalog_changes(records.catalog, label))
+            merged = warehouse.merge_catalog(self.draft, records.catalog, POSITION, self.loaded_at)
+            changes.append(_catalog_changes(merged, label))
         after_step("catalog")
 
         # Behind the gate no batch has two different rows for a key, so the batch alone orders them.
-        facts = warehouse.add_facts(self.draft, records.facts, ["batch"], label)
+        facts = warehouse.add_facts(self.draft, records.facts, ["batch"], label, self._days)
         views = F.try_sum("view_count")
         changes.append(_figures(facts, facts_added=F.count("*"), views_added=views))
         after_step("facts")
@@ -203,23 +245,17 @@ class Load:
         after_step("links")
         return stack(changes)
 
-    def _catalog_changes(self, records: DataFrame, label: Column) -> DataFrame:
-        """A video is added by the first batch that offers it, and matched by all later ones."""
-        stored = self.catalog.select("video_id", F.lit(True).alias("stored"))
-        offers = (
-            records.groupBy("video_id")
-            .agg(F.collect_set("batch").alias("batches"))
-            .join(stored, "video_id", "left")
-            .withColumn("batch", F.explode("batches"))
-            .withColumn("added_by", label)
-        )
-        is_new = F.col("stored").isNull() & (F.col("batch") == F.array_min("batches"))
-        return _figures(offers, videos_added=F.count_if(is_new), videos_matched=F.count_if(~is_new))
-
     def _labels(self) -> Column:
         return F.lit([str(batch) for batch in self.ids])
 
 
+def _catalog_changes(merged: DataFrame, label: Column) -> DataFrame:
+    """A video is added by the first batch that offers it, and matched by all later ones."""
+    offers = merged.withColumn("batch", F.explode("batches")).withColumn("added_by", label)
+    is_new = ~F.col("was_stored") & (F.col("batch") == F.array_min("batches"))
+    return _figures(offers, videos_added=F.count_if(is_new), videos_matched=F.count_if(~is_new))
+
+
 def _figures(rows: DataFrame, **aggregates: Column) -> DataFrame:
     totals = rows.groupBy("added_by").agg(*[value.alias(n) for n, value in aggregates.items()])
     return totals.unpivot("added_by", list(aggregates), "figure", "amount")

@@ -1,15 +1,14 @@
 """Recovering snapshots straight from the raw JSON responses."""
 
 from datetime import datetime
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.jobs.load import MAX_BATCHES_PER_LOAD, BatchId, Load, LogEntry, settled_batches
-from viewtide.jobs.runs import gate_readings
+from viewtide.jobs.load import BatchId, Load, LogEntry, in_loads, waiting_batches
+from viewtide.jobs.runs import gate_readings, run_ids_of
 from viewtide.operators.normalize import counters
-from viewtide.operators.responses import page_items, parse_pages, unreadable_pages
+from viewtide.operators.responses import each_page_once, page_items, parse_pages, unreadable_pages
 from viewtide.schemas import FACT_TABLE
 from viewtide.session import checkpoint, discarding_work_tables
 from viewtide.sources.editions import Draft, Edition
@@ -22,7 +21,7 @@ UNREADABLE_TABLE = "unreadable_pages"
 
 def read_responses(pages: DataFrame, aside: Draft) -> DataFrame:
     """The resources on the readable pages. The others go, once each, to ``UNREADABLE_TABLE``."""
-    parsed = checkpoint(parse_pages(pages))
+    parsed = checkpoint(parse_pages(each_page_once(pages)))
     unreadable = unreadable_pages(parsed)
     if UNREADABLE_TABLE in aside.tables:
         unreadable = unreadable.join(aside.read(UNREADABLE_TABLE), "page_id", "left_anti")
@@ -38,27 +37,32 @@ def backfill_responses(
     retry_blocked: bool = False,
     loaded_at: datetime | None = None,
 ) -> list[LogEntry]:
-    """Load each run of ``detail_pages`` as a snapshot. Unreadable pages block nothing."""
+    """Load each new or grown run of ``detail_pages``. Unreadable pages block nothing."""
     pages = read_table(spark, input_dir, "detail_pages")
-    settled = settled_batches(open_warehouse(spark, warehouse_dir), retry_blocked)
-    landed = sorted(row.run_id for row in pages.select("run_id").distinct().collect())
-    waiting = (run for run in landed if BatchId(RESPONSES, str(run)) not in settled)
+    runs = sorted(pages.groupBy("run_id").agg(F.count_distinct("page_id")).collect())
+    landed = {BatchId(RESPONSES, str(run_id)): n_pages for run_id, n_pages in runs}
+    waiting = waiting_batches(open_warehouse(spark, warehouse_dir), landed, retry_blocked)
     entries = []
-    for run_ids in batched(waiting, MAX_BATCHES_PER_LOAD):
-        ids = [BatchId(RESPONSES, str(run)) for run in run_ids]
-        load = Load(open_warehouse(spark, warehouse_dir), ids, loaded_at)
-        readings = read_responses(pages.where(F.col("run_id").isin(*run_ids)), load.draft).select(
-            load.position(RESPONSES, F.col("run_id")).alias("batch"),
-            F.struct("page_id", "item_no").alias("row_id"),
-            F.col("id").alias("video_id"),
-            "snapshot_date",
-            *counters(),
-        )
-        gate_readings(load, RESPONSES, readings)
+    for batches in in_loads(waiting):
+        load = Load(open_warehouse(spark, warehouse_dir), batches, loaded_at)
+        own = pages.where(F.col("run_id").isin(run_ids_of(load, RESPONSES)))
+        gate_resources(load, RESPONSES, read_responses(own, load.draft))
         entries += load.commit()
     return entries
 
 
+def gate_resources(load: Load, kind: str, resources: DataFrame) -> None:
+    """Pass the resources on a load's pages through its gate, each run as one snapshot."""
+    readings = resources.select(
+        load.position(kind, F.col("run_id")).alias("batch"),
+        F.struct("page_id", "item_no").alias("row_id"),
+        F.col("id").alias("video_id"),
+        "snapshot_date",
+        *counters(),
+    )
+    gate_readings(load, kind, readings)
+
+
 def recovered_facts(edition: Edition) -> DataFrame:
     """The facts that came from raw responses, each with the ``run_id`` that added it."""
     return (

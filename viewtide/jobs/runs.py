@@ -6,19 +6,11 @@ counters of known videos again and adds facts only.
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.jobs.load import (
-    MAX_BATCHES_PER_LOAD,
-    BatchId,
-    Load,
-    LogEntry,
-    raise_if_blocked,
-    settled_batches,
-)
+from viewtide.jobs.load import BatchId, Load, LogEntry, in_loads, raise_if_blocked, waiting_batches
 from viewtide.operators import quality
 from viewtide.operators.batches import Batches, discovered_items, item_readings
 from viewtide.operators.discovery import wanted_videos
@@ -39,33 +31,50 @@ def load_runs(
     region: str | None = None,
     loaded_at: datetime | None = None,
 ) -> list[LogEntry]:
-    """Work off the landed runs that the log does not show yet, as if one after the other.
+    """Work off the landed runs that are new or have grown, as if one after the other.
 
-    A blocked run is logged and later runs go on. Naming a ``run_id`` takes that run alone, and
-    tries it again if it was blocked. A run that was loaded is never loaded twice.
+    A blocked run is logged and later runs go on. Naming a ``run_id`` offers that run alone,
+    whatever became of it before. A run that is offered again adds only the facts and links that
+    are absent, and refreshes its videos as any late run does.
     """
-    items = read_table(spark, input_dir, "video_items").where(F.col("run_kind").isin(*kinds))
-    if run_id is not None:
-        items = items.where(F.col("run_id") == run_id)
-    landed = sorted(items.select("run_id", "run_kind").distinct().collect())
-    if run_id is not None and not landed:
+    items = read_table(spark, input_dir, "video_items")
+    waiting = landed_runs(spark, input_dir, kinds, run_id)
+    if run_id is None:
+        waiting = waiting_batches(open_warehouse(spark, warehouse_dir), waiting)
+    elif not waiting:
         raise FileNotFoundError(f"{input_dir} holds no {' or '.join(kinds)} run {run_id}")
 
-    settled = settled_batches(open_warehouse(spark, warehouse_dir), run_id is not None)
-    runs = (BatchId(kind, str(number)) for number, kind in landed)
     entries = []
-    for ids in batched((run for run in runs if run not in settled), MAX_BATCHES_PER_LOAD):
-        load = Load(open_warehouse(spark, warehouse_dir), ids, loaded_at)
-        if run_ids := _run_ids(ids, DISCOVERY):
+    for runs in in_loads(waiting):
+        load = Load(open_warehouse(spark, warehouse_dir), runs, loaded_at)
+        if run_ids := run_ids_of(load, DISCOVERY):
             batch = load.position(DISCOVERY, F.col("run_id"))
             found = discovery_batches(spark, input_dir, run_ids, batch, region)
             load.gate(DISCOVERY, found, quality.discovery_violations(found))
-        if run_ids := _run_ids(ids, SNAPSHOT):
+        if run_ids := run_ids_of(load, SNAPSHOT):
             gate_snapshots(load, _of_runs(items, SNAPSHOT, run_ids))
         entries += load.commit()
     return entries
 
 
+def landed_runs(
+    spark: SparkSession, input_dir: str, kinds: Collection[str], run_id: int | None = None
+) -> dict[BatchId, int]:
+    """The runs with items, in order, each with its number of distinct items and search pages."""
+    items = read_table(spark, input_dir, "video_items")
+    parts = [items.select("run_id", "run_kind", "item_id").where(F.col("run_kind").isin(*kinds))]
+    if DISCOVERY in kinds:
+        pages = read_table(spark, input_dir, "search_pages")
+        parts.append(pages.select("run_id", F.lit(DISCOVERY).alias("run_kind"), "page_id"))
+    landed = stack(parts) if run_id is None else stack(parts).where(F.col("run_id") == run_id)
+    runs = landed.distinct().groupBy("run_id", "run_kind").agg(F.count("*"), F.count("item_id"))
+    return {
+        BatchId(kind, str(number)): extent
+        for number, kind, extent, n_items in sorted(runs.collect())
+        if n_items
+    }
+
+
 def run_discovery(
     spark: SparkSession, input_dir: str, warehouse_dir: str, run_id: int, region: str | None = None
 ) -> list[LogEntry]:
@@ -119,11 +128,11 @@ def gate_readings(load: Load, kind: str, readings: DataFrame) -> None:
         known = stack([known, offered.join(load.catalog, "video_id", "left_anti")])
     of_known = readings.join(known, "video_id").where(F.col("batch") > F.col("known_after"))
     batches = Batches.of_readings(of_known).map(work_table)
-    load.gate(kind, batches, quality.quality_violations(batches))
+    load.gate(kind, batches, quality.quality_violations(batches, quality.READING_RULES))
 
 
-def _run_ids(ids: Sequence[BatchId], kind: str) -> list[int]:
-    return [int(batch.name) for batch in ids if batch.kind == kind]
+def run_ids_of(load: Load, kind: str) -> list[int]:
+    return [int(name) for name in load.names(kind)]
 
 
 def _of_runs(items: DataFrame, kind: str, run_ids: Sequence[int] | None) -> DataFrame:

@@ -1,28 +1,22 @@
 """The manual path into the warehouse: extract to staged files, validate them, load them."""
 
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import schemas
-from viewtide.jobs.load import (
-    MAX_BATCHES_PER_LOAD,
-    BatchId,
-    Load,
-    LogEntry,
-    raise_if_blocked,
-    settled_batches,
-)
+from viewtide.jobs.load import BatchId, Load, LogEntry, in_loads, raise_if_blocked, waiting_batches
 from viewtide.jobs.runs import discovery_batches
 from viewtide.operators import gate, quality
 from viewtide.operators.batches import Batches
 from viewtide.schemas import DISCOVERY, TEXT
 from viewtide.session import checkpoint, concurrently, discarding_work_tables, small_table
+from viewtide.sources import delivery
 from viewtide.sources.editions import Edition
 from viewtide.sources.staging import FILE_KINDS, Staging
 from viewtide.sources.tables import read_table
@@ -151,8 +145,9 @@ def load_newest(
     """
     staging = Staging(spark, staging_dir)
     stamps = staging.newest_stamps()
-    name = "+".join(dict.fromkeys(stamps))
-    load = Load(open_warehouse(spark, warehouse_dir), [BatchId(STAGED, name)], loaded_at)
+    name = BatchId(STAGED, "+".join(dict.fromkeys(stamps)))
+    extents = {name: _landed(staging).get(name, 0)}
+    load = Load(open_warehouse(spark, warehouse_dir), extents, loaded_at)
     batch = _as_one_batch(staging.read_one_of_each(stamps))
     load.gate(STAGED, batch, quality.all_violations(batch, load.catalog))
     entries = load.commit(after_step)
@@ -167,29 +162,42 @@ def backfill(
     retry_blocked: bool = False,
     loaded_at: datetime | None = None,
 ) -> list[LogEntry]:
-    """Load every stamp that the log does not show yet, oldest first, each behind its own gate."""
+    """Load every stamp that is new or has grown, oldest first, each behind its own gate.
+
+    An unfinished delivery is an error, which is raised once the stamps before it are loaded.
+    """
     staging = Staging(spark, staging_dir)
-    settled = settled_batches(open_warehouse(spark, warehouse_dir), retry_blocked)
-    waiting = (stamp for stamp in staging.stamps() if BatchId(STAGED, stamp) not in settled)
+    waiting = waiting_batches(open_warehouse(spark, warehouse_dir), _landed(staging), retry_blocked)
+    unfinished = staging.unfinished_stamps()
+    ready = takewhile(lambda batch: batch.name not in unfinished, waiting)
     entries = []
-    for stamps in batched(waiting, MAX_BATCHES_PER_LOAD):
-        edition = open_warehouse(spark, warehouse_dir)
-        entries += load_stamps(edition, stamps, staging.read(list(stamps)), loaded_at)
+    for stamps in in_loads({batch: waiting[batch] for batch in ready}):
+        entries += load_stamps(open_warehouse(spark, warehouse_dir), staging, stamps, loaded_at)
+    staging.require_finished([batch.name for batch in waiting])
     return entries
 
 
 @discarding_work_tables()
 def load_stamps(
-    edition: Edition, stamps: Sequence[str], staged: Batches, loaded_at: datetime | None = None
+    edition: Edition,
+    staging: Staging,
+    stamps: Mapping[BatchId, int],
+    loaded_at: datetime | None = None,
 ) -> list[LogEntry]:
-    """Gate and load records whose ``batch`` is one of the ``stamps``, in the order of those."""
-    load = Load(edition, [BatchId(STAGED, stamp) for stamp in stamps], loaded_at)
+    """Gate and load the files of the ``stamps``, which are given in order with their extents."""
+    load = Load(edition, stamps, loaded_at)
+    staged = staging.read(load.names(STAGED))
     position = load.position(STAGED, F.col("batch"))
     batches = _checkpointed(staged.map(lambda records: records.withColumn("batch", position)))
     load.gate(STAGED, batches, quality.all_violations(batches, load.catalog))
     return load.commit()
 
 
+def _landed(staging: Staging) -> dict[BatchId, int]:
+    extents = delivery.extents(staging.folder, staging.files_by_stamp())
+    return {BatchId(STAGED, stamp): extent for stamp, extent in extents.items()}
+
+
 def _as_one_batch(files: Batches) -> Batches:
     first = F.lit(1).cast("long")
     return _checkpointed(files.map(lambda records: records.withColumn("batch", first)))

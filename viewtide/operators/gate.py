@@ -25,43 +25,58 @@ def row_counts(batches: Batches) -> DataFrame:
     )
 
 
+def tallies(batches: Batches, violations: DataFrame) -> DataFrame:
+    """In one aggregate, each batch's numbers of records and violations and its facts' ``days``."""
+    extra = {FACT_RECORDS: [F.col("snapshot_date").try_cast("date").alias("day")]}
+    quality, constraint = VIOLATION_COUNTS
+    fault = F.when(F.col("rule").isin(CONSTRAINT_NAMES), constraint).otherwise(quality)
+    counted = [
+        rows.select("batch", F.lit(ROW_COUNTS[table]).alias("what"), *extra.get(table, []))
+        for table, rows in batches.tables().items()
+    ]
+    counts = [*ROW_COUNTS.values(), *VIOLATION_COUNTS]
+    return (
+        stack([*counted, violations.select("batch", fault.alias("what"))])
+        .groupBy("batch", "day")
+        .agg(*[F.count_if(F.col("what") == count).alias(count) for count in counts])
+        .groupBy("batch")
+        .agg(*[F.sum(count).alias(count) for count in counts], F.collect_list("day").alias("days"))
+        .withColumn("violations", F.col(quality) + F.col(constraint))
+    )
+
+
+def examples(violations: DataFrame, limit: int = EXAMPLES) -> DataFrame:
+    """One row per ``batch`` with violations, with the first of them in words as ``examples``."""
+    first = top_per_group(violations, ["batch"], ["table_name", "row_id", "rule", "field"], limit)
+    text = F.format_string(
+        "%s: %s = %s for video %s (%s, row %s)",
+        *["rule", "field", "value", "video_id", "table_name"],
+        F.col("row_id").cast("string"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", text.alias("text"))))
+    return first.groupBy("batch").agg(in_order["text"].alias("examples"))
+
+
 def verdicts(
-    expected: DataFrame, batches: Batches, violations: DataFrame, examples: int = EXAMPLES
+    expected: DataFrame, batches: Batches, violations: DataFrame, limit: int = EXAMPLES
 ) -> DataFrame:
     """One row per ``batch`` of ``expected``: its counts, ``passed``, and the first violations.
 
     A batch without records has zeros and passes. ``violations`` are read twice, so pass them
     checkpointed.
     """
-    is_constraint = F.col("rule").isin(CONSTRAINT_NAMES)
-    faults = violations.groupBy("batch").agg(
-        F.count_if(~is_constraint).alias("quality_violations"),
-        F.count_if(is_constraint).alias("constraint_violations"),
-    )
-    counts = [*ROW_COUNTS.values(), *VIOLATION_COUNTS]
-    parts = [expected.select("batch"), row_counts(batches), faults, _examples(violations, examples)]
+    counts = [*ROW_COUNTS.values(), *VIOLATION_COUNTS, "violations"]
     return (
-        stack(parts)
+        stack([expected.select("batch"), tallies(batches, violations), examples(violations, limit)])
         .groupBy("batch")
         .agg(
             *[F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts],
-            or_empty(F.sort_array(F.collect_list("example"))["text"]).alias("examples"),
+            or_empty(F.first("examples", ignorenulls=True)).alias("examples"),
         )
-        .withColumn("violations", F.col("quality_violations") + F.col("constraint_violations"))
         .withColumn("passed", F.col("violations") == 0)
     )
 
 
-def _examples(violations: DataFrame, limit: int) -> DataFrame:
-    first = top_per_group(violations, ["batch"], ["table_name", "row_id", "rule", "field"], limit)
-    text = F.format_string(
-        "%s: %s = %s for video %s (%s, row %s)",
-        *["rule", "field", "value", "video_id", "table_name"],
-        F.col("row_id").cast("string"),
-    )
-    return first.select("batch", F.struct("place", text.alias("text")).alias("example"))
-
-
 def describe_violations(batch: str, violations: int, examples: list[str]) -> str:
     """A message for people: the count, the examples and how many more there are."""
     lines = [f"{batch}: {violations} violation(s)", *(f"  - {example}" for example in examples)]

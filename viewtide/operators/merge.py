@@ -45,18 +45,20 @@ def absent_rows(
     return first_per_key(offered, keys, order).join(stored.select(*keys), list(keys), "left_anti")
 
 
-def upsert(
+def merged_rows(
     stored: DataFrame,
     offered: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     refreshed: Sequence[str],
+    *figures: Column,
 ) -> DataFrame:
-    """``stored`` after merging ``offered`` into it.
+    """The row that an upsert leaves for each offered key, and whether the key ``was_stored``.
 
     The ``refreshed`` columns take the last offered value, even a null. The other columns keep
-    the stored value, even a null, or take the first offered one if the key is new. Untouched
-    rows pass an anti join, which needs no shuffle of them when the offer is small.
+    the stored value, even a null, or take the first offered one if the key is new. ``figures``
+    are further aggregates over each key's offered rows. When the offer is small, the stored rows
+    are only filtered and not shuffled.
     """
     keys = list(keys)
     kept = F.struct(*[column for column in stored.columns if column not in {*keys, *refreshed}])
@@ -64,11 +66,13 @@ def upsert(
     changes = offered.groupBy(*keys).agg(
         F.min_by(kept, position).alias("_first"),
         F.max_by(F.struct(*refreshed), position).alias("_last"),
+        *figures,
     )
-    merged = (
-        changes.join(stored.select(*keys, kept.alias("_stored")), keys, "left")
-        .withColumn("_kept", F.coalesce("_stored", "_first"))
-        .select(*keys, "_kept.*", "_last.*")
+    touched = stored.join(offered.select(*keys).distinct(), keys, "left_semi")
+    return (
+        changes.join(touched.select(*keys, kept.alias("_stored")), keys, "left")
+        .withColumn("was_stored", F.col("_stored").isNotNull())
+        .withColumn("_first", F.coalesce("_stored", "_first"))
+        .select("*", "_first.*", "_last.*")
+        .drop("_stored", "_first", "_last")
     )
-    untouched = stored.join(offered.select(*keys).distinct(), keys, "left_anti")
-    return untouched.unionByName(merged).select(*stored.columns)

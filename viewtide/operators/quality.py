@@ -75,6 +75,8 @@ QUALITY_RULES = (
     DURATION_NON_NEGATIVE,
     TOPIC_ALLOWED,
 )
+# Readings from plain files have typed dates, but nothing promises that they have one.
+READING_RULES = (*QUALITY_RULES, Rule("not_null", ("snapshot_date",), F.isnull))
 CONSTRAINT_RULES = (
     *map(_too_long, MAX_LENGTHS),
     Rule("not_null", ("video_id", "published_at", "snapshot_date", "topic"), F.isnull),

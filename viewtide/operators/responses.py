@@ -3,19 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions.parsing import END_MARK, END_OBJECT, STRICT_JSON
+from viewtide.operators.merge import stack
 from viewtide.schemas import RESOURCE
+from viewtide.session import work_table
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# Spark stops reading after the first JSON value and would accept anything behind it. So a body is
-# parsed as the first element of a list, and counts as whole only if the end mark comes second.
+# A body is parsed as the first element of a list, and is whole only if the end mark comes second.
 ENVELOPE_START = '{"pages":['
-ENVELOPE_END = ',{"_end_of_body":true}]}'
-ENVELOPE = "pages ARRAY<STRUCT<items: ARRAY<STRING>, _end_of_body: BOOLEAN>>, _broken STRING"
+ENVELOPE_END = f",{END_OBJECT}]}}"
+ENVELOPE = f"pages ARRAY<STRUCT<items: ARRAY<STRING>, {END_MARK}: BOOLEAN>>, _broken STRING"
+
+
+def each_page_once(pages: DataFrame) -> DataFrame:
+    """The pages without their copies. Only the bodies of pages that came again are shuffled."""
+    repeated = work_table(pages.groupBy("page_id").count().where(F.col("count") > 1))
+    single, copies = (pages.join(repeated, "page_id", how) for how in ("left_anti", "left_semi"))
+    return stack([single, copies.distinct()])
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page once, with ``readable`` and the JSON texts of its ``resources``.
+    """Add to each page whether its ``body`` is ``readable``, and its ``resources`` as JSON texts.
 
     A body is readable if it is exactly one JSON object whose ``items``, if any, are a list. Only
     unreadable pages keep their ``body``.
@@ -23,11 +30,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit(ENVELOPE_START), F.col("body"), F.lit(ENVELOPE_END))
     options = STRICT_JSON | {"columnNameOfCorruptRecord": "_broken"}
     page, end = (F.get("_envelope.pages", position) for position in (0, 1))
-    whole = F.col("_envelope._broken").isNull() & page.isNotNull() & end["_end_of_body"]
+    whole = F.col("_envelope._broken").isNull() & page.isNotNull() & end[END_MARK]
     return (
-        pages.distinct()
         # Behind a generator the body is parsed once, however many filters ask about it.
-        .withColumn("_envelope", F.explode(F.array(F.from_json(wrapped, ENVELOPE, options))))
+        pages.withColumn("_envelope", F.explode(F.array(F.from_json(wrapped, ENVELOPE, options))))
         .withColumn("readable", whole.eqNullSafe(True))
         .withColumn("resources", F.when(F.col("readable"), page["items"]))
         .withColumn("body", F.when(~F.col("readable"), F.col("body")))
@@ -45,7 +51,7 @@ def page_items(parsed: DataFrame) -> DataFrame:
 
     Resources are decoded one by one, so a mistyped one cannot spoil its neighbours.
     """
-    page = ["page_id", "run_id", "snapshot_date", "fetched_at"]
+    page = parsed.drop("body", "readable", "resources").columns
     return (
         parsed.select(*page, F.posexplode("resources").alias("position", "text"))
         .withColumn("resource", F.from_json("text", RESOURCE, STRICT_JSON))

@@ -1,7 +1,8 @@
 """Named queries: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` per table. Queries that read only the star schema
-also accept a warehouse. Queries that load or stream do so in a new folder under
+also accept a warehouse. Those that hold the catalog against other tables take it from
+``warehouse_dir``, if that is given. Queries that load or stream do so in a new folder under
 ``spark.checkpoint.dir`` and leave ``data_dir`` untouched.
 
 The ``*_sql`` modules state the same results in DuckDB SQL, and the tests compare the two.

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.analysis import audience, history, metadata, publication, searches, tags
+from viewtide.reports import catalog
 from viewtide.reports.rows import read_report_rows
-from viewtide.sources.tables import read_star, read_table, read_tables
+from viewtide.sources.tables import read_catalog, read_star, read_table, read_tables
 
 
 def publication_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +111,18 @@ def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.versions(read_table(spark, data_dir, "video_items"))
 
 
-def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_drift(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Catalog values that differ from what the service last reported."""
-    return metadata.drift(*read_tables(spark, data_dir, "dim_video", "video_items"))
+    return catalog.drift(read_catalog(spark, warehouse_dir or data_dir), data_dir)
 
 
-def channel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_identity_groups(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The channel ids that reports by title mix up, through shared names and renames."""
-    return metadata.channel_groups(*read_tables(spark, data_dir, "dim_video", "video_items"))
+    return catalog.channel_groups(read_catalog(spark, warehouse_dir or data_dir), data_dir)
 
 
 def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +131,15 @@ def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.quota_usage(*landed)
 
 
-def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_term_yield(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """What each search term costs, and how many new or otherwise unfound videos it brings."""
-    tables = read_tables(spark, data_dir, "search_terms", "search_pages", "dim_video")
-    return searches.term_yield(*tables)
+    return catalog.term_yield(read_catalog(spark, warehouse_dir or data_dir), data_dir)
 
 
 def discovery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What share of each topic's videos the searches have found, per publication window."""
+    """At most what share of each topic's videos the searches took, per publication window."""
     return searches.completeness(*read_tables(spark, data_dir, "search_terms", "search_pages"))
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from viewtide.jobs.runs import discovery_batches
 from viewtide.operators import gate, quality
-from viewtide.operators.batches import FACT_RECORDS, LINK_RECORDS, Batches, item_readings
-from viewtide.schemas import DISCOVERY, SNAPSHOT
-from viewtide.session import checkpoint, work_table
-from viewtide.sources.tables import read_staged_records, read_table, read_tables
+from viewtide.operators.batches import FACT_RECORDS, LINK_RECORDS
+from viewtide.reports import catalog
+from viewtide.schemas import DISCOVERY
+from viewtide.session import checkpoint
+from viewtide.sources.tables import read_catalog, read_staged_records, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -68,10 +69,11 @@ def all_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_stamp(quality.quality_violations(read_staged_records(spark, data_dir)))
 
 
-def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_table_constraints(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every staged value that does not fit the warehouse's types, lengths or keys."""
-    catalog = read_table(spark, data_dir, "dim_video")
-    return _by_stamp(quality.constraint_violations(read_staged_records(spark, data_dir), catalog))
+    return catalog.unstorable_values(read_catalog(spark, warehouse_dir or data_dir), data_dir)
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +81,11 @@ def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_stamp(gate.row_counts(read_staged_records(spark, data_dir)))
 
 
-def snapshot_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_checks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The violations that block snapshot runs. Only the readings of known videos count."""
-    items, catalog = read_tables(spark, data_dir, "video_items", "dim_video")
-    readings = item_readings(items.where(F.col("run_kind") == SNAPSHOT), F.col("run_id"))
-    batches = Batches.of_readings(readings.join(catalog, "video_id", "left_semi")).map(work_table)
-    return (
-        quality.quality_violations(batches)
-        .withColumnsRenamed({"batch": "run_id", "row_id": "item_id"})
-        .drop("table_name")
-    )
+    return catalog.snapshot_violations(read_catalog(spark, warehouse_dir or data_dir), data_dir)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

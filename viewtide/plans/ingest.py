@@ -10,11 +10,12 @@ from viewtide import schemas
 from viewtide.functions.text import or_empty
 from viewtide.jobs.responses import read_responses
 from viewtide.operators import discovery, normalize, responses, search
+from viewtide.reports import catalog
 from viewtide.reports.inventory import with_flat_tags, with_flat_topics
-from viewtide.session import small_table, work_folder
+from viewtide.session import work_folder
 from viewtide.settings import HITS_PER_SEARCH, SEARCH_TERMS, STUDY_START
 from viewtide.sources.editions import newest_edition
-from viewtide.sources.tables import read_star, read_table, read_tables
+from viewtide.sources.tables import read_catalog, read_table, read_tables
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def scan_detail_pages(
 
 def scan_video_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource in the raw responses as one flat record, with catalog fields and counters."""
-    items = responses.page_items(responses.parse_pages(read_table(spark, data_dir, "detail_pages")))
+    pages = responses.each_page_once(read_table(spark, data_dir, "detail_pages"))
+    items = responses.page_items(responses.parse_pages(pages))
     return items.select(
         "page_id",
         "item_no",
@@ -84,7 +86,7 @@ def lookup_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos that the daily snapshot has to measure."""
-    return read_star(spark, data_dir).catalog.select("video_id")
+    return read_catalog(spark, data_dir).select("video_id")
 
 
 def known_video_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +94,11 @@ def known_video_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.detail_requests(known_video_ids(spark, data_dir))
 
 
-def filter_publication_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_publication_window(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The catalog videos that each publication window holds."""
-    catalog, windows = read_tables(spark, data_dir, "dim_video", "publication_windows")
-    return search.in_windows(catalog.select("video_id", "published_at"), windows)
+    return catalog.videos_in_windows(read_catalog(spark, warehouse_dir or data_dir), data_dir)
 
 
 def search_catalog(
@@ -109,18 +112,18 @@ def search_catalog(
     published_before: datetime | None = None,
 ) -> DataFrame:
     """The best catalog matches for keywords; by default the first standard search, in French."""
-    catalog = read_star(spark, data_dir).catalog
-    return search.search(catalog, query, limit, language, region, published_after, published_before)
+    videos = read_catalog(spark, data_dir)
+    return search.search(videos, query, limit, language, region, published_after, published_before)
 
 
 def discover_topics_from_catalog(
-    spark: SparkSession, data_dir: str, terms: Sequence[tuple[str, str]] = SEARCH_TERMS
+    spark: SparkSession,
+    data_dir: str,
+    terms: Sequence[tuple[str, str]] = SEARCH_TERMS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The topics that the standard searches give when run against the catalog, per window."""
-    catalog, windows = read_tables(spark, data_dir, "dim_video", "publication_windows")
-    numbered_terms = [(number, *term) for number, term in enumerate(terms)]
-    term_table = small_table(spark, numbered_terms, schemas.TABLES["search_terms"])
-    return with_flat_topics(search.search_all(catalog, term_table, windows))
+    return catalog.topics_by_search(read_catalog(spark, warehouse_dir or data_dir), data_dir, terms)
 
 
 def build_dim_rows(spark: SparkSession, data_dir: str, region: str | None = None) -> DataFrame:

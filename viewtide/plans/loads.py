@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import schemas
-from viewtide.jobs import dashboard, responses, runs, staged
+from viewtide.jobs import catalog_reports, dashboard, inbox, quarantine, responses, runs, staged
 from viewtide.jobs.drill import restart_drill
 from viewtide.jobs.load import LOADED, WRITE_STEPS, BlockedBatchError, read_log
 from viewtide.operators.batches import POSITION, Batches
 from viewtide.operators.merge import stack
+from viewtide.operators.ordering import range_slices, with_running_total
+from viewtide.operators.responses import each_page_once
 from viewtide.plans.reports import STUDIED_TOPICS
 from viewtide.plans.workbench import loaded_videos, restored_staging, trial_warehouse
 from viewtide.reports import inventory
-from viewtide.schemas import CATALOG_TABLE, COUNTERS, FACT_TABLE, LINK_TABLE
-from viewtide.session import concurrently, small_table, work_folder
+from viewtide.schemas import CATALOG_TABLE, COUNTERS, FACT_TABLE, INT, LINK_TABLE, LONG, TEXT
+from viewtide.session import concurrently, small_table, work_folder, work_table
 from viewtide.sources import warehouse
 from viewtide.sources.editions import Draft
+from viewtide.sources.inbox import land_pages
 from viewtide.sources.staging import Staging, as_one_table
-from viewtide.sources.tables import read_staged_records, read_star
+from viewtide.sources.tables import read_staged_records, read_star, read_table
 
 # A fixed load time keeps the result of a trial merge the same from one run to the next.
 TRIAL_LOAD_TIME = datetime(2026, 7, 1, tzinfo=UTC)
@@ -90,6 +93,51 @@ def response_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.recovered_facts(warehouse.open_warehouse(spark, path))
 
 
+def snapshot_inbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each run's responses as plain files, half at a time, and load the inbox after each."""
+    inbox_dir, path = work_folder(spark, "inbox"), trial_warehouse(spark, data_dir)
+    pages = each_page_once(read_table(spark, data_dir, "detail_pages"))
+    sliced = range_slices(pages, ["run_id", "page_id"])
+    pages = work_table(with_running_total(sliced, ["run_id"], ["page_id"], F.lit(1), "place"))
+    calls = []
+    for run_id, size in sorted(pages.groupBy("run_id").count().collect()):
+        in_first_half = F.col("place") <= (size + 1) // 2
+        for delivery, half in enumerate([in_first_half, ~in_first_half], start=1):
+            land_pages(pages.where((F.col("run_id") == run_id) & half), inbox_dir)
+            ((entry, n_pages, unreadable, _),) = inbox.load_inbox(spark, inbox_dir, path, run_id)
+            verdict = (entry.fact_rows, entry.violations, entry.status)
+            added = (entry.facts_added, entry.views_added)
+            calls.append((run_id, delivery, n_pages, unreadable, *verdict, *added))
+    columns = schemas.record(
+        run_id=LONG,
+        delivery=INT,
+        pages=LONG,
+        unreadable=LONG,
+        batch_items=LONG,
+        violations=LONG,
+        status=TEXT,
+        facts_added=LONG,
+        views_added=LONG,
+    )
+    return small_table(spark, calls, columns)
+
+
+def blocked_run_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshot runs, then the sound items of blocked ones; what became of each item."""
+    path = trial_warehouse(spark, data_dir)
+    runs.load_runs(spark, data_dir, path, [schemas.SNAPSHOT])
+    quarantine.recover_blocked_runs(spark, data_dir, path)
+    return quarantine.recovery_outcomes(warehouse.open_warehouse(spark, path), data_dir)
+
+
+def live_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all discovery runs and publish the catalog searches and checks; their sizes."""
+    path, output_dir = trial_warehouse(spark, data_dir), work_folder(spark, "catalog-reports")
+    runs.load_runs(spark, data_dir, path, [schemas.DISCOVERY])
+    published = catalog_reports.publish_catalog_reports(spark, path, data_dir, output_dir)
+    return catalog_reports.report_figures(published)
+
+
 def extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the newest discovery run as JSON files; the main columns of the staged records."""
     staging = Staging(spark, work_folder(spark, "staging"))

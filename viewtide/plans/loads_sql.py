@@ -1,8 +1,11 @@
 """The outcomes of the jobs in :mod:`viewtide.plans.loads`, in DuckDB SQL."""
 
+from viewtide.plans.analysis_sql import CATALOG_DRIFT, CHANNEL_IDENTITY_GROUPS, SEARCH_TERM_YIELD
 from viewtide.plans.checks_sql import (
+    CHECK_TABLE_CONSTRAINTS,
     DISCOVERY_BATCHES,
     ROW_COUNTS,
+    SNAPSHOT_CHECKS,
     STAGED_BATCHES,
     STAMPS,
     VIOLATIONS,
@@ -20,6 +23,7 @@ from viewtide.plans.common_sql import (
     real_date,
     real_time,
 )
+from viewtide.plans.ingest_sql import DISCOVER_TOPICS_FROM_CATALOG, FILTER_PUBLICATION_WINDOW
 from viewtide.plans.reports_sql import DASHBOARD_CONTROL_TOTALS
 
 _CATALOG_COLUMNS = """video_id, title, channel_id, channel_title, published_at, category_id,
@@ -185,6 +189,69 @@ WITH {RESOURCES}, readings AS (
 ), {_GATED_READINGS}, {_added_facts("FROM clean_readings", "batch")}
 SELECT {_FACT_COLUMNS}, batch AS run_id FROM added_facts"""
 
+SNAPSHOT_INBOX_JOB = f"""
+WITH {RESOURCES}, landed AS (
+    SELECT page_id, {{'run_id': run_id, 'delivery': unnest(deliveries)}} AS batch, readable
+    FROM (
+        SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                   AND coalesce(json_type(body, '$.items'), 'NULL') IN ('ARRAY', 'NULL')
+                  END AS readable,
+               CASE WHEN ntile(2) OVER (PARTITION BY run_id ORDER BY page_id) = 1 THEN [1, 2]
+                    ELSE [2] END AS deliveries
+        FROM (SELECT DISTINCT ON (page_id) * FROM detail_pages)
+    )
+), readings AS (
+    FROM (
+        SELECT batch, resource ->> '$.id' AS video_id, snapshot_date, {RESOURCE_COUNTERS}
+        FROM resources JOIN landed USING (page_id)
+    ) SEMI JOIN dim_video USING (video_id)
+), {_GATED_READINGS}, {_added_facts("FROM clean_readings", "batch")}, faults AS (
+    SELECT batch, count(*) AS items,
+           2 * count(*) - count(view_count) - count(DISTINCT (video_id, snapshot_date))
+           + sum(len([n FOR n IN [{COUNTERS}] IF n < 0])) AS found
+    FROM readings GROUP BY batch
+), additions AS (
+    SELECT batch, count(*) AS n, sum(view_count) AS views FROM added_facts GROUP BY ALL
+)
+SELECT batch.run_id, batch.delivery, count(*) AS pages,
+       count(*) FILTER (readable IS NOT true) AS unreadable, coalesce(items, 0) AS batch_items,
+       coalesce(found, 0)::BIGINT AS violations,
+       CASE WHEN found > 0 THEN 'blocked' ELSE 'loaded' END AS status,
+       coalesce(n, 0) AS facts_added, coalesce(views, 0)::BIGINT AS views_added
+FROM landed LEFT JOIN faults USING (batch) LEFT JOIN additions USING (batch) GROUP BY ALL"""
+
+BLOCKED_RUN_RECOVERY_JOB = f"""
+WITH {ITEMS}, faults AS (
+    SELECT run_id, item_id, string_agg(DISTINCT rule, ',' ORDER BY rule) AS rules
+    FROM ({SNAPSHOT_CHECKS}) GROUP BY ALL
+), loaded AS (SELECT DISTINCT video_id, snapshot_date, true AS is_loaded FROM ({SNAPSHOT_JOB}))
+SELECT item_id, run_id, {_FACT_COLUMNS}, coalesce(faults.rules, '') AS rules,
+       CASE WHEN faults.rules IS NOT NULL THEN 'quarantined'
+            WHEN is_loaded OR run_id > min(run_id) FILTER (faults.rules IS NULL)
+                OVER (PARTITION BY video_id, snapshot_date) THEN 'present'
+            ELSE 'added' END AS outcome
+FROM items SEMI JOIN dim_video USING (video_id)
+LEFT JOIN faults USING (run_id, item_id) LEFT JOIN loaded USING (video_id, snapshot_date)
+WHERE run_kind = 'snapshot' AND run_id IN (SELECT run_id FROM faults)"""
+
+_CATALOG_FIGURES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS report, count(*) AS n_rows, coalesce({figure}, 0)::BIGINT AS figure
+    FROM ({statement})"""
+    for name, figure, statement in (
+        ("filter_publication_window", "count(DISTINCT video_id)", FILTER_PUBLICATION_WINDOW),
+        ("discover_topics_from_catalog", "sum(searches)", DISCOVER_TOPICS_FROM_CATALOG),
+        ("check_table_constraints", "count(DISTINCT video_id)", CHECK_TABLE_CONSTRAINTS),
+        ("snapshot_checks", "count(DISTINCT video_id)", SNAPSHOT_CHECKS),
+        ("catalog_drift", "count(DISTINCT video_id)", CATALOG_DRIFT),
+        ("channel_identity_groups", "count(DISTINCT group_id)", CHANNEL_IDENTITY_GROUPS),
+        ("search_term_yield", "sum(new_videos)", SEARCH_TERM_YIELD),
+    )
+)
+LIVE_CATALOG_JOB = f"""
+WITH live AS MATERIALIZED (WITH {DISCOVERY_BATCHES}, {_LOADED} FROM final_catalog)
+FROM (WITH dim_video AS (FROM live) {_CATALOG_FIGURES})"""
+
 EXTRACT_JOB = f"""
 WITH {DISCOVERY_BATCHES}
 SELECT * EXCLUDE (batch) FROM (

@@ -2,40 +2,24 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
 from viewtide.plans import (
     analysis,
-    analysis_sql,
     checks,
-    checks_sql,
     estimates,
     ingest,
-    ingest_sql,
     loads,
-    loads_sql,
     models,
     relational,
-    relational_sql,
     reports,
-    reports_sql,
     streams,
-    streams_sql,
 )
 
-# Each module of queries, with the module that states them in SQL under their upper-case names.
-_MODULES = {
-    ingest: ingest_sql,
-    checks: checks_sql,
-    loads: loads_sql,
-    streams: streams_sql,
-    relational: relational_sql,
-    reports: reports_sql,
-    analysis: analysis_sql,
-    estimates: None,
-    models: None,
-}
+_MODULES = (ingest, checks, loads, streams, relational, reports, analysis, estimates, models)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
@@ -46,5 +30,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 
 def sql_of(name: str) -> str | None:
-    """The DuckDB SQL for a query's result with default parameters, where SQL can state it."""
-    return getattr(_MODULES[inspect.getmodule(QUERIES[name])], name.upper(), None)
+    """The DuckDB SQL for a query's result with default parameters, where SQL can state it.
+
+    It stands under the upper-case name in the ``_sql`` module beside the query's, which is loaded
+    only here: running a query never needs it.
+    """
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None

@@ -50,7 +50,7 @@ def ingest_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of faulty items per ten minutes, an early warning of blocked runs."""
     root = work_folder(spark, "ingest-health")
     monitors.start_ingest_health(_items(spark, data_dir), root).awaitTermination()
-    return newest_edition(spark, root).read(monitors.INGEST_HEALTH).drop("fetch_date")
+    return newest_edition(spark, root).read(monitors.INGEST_HEALTH)
 
 
 def new_topic_links_stream(spark: SparkSession, data_dir: str) -> DataFrame:

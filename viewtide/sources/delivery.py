@@ -4,23 +4,27 @@ A large "file" is a folder of JSON Lines parts, so that many tasks write and rea
 written out of sight and then renamed into place. Last comes a *packing list*, which announces the
 batch and its number of records. By that a stream knows when it has read them all, and a delivery
 that stopped half-way is never announced.
+
+Other programs need no packing list. They leave a plain file, or a folder that they finish with a
+``_SUCCESS`` mark. Either is best written under a name that starts with ``_`` and then renamed.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.session import concurrently
+from viewtide.session import concurrently, small_table
 from viewtide.sources.files import Folder
 from viewtide.sources.tables import FILES_PER_TRIGGER
 
 PACKING_LIST = "packing_list"
 FILE_NAME = "file_name"
 SUFFIX = ".json"
+SUCCESS_MARK = "_SUCCESS"
 ONLY_PART = "part-0.json"
 WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -31,6 +35,10 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {"mode": "FAILFAST"}
 
 
+class IncompleteDeliveryError(FileNotFoundError):
+    """A batch is still being written, or its writer stopped half-way."""
+
+
 def file_name(kind: str, batch: Column) -> Column:
     """The ``FILE_NAME`` column: ``<kind>_<batch>.json``."""
     return F.concat(F.lit(f"{kind}_"), batch.cast("string"), F.lit(SUFFIX)).alias(FILE_NAME)
@@ -75,17 +83,56 @@ def delivered_files(folder: Folder, kind: str) -> dict[str, str]:
     return dict(sorted((unquote(name[len(prefix) : -len(SUFFIX)]), name) for name in names))
 
 
-def stream(
-    folder: Folder, kind: str, schema: StructType, files_per_trigger: int | None = None
-) -> DataFrame:
-    """The records in the present and future files of one kind. Their first field is never null.
+def split_by_writer(folder: Folder, files: Mapping[str, str]) -> tuple[list[str], dict[str, str]]:
+    """The names that :func:`deliver` wrote, and by batch those that other programs did."""
+    announced = set(announced_batches(folder))
+    own = [name for batch, name in files.items() if batch in announced and folder.is_folder(name)]
+    return own, {batch: name for batch, name in files.items() if name not in own}
 
-    Packing lists are watched too. They give no record, but their arrival starts a micro-batch.
-    """
-    options = READ_OPTIONS | {"maxFilesPerTrigger": files_per_trigger or FILES_PER_TRIGGER}
-    parts = folder.child(f"{{{kind},{PACKING_LIST}}}_*{SUFFIX}/part-*")
-    lines = folder.spark.readStream.schema(schema).options(**options).json(parts)
-    return lines.dropna(subset=schema.names[0])
+
+def read(folder: Folder, names: Collection[str], schema: StructType) -> DataFrame:
+    """The records in files that :func:`deliver` wrote."""
+    if not names:
+        return small_table(folder.spark, [], schema)
+    return folder.spark.read.options(**READ_OPTIONS).json(list(map(folder.child, names)), schema)
+
+
+def arrivals(folder: Folder, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream with one row for each present and future file, at any depth. None is opened."""
+    return (
+        folder.spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length LONG, content BINARY")
+        .option("maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER)
+        # By default a file that was moved in with an old time would never be noticed.
+        .options(recursiveFileLookup=True, maxFileAge="100000d")
+        .load(folder.child("*"))
+        .select("path")
+    )
+
+
+def unfinished_batches(folder: Folder, files: Mapping[str, Collection[str]]) -> list[str]:
+    """The batches with a folder among their ``files`` that is neither announced nor marked."""
+    announced = set(announced_batches(folder))
+
+    def is_open(name: str) -> bool:
+        return folder.is_folder(name) and not folder.has(f"{name}/{SUCCESS_MARK}")
+
+    return [b for b, names in files.items() if b not in announced and any(map(is_open, names))]
+
+
+def extents(folder: Folder, files: Mapping[str, Collection[str]]) -> dict[str, int]:
+    """How much there is of each batch: its announced records, or else its bytes and files."""
+    announced = set(announced_batches(folder))
+    return {
+        batch: announced_size(folder, batch) if batch in announced else sum(map(folder.extent, own))
+        for batch, own in files.items()
+    }
+
+
+def strays(folder: Folder, files: Mapping[str, Collection[str]]) -> list[str]:
+    """The entries that are neither among the ``files`` of a batch nor a packing list."""
+    taken = set(delivered_files(folder, PACKING_LIST).values()).union(*files.values())
+    return [name for name in folder.names() if name not in taken]
 
 
 def announced_batches(folder: Folder) -> list[str]:

@@ -5,6 +5,9 @@ folders. They open the newest *edition*, a small numbered file in ``<root>/_edit
 the folders of each table. A job that stops before it publishes an edition has changed nothing,
 and a reader keeps one consistent state for as long as it holds an edition.
 
+Changed rows of a table with a key are written as a *patch*, which readers lay over the rest. So a
+change costs what it changes, and the whole table is rewritten only once patches have grown large.
+
 Nothing is overwritten or deleted. :meth:`Edition.unused_folders` tells a retention policy what
 it may remove.
 """
@@ -14,14 +17,21 @@ from collections.abc import Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.operators.merge import stack
+from viewtide.operators.merge import last_per_key, stack
 from viewtide.session import small_table
 from viewtide.sources.files import Folder
 
 EDITIONS = "_editions"
+REMOVED = "_removed"
+
+# Beyond this many, the patches of a table, or its smaller folders, are merged into one.
+MAX_FOLDERS = 8
+# Patches are folded into their table once they exceed half its size by this much.
+SMALL_PATCH_BYTES = 64 << 10
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -35,6 +45,8 @@ class TableFiles:
     schema: dict
     folders: list[str] = field(default_factory=list)
     adopted: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
 
 
 class Edition:
@@ -54,11 +66,15 @@ class Edition:
         schema = schema or StructType.fromJson(files.schema)
         parts = [self.spark.read.schema(schema).parquet(path) for path in files.adopted]
         if files.folders:
-            reader = self.spark.read.schema(schema).option("basePath", self.root.child(name))
-            parts.append(reader.parquet(*map(self.root.child, files.folders)))
+            parts.append(self._read_folders(name, files.folders, schema))
         if not parts:
-            return small_table(self.spark, [], schema)
-        return stack(part.select(*schema.names) for part in parts)
+            parts.append(small_table(self.spark, [], schema))
+        rows = stack(part.select(*schema.names) for part in parts)
+        if not files.patches:
+            return rows
+        patched = self._read_folders(name, files.patches, schema).select(*files.key)
+        changed = self._read_patches(name, schema).where(~F.col(REMOVED))
+        return stack([rows.join(patched, files.key, "left_anti"), changed]).select(*schema.names)
 
     def draft(self) -> "Draft":
         """Start the edition that follows this one."""
@@ -70,9 +86,22 @@ class Edition:
             self.root.child(f"{name}/{folder}")
             for name, files in self.tables.items()
             for folder in self.root.names(name)
-            if f"{name}/{folder}" not in files.folders
+            if f"{name}/{folder}" not in files.folders + files.patches
         ]
 
+    def _read_folders(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.root.child(name))
+        return reader.parquet(*map(self.root.child, folders)).select(*schema.names)
+
+    def _read_patches(self, name: str, schema: StructType) -> DataFrame:
+        """The last word of the patches on each key that they have."""
+        files, marked = self.tables[name], StructType(list(schema)).add(REMOVED, "boolean")
+        patches = [self._read_folders(name, [folder], marked) for folder in files.patches]
+        if len(patches) == 1:
+            return patches[0]
+        turns = stack(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(patches))
+        return last_per_key(turns, files.key, ["_turn"]).select(*marked.names)
+
 
 class Draft(Edition):
     """An edition in the making. Its writes are visible to itself only, until it is published."""
@@ -93,14 +122,41 @@ class Draft(Edition):
         sort_by: Sequence[str] = (),
     ) -> DataFrame:
         """Add rows to a table, and return just these as read back."""
-        folder = f"{name}/write={uuid.uuid4()}"
-        sized = rows.hint("rebalance", *partition_by) if partition_by else rows
-        ordered = sized.sortWithinPartitions(*partition_by, *sort_by) if sort_by else sized
-        ordered.write.partitionBy(*partition_by).parquet(self.root.child(folder))
+        folder = self._write(name, rows, partition_by, sort_by)
         self.declare(name, rows.schema)
         self.tables[name].folders.append(folder)
         return self.spark.read.schema(rows.schema).parquet(self.root.child(folder))
 
+    def merge_small_folders(self, name: str, **layout: Sequence[str]) -> None:
+        """Keep a table that is often appended to in few folders, leaving the larger ones alone."""
+        files = self.tables[name]
+        if len(files.folders) > MAX_FOLDERS:
+            by_size = sorted(files.folders, key=self.root.size, reverse=True)
+            large, small = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+            rows = self._read_folders(name, small, StructType.fromJson(files.schema))
+            files.folders = [*large, self._write(name, rows, **layout)]
+
+    def patch(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        removed: Column | bool = False,
+        **layout: Sequence[str],
+    ) -> None:
+        """Let ``rows``, one per key, replace or add to a table's; ``removed`` ones delete."""
+        files = self.tables[name]
+        schema = StructType.fromJson(files.schema)
+        marked = rows.select(*schema.names, F.lit(removed).alias(REMOVED))
+        files.key, files.patches = list(key), [*files.patches, self._write(name, marked)]
+
+        adopted = sum(Folder(self.spark, path).size() for path in files.adopted)
+        table_bytes = adopted + sum(map(self.root.size, files.folders))
+        if sum(map(self.root.size, files.patches)) > table_bytes / 2 + SMALL_PATCH_BYTES:
+            self.rewrite(name, self.read(name), schema, **layout)
+        elif len(files.patches) > MAX_FOLDERS:
+            files.patches = [self._write(name, self._read_patches(name, schema))]
+
     def rewrite(
         self, name: str, rows: DataFrame, schema: StructType | None = None, **layout: Sequence[str]
     ) -> DataFrame:
@@ -120,6 +176,19 @@ class Draft(Edition):
             raise ConcurrentWriteError(f"{self.root.path} changed during this job") from error
         return Edition(self.root, self.number, deepcopy(self.tables))
 
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> str:
+        folder = f"{name}/write={uuid.uuid4()}"
+        sized = rows.hint("rebalance", *partition_by) if partition_by else rows
+        ordered = sized.sortWithinPartitions(*partition_by, *sort_by) if sort_by else sized
+        ordered.write.partitionBy(*partition_by).parquet(self.root.child(folder))
+        return folder
+
 
 def newest_edition(spark: SparkSession, path: str) -> Edition:
     """The current state under ``path``: edition 0, without tables, if nothing is published."""

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import codecs
 import json
 import uuid
 
@@ -37,6 +38,26 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str = ".") -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
+    def extent(self, name: str) -> int:
+        """A number that rises with every byte and every file, even an empty one, under an entry."""
+        summary = self._system.getContentSummary(self._entry(name))
+        return summary.getLength() + summary.getFileCount()
+
+    def first_byte(self, name: str) -> bytes:
+        """The first byte of a file after white space and a byte order mark, if there is one."""
+        stream = self._system.open(self._entry(name))
+        try:
+            while chunk := bytes(stream.readNBytes(4096)):
+                if content := chunk.removeprefix(codecs.BOM_UTF8).lstrip():
+                    return content[:1]
+            return b""
+        finally:
+            stream.close()
+
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._entry(name))
 

@@ -1,11 +1,19 @@
-"""The landing folder, where each snapshot run arrives as ``run_<run_id>.json``."""
+"""The landing folder, where each snapshot run arrives as ``run_<run_id>.json``.
 
-from pyspark.sql import DataFrame, SparkSession
+Its records are items, see ``schemas.VIDEO_ITEMS``. A collector that writes the file itself needs
+to give only ``id``, ``snapshot_date`` and ``statistics``: the file's name tells the run.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.schemas import VIDEO_ITEMS
+from viewtide.operators.merge import stack
+from viewtide.schemas import SNAPSHOT, VIDEO_ITEMS
 from viewtide.sources import delivery
 from viewtide.sources.files import Folder
+from viewtide.sources.json_files import read_records
 
 KIND = "run"
 
@@ -18,6 +26,23 @@ def land_runs(items: DataFrame, path: str) -> None:
     delivery.deliver(Folder(items.sparkSession, path), [named], sizes)
 
 
-def stream_runs(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The items of all present and future runs, as a stream."""
-    return delivery.stream(Folder(spark, path), KIND, VIDEO_ITEMS, files_per_trigger)
+def run_files(landing: Folder) -> dict[str, str]:
+    """The file of each run, in the order of the runs."""
+    files = delivery.delivered_files(landing, KIND)
+    numbers = (run for run in files if run.removeprefix("-").isdecimal() and run == str(int(run)))
+    return {run: files[run] for run in sorted(numbers, key=int)}
+
+
+def read_runs(landing: Folder, runs: Collection[str]) -> DataFrame:
+    """The items in the files of these runs."""
+    files = {run: name for run, name in run_files(landing).items() if run in runs}
+    own, foreign = delivery.split_by_writer(landing, files)
+    parts = [delivery.read(landing, own, VIDEO_ITEMS)]
+    if foreign:
+        defaults = {
+            "item_id": F.coalesce("item_id", "position"),
+            "run_id": F.col("batch").cast("long"),
+            "run_kind": F.coalesce("run_kind", F.lit(SNAPSHOT)),
+        }
+        parts.append(read_records(landing, foreign, VIDEO_ITEMS, "item_id").withColumns(defaults))
+    return stack(parts).select(*VIDEO_ITEMS.names)

@@ -1,11 +1,10 @@
 """The staging folder: ``dim_video_<stamp>.json``, ``fact_stats_…`` and ``video_topic_…``.
 
-Two forms are read. The library writes folders of JSON Lines, whose records carry their
-``row_id`` and ``file_stamp``. Other tools may drop plain files that hold one JSON array; such a
-file cannot be split, so it suits small extracts only.
+The library writes folders of JSON Lines, whose records carry their ``row_id`` and ``file_stamp``.
+Other tools may leave any of the forms that :mod:`viewtide.sources.json_files` reads.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from pyspark.sql.types import StructType
 from viewtide import schemas
 from viewtide.operators.batches import Batches
 from viewtide.operators.merge import stack
-from viewtide.session import small_table
 from viewtide.sources import delivery
 from viewtide.sources.files import Folder
+from viewtide.sources.json_files import read_records
 
 
 class FileKind(NamedTuple):
@@ -71,31 +70,42 @@ class Staging:
         )
 
     def files(self, kind: FileKind) -> dict[str, str]:
-        """The file names of one kind by stamp, oldest first. Only names count, not file times.
+        """The file names of one kind by stamp, oldest first. Only names count, not file times."""
+        return delivery.delivered_files(self.folder, kind.name)
 
-        The folders of a delivery that has not been announced, and may be incomplete, are left out.
-        """
-        announced = set(delivery.announced_batches(self.folder))
-        return {
-            stamp: name
-            for stamp, name in delivery.delivered_files(self.folder, kind.name).items()
-            if stamp in announced or not self.folder.is_folder(name)
-        }
+    def files_by_stamp(self) -> dict[str, list[str]]:
+        """The names of each stamp's files, oldest stamp first."""
+        by_kind = [self.files(kind) for kind in FILE_KINDS]
+        stamps = sorted(set().union(*by_kind))
+        return {stamp: [files[stamp] for files in by_kind if stamp in files] for stamp in stamps}
 
     def stamps(self) -> list[str]:
         """The stamps that have a file of any kind, oldest first."""
-        return sorted({stamp for kind in FILE_KINDS for stamp in self.files(kind)})
+        return list(self.files_by_stamp())
 
     def newest_stamps(self) -> list[str]:
-        """The last stamp of each kind. They may differ, but no kind may be missing."""
+        """The last stamp of each kind. They may differ, but none may be missing or unfinished."""
         stamps = [list(self.files(kind)) for kind in FILE_KINDS]
         for kind, found in zip(FILE_KINDS, stamps):
             if not found:
                 raise FileNotFoundError(f"No {kind.name}_*.json in {self.folder.path}")
+        self.require_finished([found[-1] for found in stamps])
         return [found[-1] for found in stamps]
 
-    def read(self, stamps: list[str]) -> Batches:
+    def unfinished_stamps(self) -> list[str]:
+        """The stamps whose delivery is under way, or stopped half-way."""
+        return delivery.unfinished_batches(self.folder, self.files_by_stamp())
+
+    def require_finished(self, stamps: Collection[str]) -> None:
+        if unfinished := sorted(set(stamps) & set(self.unfinished_stamps())):
+            raise delivery.IncompleteDeliveryError(
+                f"The batch {unfinished[0]} in {self.folder.path} is unfinished: it has a folder"
+                f" with neither a packing list nor {delivery.SUCCESS_MARK}"
+            )
+
+    def read(self, stamps: Collection[str]) -> Batches:
         """The files with these stamps, each stamp as one batch."""
+        self.require_finished(stamps)
         return Batches.by_stamp(*(self._read_kind(kind, stamps) for kind in FILE_KINDS))
 
     def read_one_of_each(self, stamps: list[str]) -> Batches:
@@ -103,48 +113,14 @@ class Staging:
         chosen = zip(FILE_KINDS, stamps, strict=True)
         return Batches.by_stamp(*(self._read_kind(kind, [stamp]) for kind, stamp in chosen))
 
-    def stream(self, files_per_trigger: int | None = None) -> DataFrame:
-        """The records of all JSON Lines files as one stream, told apart by ``file_kind``."""
-        return stack(
-            delivery.stream(self.folder, kind.name, kind.schema, files_per_trigger).withColumn(
-                "file_kind", F.lit(kind.name)
-            )
-            for kind in FILE_KINDS
-        )
-
-    def _read_kind(self, kind: FileKind, stamps: list[str]) -> DataFrame:
+    def _read_kind(self, kind: FileKind, stamps: Collection[str]) -> DataFrame:
         files = {stamp: name for stamp, name in self.files(kind).items() if stamp in stamps}
-        arrays = {stamp: name for stamp, name in files.items() if not self.folder.is_folder(name)}
-        folders = [self.folder.child(name) for stamp, name in files.items() if stamp not in arrays]
-        parts = self._read_arrays(kind, arrays)
-        if folders:
-            parts.append(
-                self.spark.read.options(**delivery.READ_OPTIONS).json(folders, kind.schema)
-            )
-        return stack(parts) if parts else small_table(self.spark, [], kind.schema)
-
-    def _read_arrays(self, kind: FileKind, files: Mapping[str, str]) -> list[DataFrame]:
-        # One task reads an array from start to end, so its running number is the position.
-        return [
-            self.spark.read.options(**delivery.READ_OPTIONS)
-            .json(self.folder.child(name), kind.record, multiLine=True)
-            .select(
-                (F.monotonically_increasing_id() + 1).alias("row_id"),
-                F.lit(stamp).alias("file_stamp"),
-                "*",
-            )
-            for stamp, name in files.items()
-        ]
-
-
-def split_by_kind(records: DataFrame) -> Batches:
-    """The records of :meth:`Staging.stream` as batches by stamp."""
-    return Batches.by_stamp(
-        *(
-            records.where(F.col("file_kind") == kind.name).select(*kind.schema.names)
-            for kind in FILE_KINDS
-        )
-    )
+        own, foreign = delivery.split_by_writer(self.folder, files)
+        columns, parts = kind.schema.names, [delivery.read(self.folder, own, kind.schema)]
+        if foreign:
+            records = read_records(self.folder, foreign, kind.schema, "row_id")
+            parts.append(records.select("position", "batch", *kind.record.names).toDF(*columns))
+        return stack(parts)
 
 
 def as_one_table(batches: Batches) -> DataFrame:

@@ -66,6 +66,13 @@ def stream_table(
     return reader.schema(schemas.TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog alone, from the current edition of a warehouse or from a plain table."""
+    edition = newest_edition(spark, path)
+    name = schemas.CATALOG_TABLE
+    return edition.read(name) if edition.tables else read_table(spark, path, name)
+
+
 def read_star(spark: SparkSession, path: str) -> Star:
     """The star schema, from the current edition of a warehouse or from plain tables."""
     edition = newest_edition(spark, path)

@@ -1,6 +1,6 @@
 """The warehouse: the star schema and a load log, as Parquet tables published together.
 
-The catalog is rewritten by each load that offers catalog records. Facts and links only grow.
+A load patches the catalog with the videos that it was offered. Facts and links only grow.
 Facts are partitioned by day and sorted by video, so that a day or a video is read without the
 rest. Added facts and links note the batch that brought them in ``added_by``, a column that
 ordinary readers do not see.
@@ -9,8 +9,8 @@ Beside the facts lies a copy of each video's newest one, which every load keeps
 read that, so their cost follows the number of videos and not the length of the history.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Collection, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.functions.parsing import overflows_int, parse_date, parse_instant
 from viewtide.functions.text import is_filled
-from viewtide.operators.merge import absent_rows, upsert
+from viewtide.operators.merge import absent_rows, merged_rows
 from viewtide.schemas import CATALOG_TABLE, FACT_TABLE, LINK_TABLE, NEWEST_FACT_TABLE
+from viewtide.session import work_table
 from viewtide.settings import TOPICS
 from viewtide.sources.editions import Draft, Edition, newest_edition
 from viewtide.sources.tables import Star, latest_facts, table_path
@@ -94,7 +95,7 @@ def compact_warehouse(spark: SparkSession, path: str) -> Edition:
     edition = open_warehouse(spark, path)
     draft = edition.draft()
     for name, files in edition.tables.items():
-        if len(files.folders + files.adopted) > 1:
+        if files.patches or len(files.folders + files.adopted) > 1:
             visible = edition.read(name)
             rows = read_with_origin(edition, name) if name in (FACT_TABLE, LINK_TABLE) else visible
             draft.rewrite(name, rows, visible.schema, **LAYOUTS.get(name, {}))
@@ -103,8 +104,12 @@ def compact_warehouse(spark: SparkSession, path: str) -> Edition:
 
 def merge_catalog(
     draft: Draft, records: DataFrame, order: Sequence[str], loaded_at: datetime | None = None
-) -> None:
-    """Upsert checked catalog records. New videos are first seen at ``loaded_at``, or now."""
+) -> DataFrame:
+    """Upsert checked catalog records. New videos are first seen at ``loaded_at``, or now.
+
+    Returns for each offered video whether it ``was_stored``, and as ``batches`` the values of the
+    first ``order`` column under which it was offered.
+    """
     offered = records.withColumns(
         {
             "published_at": parse_instant(F.col("published_at")),
@@ -112,24 +117,34 @@ def merge_catalog(
             "first_seen_at": F.lit(loaded_at or datetime.now(UTC)),
         }
     )
+    key, batches = KEYS[CATALOG_TABLE], F.collect_set(order[0]).alias("batches")
     stored = draft.read(CATALOG_TABLE)
-    merged = upsert(stored, offered, KEYS[CATALOG_TABLE], order, REFRESHED_COLUMNS)
-    draft.rewrite(CATALOG_TABLE, merged, **LAYOUTS[CATALOG_TABLE])
+    merged = work_table(merged_rows(stored, offered, key, order, REFRESHED_COLUMNS, batches))
+    draft.patch(CATALOG_TABLE, merged, key, **LAYOUTS[CATALOG_TABLE])
+    return merged.select("was_stored", "batches")
 
 
-def add_facts(draft: Draft, records: DataFrame, order: Sequence[str], origin: Column) -> DataFrame:
+def add_facts(
+    draft: Draft,
+    records: DataFrame,
+    order: Sequence[str],
+    origin: Column,
+    days: Collection[date] | None = None,
+) -> DataFrame:
     """Append checked fact records, and return those added. A day's first reading wins.
 
-    Only the days that occur in the records are read from the stored history. ``origin`` gives a
-    record's ``added_by``.
+    Only the days that occur in the records are read from the stored history; pass these ``days``
+    if they are known already. ``origin`` gives a record's ``added_by``.
     """
     offered = records.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
-    days = [row.snapshot_date for row in offered.select("snapshot_date").distinct().collect()]
-    stored = draft.read(FACT_TABLE).where(F.col("snapshot_date").isin(days))
+    if days is None:
+        days = [row.snapshot_date for row in offered.select("snapshot_date").distinct().collect()]
+    stored = draft.read(FACT_TABLE).where(F.col("snapshot_date").isin(*days))
     added = _add_absent(draft, FACT_TABLE, stored, offered, order, origin)
     if NEWEST_FACT_TABLE in draft.tables:
-        candidates = draft.read(NEWEST_FACT_TABLE).unionByName(added.drop("added_by"))
-        draft.rewrite(NEWEST_FACT_TABLE, latest_facts(candidates))
+        known = draft.read(NEWEST_FACT_TABLE).join(added, "video_id", "left_semi")
+        newest = latest_facts(known.unionByName(added.drop("added_by")))
+        draft.patch(NEWEST_FACT_TABLE, newest, ["video_id"])
     return added
 
 

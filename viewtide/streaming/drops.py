@@ -1,11 +1,16 @@
 """Alerts for view counts that fall, corrected when readings arrive late.
 
-A video's readings form a chain: each is filed together with the reading before it. New readings
-are spliced into the chain. If they come in order, that takes only the video's *head*, its newest
-reading so far. If they are late, it takes the filed readings from their day on, whose links also
-name the last reading before that day. Older history is never read again.
+A video's readings form a chain: each is filed by day together with the reading before it. New
+readings are spliced into the chain. If they come in order, that takes only the video's *head*, its
+newest reading so far. If they are late, it takes the filed days from theirs up to the next reading,
+whose link also names the one before. Only the links, heads and alerts that change are written.
+
+The chain is a table and not Spark state, where a video's whole history would be one value that
+every new reading rewrites, in one task.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +21,13 @@ from viewtide.operators.normalize import ITEM_ORDER, view_readings
 from viewtide.operators.ordering import in_sequence, with_previous
 from viewtide.session import work_table
 from viewtide.sources.editions import Draft, newest_edition
-from viewtide.streaming.runner import Ledger, publishing, start
+from viewtide.streaming.runner import publishing, start
 
 ALERTS = "counter_drops"
 HEADS = "heads"
+CHAIN = "chain"
+
+_BY_DAY_AND_VIDEO = {"partition_by": ["day"], "sort_by": ["video_id"]}
 
 
 def start_counter_drops(items: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -28,31 +36,8 @@ def start_counter_drops(items: DataFrame, root: str, every: str | None = None) -
     reading = F.struct(*ITEM_ORDER, "view_count").alias("reading")
     readings = view_readings(items, "fetched_at").select("video_id", reading)
     links = _dated(readings.withColumn("previous", F.col("reading")))
-
-    def update(draft: Draft, rows: DataFrame) -> None:
-        ledger = Ledger(draft.spark, root, ALERTS, "day", links.schema)
-        arrived, heads = work_table(rows), draft.read(HEADS)
-        touched = work_table(
-            arrived.groupBy("video_id")
-            .agg(F.min("reading.fetched_at").alias("since"))
-            .join(heads.withColumnRenamed("reading", "head"), "video_id", "left")
-        )
-        chain = stack([arrived.withColumn("is_anchor", F.lit(False)), _context(touched, ledger)])
-        spliced = work_table(in_sequence(chain, "video_id", ["reading"], _linked))
-        ledger.append(spliced)
-
-        standing = (
-            draft.read(ALERTS)
-            .join(touched, "video_id", "left")
-            .where(F.isnull("since") | (F.col("fetched_at") < F.col("since")))
-            .drop("since", "head")
-        )
-        draft.rewrite(ALERTS, _alerts(spliced).unionByName(standing).hint("rebalance"))
-        newest = stack([heads, arrived]).groupBy("video_id").agg(F.max("reading").alias("reading"))
-        draft.rewrite(HEADS, newest)
-
-    tables = {ALERTS: _alerts(links), HEADS: readings}
-    return start(readings, ALERTS, root, publishing(root, update, tables), every)
+    tables = {ALERTS: _as_alerts(links), HEADS: readings, CHAIN: links}
+    return start(readings, ALERTS, root, publishing(root, _splice, tables), every)
 
 
 def read_counter_drops(spark: SparkSession, root: str) -> DataFrame:
@@ -60,40 +45,75 @@ def read_counter_drops(spark: SparkSession, root: str) -> DataFrame:
     return newest_edition(spark, root).read(ALERTS)
 
 
-def _dated(links: DataFrame) -> DataFrame:
-    return links.withColumn("day", utc_date("reading.fetched_at"))
+def _splice(draft: Draft, rows: DataFrame) -> None:
+    rows = work_table(rows)
+    heads = draft.read(HEADS).join(rows, "video_id", "left_semi").toDF("video_id", "head")
+    arrived = work_table(
+        rows.join(heads, "video_id", "left").where(~F.col("reading").eqNullSafe(F.col("head")))
+    )
+    late = arrived.where(F.col("reading") < F.col("head"))
+    known = [arrived.select("video_id", F.col("head").alias("reading")), *_neighbours(draft, late)]
+    is_new = F.col("is_new").isNotNull()
+    chain = work_table(
+        stack([arrived.withColumn("is_new", F.lit(True)), *known])
+        .dropna(subset="reading")
+        .groupBy("video_id", "reading")
+        .agg(F.bool_or(is_new).alias("is_new"), F.bool_or(~is_new).alias("was_known"))
+    )
+    spliced = work_table(in_sequence(chain, "video_id", ["reading"], _changed_links))
 
+    is_drop = F.coalesce(F.col("view_count") < F.col("previous_views"), F.lit(False))
+    alerts = _as_alerts(spliced, "was_known").where(is_drop | F.col("was_known"))
+    draft.patch(ALERTS, alerts, ["item_id"], removed=~is_drop)
+    newest = F.max(F.greatest("reading", "head")).alias("reading")
+    draft.patch(HEADS, arrived.groupBy("video_id").agg(newest), ["video_id"])
+    draft.append(CHAIN, _dated(spliced.drop("was_known")), **_BY_DAY_AND_VIDEO)
+    draft.merge_small_folders(CHAIN, **_BY_DAY_AND_VIDEO)
 
-def _context(touched: DataFrame, ledger: Ledger) -> DataFrame:
-    """The known readings of each touched video ``since`` its earliest new one, and an anchor.
 
-    Anchors lie before that time. They give the first link its predecessor and are not filed again.
+def _neighbours(draft: Draft, late: DataFrame) -> list[DataFrame]:
+    """Filed readings that include those just before and just after every late one.
+
+    The days after the last late reading are read in doubling steps, until each has a successor.
     """
-    in_order = touched.where(F.col("head.fetched_at") < F.col("since"))
-    known = [in_order.withColumnRenamed("head", "reading")]
-    late = touched.where(F.col("head.fetched_at") >= F.col("since"))
-    first_day = late.agg(F.min(utc_date("since")).cast("string")).first()[0]
-    if first_day is not None:
-        filed = ledger.read(day for day in ledger.keys() if day >= first_day)
-        known.append(
-            filed.join(late, "video_id")
-            .where(F.col("reading.fetched_at") >= F.col("since"))
-            .withColumn("reading", F.explode(F.array_compact(F.array("reading", "previous"))))
-        )
-    is_anchor = F.col("reading.fetched_at") < F.col("since")
-    return stack(known).select("video_id", "reading", is_anchor.alias("is_anchor"))
-
-
-def _linked(chain: DataFrame) -> DataFrame:
-    links = with_previous(chain, ["video_id"], ["reading"], "reading", "previous")
-    return _dated(links.where(~F.col("is_anchor")).drop("is_anchor"))
-
-
-def _alerts(links: DataFrame) -> DataFrame:
-    return links.where(F.col("reading.view_count") < F.col("previous.view_count")).select(
+    day, head_day = utc_date("reading.fetched_at"), utc_date("head.fetched_at")
+    first_day, last_day, end = late.agg(F.min(day), F.max(day), F.max(head_day)).first()
+    if first_day is None:
+        return []
+    unresolved = work_table(late.groupBy("video_id").agg(F.max("reading").alias("last_late")))
+    found, step = [], timedelta(days=1)
+    while first_day <= end and not unresolved.isEmpty():
+        last_day = last_day + min(step, end - last_day)
+        days = draft.read(CHAIN).where(F.col("day").between(first_day, last_day))
+        links = work_table(days.join(unresolved, "video_id"))
+        both_ends = F.explode(F.array("reading", "previous")).alias("reading")
+        found.append(links.select("video_id", both_ends))
+        successors = links.where(F.col("reading") > F.col("last_late"))
+        unresolved = work_table(unresolved.join(successors, "video_id", "left_anti"))
+        first_day, step = last_day + timedelta(days=1), 2 * step
+    return found
+
+
+def _changed_links(chain: DataFrame) -> DataFrame:
+    """The links with a new reading at either end. Others stand, and may lack readings between."""
+    marked = chain.withColumn("marked", F.struct("reading", "is_new"))
+    return (
+        with_previous(marked, ["video_id"], ["reading"], "marked", "before")
+        .where(F.col("is_new") | F.col("before.is_new"))
+        .select("video_id", "reading", F.col("before.reading").alias("previous"), "was_known")
+    )
+
+
+def _dated(links: DataFrame) -> DataFrame:
+    return links.withColumn("day", utc_date("reading.fetched_at"))
+
+
+def _as_alerts(links: DataFrame, *others: str) -> DataFrame:
+    return links.select(
         "reading.item_id",
         "video_id",
         "reading.fetched_at",
         "reading.view_count",
         F.col("previous.view_count").alias("previous_views"),
+        *others,
     )

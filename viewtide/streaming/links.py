@@ -1,6 +1,6 @@
 """Announcing new topic links as soon as a search hit and its video's item have both arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,9 +8,10 @@ from viewtide.functions.text import filled_only
 from viewtide.operators.merge import stack
 from viewtide.operators.normalize import identified
 from viewtide.schemas import DISCOVERY
+from viewtide.session import work_table
 from viewtide.settings import TOPICS
 from viewtide.sources.editions import Draft, newest_edition
-from viewtide.streaming.runner import Ledger, append_compacting, publishing, start
+from viewtide.streaming.runner import publishing, start
 
 NEW_LINKS = "new_links"
 FIRST_RUNS = "first_runs"
@@ -28,49 +29,49 @@ def start_new_links(
     """Match the two streams ``pages`` and ``items`` within each run, whichever comes first.
 
     Each link that ``stored_links`` lacks is appended once to the table ``new_links``. The table
-    ``first_runs`` notes the run that proposed it, and notes it again if an earlier run turns up.
-    Neither side ever stops waiting for the other, so they wait in a ledger by run rather than in
-    the state of a stream-stream join.
+    ``first_runs`` notes the run that proposed it, and is corrected if an earlier run turns up.
+
+    The state of a video is its hits and answers, one per run and topic however often they come. A
+    stream-stream join would keep every copy, and match each with all the others.
     """
     topics = terms.where(F.col("topic").isin(*TOPICS)).select("term_id", "topic")
     hit = F.explode(filled_only(F.col("items.id.videoId"))).alias("video_id")
     hits = pages.join(topics, "term_id").select("run_id", hit, "topic")
     answers = identified(items).where(F.col("run_kind") == DISCOVERY)
-    events = stack([hits, answers.select("run_id", F.col("id").alias("video_id"))])
 
-    def update(draft: Draft, arrived: DataFrame) -> None:
-        ledger = Ledger(draft.spark, root, NEW_LINKS, "run_id", arrived.schema)
-        runs = ledger.append(arrived.distinct())
-        noted = _earliest(draft.read(FIRST_RUNS)).withColumnRenamed("first_run_id", "noted_run_id")
-        news = (
-            _proposals(ledger.read(runs))
-            .join(stored_links, LINK, "left_anti")
-            .join(noted, LINK, "left")
-            .where(F.isnull("noted_run_id") | (F.col("first_run_id") < F.col("noted_run_id")))
-        )
-        written = append_compacting(draft, FIRST_RUNS, news, _earliest)
-        unannounced = written.where(F.isnull("noted_run_id")).select(*LINK)
-        append_compacting(draft, NEW_LINKS, unannounced, lambda links: links.hint("rebalance"))
+    # All rows of a micro-batch get the same time, and the same again if it is repeated.
+    now, events = F.current_timestamp(), F.col("events")
+    earlier_events = F.filter(events, lambda event: event["arrived"] != now)
+    changes = (
+        stack([hits, answers.select("run_id", F.col("id").alias("video_id"))])
+        .dropDuplicates()
+        .withColumn("arrived", now)
+        .groupBy("video_id")
+        .agg(F.collect_list(F.struct("run_id", "topic", "arrived")).alias("events"))
+        .withColumn("topic", F.explode(F.array_distinct(F.array_compact(events["topic"]))))
+        .withColumns({"first_run_id": _first_run(events), "noted": _first_run(earlier_events)})
+        .where(~F.col("first_run_id").eqNullSafe(F.col("noted")))
+        .drop("events")
+    )
+
+    def update(draft: Draft, changed: DataFrame) -> None:
+        news = work_table(changed.join(stored_links, LINK, "left_anti"))
+        draft.patch(FIRST_RUNS, news, LINK)
+        draft.append(NEW_LINKS, news.where(F.isnull("noted")).select(*LINK))
+        draft.merge_small_folders(NEW_LINKS)
 
-    tables = {NEW_LINKS: events.select(*LINK), FIRST_RUNS: _proposals(events)}
-    return start(events, NEW_LINKS, root, publishing(root, update, tables), every)
+    tables = {NEW_LINKS: changes.select(*LINK), FIRST_RUNS: changes.drop("noted")}
+    return start(changes, NEW_LINKS, root, publishing(root, update, tables), every, "update")
 
 
 def read_new_links(spark: SparkSession, root: str) -> DataFrame:
     """The announced links, each with the lowest run that proposed it."""
     edition = newest_edition(spark, root)
-    return edition.read(NEW_LINKS).join(_earliest(edition.read(FIRST_RUNS)), LINK)
-
-
-def _proposals(events: DataFrame) -> DataFrame:
-    """Hits have a topic and answers have none; an aggregate matches them, whatever the copies."""
-    return _earliest(
-        events.groupBy(F.col("run_id").alias("first_run_id"), "video_id")
-        .agg(F.collect_set("topic").alias("topics"), F.bool_or(F.isnull("topic")).alias("answered"))
-        .where("answered")
-        .withColumn("topic", F.explode("topics"))
-    )
+    return edition.read(NEW_LINKS).join(edition.read(FIRST_RUNS), LINK)
 
 
-def _earliest(proposals: DataFrame) -> DataFrame:
-    return proposals.groupBy(*LINK).agg(F.min("first_run_id").alias("first_run_id"))
+def _first_run(events: Column) -> Column:
+    """The lowest run with both a hit under ``topic`` and an answer, which has no topic."""
+    hit = F.filter(events, lambda event: event["topic"] == F.col("topic"))
+    answered = F.filter(events, lambda event: event["topic"].isNull())
+    return F.array_min(F.array_intersect(hit["run_id"], answered["run_id"]))

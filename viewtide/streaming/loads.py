@@ -1,28 +1,27 @@
-"""Streams that load the warehouse, behind the same gate as the batch jobs.
+"""Streams that load the warehouse, behind the same gate and from the same files as the batch jobs.
 
 The gate judges whole batches, but a large batch is many files and a micro-batch may end anywhere
-among them. So records first go to an inbox. A batch leaves it when it has as many distinct
-records as its packing list announced, and all batches announced before it have left.
+among them. So the stream carries the arrival of files. Each micro-batch then reads, with their
+declared schema, the batches that are whole and that the load log does not show at their present
+extent. A batch waits for all before it, and whatever waits or is not taken is logged as a warning.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched, takewhile
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtide.jobs.load import MAX_BATCHES_PER_LOAD, BatchId, Load, settled_batches
+from viewtide.jobs.load import BatchId, Load, in_loads, waiting_batches
 from viewtide.jobs.runs import gate_snapshots
 from viewtide.jobs.staged import STAGED, load_stamps
 from viewtide.schemas import SNAPSHOT
-from viewtide.sources import delivery
+from viewtide.sources import delivery, landing
 from viewtide.sources.files import Folder
-from viewtide.sources.landing import stream_runs
-from viewtide.sources.staging import RECORD_KEY, Staging, split_by_kind
+from viewtide.sources.staging import RECORD_KEY, Staging, as_one_table
 from viewtide.sources.warehouse import open_warehouse
-from viewtide.streaming.runner import Ledger, start
+from viewtide.streaming.runner import start
 
 logger = logging.getLogger(__name__)
 
@@ -35,20 +34,21 @@ def start_snapshot_stream(
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Load snapshot runs as they land. Blocked ones are logged and the stream goes on."""
+    folder = Folder(spark, landing_dir)
 
-    def handle(items: DataFrame) -> None:
-        inbox = Ledger(spark, warehouse_dir, SNAPSHOT, "run_id", items.schema)
-        inbox.append(items)
-        waiting = _waiting(Folder(spark, landing_dir), warehouse_dir, SNAPSHOT, int)
-        for runs in _complete(inbox, waiting, ["item_id"]):
-            ids = [BatchId(SNAPSHOT, run) for run in runs]
-            load = Load(open_warehouse(spark, warehouse_dir), ids)
-            gate_snapshots(load, inbox.read(runs).where(F.col("run_kind") == SNAPSHOT))
+    def item_keys(runs: Collection[str]) -> DataFrame:
+        return landing.read_runs(folder, runs).select(F.col("run_id").alias("batch"), "item_id")
+
+    def handle(_arrived: DataFrame, _number: int) -> None:
+        files = {run: [name] for run, name in landing.run_files(folder).items()}
+        for runs in in_loads(_ready(folder, files, item_keys, warehouse_dir, SNAPSHOT)):
+            load = Load(open_warehouse(spark, warehouse_dir), runs)
+            items = landing.read_runs(folder, load.names(SNAPSHOT))
+            gate_snapshots(load, items.where(F.col("run_kind") == SNAPSHOT))
             load.commit()
 
-    needed = ["item_id", "run_id", "run_kind", "snapshot_date", "id", "statistics"]
-    arriving = stream_runs(spark, landing_dir, files_per_trigger).select(*needed)
-    return start(arriving, SNAPSHOT, warehouse_dir, handle, every)
+    arrivals = delivery.arrivals(folder, files_per_trigger)
+    return start(arrivals, "landed_files", warehouse_dir, handle, every)
 
 
 def start_staged_stream(
@@ -58,37 +58,49 @@ def start_staged_stream(
     every: str | None = None,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Load staged batches as they appear. Blocked ones are logged and the stream goes on."""
+    """Load staged batches as they appear. Blocked ones are logged and the stream goes on.
+
+    Plain files have no packing list, so a batch of them is taken as it stands, and taken again
+    when it grows. Let its catalog file arrive last: without that, the gate lets nothing in.
+    """
     staging = Staging(spark, staging_dir)
 
-    def handle(records: DataFrame) -> None:
-        inbox = Ledger(spark, warehouse_dir, STAGED, "file_stamp", records.schema)
-        inbox.append(records)
-        waiting = _waiting(staging.folder, warehouse_dir, STAGED, str)
-        for stamps in _complete(inbox, waiting, RECORD_KEY):
-            edition = open_warehouse(spark, warehouse_dir)
-            load_stamps(edition, stamps, split_by_kind(inbox.read(stamps)))
-
-    return start(staging.stream(files_per_trigger), STAGED, warehouse_dir, handle, every)
-
-
-def _waiting(source: Folder, warehouse_dir: str, kind: str, order: Callable) -> dict[str, int]:
-    """The sizes of the announced batches that the load log does not show yet, in order."""
-    settled = settled_batches(open_warehouse(source.spark, warehouse_dir))
-    return {
-        name: delivery.announced_size(source, name)
-        for name in sorted(delivery.announced_batches(source), key=order)
-        if BatchId(kind, name) not in settled
-    }
-
-
-def _complete(
-    inbox: Ledger, waiting: dict[str, int], record: Sequence[str]
-) -> Iterator[tuple[str, ...]]:
-    """The waiting batches up to the first incomplete one, in groups that fit one load."""
-    arrived = inbox.read(waiting).groupBy(F.col(inbox.key).cast("string"))
-    sizes = dict(arrived.agg(F.count_distinct(F.struct(*record))).collect())
-    ready = list(takewhile(lambda name: sizes.get(name, 0) >= waiting[name], waiting))
-    for name in list(waiting)[len(ready) :]:
-        logger.info("Batch %s waits with %d of %d records", name, sizes.get(name, 0), waiting[name])
-    return batched(ready, MAX_BATCHES_PER_LOAD)
+    def record_keys(stamps: Collection[str]) -> DataFrame:
+        return as_one_table(staging.read(stamps)).select("batch", *RECORD_KEY)
+
+    def handle(_arrived: DataFrame, _number: int) -> None:
+        files = staging.files_by_stamp()
+        for stamps in in_loads(_ready(staging.folder, files, record_keys, warehouse_dir, STAGED)):
+            load_stamps(open_warehouse(spark, warehouse_dir), staging, stamps)
+
+    arrivals = delivery.arrivals(staging.folder, files_per_trigger)
+    return start(arrivals, "staged_files", warehouse_dir, handle, every)
+
+
+def _ready(
+    folder: Folder,
+    files: Mapping[str, list[str]],
+    keys_of: Callable[[Collection[str]], DataFrame],
+    warehouse_dir: str,
+    kind: str,
+) -> dict[BatchId, int]:
+    """The waiting batches up to the first that is not whole. ``files`` are those of each batch."""
+    for name in delivery.strays(folder, files):
+        logger.warning("%s is not taken: its name is not that of a batch", folder.child(name))
+    landed = {BatchId(kind, name): size for name, size in delivery.extents(folder, files).items()}
+    waiting = waiting_batches(open_warehouse(folder.spark, warehouse_dir), landed)
+
+    unfinished = set(delivery.unfinished_batches(folder, files))
+    if announced := {batch.name for batch in waiting} & set(delivery.announced_batches(folder)):
+        counts = keys_of(announced).distinct().groupBy(F.col("batch").cast("string")).count()
+        present = dict(counts.collect())
+        unfinished |= {n for n in announced if present.get(n, 0) < waiting[BatchId(kind, n)]}
+
+    ready = {}
+    for batch, extent in waiting.items():
+        if batch.name in unfinished:
+            behind = len(waiting) - len(ready) - 1
+            logger.warning("%s is not whole yet and waits, with %d behind it", batch, behind)
+            break
+        ready[batch] = extent
+    return ready

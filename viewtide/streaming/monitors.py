@@ -4,111 +4,112 @@
 Each stream publishes under a folder of its own.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtide.functions.dates import utc_date
 from viewtide.functions.text import is_filled
-from viewtide.operators.merge import last_per_key
+from viewtide.operators.merge import first_per_key, last_per_key, stack
 from viewtide.operators.normalize import ITEM_ORDER, counters, identified, view_readings
 from viewtide.schemas import COUNTERS
+from viewtide.session import work_table
 from viewtide.sources.editions import Draft, newest_edition
-from viewtide.streaming.runner import Ledger, append_compacting, publishing, start
+from viewtide.streaming.runner import publishing, start
 
-COUNTER_UPDATES = "counter_updates"
+LATEST_COUNTERS = "latest_counters"
 DAILY_VIEWS = "daily_views"
+COUNTED_READINGS = "counted_readings"
 INGEST_HEALTH = "ingest_health"
 
 HEALTH_INTERVAL = "10 minutes"
 
-
-def _latest(readings: DataFrame) -> DataFrame:
-    return last_per_key(readings, ["video_id"], ITEM_ORDER)
+_VIDEO_DAY = ["snapshot_date", "video_id"]
+_BY_DAY_AND_VIDEO = {"partition_by": ["snapshot_date"], "sort_by": ["video_id"]}
 
 
 def start_latest_counters(items: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep each video's most recently fetched counters; see :func:`read_latest_counters`.
-
-    Spark's state holds one reading per video, so it does not grow with time. A micro-batch
-    appends only the videos it touched, and now and then the table is rewritten without the
-    superseded rows.
-    """
+    """Keep each video's most recently fetched counters. The state is one reading per video."""
     readings = identified(items).select(F.col("id").alias("video_id"), *ITEM_ORDER, *counters())
-    latest = _latest(readings)
-
-    def update(draft: Draft, changed: DataFrame) -> None:
-        append_compacting(draft, COUNTER_UPDATES, changed, _latest)
-
-    handle = publishing(root, update, {COUNTER_UPDATES: latest})
-    return start(latest, COUNTER_UPDATES, root, handle, every, output_mode="update")
+    latest = last_per_key(readings, ["video_id"], ITEM_ORDER)
+    return _keep_aggregate(latest, LATEST_COUNTERS, ["video_id"], root, every)
 
 
 def read_latest_counters(spark: SparkSession, root: str) -> DataFrame:
     """One row per video, from its most recently fetched item."""
-    return _latest(newest_edition(spark, root).read(COUNTER_UPDATES)).drop("item_id")
+    return newest_edition(spark, root).read(LATEST_COUNTERS).drop("item_id")
 
 
-def start_daily_views(items: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``daily_views``: videos and total views per day of measuring.
+def start_ingest_health(items: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Keep the table ``ingest_health``: items and their faults per run kind and ten minutes.
 
-    A video counts once a day, with its valid reading of the lowest ``item_id``.
+    The state is the item ids seen so far and one row of counts per interval.
     """
-
-    def totals(readings: DataFrame) -> DataFrame:
-        return (
-            readings.groupBy("snapshot_date", "video_id")
-            .agg(F.min_by("view_count", "item_id").alias("views"))
-            .groupBy("snapshot_date")
-            .agg(F.count("*").alias("videos"), F.sum("views").alias("total_views"))
-        )
-
-    readings = view_readings(items, "snapshot_date")
-    return _keep_daily_summary(readings, DAILY_VIEWS, "snapshot_date", totals, root, every)
-
-
-def start_ingest_health(items: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``ingest_health``: items and their faults per run kind and ten minutes."""
     faults = {
         "id_missing": ~is_filled(F.col("id")),
         "views_missing": F.col("view_count").isNull(),
         "negatives": F.least(*COUNTERS) < 0,
     }
-
-    def tally(flagged: DataFrame) -> DataFrame:
-        interval = F.window("fetched_at", HEALTH_INTERVAL)["start"].alias("window_start")
-        return (
-            flagged.distinct()
-            .groupBy("fetch_date", interval, "run_kind")
-            .agg(F.count("*").alias("n"), *[F.count_if(fault).alias(fault) for fault in faults])
-        )
-
-    flagged = items.select("*", *counters()).select(
-        *ITEM_ORDER,
-        "run_kind",
-        utc_date("fetched_at").alias("fetch_date"),
-        *[test.alias(fault) for fault, test in faults.items()],
+    tallies = (
+        items.select("*", *counters())
+        .select(*ITEM_ORDER, "run_kind", *[test.alias(fault) for fault, test in faults.items()])
+        .dropDuplicates(["item_id"])
+        .groupBy(F.window("fetched_at", HEALTH_INTERVAL)["start"].alias("window_start"), "run_kind")
+        .agg(F.count("*").alias("n"), *[F.count_if(fault).alias(fault) for fault in faults])
     )
-    return _keep_daily_summary(flagged, INGEST_HEALTH, "fetch_date", tally, root, every)
+    return _keep_aggregate(tallies, INGEST_HEALTH, ["window_start", "run_kind"], root, every)
 
 
-def _keep_daily_summary(
-    stream: DataFrame,
-    table: str,
-    day: str,
-    summarise: Callable[[DataFrame], DataFrame],
-    root: str,
-    every: str | None,
-) -> StreamingQuery:
-    """File rows by ``day``, and summarise again just the days that a micro-batch touches."""
+def start_daily_views(items: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Keep the table ``daily_views``: videos and total views per day of measuring.
+
+    A video counts once a day, with its valid reading of the lowest ``item_id``. The state holds
+    that reading, and a micro-batch adds to the totals what it changes. Items are numbered as they
+    arrive, so a counted reading is displaced only when files come out of order. Just then the
+    views to take back are looked up, in that day of the table ``counted_readings``.
+    """
+    # All rows of a micro-batch get the same time, and the same again if it is repeated.
+    now = F.current_timestamp()
+    first = F.min(F.struct("item_id", "arrived", "view_count")).alias("first")
+    counted = (
+        view_readings(items, "snapshot_date")
+        .withColumn("arrived", now)
+        .groupBy(*_VIDEO_DAY)
+        .agg(first, (F.min("arrived") != F.max("arrived")).alias("displaces"))
+        .where(F.col("first.arrived") == now)
+        .select(*_VIDEO_DAY, "first.item_id", "first.view_count", "displaces")
+    )
+
+    def totals(readings: DataFrame, sign: int) -> DataFrame:
+        views = (sign * F.col("view_count")).alias("total_views")
+        return readings.select("snapshot_date", F.lit(sign).cast("long").alias("videos"), views)
 
     def update(draft: Draft, rows: DataFrame) -> None:
-        ledger = Ledger(draft.spark, root, table, day, rows.schema)
-        touched = ledger.append(rows)
-        unchanged = draft.read(table).where(~F.col(day).cast("string").isin(touched))
-        refreshed = summarise(ledger.read(touched))
-        draft.rewrite(table, unchanged.unionByName(refreshed).hint("rebalance"))
+        earlier = draft.read(COUNTED_READINGS)
+        added = draft.append(COUNTED_READINGS, rows, **_BY_DAY_AND_VIDEO)
+        changes, displacing = [totals(added, 1)], added.where("displaces")
+        if days := [row[0] for row in displacing.select("snapshot_date").distinct().collect()]:
+            of_days = earlier.where(F.col("snapshot_date").isin(days))
+            displaced = of_days.join(displacing, _VIDEO_DAY, "left_semi")
+            changes.append(totals(first_per_key(displaced, _VIDEO_DAY, ["item_id"]), -1))
+        change = work_table(_per_day(changes))
+        before = draft.read(DAILY_VIEWS).join(change, "snapshot_date", "left_semi")
+        draft.patch(DAILY_VIEWS, _per_day([before, change]), ["snapshot_date"])
+        draft.merge_small_folders(COUNTED_READINGS, **_BY_DAY_AND_VIDEO)
+
+    handle = publishing(root, update, {DAILY_VIEWS: totals(counted, 1), COUNTED_READINGS: counted})
+    return start(counted, DAILY_VIEWS, root, handle, every, output_mode="update")
+
 
-    return start(stream, table, root, publishing(root, update, {table: summarise(stream)}), every)
+def _per_day(parts: Sequence[DataFrame]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("videos", "total_views")]
+    return stack(parts).groupBy("snapshot_date").agg(*sums)
+
+
+def _keep_aggregate(
+    aggregate: DataFrame, table: str, key: Sequence[str], root: str, every: str | None
+) -> StreamingQuery:
+    """Publish a streaming aggregate by patching the groups that each micro-batch touches."""
+    handle = publishing(root, lambda draft, rows: draft.patch(table, rows, key), {table: aggregate})
+    return start(aggregate, table, root, handle, every, output_mode="update")

@@ -1,125 +1,81 @@
-"""How every stream is started and how it remembers.
+"""How every stream is started and how it publishes.
 
-No stream sets a watermark, because no reading is ever too late to count. History therefore cannot
-live in Spark's state store, where it would grow for ever. It goes to a :class:`Ledger` on shared
-storage, of which a micro-batch reads only the partitions that it touches.
+No stream sets a watermark, because no reading is ever too late to count. Keyed state is therefore
+kept on disk, in RocksDB, and a micro-batch writes only the rows that it changes.
 
-Spark hands over a micro-batch at least once. Every update is written so that repeating it changes
-nothing, and results are published as editions, so a restart neither loses nor repeats input.
+Spark hands over a micro-batch at least once. Each is published as exactly one edition, so one that
+comes again is recognised, and a restart neither loses nor repeats input.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from urllib.parse import unquote
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from viewtide.session import discarding_work_tables, small_table
+from viewtide.session import STATE_STORE, discarding_work_tables
 from viewtide.sources.editions import Draft, newest_edition
-from viewtide.sources.files import Folder
-
-APPENDS_BEFORE_REWRITE = 16
-PARTITION = "part"
 
 
 def start(
     stream: DataFrame,
     name: str,
     root: str,
-    handle: Callable[[DataFrame], None],
+    handle: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``, resuming from the checkpoint under ``root``.
+    """Pass each micro-batch and its number to ``handle``, resuming from a checkpoint in ``root``.
 
     With ``every``, such as ``"5 minutes"``, the stream keeps running. Without, it works off what
     has arrived and stops.
     """
-
-    @discarding_work_tables()
-    def on_micro_batch(rows: DataFrame, _number: int) -> None:
-        handle(rows)
-
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{root}/_streams/{name}/checkpoint")
-        .foreachBatch(on_micro_batch)
+        .foreachBatch(discarding_work_tables()(handle))
+        .trigger(**trigger)
     )
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    # A stream copies its session's settings as it starts. Those that the caller chose stay.
+    settings = stream.sparkSession.conf
+    unset = [key for key in STATE_STORE if settings.get(key, None) is None]
+    for key in unset:
+        settings.set(key, STATE_STORE[key])
+    try:
+        return writer.start()
+    finally:
+        for key in unset:
+            settings.unset(key)
 
 
 def publishing(
     root: str, update: Callable[[Draft, DataFrame], None], tables: Mapping[str, DataFrame]
-) -> Callable[[DataFrame], None]:
-    """A handler that lets ``update`` write a micro-batch to a draft, and then publishes it.
+) -> Callable[[DataFrame, int], None]:
+    """A handler that lets ``update`` write each micro-batch to a draft once, and publishes that.
 
-    ``tables`` are created empty with the columns of the given DataFrames, so that they can be
-    read before any input has arrived.
+    ``root`` belongs to this one stream. Its first edition has the ``tables`` empty, with the
+    columns of the given DataFrames, so that they can be read before any input has arrived.
     """
     edition = newest_edition(next(iter(tables.values())).sparkSession, root)
-    if not tables.keys() <= edition.tables.keys():
+    if not edition.tables:
         empty = edition.draft()
         for name, rows in tables.items():
             empty.declare(name, rows.schema)
         empty.publish()
-
-    def handle(rows: DataFrame) -> None:
-        draft = newest_edition(rows.sparkSession, root).draft()
-        update(draft, rows)
-        draft.publish()
+    elif edition.tables.keys() != tables.keys():
+        raise FileExistsError(f"{root} holds other tables. Give each stream a folder of its own.")
+
+    def handle(rows: DataFrame, number: int) -> None:
+        current = newest_edition(rows.sparkSession, root)
+        published = current.number - 1
+        if published == number:
+            draft = current.draft()
+            update(draft, rows)
+            draft.publish()
+        elif published == number + 1:
+            # The result is out already, but Spark's state advances only if the rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"The tables in {root} do not go with the checkpoint beside them.")
 
     return handle
-
-
-def append_compacting(
-    draft: Draft, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Append a micro-batch's rows, and now and then rewrite the table through ``compact``."""
-    written = draft.append(table, rows)
-    if len(draft.tables[table].folders) > APPENDS_BEFORE_REWRITE:
-        draft.rewrite(table, compact(draft.read(table)))
-    return written
-
-
-class Ledger:
-    """An append-only record of what a stream has seen, partitioned by the column ``key``.
-
-    A repeated micro-batch appends its rows again, so readers must not mind copies. Keys are
-    handled as text; there is one per day, run or batch.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, stream: str, key: str, schema: StructType):
-        self.spark = spark
-        self.folder = Folder(spark, f"{root}/_streams/{stream}/ledger")
-        self.key = key
-        self.schema = schema
-
-    def append(self, rows: DataFrame) -> list[str]:
-        """File rows, and return the keys that they touched."""
-        touched = Observation()
-        key = F.col(self.key).cast("string")
-        # The prefix keeps an empty key from being filed as null.
-        named = rows.withColumn(PARTITION, F.concat(F.lit(f"{self.key}_"), key))
-        observed = named.observe(touched, F.collect_set(key).alias("keys"))
-        observed.write.mode("append").partitionBy(PARTITION).parquet(self.folder.path)
-        return touched.get["keys"]
-
-    def keys(self) -> list[str]:
-        """All keys that have rows."""
-        return list(self._partitions())
-
-    def read(self, keys: Iterable[str]) -> DataFrame:
-        """The rows with these keys. The files of other partitions are not even listed."""
-        partitions = self._partitions()
-        paths = [partitions[key] for key in keys if key in partitions]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _partitions(self) -> dict[str, str]:
-        prefix = f"{PARTITION}={self.key}_"
-        names = self.folder.names()
-        return {unquote(name.removeprefix(prefix)): self.folder.child(name) for name in names}
