@@ -81,7 +81,8 @@ def test_scores_agree_with_the_n_best_of_sentencepiece(spark, rng, model_bytes,
 
 
 def test_every_segmentation_decodes_to_its_text(spark, rng, vocabulary):
-    encoded = encode(frame(spark, enumerate([*ODD_TEXTS, prose(rng, 30_000)])), vocabulary)
+    long_texts = [prose(rng, 30_000), "".join(rng.choices("漢字だけの文章。", k=300_000))]
+    encoded = encode(frame(spark, enumerate(ODD_TEXTS + long_texts)), vocabulary)
     last = segmentation(F.size("runners_up") + 1)
     rows = encoded.select("text", "lossless", decode("ids", vocabulary), decode(last, vocabulary))
     for text, lossless, *decoded in rows.collect():

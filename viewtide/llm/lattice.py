@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from viewtide.llm.ragged import bounds_of, ranges, run_bounds
+from viewtide.llm.ragged import bounds_of, owners_of, ranges, run_bounds, sums
 from viewtide.llm.vocabulary import Vocabulary
 
-# This byte is never part of UTF-8, so no piece reaches from one string into the next.
+# This byte is never part of UTF-8, so no piece reaches from one word into the next.
 _SEPARATOR = 0xFF
 
 
@@ -32,20 +32,25 @@ class Path(NamedTuple):
 class Lattice:
     """The lattices of many strings side by side: a node between any two bytes, an edge per piece.
 
-    ``best`` is the Viterbi score of each node, counted from the ``first`` node of its string.
+    Each string is a chain of ``words``, given by ``bounds``, and no edge leaves its word. ``best``
+    is the Viterbi score of each node, counted from the ``first`` node of its string.
     """
 
-    def __init__(self, strings: pa.Array, vocabulary: Vocabulary):
-        sizes = pc.binary_length(strings).to_numpy() + 1
+    def __init__(self, words: pa.Array, bounds: np.ndarray, vocabulary: Vocabulary):
+        word_sizes = pc.binary_length(words).to_numpy()
+        sizes = sums(word_sizes, bounds) + 1
         nodes = bounds_of(sizes)
         self.first, self.last = nodes[:-1], nodes[1:] - 1
-        joined = bytes([_SEPARATOR]).join([*strings.to_numpy(zero_copy_only=False), b""])
-        start, end, piece, score = _edges(np.frombuffer(joined, np.uint8), vocabulary)
+        apart = bytes([_SEPARATOR]).join([*words.to_numpy(zero_copy_only=False), b""])
+        start, end, piece, score = _edges(np.frombuffer(apart, np.uint8), vocabulary)
+        # Within a string, the last node of a word is the first of the next.
+        node_at = ranges(bounds_of(word_sizes)[:-1] + owners_of(bounds), word_sizes + 1)
+        start, end = node_at[start], node_at[end]
 
         # One step of the forward pass takes the edges that end equally deep, in all strings.
         depth = ranges(0, sizes).astype(np.min_scalar_type(sizes.max(initial=0)))[end]
         order = np.argsort(depth, kind="stable")
-        self.start, self.end = start[order].astype(np.intp), end[order].astype(np.intp)
+        self.start, self.end = start[order], end[order]
         self.piece, self.score = piece[order], score[order]
         self.best = np.full(nodes[-1], -np.inf)
         self.best[self.first] = 0

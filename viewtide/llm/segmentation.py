@@ -1,9 +1,10 @@
 """SentencePiece encoding into the n best segmentations of whole texts, and decoding.
 
-No piece reaches over the start of a word, so the lattice of a text is a chain of word lattices.
-The forward pass therefore runs once per distinct word of a slice. And only the n − 1 words whose
-second best path is closest can differ anywhere among the n best paths of the text: changing any
-other word loses to each of those changes. The backward search runs over the chain of these words.
+A text falls into *words* wherever no piece can reach across: at most spaces and punctuation marks,
+and between most characters of scripts that have no spaces. Its lattice is a chain of word lattices,
+so the forward pass runs once per distinct word of a slice. And only the n − 1 words whose second
+best path is closest can differ anywhere among the n best paths of the text: changing any other word
+loses to each of those changes. The backward search runs over the chain of these words.
 """
 
 from bisect import bisect_left
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,9 @@ _RESULT = """
 
 
 class _Word(NamedTuple):
-    """A word, where its pieces begin among those of its text, and its best pieces."""
+    """A word's bytes, where its pieces begin among those of its text, and its best pieces."""
 
-    text: bytes
+    size: int
     at: int
     ids: list[int]
 
@@ -89,10 +91,10 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> Columns:
-    words, bounds = _words(vocabulary.normalize(texts), vocabulary.splits_at_spaces)
+    words, bounds = _words(vocabulary.normalize(texts), vocabulary)
     distinct = words.dictionary_encode()
     kind = distinct.indices.to_numpy().astype(np.intp)
-    lattice = Lattice(distinct.dictionary, vocabulary)
+    lattice = Lattice(distinct.dictionary, np.arange(len(distinct.dictionary) + 1), vocabulary)
     pieces, piece_bounds, leads = lattice.best_paths()
 
     n_pieces = np.diff(piece_bounds)[kind]
@@ -102,10 +104,11 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> Columns:
     contested, contested_bounds = _closest_calls(leads, kind, bounds, n_best - 1)
     places = id_bounds[contested] - id_bounds[bounds][owners_of(contested_bounds)]
     best_ids = as_lists(ids, id_bounds).take(contested).to_pylist()
-    links = list(map(_Word, words.take(contested).to_pylist(), places.tolist(), best_ids))
+    chained = words.take(contested)
+    links = list(map(_Word, pc.binary_length(chained).to_pylist(), places.tolist(), best_ids))
     chains = [links[low:high] for low, high in pairwise(contested_bounds.tolist())]
-    strings = pa.array([b"".join(w.text for w in chain) for chain in chains], pa.large_binary())
-    searched = zip(chains, Lattice(strings, vocabulary).n_best(n_best), log_probs.tolist())
+    paths = Lattice(chained, contested_bounds, vocabulary).n_best(n_best)
+    searched = zip(chains, paths, log_probs.tolist())
 
     decoded = vocabulary.decode(ids, id_bounds[bounds])
     return {
@@ -117,13 +120,11 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> Columns:
     }
 
 
-def _words(texts: list[bytes], at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts in front of each run of spaces, if that cuts no piece."""
+def _words(texts: list[bytes], vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, and the texts' bounds among them."""
     data, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
     cuts = np.zeros(len(data) + 1, bool)
-    if at_spaces:
-        spaces = np.frombuffer(data, np.uint8) == ord(" ")
-        cuts[1 : len(data)] = spaces[1:] & ~spaces[:-1]
+    cuts[1 : len(data)] = vocabulary.gaps(np.frombuffer(data, np.uint8))
     cuts[text_bounds] = True
     edges = np.flatnonzero(cuts)
     return byte_strings(data, edges), np.searchsorted(edges, text_bounds)
@@ -141,7 +142,7 @@ def _closest_calls(
 
 def _runners_up(chain: list[_Word], paths: list[Path], log_prob: float) -> list[dict]:
     """The paths over a chain of words that differ from the text's best, as edits of that."""
-    word_starts = list(accumulate((len(word.text) for word in chain), initial=0))
+    word_starts = list(accumulate((word.size for word in chain), initial=0))
     found = []
     for path in paths:
         cuts = pairwise(bisect_left(path.starts, start) for start in word_starts)

@@ -1,8 +1,8 @@
 """A SentencePiece model file, laid out for matching and decoding many texts at once."""
 
-import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -59,7 +59,9 @@ class Vocabulary:
 
         matchable = np.flatnonzero(normal | (kind == kinds.USER_DEFINED))
         self._build_trie({surfaces[piece]: piece for piece in matchable})
-        self.splits_at_spaces = not any(re.search(rb"[^ ] ", surfaces[p]) for p in matchable)
+        # Two bytes hold together if the second continues a character, or if a piece has both.
+        self._separable = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
+        self._separable[[a << 8 | b for p in matchable for a, b in pairwise(surfaces[p])]] = False
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
@@ -87,6 +89,10 @@ class Vocabulary:
             whole = np.flatnonzero(pieces >= 0)
             yield length, starts[whole], pieces[whole]
 
+    def gaps(self, data: np.ndarray) -> np.ndarray:
+        """For each two neighbouring bytes, whether no piece can reach from one to the other."""
+        return self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def normalize(self, texts: pa.Array) -> list[bytes]:
         """The bytes to segment: each text after the model's own rewriting and its leading space."""
         if self._rewriting_model is None:
