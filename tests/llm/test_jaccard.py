@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, edited, frame, prose, words_of
+from viewtide.llm import jaccard
 from viewtide.llm.incidence import Incidence, lowest_connected, overlaps
 from viewtide.llm.jaccard import (
     Similarity,
@@ -83,6 +84,23 @@ def test_one_row_of_each_class_stays(spark, texts):
     assert by_id(kept) == {n: {"doc_id": n, "text": texts[n]} for n in set(lowest)}
 
 
+def test_classes_alone_take_few_tiles_of_a_large_group(spark, rng, monkeypatch):
+    base = prose(rng, 150)
+    texts = [f"{base} end{n}" for n in range(300)] + [edited(rng, base, n) for n in (3, 4, 5, 6)]
+    sent, multiply = [], jaccard._multiply
+
+    def counting(matrix, stripes, *others):
+        sent.append(stripes.selectExpr("sum(last_partner - first_partner + 1)").first()[0] or 0)
+        return multiply(matrix, stripes, *others)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    docs = frame(spark, enumerate(texts))
+    found = by_id(with_similarity_classes(docs, Similarity(stripe_rows=8), count_links=False))
+    expected = classes_of(len(texts), all_links(texts, 5, 0.8))
+    assert [found[n]["component_id"] for n in sorted(found)] == expected
+    assert sum(sent) < 10 * len(texts)
+
+
 def test_repeated_rows_and_null_ids_leave_one_row_per_class(spark):
     rows = [(2, "a b"), (2, "a b"), (None, "A  b"), (None, "c"), (None, "c"), (2, "d"), (5, None)]
     kept = sorted(map(tuple, drop_near_duplicates(frame(spark, rows * 2)).collect()), key=str)

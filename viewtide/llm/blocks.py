@@ -5,9 +5,9 @@ its own keys and sends each *shard* of the key space one message, with the keys
 column. Shards answer in the same way, and the answers are co-grouped with the blocks. Every pass
 within one query reads the same shuffle of the texts.
 
-The numbers of blocks and shards grow with the corpus, so the memory of a task does not. A key that
-occurs everywhere costs one entry per block. All of it is a function of the texts alone, so a task
-that is run again gives the same messages.
+The numbers of blocks and shards grow with the corpus, so the memory of a task is bounded. A key
+that occurs everywhere costs one entry per block. All of it is a function of the texts alone, so a
+task that is run again gives the same messages.
 """
 
 import math
@@ -26,10 +26,12 @@ from viewtide.llm.ragged import run_bounds
 from viewtide.llm.texts import byte_strings
 from viewtide.session import shuffle_partitions
 
-# A task needs about 25 times this much memory. Messages stay well filled while a block is at least
-# the square root of 1,000 times the corpus: use 32 MB for a terabyte and 320 MB for a hundred.
+# A task needs about 25 times the memory of its block. The more blocks there are, the fewer keys
+# share a message, so by default they grow between these sizes with the square root of the corpus.
 BLOCK_BYTES = 6 << 20
+LARGEST_BLOCK_BYTES = 64 << 20
 
+_TEXT_BYTES_PER_MESSAGE = 500
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _BYTES_PER_ROW = 64
 # Copies of one text may fill this share of a block; beyond it only one of them is dealt.
@@ -53,7 +55,7 @@ class Blocks:
     dealt: one stand-in is, and its results are joined back to them.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None):
         self._names = docs.columns
         self._text_at = [name.lower() for name in self._names].index("text")
         self._slots = [f"_{at}" for at in range(len(self._names))]
@@ -62,7 +64,8 @@ class Blocks:
 
         size = F.sum(F.octet_length(_text_or_empty()) + _BYTES_PER_ROW).alias("bytes")
         sizes = settle(rows.groupBy("_hash").agg(F.count("*").alias("copies"), size))
-        is_crowd = (F.col("copies") > 1) & (F.col("bytes") > block_bytes * _CROWD_SHARE)
+        most_bytes = (block_bytes or BLOCK_BYTES) * _CROWD_SHARE
+        is_crowd = (F.col("copies") > 1) & (F.col("bytes") > most_bytes)
         dealt = F.col("bytes") / F.when(is_crowd, F.col("copies")).otherwise(1)
         total, crowds = sizes.agg(F.sum(dealt), F.count_if(is_crowd)).first()
         self.count = block_count(docs, total or 0, block_bytes)
@@ -127,8 +130,11 @@ class Blocks:
         )
 
 
-def block_count(docs: DataFrame, total_bytes: float, block_bytes: int) -> int:
+def block_count(docs: DataFrame, total_bytes: float, block_bytes: int | None) -> int:
     """Enough blocks to keep each within ``block_bytes``, and to give all partitions work."""
+    if block_bytes is None:
+        well_filled = math.sqrt(_TEXT_BYTES_PER_MESSAGE * total_bytes)
+        block_bytes = min(max(well_filled, BLOCK_BYTES), LARGEST_BLOCK_BYTES)
     busy = min(shuffle_partitions(docs.sparkSession), total_bytes / _SMALLEST_BLOCK_BYTES)
     return max(1, math.ceil(total_bytes / block_bytes), math.ceil(busy))
 

@@ -13,6 +13,9 @@ same lowest row, their *leader*, form one block, which puts a group of near copi
 rather than in one per n-gram. Boilerplate is never rare and forms none. A large block is cut into
 stripes of rows, and each two stripes make a tile that one task multiplies.
 
+Counting links takes every tile of a block. Classes alone take far fewer: neighbouring stripes are
+multiplied first, which joins most of a group, and then only tiles with rows outside that part.
+
 N-grams are compared by 64-bit hashes. Only a clash within the two texts of a pair could matter.
 """
 
@@ -24,10 +27,10 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.blocks import BLOCK_BYTES, Block, Blocks
+from viewtide.llm.blocks import Block, Blocks
 from viewtide.llm.countmin import estimates, sketch_repeats
 from viewtide.llm.frames import (
     TEXT_KEY_BYTES,
@@ -48,6 +51,8 @@ from viewtide.operators.joins import lookup
 from viewtide.operators.ordering import top_per_group
 
 _MATRIX = "text_key binary, copies long, n_shingles long, grams array<long>, n_prefix int"
+_STRIPE = ("leader", "stripe", "first_partner", "last_partner")
+_FOREST = "node long, root long, n_links long"
 # A row weighs at least this many entries in a stripe, which bounds both rows and entries.
 _ENTRIES_PER_ROW = 1024
 
@@ -64,7 +69,7 @@ class Similarity:
     shingle_words: int = 5
     threshold: float = 0.8
     stripe_rows: int = 256
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -75,21 +80,20 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
 
-def with_similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add ``n_shingles``, ``n_links`` (other rows that it links to) and ``component_id``.
+def with_similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
+    """Add ``n_shingles``, ``component_id`` and, if counted, ``n_links`` to other rows.
 
     ``component_id`` is the lowest ``doc_id`` that links lead to, the row's own included. Each row
     is a document of its own, whatever its id; null ids are passed over in taking the lowest.
     """
-    classes = distil(lambda: _classes(docs, similarity))
-    found = attach(docs, classes.select("text_key", "n_shingles", "component_id", "n_links"))
-    return found.withColumns(
-        {
-            "n_shingles": F.coalesce("n_shingles", F.lit(0)),
-            "component_id": F.coalesce("component_id", "doc_id"),
-            "n_links": F.coalesce("n_links", F.lit(0)),
-        }
-    )
+    without_words = {"n_shingles": F.lit(0), "component_id": F.col("doc_id")}
+    if count_links:
+        without_words["n_links"] = F.lit(0)
+    classes = distil(lambda: _classes(docs, similarity, count_links))
+    found = attach(docs, classes.select("text_key", *without_words))
+    return found.withColumns({name: F.coalesce(name, own) for name, own in without_words.items()})
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -97,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without words are in no class and all stay.
     """
-    classes = distil(lambda: _classes(docs, similarity))
+    classes = distil(lambda: _classes(docs, similarity, count_links=False))
     key, place = unused_name(), unused_name()
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     keyed = docs.where(has_words).withColumn(key, text_key())
@@ -117,7 +121,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     def build() -> DataFrame:
         matrix = _matrix(docs, similarity)
         schema = "a long, b long, overlap long, jaccard double"
-        pairs = settle(_multiply(matrix, similarity, _pairs_of_tile, schema))
+        stripes = _stripes(_members(matrix), similarity.stripe_rows)
+        pairs = _multiply(matrix, stripes, similarity, _pairs_of_tile, schema)
         ids = _texts(docs, matrix).select("node", "first_id")
         for end in "ab":
             pairs = pairs.join(ids.toDF(end, f"id_{end}"), end)
@@ -127,15 +132,27 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return distil(build)
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """One row per distinct text with words. One text ``leads`` each class."""
     matrix = _matrix(docs, similarity)
-    forest = settle(
-        _multiply(matrix, similarity, _forest_of_tile, "node long, root long, n_links long")
-    )
+    members = _members(matrix)
+    stripes = _stripes(members, similarity.stripe_rows)
+
+    def forest_of(plan: DataFrame) -> DataFrame:
+        return _multiply(matrix, plan, similarity, _forest_of_tile, _FOREST)
+
+    def with_classes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+        return settle(with_components(nodes, "node", edges.select("node", "root"), "class", "size"))
+
+    if count_links or stripes.where("last_partner > 1").isEmpty():
+        forest = forest_of(stripes)
+    else:
+        forest = forest_of(_only_neighbours(stripes))
+        apart = _stripes(_with_joined_part(with_classes(members, forest)), similarity.stripe_rows)
+        forest = forest.union(forest_of(apart))
+
     links = forest.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    texts = _texts(docs, matrix).join(links, "node", "left")
-    texts = settle(with_components(texts, "node", forest.select("node", "root"), "class", "size"))
+    texts = with_classes(_texts(docs, matrix).join(links, "node", "left"), forest)
     first = F.struct(F.col("first_id").isNull(), "first_id", "text_key")
     leaders = texts.groupBy("class").agg(F.min(first).alias("leader"))
     return lookup(texts, leaders, ["class"]).select(
@@ -209,42 +226,81 @@ class _Links:
     overlap: np.ndarray
 
 
+def _members(matrix: DataFrame) -> DataFrame:
+    """The rows (``node``) of each block (``leader``). A row has at most one per prefix column."""
+    weight = F.ceil(F.size("grams") / _ENTRIES_PER_ROW).alias("weight")
+    gram = F.explode(F.slice("grams", 1, F.col("n_prefix"))).alias("gram")
+    prefixes = matrix.where("n_prefix > 0").select("node", weight, gram)
+    columns = prefixes.groupBy("gram").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    members = lookup(prefixes, columns.where("n > 1"), ["gram"]).select("leader", "node", "weight")
+    return settle(members.distinct()).withColumn("joined", F.lit(False))
+
+
+def _with_joined_part(members: DataFrame) -> DataFrame:
+    """Mark as ``joined`` the rows of each block that are in its heaviest ``class``."""
+    classes = members.groupBy("leader", "class").agg(F.sum("weight").alias("weight"))
+    heaviest = classes.groupBy("leader").agg(F.max(F.struct("weight", "class")).alias("heaviest"))
+    joined = F.col("class") == F.col("heaviest.class")
+    return lookup(members, heaviest, ["leader"]).withColumn("joined", joined)
+
+
+def _stripes(members: DataFrame, stripe_rows: int) -> DataFrame:
+    """Each member's ``stripe``, and the stripes from ``first_partner`` to ``last_partner`` to meet.
+
+    Rows that are ``joined`` already have the m stripes below 0, and meet only the n others.
+    """
+
+    def needed(of: Column) -> Column:
+        weight = F.sum(F.when(of, F.col("weight")).otherwise(0))
+        return F.least(F.ceil(weight / stripe_rows), F.count_if(of))
+
+    joined, spread = F.col("joined"), F.xxhash64("node")
+    counts = members.groupBy("leader").agg(needed(joined).alias("m"), needed(~joined).alias("n"))
+    stripe = F.when(joined, -1 - F.pmod(spread, "m")).otherwise(F.pmod(spread, "n"))
+    return lookup(members, counts.where("n > 0"), ["leader"]).select(
+        "node",
+        "leader",
+        stripe.alias("stripe"),
+        F.when(joined, 0).otherwise(-F.col("m")).alias("first_partner"),
+        (F.col("n") - 1).alias("last_partner"),
+    )
+
+
+def _only_neighbours(stripes: DataFrame) -> DataFrame:
+    return stripes.withColumns(
+        {
+            "first_partner": F.greatest("first_partner", F.col("stripe") - 1),
+            "last_partner": F.least("last_partner", F.col("stripe") + 1),
+        }
+    )
+
+
 def _multiply(
-    matrix: DataFrame, similarity: Similarity, report: Callable[[_Links], Columns], schema: str
+    matrix: DataFrame,
+    stripes: DataFrame,
+    similarity: Similarity,
+    report: Callable[[_Links], Columns],
+    schema: str,
 ) -> DataFrame:
-    """Multiply every tile and ``report`` on its links. Each link is in exactly one tile."""
-    rows = matrix.where("n_prefix > 0")
-    entries = rows.select("node", "copies", "n_shingles", "grams").join(
-        _memberships(rows, similarity.stripe_rows), "node"
-    )
+    """Multiply each stripe with its partners and ``report`` on the links, each in one tile only."""
+    blocks = stripes.groupBy("node").agg(F.collect_list(F.struct(*_STRIPE)).alias("blocks"))
     tiles = (
-        entries.select("*", F.inline("blocks"))
+        matrix.where("n_prefix > 0")
+        .select("node", "copies", "n_shingles", "grams")
+        .join(blocks, "node")
+        .select("*", F.inline("blocks"))
         .withColumn("earlier", F.filter("blocks.leader", lambda other: other < F.col("leader")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"low": F.least("stripe", "partner"), "high": F.greatest("stripe", "partner")})
-        .drop("blocks", "stripes", "partner")
+        .drop("blocks", "first_partner", "last_partner", "partner")
+        .groupBy("leader", "low", "high")
     )
     fields = arrow_schema(schema)
-    return tiles.groupBy("leader", "low", "high").applyInArrow(
-        lambda tile: as_table(report(_links_of_tile(tile, similarity)), fields), schema
-    )
 
+    def evaluate(tile: pa.Table) -> pa.Table:
+        return as_table(report(_links_of_tile(tile, similarity)), fields)
 
-def _memberships(rows: DataFrame, stripe_rows: int) -> DataFrame:
-    """For each row its ``blocks``, at most one per prefix column, and its stripe in each."""
-    weight = F.greatest(F.size("grams") / _ENTRIES_PER_ROW, F.lit(1.0))
-    gram = F.explode(F.slice("grams", 1, F.col("n_prefix"))).alias("gram")
-    prefixes = rows.select("node", F.ceil(weight).alias("weight"), gram)
-    columns = prefixes.groupBy("gram").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    members = lookup(prefixes, columns.where("n > 1"), ["gram"])
-    members = settle(members.select("leader", "node", "weight").distinct())
-    stripes = F.least(F.ceil(F.sum("weight") / stripe_rows), F.count("*")).alias("stripes")
-    stripe = F.pmod(F.xxhash64("node"), F.col("stripes")).alias("stripe")
-    return (
-        lookup(members, members.groupBy("leader").agg(stripes), ["leader"])
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("leader", "stripes", stripe)).alias("blocks"))
-    )
+    return settle(tiles.applyInArrow(evaluate, schema))
 
 
 def _links_of_tile(tile: pa.Table, similarity: Similarity) -> _Links:

@@ -53,7 +53,7 @@ def count_keys(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
     return settle(partial.groupBy("key").agg(F.sum("n").alias("n")))
 
 
-def score(docs: DataFrame, scorers: Sequence[Scorer], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score(docs: DataFrame, scorers: Sequence[Scorer], block_bytes: int | None = None) -> DataFrame:
     """Add the columns of all ``scorers``, for one shuffle of the texts."""
     blocks = Blocks(docs, block_bytes)
     shards, steps = blocks.count, [(each.keys_of, each.summarise) for each in scorers]

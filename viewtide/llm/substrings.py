@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.blocks import BLOCK_BYTES, Block, Blocks, messages, pack, shard_of, unpack
+from viewtide.llm.blocks import Block, Blocks, messages, pack, shard_of, unpack
 from viewtide.llm.countmin import estimates, sketch_repeats
 from viewtide.llm.frames import Columns, arrow_schema, as_table, unused_name
 from viewtide.llm.ragged import as_lists, as_structs, bounds_of, opens_run, ranges, sums
@@ -30,7 +30,7 @@ _RESULT = """
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut out of ``text`` every word in a run of ``window`` words that also starts elsewhere.
 
