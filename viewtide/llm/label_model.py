@@ -1,8 +1,8 @@
 """A generative model of noisy votes, which turns them into the probability of a hidden label.
 
-Each voter's vote depends on the true label and on the vote of one other voter. These dependencies
-form a tree, chosen to hold the strongest correlations (Chow and Liu, 1968), so voters that say the
-same thing are not counted twice. Tree and tables are fitted by expectation maximisation.
+Each voter's vote depends on the true label and on the vote of at most one other voter. These links
+form a forest, chosen to hold the strongest correlations (Chow and Liu, 1968), so voters that say
+the same thing are not counted twice. Forest and tables are fitted by expectation maximisation.
 """
 
 from dataclasses import dataclass
@@ -10,10 +10,15 @@ from dataclasses import dataclass
 import numpy as np
 
 from viewtide.llm.training import sigmoid
-from viewtide.llm.voters import ABSTAIN, STRONG, VOTES
+from viewtide.llm.voters import ABSTAIN, VOTES
 
-_MOST_STEPS = 100
+_MOST_STEPS = 300
 _TOLERANCE = 1e-6
+# Two voters are linked if one explains this share of the other's uncertainty. The fit begins with
+# near copies only, or it could put down to links the very agreement that reveals the label.
+_LEAST_CORRELATIONS = (0.8, 0.2)
+# The first guess takes each kind of vote to be this likely to prove label 1.
+_FIRST_GUESS = np.array([0.0, 0.1, 0.6])
 # Imagined votes under labels 0 and 1. They smooth the tables and say which label is which.
 _PSEUDO_VOTES = np.array([[1.0, 0.1, 0.01], [0.4, 0.3, 0.3]])
 
@@ -22,9 +27,8 @@ _PSEUDO_VOTES = np.array([[1.0, 0.1, 0.01], [0.4, 0.3, 0.3]])
 class LabelModel:
     """``tables[voter, label, vote of its parent, vote]`` is the chance of that vote.
 
-    The root of the tree is its own parent. ``accuracies`` is each voter's chance of being right
-    when it does not abstain, and ``correlations`` the mutual information of each two given the
-    label.
+    A voter without a parent is its own. ``accuracies`` is each voter's chance of being right when
+    it does not abstain, and ``correlations`` the mutual information of each two given the label.
     """
 
     prior: float
@@ -43,12 +47,14 @@ class LabelModel:
         known, weights = ~np.isnan(labels), counts.astype(np.float64)
         if known.any():
             weights[~known] *= min(1, weights[known].sum() / max(weights[~known].sum(), 1))
-        belief = np.where(known, labels, (votes == STRONG).any(axis=1))
-        for _ in range(_MOST_STEPS):
-            model = cls._most_likely(votes, weights * np.stack([1 - belief, belief]))
-            belief, before = np.where(known, labels, model.posterior(votes)), belief
-            if weights @ np.abs(belief - before) <= _TOLERANCE * weights.sum():
-                break
+        belief = np.where(known, labels, 1 - np.prod(1 - _FIRST_GUESS[votes], axis=1))
+        for least_correlation in _LEAST_CORRELATIONS:
+            for _ in range(_MOST_STEPS):
+                mass = weights * np.stack([1 - belief, belief])
+                model = cls._most_likely(votes, mass, least_correlation)
+                belief, before = np.where(known, labels, model.posterior(votes)), belief
+                if weights @ np.abs(belief - before) <= _TOLERANCE * weights.sum():
+                    break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -58,7 +64,7 @@ class LabelModel:
         return sigmoid(np.log(self.prior / (1 - self.prior)) + each.sum(axis=1))
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, mass: np.ndarray) -> "LabelModel":
+    def _most_likely(cls, votes: np.ndarray, mass: np.ndarray, least: float) -> "LabelModel":
         """The best model if ``mass[label, row]`` texts have that label and row of votes."""
         n_voters, n_votes = votes.shape[1], len(VOTES)
         cast = np.eye(n_votes)[votes].reshape(len(votes), n_voters * n_votes)
@@ -66,11 +72,14 @@ class LabelModel:
         # together[one voter, another, label, the one's vote, the other's vote]
         together = products.reshape(2, *(n_voters, n_votes) * 2).transpose(1, 3, 0, 2, 4)
         correlations = _mutual_information(together)
-        parents = _heaviest_tree(correlations)
+        voters, entropies = np.arange(n_voters), correlations.diagonal()
+        is_link = correlations > least * np.minimum.outer(entropies, entropies)
+        parents = _heaviest_tree(correlations * is_link)
+        parents = np.where(is_link[voters, parents], parents, voters)
 
-        tables = together[parents, np.arange(n_voters)]
+        tables = together[parents, voters]
         alone = tables.sum(axis=2) + _PSEUDO_VOTES
-        tables[0] = alone[0, :, None]
+        tables[parents == voters] = alone[parents == voters, :, None]
         tables += (alone / alone.sum(axis=2, keepdims=True))[:, :, None]
         raised = np.delete(alone, ABSTAIN, axis=2).sum(axis=2)
         return cls(
