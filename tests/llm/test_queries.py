@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import frame, prose
 from viewtide.llm import queries, queries_sql
+from viewtide.llm.__main__ import main
 from viewtide.llm.context_tree import ContextTree
 from viewtide.llm.decontamination import with_contamination
 from viewtide.llm.jaccard import with_similarity_classes
@@ -84,7 +85,7 @@ def test_each_query_gives_a_row_per_document_and_agrees_with_its_sql(spark, requ
         if "predicted" in result.columns:
             assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in rows)
 
-    run_together(check, SQL_OF)
+    run_together(check, queries.QUERIES)
 
 
 @pytest.fixture
@@ -112,17 +113,25 @@ def test_other_columns_pass_through_and_a_column_named_like_a_result_is_replaced
         "price": F.array(F.col("doc_id").cast("decimal(9,2)"), F.lit(None)),
     }
     texts = [None, *(prose(rng, 30) for _ in range(4)), *[prose(rng, 30)] * 3]
-    docs = frame(spark, enumerate(texts)).withColumns(extras)
-    expected = rows_of(docs)
+    # One text ends in bytes that are no UTF-8, on purpose.
+    ending = F.expr("if(doc_id = 1, string(X'20FF80E2'), '')")
+    docs = frame(spark, enumerate(texts)).withColumns(extras | {"text": F.concat("text", ending)})
+    visible = [F.hex(name) if name == "text" else f"`{name}`" for name in docs.columns]
+    expected = rows_of(docs.select(visible))
 
     def check(result_name):
         result = OPERATORS[result_name](docs.withColumn(result_name.upper(), F.lit("stale")))
-        assert_rows(result.select([f"`{name}`" for name in docs.columns]), expected)
+        assert_rows(result.select(visible), expected)
         assert result.select(result_name).dtypes[0][1] != "string"
 
     run_together(check, OPERATORS)
 
 
+def test_the_command_line_writes_a_query(spark, odd_corpus_dir, tmp_path):
+    main(["ring_shards", odd_corpus_dir, str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).select("shard").distinct().count() == 16
+
+
 @pytest.mark.parametrize(
     ("query", "fold"), [(queries.toxicity_scores, (5, 0)), (queries.quality_scores, (3, 1))]
 )

@@ -38,7 +38,7 @@ def annotate(
 ) -> DataFrame:
     """Add the columns that ``compute`` gives for a slice of texts, one row per text.
 
-    Only the texts pass through Python, and nothing is shuffled.
+    Only the texts pass through Python, with U+FFFD for any broken UTF-8, and nothing is shuffled.
     """
     fields = arrow_schema(schema)
 
@@ -50,7 +50,7 @@ def annotate(
     # The mark keeps the optimizer from running the function again for each filter on a result.
     function = F.arrow_udf(evaluate, schema).asNondeterministic()
     slot = unused_name()
-    return _spread(docs.withColumn(slot, function("text")), slot)
+    return _spread(docs.withColumn(slot, function(F.make_valid_utf8("text"))), slot)
 
 
 def map_slices(
@@ -69,7 +69,7 @@ def map_slices(
                 yield from as_table(compute(batch.slice(done, len(texts))), fields).to_batches()
                 done += len(texts)
 
-    return docs.mapInArrow(evaluate, schema)
+    return docs.withColumn("text", F.make_valid_utf8("text")).mapInArrow(evaluate, schema)
 
 
 def text_key() -> Column:

@@ -149,3 +149,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
+QUERIES = (
+    ring_shards,
+    nbest_segmentation,
+    substring_dedup,
+    jaccard_join,
+    license_scan,
+    context_tree_scores,
+    toxicity_scores,
+    quality_rule_verdicts,
+    quality_scores,
+    benchmark_contamination,
+)
