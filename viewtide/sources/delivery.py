@@ -105,7 +105,7 @@ def arrivals(folder: Folder, files_per_trigger: int | None = None) -> DataFrame:
         .option("maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER)
         # By default a file that was moved in with an old time would never be noticed.
         .options(recursiveFileLookup=True, maxFileAge="100000d")
-        .load(folder.child("*"))
+        .load(folder.child("[^_.]*"))
         .select("path")
     )
 

@@ -143,12 +143,15 @@ class Draft(Edition):
         key: Sequence[str],
         removed: Column | bool = False,
         **layout: Sequence[str],
-    ) -> None:
-        """Let ``rows``, one per key, replace or add to a table's; ``removed`` ones delete."""
+    ) -> DataFrame:
+        """Let ``rows``, one per key, replace or add to a table's; ``removed`` ones delete.
+
+        Returns just these as read back. They may have further columns, which the table ignores.
+        """
         files = self.tables[name]
         schema = StructType.fromJson(files.schema)
-        marked = rows.select(*schema.names, F.lit(removed).alias(REMOVED))
-        files.key, files.patches = list(key), [*files.patches, self._write(name, marked)]
+        folder = self._write(name, rows.withColumn(REMOVED, F.lit(removed)))
+        files.key, files.patches = list(key), [*files.patches, folder]
 
         adopted = sum(Folder(self.spark, path).size() for path in files.adopted)
         table_bytes = adopted + sum(map(self.root.size, files.folders))
@@ -156,6 +159,7 @@ class Draft(Edition):
             self.rewrite(name, self.read(name), schema, **layout)
         elif len(files.patches) > MAX_FOLDERS:
             files.patches = [self._write(name, self._read_patches(name, schema))]
+        return self._read_folders(name, [folder], rows.schema)
 
     def rewrite(
         self, name: str, rows: DataFrame, schema: StructType | None = None, **layout: Sequence[str]

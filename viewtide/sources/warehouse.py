@@ -20,7 +20,6 @@ from viewtide.functions.parsing import overflows_int, parse_date, parse_instant
 from viewtide.functions.text import is_filled
 from viewtide.operators.merge import absent_rows, merged_rows
 from viewtide.schemas import CATALOG_TABLE, FACT_TABLE, LINK_TABLE, NEWEST_FACT_TABLE
-from viewtide.session import work_table
 from viewtide.settings import TOPICS
 from viewtide.sources.editions import Draft, Edition, newest_edition
 from viewtide.sources.tables import Star, latest_facts, table_path
@@ -118,10 +117,9 @@ def merge_catalog(
         }
     )
     key, batches = KEYS[CATALOG_TABLE], F.collect_set(order[0]).alias("batches")
-    stored = draft.read(CATALOG_TABLE)
-    merged = work_table(merged_rows(stored, offered, key, order, REFRESHED_COLUMNS, batches))
-    draft.patch(CATALOG_TABLE, merged, key, **LAYOUTS[CATALOG_TABLE])
-    return merged.select("was_stored", "batches")
+    merged = merged_rows(draft.read(CATALOG_TABLE), offered, key, order, REFRESHED_COLUMNS, batches)
+    written = draft.patch(CATALOG_TABLE, merged, key, **LAYOUTS[CATALOG_TABLE])
+    return written.select("was_stored", "batches")
 
 
 def add_facts(

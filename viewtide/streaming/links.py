@@ -8,7 +8,6 @@ from viewtide.functions.text import filled_only
 from viewtide.operators.merge import stack
 from viewtide.operators.normalize import identified
 from viewtide.schemas import DISCOVERY
-from viewtide.session import work_table
 from viewtide.settings import TOPICS
 from viewtide.sources.editions import Draft, newest_edition
 from viewtide.streaming.runner import publishing, start
@@ -55,8 +54,7 @@ def start_new_links(
     )
 
     def update(draft: Draft, changed: DataFrame) -> None:
-        news = work_table(changed.join(stored_links, LINK, "left_anti"))
-        draft.patch(FIRST_RUNS, news, LINK)
+        news = draft.patch(FIRST_RUNS, changed.join(stored_links, LINK, "left_anti"), LINK)
         draft.append(NEW_LINKS, news.where(F.isnull("noted")).select(*LINK))
         draft.merge_small_folders(NEW_LINKS)
 
