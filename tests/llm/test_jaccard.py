@@ -84,9 +84,9 @@ def test_one_row_of_each_class_stays(spark, texts):
     assert by_id(kept) == {n: {"doc_id": n, "text": texts[n]} for n in set(lowest)}
 
 
-def test_classes_alone_take_few_tiles_of_a_large_group(spark, rng, monkeypatch):
-    base = prose(rng, 150)
-    texts = [f"{base} end{n}" for n in range(300)] + [edited(rng, base, n) for n in (3, 4, 5, 6)]
+@pytest.fixture
+def rows_in_tiles(monkeypatch):
+    """How many rows each multiplication of the test sent to its tiles."""
     sent, multiply = [], jaccard._multiply
 
     def counting(matrix, stripes, *others):
@@ -94,11 +94,24 @@ def test_classes_alone_take_few_tiles_of_a_large_group(spark, rng, monkeypatch):
         return multiply(matrix, stripes, *others)
 
     monkeypatch.setattr(jaccard, "_multiply", counting)
+    return sent
+
+
+def test_classes_alone_take_few_tiles_of_a_large_group(spark, rng, rows_in_tiles):
+    base = prose(rng, 150)
+    texts = [f"{base} end{n}" for n in range(300)] + [edited(rng, base, n) for n in (3, 4, 5, 6)]
     docs = frame(spark, enumerate(texts))
     found = by_id(with_similarity_classes(docs, Similarity(stripe_rows=8), count_links=False))
     expected = classes_of(len(texts), all_links(texts, 5, 0.8))
     assert [found[n]["component_id"] for n in sorted(found)] == expected
-    assert sum(sent) < 10 * len(texts)
+    assert sum(rows_in_tiles) < 10 * len(texts)
+
+
+def test_pages_of_one_template_that_are_not_quite_alike_take_no_tile(spark, rng, rows_in_tiles):
+    template = prose(rng, 170)
+    texts = [template + "".join(f" own{n}.{k}" for k in range(30)) for n in range(100)]
+    assert with_similarity_classes(frame(spark, enumerate(texts))).where("n_links > 0").isEmpty()
+    assert rows_in_tiles == [0]
 
 
 def test_repeated_rows_and_null_ids_leave_one_row_per_class(spark):

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
@@ -94,7 +95,9 @@ def executors_without_the_library(monkeypatch):
     shipped, dumps = [], CloudPickleSerializer.dumps
 
     def recording(serializer, command):
-        shipped.append(payload := dumps(serializer, command))
+        payload = dumps(serializer, command)
+        if not isinstance(command, Broadcast):
+            shipped.append(payload)
         return payload
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)

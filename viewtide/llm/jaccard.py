@@ -6,12 +6,14 @@ say where (Bayardo, Ma and Srikant, 2007). For a threshold t, a row of n entries
 
 * must share at least t·n of them, so it is left out if fewer than that occur anywhere else;
 * must share one of its n − ⌈t·n⌉ + 1 rarest, its *prefix*, with the prefix of any partner;
+* needs 2t·n / (1 + t) in common with a larger partner, so for that a shorter *head* will do;
 * links to a row of m entries exactly if their overlap reaches t·(n + m) / (1 + t).
 
-So only the blocks of rows that have a prefix column in common are multiplied. Columns with the
-same lowest row, their *leader*, form one block, which puts a group of near copies in a few blocks
-rather than in one per n-gram. Boilerplate is never rare and forms none. A large block is cut into
-stripes of rows, and each two stripes make a tile that one task multiplies.
+So only the blocks of rows that have a prefix column in common are multiplied, and in them only the
+*active* rows, which have it in their head, with the rest. Columns with the same lowest row, their
+*leader*, form one block, which puts a group of near copies in a few blocks rather than in one per
+n-gram. Boilerplate and templates are in no head and form none. A large block is cut into stripes of
+rows, and two stripes make a tile that one task multiplies.
 
 Counting links takes every tile of a block. Classes alone take far fewer: neighbouring stripes are
 multiplied first, which joins most of a group, and then only tiles with rows outside that part.
@@ -27,6 +29,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +53,10 @@ from viewtide.operators.components import with_components
 from viewtide.operators.joins import lookup
 from viewtide.operators.ordering import top_per_group
 
-_MATRIX = "text_key binary, copies long, n_shingles long, grams array<long>, n_prefix int"
-_STRIPE = ("leader", "stripe", "first_partner", "last_partner")
+_MATRIX = """
+    text_key binary, copies long, n_shingles long, grams array<long>, n_prefix int, n_head int
+"""
+_STRIPE = ("leader", "active", "stripe", "first_partner", "last_partner")
 _FOREST = "node long, root long, n_links long"
 # A row weighs at least this many entries in a stripe, which bounds both rows and entries.
 _ENTRIES_PER_ROW = 1024
@@ -147,7 +152,7 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
     if count_links or stripes.where("last_partner > 1").isEmpty():
         forest = forest_of(stripes)
     else:
-        forest = forest_of(_only_neighbours(stripes))
+        forest = forest_of(_neighbouring_stripes(members, similarity.stripe_rows))
         apart = _stripes(_with_joined_part(with_classes(members, forest)), similarity.stripe_rows)
         forest = forest.union(forest_of(apart))
 
@@ -166,7 +171,7 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
 
 def _texts(docs: DataFrame, matrix: DataFrame) -> DataFrame:
     ids = docs.groupBy(text_key().alias("text_key")).agg(F.min("doc_id").alias("first_id"))
-    return matrix.drop("grams", "n_prefix").join(ids, "text_key")
+    return matrix.drop("grams", "n_prefix", "n_head").join(ids, "text_key")
 
 
 def _matrix(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -204,8 +209,9 @@ def _rows(
     hashes, bounds = _shingles(texts, similarity)
     sizes, owners, counts = np.diff(bounds), owners_of(bounds), frequency(hashes)
     above, below = similarity.ratio()
-    least_overlap = -(-sizes * above // below)
-    n_prefix = np.maximum(sums(counts > 1, bounds) - least_overlap + 1, 0)
+    n_shared = sums(counts > 1, bounds)
+    least_overlaps = -(-sizes * above // below), -(-sizes * 2 * above // (above + below))
+    n_prefix, n_head = (np.maximum(n_shared - least + 1, 0) for least in least_overlaps)
     kept = (counts > 1) & (n_prefix > 0)[owners]
     order = np.lexsort((hashes[kept], counts[kept], owners[kept]))
     return {
@@ -213,6 +219,7 @@ def _rows(
         "n_shingles": sizes,
         "grams": as_lists(hashes[kept][order].view(np.int64), bounds_of(sums(kept, bounds))),
         "n_prefix": n_prefix,
+        "n_head": n_head,
     }
 
 
@@ -229,11 +236,17 @@ class _Links:
 def _members(matrix: DataFrame) -> DataFrame:
     """The rows (``node``) of each block (``leader``). A row has at most one per prefix column."""
     weight = F.ceil(F.size("grams") / _ENTRIES_PER_ROW).alias("weight")
-    gram = F.explode(F.slice("grams", 1, F.col("n_prefix"))).alias("gram")
-    prefixes = matrix.where("n_prefix > 0").select("node", weight, gram)
-    columns = prefixes.groupBy("gram").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    members = lookup(prefixes, columns.where("n > 1"), ["gram"]).select("leader", "node", "weight")
-    return settle(members.distinct()).withColumn("joined", F.lit(False))
+    gram = F.posexplode(F.slice("grams", 1, F.col("n_prefix"))).alias("at", "gram")
+    prefixes = matrix.where("n_prefix > 0").select("node", "n_head", weight, gram)
+    active = F.bool_or(F.col("at") < F.col("n_head")).alias("active")
+    columns = (
+        prefixes.groupBy("gram")
+        .agg(F.min("node").alias("leader"), F.count("*").alias("n"), active)
+        .where("n > 1 AND active")
+    )
+    members = lookup(prefixes, columns.select("gram", "leader"), ["gram"])
+    members = settle(members.groupBy("leader", "node", "weight").agg(active))
+    return members.withColumn("joined", F.lit(False))
 
 
 def _with_joined_part(members: DataFrame) -> DataFrame:
@@ -247,27 +260,36 @@ def _with_joined_part(members: DataFrame) -> DataFrame:
 def _stripes(members: DataFrame, stripe_rows: int) -> DataFrame:
     """Each member's ``stripe``, and the stripes from ``first_partner`` to ``last_partner`` to meet.
 
-    Rows that are ``joined`` already have the m stripes below 0, and meet only the n others.
+    Active rows have the stripes from 0 on and meet all. Those that are ``joined`` already come
+    before them and the idle ones after, since neither kind need meet its own.
     """
+    joined = F.col("joined")
+    active, idle = ~joined & F.col("active"), ~joined & ~F.col("active")
+    n_joined, n_active, n_idle = map(F.col, ("n_joined", "n_active", "n_idle"))
+
+    def needed(kind: Column, name: str) -> Column:
+        weight = F.sum(F.when(kind, F.col("weight")).otherwise(0))
+        return F.least(F.ceil(weight / stripe_rows), F.count_if(kind)).alias(name)
 
-    def needed(of: Column) -> Column:
-        weight = F.sum(F.when(of, F.col("weight")).otherwise(0))
-        return F.least(F.ceil(weight / stripe_rows), F.count_if(of))
-
-    joined, spread = F.col("joined"), F.xxhash64("node")
-    counts = members.groupBy("leader").agg(needed(joined).alias("m"), needed(~joined).alias("n"))
-    stripe = F.when(joined, -1 - F.pmod(spread, "m")).otherwise(F.pmod(spread, "n"))
-    return lookup(members, counts.where("n > 0"), ["leader"]).select(
-        "node",
-        "leader",
-        stripe.alias("stripe"),
-        F.when(joined, 0).otherwise(-F.col("m")).alias("first_partner"),
-        (F.col("n") - 1).alias("last_partner"),
+    def one_of(count: Column) -> Column:
+        return F.pmod(F.xxhash64("node"), count)
+
+    counts = members.groupBy("leader").agg(
+        needed(joined, "n_joined"), needed(active, "n_active"), needed(idle, "n_idle")
     )
+    stripe = F.when(joined, -1 - one_of(n_joined)).when(idle, n_active + one_of(n_idle))
+    plan = {
+        "stripe": stripe.otherwise(one_of(n_active)),
+        "first_partner": F.when(joined, 0).otherwise(-n_joined),
+        "last_partner": F.when(idle, n_active - 1).otherwise(n_active + n_idle - 1),
+    }
+    planned = lookup(members, counts, ["leader"]).withColumns(plan)
+    return planned.where("first_partner <= last_partner").select("node", *_STRIPE)
 
 
-def _only_neighbours(stripes: DataFrame) -> DataFrame:
-    return stripes.withColumns(
+def _neighbouring_stripes(members: DataFrame, stripe_rows: int) -> DataFrame:
+    """A chain through each block: every stripe meets only itself and the two beside it."""
+    return _stripes(members.withColumn("active", F.lit(True)), stripe_rows).withColumns(
         {
             "first_partner": F.greatest("first_partner", F.col("stripe") - 1),
             "last_partner": F.least("last_partner", F.col("stripe") + 1),
@@ -289,10 +311,12 @@ def _multiply(
         .select("node", "copies", "n_shingles", "grams")
         .join(blocks, "node")
         .select("*", F.inline("blocks"))
-        .withColumn("earlier", F.filter("blocks.leader", lambda other: other < F.col("leader")))
+        .withColumn("blocks", F.filter("blocks", lambda other: other["leader"] < F.col("leader")))
+        .withColumn("earlier", F.col("blocks.leader"))
+        .withColumn("active_earlier", F.filter("blocks", lambda other: other["active"])["leader"])
         .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"low": F.least("stripe", "partner"), "high": F.greatest("stripe", "partner")})
-        .drop("blocks", "first_partner", "last_partner", "partner")
+        .drop("blocks", "active", "first_partner", "last_partner", "partner")
         .groupBy("leader", "low", "high")
     )
     fields = arrow_schema(schema)
@@ -308,17 +332,18 @@ def _links_of_tile(tile: pa.Table, similarity: Similarity) -> _Links:
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(stripe == low), np.flatnonzero(stripe == high)
 
-    def shared(column: str) -> np.ndarray:
-        return overlaps(*(Incidence.of(tile[column].take(side)) for side in (left, right)))
+    def shared(of_left: str, of_right: str) -> np.ndarray:
+        sets = tile[of_left].take(left), tile[of_right].take(right)
+        return overlaps(*map(Incidence.of, sets))
 
-    counts = shared("grams")
+    counts = shared("grams", "grams")
     above, below = similarity.ratio()
     linked = counts * (above + below) >= above * (sizes[left, None] + sizes[right])
     if low == high:
         linked = np.triu(linked, 1)
-    if linked.any():
+    if linked.any() and len(pc.list_flatten(tile["active_earlier"])):
         # Two rows that also meet in a block with a lower leader are reported there.
-        linked &= shared("earlier") == 0
+        linked &= shared("active_earlier", "earlier") + shared("earlier", "active_earlier") == 0
     a, b = np.nonzero(linked)
     return _Links(tile, left[a], right[b], counts[a, b])
 
