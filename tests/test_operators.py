@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
-from viewtide.operators import merge, ordering, similarity
+from viewtide.operators import medians, merge, ordering, similarity
 from viewtide.operators.components import with_components
 from viewtide.operators.cover import greedy_cover
-from viewtide.operators.medians import exact_medians
 
 
 @pytest.fixture
@@ -76,7 +75,9 @@ class TestOrdering:
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_exact_medians_equal_sorting_each_group(spark):
+@pytest.mark.parametrize("values_per_part", [1, 3, 100_000])
+def test_exact_medians_equal_sorting_each_group(spark, monkeypatch, values_per_part):
+    monkeypatch.setattr(medians, "VALUES_PER_PART", values_per_part)
     draw = random.Random(5)
 
     def value():
@@ -85,6 +86,7 @@ def test_exact_medians_equal_sorting_each_group(spark):
     keys = [draw.choice([0, draw.randrange(150)]) for _ in range(900)]
     rows = [(key, value(), value(), draw.randint(1, 3)) for key in keys]
     rows += [(-1, None, 1, 1), (-1, None, 2, 1), (-1, None, None, 1)]
+    rows += [(-2, 10**9 + number * number, number % 2 or None, 2) for number in range(61)]
     groups = defaultdict(list)
     for key, a, b, weight in rows:
         groups[key] += [(a, b)] * weight
@@ -98,8 +100,9 @@ def test_exact_medians_equal_sorting_each_group(spark):
         for key, pairs in groups.items()
     ]
     table = frame(spark, "key int, a long, b long, weight int", rows)
-    medians = exact_medians(table, ["key"], {"a": F.col("a"), "b": F.col("b")}, F.col("weight"))
-    assert sorted(rows_of(medians)) == sorted(expected)
+    measures = {"a": F.col("a"), "b": F.col("b")}
+    found = medians.exact_medians(table, ["key"], measures, F.col("weight"))
+    assert sorted(rows_of(found)) == sorted(expected)
     assert (-1, 3, None, None, 1.5, 2.0) in expected
 
 

@@ -2,7 +2,8 @@
 
 Spark's ``median`` holds all distinct values of a group in one task's memory, which fails for
 the handful of huge groups in a report by topic, and for one dominant channel. Here a histogram
-locates the one or two slices that hold the middle of each group, and only those are sorted.
+locates the one or two slices that hold the middle of each group, and only those are sorted. A
+slice with very many distinct values is cut into equal ranges again, which are sorted apart.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.ordering import SLICE, magnitude
 
+VALUES_PER_PART = 100_000
+
 
 def exact_medians(
     rows: DataFrame,
@@ -37,10 +40,7 @@ def exact_medians(
         .withColumn("_present", F.when(F.col("_value").isNull(), 0).otherwise(F.col("_rows")))
         .withColumn(SLICE, F.coalesce(magnitude(F.col("_value")), F.lit(0)))
     )
-    inside = Window.partitionBy(*series, SLICE).orderBy("_value")
-    ranked = counts.join(_middle_slices(counts, series), [*series, SLICE]).withColumn(
-        "_rank", F.col("_below") + F.sum("_present").over(inside)
-    )
+    ranked = _ranked(counts.join(_middle_slices(counts, series), [*series, SLICE]), series)
 
     figures = [F.max("_size").alias("n")]
     for position, name in enumerate(measures):
@@ -54,6 +54,25 @@ def exact_medians(
     return ranked.groupBy(*keys).agg(*figures)
 
 
+def _ranked(middle: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add to the values of the middle slices their ``_rank``: how many values are not above."""
+    is_cut = F.col("_parts") > 1
+    share = (F.col("_value") - F.col("_least")) / (F.col("_most") - F.col("_least"))
+    parted = middle.withColumn("_part", F.when(is_cut, F.floor(share * F.col("_parts"))))
+    own_slice, own_part = [*series, SLICE], [*series, SLICE, "_part"]
+    earlier = Window.partitionBy(*own_slice).orderBy("_part")
+    # Mostly nothing is cut, and adaptive execution then drops this join.
+    offsets = (
+        parted.where(is_cut)
+        .groupBy(*own_part)
+        .agg(F.sum("_present").alias("_offset"))
+        .withColumn("_offset", F.sum("_offset").over(earlier) - F.col("_offset"))
+    )
+    inside = F.sum("_present").over(Window.partitionBy(*own_part).orderBy("_value"))
+    rank = F.col("_below") + F.coalesce("_offset", F.lit(0)) + inside
+    return parted.join(offsets, own_part, "left").withColumn("_rank", rank)
+
+
 def _middle_slices(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     """The slices that hold each series' middle ranks, with the count of values below them."""
     whole = Window.partitionBy(*series)
@@ -62,15 +81,17 @@ def _middle_slices(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     histogram = counts.groupBy(*series, SLICE).agg(
         F.sum("_rows").alias("_rows"),
         F.sum("_present").alias("_present"),
-        F.max("_value").alias("_max"),
+        F.min("_value").alias("_least"),
+        F.max("_value").alias("_most"),
+        F.ceil(F.count("_value") / VALUES_PER_PART).alias("_parts"),
     )
     return histogram.select(
         *series,
-        SLICE,
+        *[SLICE, "_least", "_most", "_parts"],
         (reached - F.col("_present")).alias("_below"),
         reached.alias("_reached"),
         F.ceil(present / 2).alias("_low_rank"),
         (F.floor(present / 2) + 1).alias("_high_rank"),
         F.sum("_rows").over(whole).alias("_size"),
-        F.max("_max").over(whole).alias("_max"),
+        F.max("_most").over(whole).alias("_max"),
     ).where((F.col("_below") < F.col("_high_rank")) & (F.col("_reached") >= F.col("_low_rank")))
