@@ -254,7 +254,8 @@ def _with_joined_part(members: DataFrame) -> DataFrame:
     classes = members.groupBy("leader", "class").agg(F.sum("weight").alias("weight"))
     heaviest = classes.groupBy("leader").agg(F.max(F.struct("weight", "class")).alias("heaviest"))
     joined = F.col("class") == F.col("heaviest.class")
-    return lookup(members, heaviest, ["leader"]).withColumn("joined", joined)
+    # Stored, or the next aggregate by leader would keep this join from splitting a large block.
+    return settle(lookup(members, heaviest, ["leader"]).withColumn("joined", joined))
 
 
 def _stripes(members: DataFrame, stripe_rows: int) -> DataFrame:
