@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from viewtide.llm.frames import Columns, arrow_schema, as_table, attach, settle, text_key
+from viewtide.llm.frames import (
+    Columns,
+    arrow_schema,
+    as_table,
+    attach,
+    return_memory,
+    settle,
+    text_key,
+)
 from viewtide.llm.ragged import run_bounds
 from viewtide.llm.texts import byte_strings
 from viewtide.session import shuffle_partitions
@@ -149,10 +157,15 @@ def _apply(
     evaluate: Callable[[pa.Table, pa.Table | None], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
+    def run(block: pa.Table, answered: pa.Table | None) -> pa.Table:
+        result = evaluate(block, answered)
+        return_memory()
+        return result
+
     blocks = rows.groupBy("block")
     if answers is None:
-        return blocks.applyInArrow(lambda table: evaluate(table, None), schema)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(evaluate, schema)
+        return blocks.applyInArrow(lambda block: run(block, None), schema)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
 
 def _open(rows: pa.Table, answers: pa.Table | None) -> tuple[Block, np.ndarray]:

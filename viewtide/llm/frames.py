@@ -30,6 +30,12 @@ def as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in schema.names}, schema=schema)
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def annotate(
     docs: DataFrame,
     compute: Callable[[pa.Array], Columns],
@@ -46,6 +52,7 @@ def annotate(
         for batch in batches:
             for texts in slices(batch, slice_bytes):
                 yield as_table(compute(texts), fields).to_struct_array().combine_chunks()
+        return_memory()
 
     # The mark keeps the optimizer from running the function again for each filter on a result.
     function = F.arrow_udf(evaluate, schema).asNondeterministic()
@@ -68,6 +75,7 @@ def map_slices(
             for texts in slices(batch["text"], slice_bytes):
                 yield from as_table(compute(batch.slice(done, len(texts))), fields).to_batches()
                 done += len(texts)
+        return_memory()
 
     return docs.withColumn("text", F.make_valid_utf8("text")).mapInArrow(evaluate, schema)
 
