@@ -75,9 +75,11 @@ class TestOrdering:
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("values_per_part", [1, 3, 100_000])
+@pytest.mark.parametrize("values_per_part", [None, 3, 100_000])
 def test_exact_medians_equal_sorting_each_group(spark, monkeypatch, values_per_part):
-    monkeypatch.setattr(medians, "VALUES_PER_PART", values_per_part)
+    if values_per_part:
+        monkeypatch.setattr(medians, "SMALL_INPUT_BYTES", 0)
+        monkeypatch.setattr(medians, "VALUES_PER_PART", values_per_part)
     draw = random.Random(5)
 
     def value():

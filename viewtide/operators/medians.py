@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.operators.ordering import SLICE, magnitude
+from viewtide.session import input_bytes
 
 VALUES_PER_PART = 100_000
+# One task can sort any slice of less input than this, so the plan is spared the cutting.
+SMALL_INPUT_BYTES = 64 << 20
 
 
 def exact_medians(
@@ -40,7 +43,12 @@ def exact_medians(
         .withColumn("_present", F.when(F.col("_value").isNull(), 0).otherwise(F.col("_rows")))
         .withColumn(SLICE, F.coalesce(magnitude(F.col("_value")), F.lit(0)))
     )
-    ranked = _ranked(counts.join(_middle_slices(counts, series), [*series, SLICE]), series)
+    part = [*series, SLICE]
+    middle = counts.join(_middle_slices(counts, series), part)
+    if input_bytes(rows) > SMALL_INPUT_BYTES:
+        middle, part = _cut_into_parts(middle, part), [*part, "_part"]
+    inside = Window.partitionBy(*part).orderBy("_value")
+    ranked = middle.withColumn("_rank", F.col("_below") + F.sum("_present").over(inside))
 
     figures = [F.max("_size").alias("n")]
     for position, name in enumerate(measures):
@@ -54,23 +62,21 @@ def exact_medians(
     return ranked.groupBy(*keys).agg(*figures)
 
 
-def _ranked(middle: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add to the values of the middle slices their ``_rank``: how many values are not above."""
+def _cut_into_parts(middle: DataFrame, own_slice: Sequence[str]) -> DataFrame:
+    """Add each value's ``_part`` of a large slice, and count earlier parts as ``_below`` too."""
     is_cut = F.col("_parts") > 1
     share = (F.col("_value") - F.col("_least")) / (F.col("_most") - F.col("_least"))
     parted = middle.withColumn("_part", F.when(is_cut, F.floor(share * F.col("_parts"))))
-    own_slice, own_part = [*series, SLICE], [*series, SLICE, "_part"]
-    earlier = Window.partitionBy(*own_slice).orderBy("_part")
-    # Mostly nothing is cut, and adaptive execution then drops this join.
+    reached = F.sum("_offset").over(Window.partitionBy(*own_slice).orderBy("_part"))
     offsets = (
         parted.where(is_cut)
-        .groupBy(*own_part)
+        .groupBy(*own_slice, "_part")
         .agg(F.sum("_present").alias("_offset"))
-        .withColumn("_offset", F.sum("_offset").over(earlier) - F.col("_offset"))
+        .withColumn("_offset", reached - F.col("_offset"))
     )
-    inside = F.sum("_present").over(Window.partitionBy(*own_part).orderBy("_value"))
-    rank = F.col("_below") + F.coalesce("_offset", F.lit(0)) + inside
-    return parted.join(offsets, own_part, "left").withColumn("_rank", rank)
+    # Mostly nothing is cut, and adaptive execution then drops this join.
+    below = F.col("_below") + F.coalesce("_offset", F.lit(0))
+    return parted.join(offsets, [*own_slice, "_part"], "left").withColumn("_below", below)
 
 
 def _middle_slices(counts: DataFrame, series: Sequence[str]) -> DataFrame:
