@@ -108,6 +108,14 @@ def test_exact_medians_equal_sorting_each_group(spark, monkeypatch, values_per_p
     assert (-1, 3, None, None, 1.5, 2.0) in expected
 
 
+def test_totals_beside_medians_are_exact_and_leave_the_group_size_alone(spark):
+    rows = [(1, 2**60 + 1), (1, 2), (1, None), (1, 4), (2, None), (3, -5), (3, 5)]
+    table, value = frame(spark, "key int, a long", rows), F.col("a")
+    found = medians.exact_medians(table, ["key"], {"a": value}, totals={"sum_a": value})
+    expected = [(1, 4, 4.0, 2**60 + 7), (2, 1, None, 0), (3, 2, 0.0, 0)]
+    assert sorted(rows_of(found.drop("max_a"))) == expected
+
+
 class TestMerge:
     def test_upsert_equals_applying_rows_one_by_one(self, spark):
         draw = random.Random(7)

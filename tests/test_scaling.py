@@ -62,9 +62,11 @@ def test_top_lists_are_cut_before_their_shuffle(spark, sample_dir, plan_of, quer
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, sample_dir)))
 
 
-def test_both_passes_of_an_exact_median_share_one_scan_of_the_facts(spark, sample_dir, plan_of):
-    plan = plan_of(reports.median_views_by_topic_period(spark, sample_dir), run=True)
-    assert plan.count("fact_video_stats.parquet") == 1
+@pytest.mark.parametrize("query", [reports.median_views_by_topic_period, reports.channel_stats])
+def test_exact_medians_and_their_totals_scan_each_table_once(spark, sample_dir, plan_of, query):
+    plan = plan_of(query(spark, sample_dir), run=True)
+    for table in ("dim_video", "fact_video_stats", "video_topic"):
+        assert plan.count(f"{table}.parquet") == 1
 
 
 def test_a_hot_key_is_split_in_a_lookup_but_not_in_a_plain_join(spark, configure, plan_of):

@@ -24,20 +24,21 @@ def exact_medians(
     keys: Sequence[str],
     measures: Mapping[str, Column],
     weight: Column | None = None,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per group: its size ``n``, and ``median_<name>`` and ``max_<name>`` of each measure.
 
     Medians skip nulls, average the two middle values and are null without values. A row counts
     ``weight`` times, which must be positive. Keys must not be null.
+
+    ``totals`` names whole numbers to add up per group as well, unweighted and 0 without values.
+    They travel through the histogram as series without a value, so they cost no pass of their own.
     """
-    series = [*keys, "_measure"]
-    values = F.array(*[measure.cast("double") for measure in measures.values()])
+    series, totals = [*keys, "_measure"], totals or {}
+    entries = [(value, F.lit(1) if weight is None else weight) for value in measures.values()]
+    entries += [(F.lit(None), amount) for amount in totals.values()]
     counts = (
-        rows.select(
-            *keys,
-            F.posexplode(values).alias("_measure", "_value"),
-            (F.lit(1) if weight is None else weight).alias("_rows"),
-        )
+        rows.select(*keys, _as_series(entries))
         .groupBy(*series, "_value")
         .agg(F.sum("_rows").alias("_rows"))
         .withColumn("_present", F.when(F.col("_value").isNull(), 0).otherwise(F.col("_rows")))
@@ -50,7 +51,10 @@ def exact_medians(
     inside = Window.partitionBy(*part).orderBy("_value")
     ranked = middle.withColumn("_rank", F.col("_below") + F.sum("_present").over(inside))
 
-    figures = [F.max("_size").alias("n")]
+    def size_of(position: int) -> Column:
+        return F.max(F.when(F.col("_measure") == position, F.col("_size")))
+
+    figures = [size_of(0).alias("n")]
     for position, name in enumerate(measures):
         own = F.col("_measure") == position
         low, high = (
@@ -59,9 +63,19 @@ def exact_medians(
         )
         figures.append(((low + high) / 2).alias(f"median_{name}"))
         figures.append(F.max(F.when(own, F.col("_max"))).alias(f"max_{name}"))
+    for position, name in enumerate(totals, len(measures)):
+        figures.append(F.coalesce(size_of(position), F.lit(0)).alias(name))
     return ranked.groupBy(*keys).agg(*figures)
 
 
+def _as_series(entries: Sequence[tuple[Column, Column]]) -> Column:
+    """One row for each (value, amount), numbered as ``_measure``."""
+    cells = []
+    for position, (value, amount) in enumerate(entries):
+        cells += [F.lit(position), value.cast("double"), amount.cast("long")]
+    return F.stack(F.lit(len(entries)), *cells).alias("_measure", "_value", "_rows")
+
+
 def _cut_into_parts(middle: DataFrame, own_slice: Sequence[str]) -> DataFrame:
     """Add each value's ``_part`` of a large slice, and count earlier parts as ``_below`` too."""
     is_cut = F.col("_parts") > 1

@@ -18,10 +18,10 @@ def distinct_channels(rows: DataFrame) -> DataFrame:
 def stats(rows: DataFrame) -> DataFrame:
     """Each channel's videos, total and median views, and median duration in minutes."""
     measures = {"views": F.col("view_count"), "duration_min": F.col("duration_min")}
-    medians = exact_medians(with_channel(rows), ["channel_title"], measures)
-    return _totals(rows).join(
-        medians.select("channel_title", "median_views", "median_duration_min"), "channel_title"
-    )
+    totals = {"videos": F.col("opens_video"), "total_views": F.col("view_count")}
+    marked = with_channel(rows).withColumn("opens_video", opens_video())
+    figures = exact_medians(marked, ["channel_title"], measures, totals=totals)
+    return figures.select("channel_title", *totals, "median_views", "median_duration_min")
 
 
 def top_channels(rows: DataFrame, limit: int = 15) -> DataFrame:
