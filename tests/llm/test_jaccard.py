@@ -1,5 +1,6 @@
 """The Jaccard join against comparing all pairs."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -107,6 +108,32 @@ def test_classes_alone_take_few_tiles_of_a_large_group(spark, rng, rows_in_tiles
     assert sum(rows_in_tiles) < 10 * len(texts)
 
 
+def assert_classes_and_counts(spark, texts, similarity):
+    links = all_links(texts, similarity.shingle_words, similarity.threshold)
+    counts = Counter(end for link in links for end in link)
+    found = by_id(with_similarity_classes(frame(spark, enumerate(texts)), similarity))
+    expected = [(lowest, counts[n]) for n, lowest in enumerate(classes_of(len(texts), links))]
+    assert [(found[n]["component_id"], found[n]["n_links"]) for n in sorted(found)] == expected
+
+
+def test_links_in_large_tight_groups_are_counted_with_few_tiles(spark, rng, rows_in_tiles):
+    stamped, revised = prose(rng, 150), prose(rng, 300)
+    texts = [f"{stamped} end{n}" for n in range(300)]
+    texts += [edited(rng, revised, rng.randint(1, 2)) for _ in range(300)]
+    texts += [edited(rng, stamped, n) for n in (3, 4, 5, 6)] + texts[:20]
+    assert_classes_and_counts(spark, texts, Similarity(stripe_rows=8))
+    assert sum(rows_in_tiles) < 5 * len(texts)
+
+
+def test_rows_on_both_sides_of_the_bound_for_a_clique_are_counted_once(spark, rng):
+    def variant(words):
+        return " ".join(rng.sample(words, rng.randint(32, 40)) + rng.sample(rare, rng.randrange(3)))
+
+    words, rare = [f"w{n}" for n in range(44)], [f"r{n}" for n in range(12)]
+    texts = [variant(rng.choice([words[:40], words[:40], words[4:]])) for _ in range(200)]
+    assert_classes_and_counts(spark, texts + texts[:30], Similarity(1, 0.8, stripe_rows=24))
+
+
 def test_pages_of_one_template_that_are_not_quite_alike_take_no_tile(spark, rng, rows_in_tiles):
     template = prose(rng, 170)
     texts = [template + "".join(f" own{n}.{k}" for k in range(30)) for n in range(100)]

@@ -15,8 +15,9 @@ So only the blocks of rows that have a prefix column in common are multiplied, a
 n-gram. Boilerplate and templates are in no head and form none. A large block is cut into stripes of
 rows, and two stripes make a tile that one task multiplies.
 
-Counting links takes every tile of a block. Classes alone take far fewer: neighbouring stripes are
-multiplied first, which joins most of a group, and then only tiles with rows outside that part.
+Most rows of a large block are *joined* beforehand, and only tiles with other rows are multiplied.
+For counting links, a bound on the overlaps joins the rows that all link to each other (see
+:mod:`viewtide.llm.cliques`). For classes alone, multiplying neighbouring stripes is enough.
 
 N-grams are compared by 64-bit hashes. Only a clash within the two texts of a pair could matter.
 """
@@ -34,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.blocks import Block, Blocks
+from viewtide.llm.cliques import find_cliques
 from viewtide.llm.countmin import estimates, sketch_repeats
 from viewtide.llm.frames import (
     TEXT_KEY_BYTES,
@@ -56,7 +58,7 @@ from viewtide.operators.ordering import top_per_group
 _MATRIX = """
     text_key binary, copies long, n_shingles long, grams array<long>, n_prefix int, n_head int
 """
-_STRIPE = ("leader", "active", "stripe", "first_partner", "last_partner")
+_STRIPE = ("leader", "active", "class", "stripe", "first_partner", "last_partner")
 _FOREST = "node long, root long, n_links long"
 # A row weighs at least this many entries in a stripe, which bounds both rows and entries.
 _ENTRIES_PER_ROW = 1024
@@ -149,12 +151,19 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
     def with_classes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         return settle(with_components(nodes, "node", edges.select("node", "root"), "class", "size"))
 
-    if count_links or stripes.where("last_partner > 1").isEmpty():
+    def between_classes(classed: DataFrame) -> DataFrame:
+        return forest_of(_stripes(_with_joined_part(classed), similarity.stripe_rows))
+
+    if stripes.where("last_partner > 1").isEmpty():
         forest = forest_of(stripes)
+    elif count_links:
+        cliques = find_cliques(matrix, members, similarity.ratio(), similarity.stripe_rows)
+        rooted = members.join(cliques.select("node", "root"), "node", "left")
+        classed = rooted.withColumn("class", F.coalesce("root", "node")).drop("root")
+        forest = cliques.union(between_classes(classed))
     else:
-        forest = forest_of(_neighbouring_stripes(members, similarity.stripe_rows))
-        apart = _stripes(_with_joined_part(with_classes(members, forest)), similarity.stripe_rows)
-        forest = forest.union(forest_of(apart))
+        chains = forest_of(_neighbouring_stripes(members, similarity.stripe_rows))
+        forest = chains.union(between_classes(with_classes(members.drop("class"), chains)))
 
     links = forest.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     texts = with_classes(_texts(docs, matrix).join(links, "node", "left"), forest)
@@ -234,7 +243,10 @@ class _Links:
 
 
 def _members(matrix: DataFrame) -> DataFrame:
-    """The rows (``node``) of each block (``leader``). A row has at most one per prefix column."""
+    """The rows (``node``) of each block (``leader``). A row has at most one per prefix column.
+
+    Links within a ``class`` are known already and not reported. At first each row is its own.
+    """
     weight = F.ceil(F.size("grams") / _ENTRIES_PER_ROW).alias("weight")
     gram = F.posexplode(F.slice("grams", 1, F.col("n_prefix"))).alias("at", "gram")
     prefixes = matrix.where("n_prefix > 0").select("node", "n_head", weight, gram)
@@ -246,16 +258,21 @@ def _members(matrix: DataFrame) -> DataFrame:
     )
     members = lookup(prefixes, columns.select("gram", "leader"), ["gram"])
     members = settle(members.groupBy("leader", "node", "weight").agg(active))
-    return members.withColumn("joined", F.lit(False))
+    return members.withColumns({"class": F.col("node"), "joined": F.lit(False)})
 
 
 def _with_joined_part(members: DataFrame) -> DataFrame:
-    """Mark as ``joined`` the rows of each block that are in its heaviest ``class``."""
-    classes = members.groupBy("leader", "class").agg(F.sum("weight").alias("weight"))
-    heaviest = classes.groupBy("leader").agg(F.max(F.struct("weight", "class")).alias("heaviest"))
-    joined = F.col("class") == F.col("heaviest.class")
+    """Mark as ``joined`` the heaviest ``class`` of each block, of those with several rows in it."""
+    heaviest = (
+        members.groupBy("leader", "class")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+        .where("n > 1")
+        .groupBy("leader")
+        .agg(F.max(F.struct("weight", "class")).alias("heaviest"))
+    )
+    joined = F.col("class").eqNullSafe(F.col("heaviest.class"))
     # Stored, or the next aggregate by leader would keep this join from splitting a large block.
-    return settle(lookup(members, heaviest, ["leader"]).withColumn("joined", joined))
+    return settle(lookup(members, heaviest, ["leader"], "left").withColumn("joined", joined))
 
 
 def _stripes(members: DataFrame, stripe_rows: int) -> DataFrame:
@@ -317,7 +334,7 @@ def _multiply(
         .withColumn("active_earlier", F.filter("blocks", lambda other: other["active"])["leader"])
         .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"low": F.least("stripe", "partner"), "high": F.greatest("stripe", "partner")})
-        .drop("blocks", "active", "first_partner", "last_partner", "partner")
+        .drop("blocks", "first_partner", "last_partner", "partner")
         .groupBy("leader", "low", "high")
     )
     fields = arrow_schema(schema)
@@ -340,6 +357,8 @@ def _links_of_tile(tile: pa.Table, similarity: Similarity) -> _Links:
     counts = shared("grams", "grams")
     above, below = similarity.ratio()
     linked = counts * (above + below) >= above * (sizes[left, None] + sizes[right])
+    classes, active = tile["class"].to_numpy(), tile["active"].to_numpy()
+    linked &= (classes[left, None] != classes[right]) & (active[left, None] | active[right])
     if low == high:
         linked = np.triu(linked, 1)
     if linked.any() and len(pc.list_flatten(tile["active_earlier"])):
