@@ -53,14 +53,9 @@ def _splice(draft: Draft, rows: DataFrame) -> None:
     )
     late = arrived.where(F.col("reading") < F.col("head"))
     known = [arrived.select("video_id", F.col("head").alias("reading")), *_neighbours(draft, late)]
-    is_new = F.col("is_new").isNotNull()
-    chain = work_table(
-        stack([arrived.withColumn("is_new", F.lit(True)), *known])
-        .dropna(subset="reading")
-        .groupBy("video_id", "reading")
-        .agg(F.bool_or(is_new).alias("is_new"), F.bool_or(~is_new).alias("was_known"))
-    )
-    spliced = work_table(in_sequence(chain, "video_id", ["reading"], _changed_links))
+    new = arrived.select("video_id", "reading", F.lit(True).alias("is_new"))
+    readings = stack([new, *known]).dropna(subset="reading")
+    spliced = work_table(in_sequence(readings, "video_id", ["reading"], _changed_links))
 
     is_drop = F.coalesce(F.col("view_count") < F.col("previous_views"), F.lit(False))
     alerts = _as_alerts(spliced, "was_known").where(is_drop | F.col("was_known"))
@@ -94,9 +89,17 @@ def _neighbours(draft: Draft, late: DataFrame) -> list[DataFrame]:
     return found
 
 
-def _changed_links(chain: DataFrame) -> DataFrame:
-    """The links with a new reading at either end. Others stand, and may lack readings between."""
-    marked = chain.withColumn("marked", F.struct("reading", "is_new"))
+def _changed_links(readings: DataFrame) -> DataFrame:
+    """The links with a new reading at either end. Others stand, and may lack readings between.
+
+    A reading that is delivered again comes both as new and as known, and is one link of the chain.
+    """
+    is_new = F.col("is_new").isNotNull()
+    marked = (
+        readings.groupBy(*readings.drop("is_new").columns)
+        .agg(F.bool_or(is_new).alias("is_new"), F.bool_or(~is_new).alias("was_known"))
+        .withColumn("marked", F.struct("reading", "is_new"))
+    )
     return (
         with_previous(marked, ["video_id"], ["reading"], "marked", "before")
         .where(F.col("is_new") | F.col("before.is_new"))
