@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import by_id, edited, frame, prose, sprinkled
+from viewtide.llm.copies import with_sketches, with_weights
 from viewtide.llm.label_model import LabelModel
 from viewtide.llm.queries import read, toxicity_scores
 from viewtide.llm.toxicity import ToxicityClassifier
@@ -79,6 +80,38 @@ def test_labels_teach_another_language_and_a_much_copied_text_does_not_mislead(s
     assert flagged(spark, model, fresh) == set(range(0, 200, 8))
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_a_dozen_much_copied_texts_do_not_crowd_out_another_language(spark, rng, edits):
+    texts = corpus(rng, 800, NEW_INSULTS[:4])
+    harmless = [prose(rng, 250) for _ in range(12)]
+    copied = [sprinkled(rng, text, KNOWN_INSULTS) for text in harmless]
+    texts += [edited(rng, text, edits) for text in copied for _ in range(100)]
+    labels = [(n, int(n % 8 == 0 or n >= 800)) for n in range(len(texts)) if n % 3]
+    docs = frame(spark, enumerate(texts))
+    model = ToxicityClassifier.fit(docs, frame(spark, labels, "doc_id label"))
+
+    fresh = [*corpus(rng, 200, NEW_INSULTS), *copied, *harmless]
+    assert flagged(spark, model, fresh) == {*range(0, 200, 8), *range(200, 212)}
+
+
+def test_every_telling_term_is_mined_and_weighted_however_many_there_are(spark):
+    insults = [chr(0x4E00 + n) for n in range(2100)]
+    toxic = [f"{n % 190} {insults[n // 5]}" for n in range(5 * len(insults))]
+    texts = toxic + [f"{first} {second}" for first in range(190) for second in range(190)]
+    labels = frame(spark, ((n, int(n < len(toxic))) for n in range(len(texts))), "doc_id label")
+    model = ToxicityClassifier.fit(frame(spark, enumerate(texts)), labels)
+    assert set(insults) <= set(model.voters.terms())
+    assert set(insults) <= {term for term, weight in zip(model.terms, model.weights) if weight}
+
+
+def test_a_group_of_copies_weighs_as_much_as_one_text(spark, rng):
+    text = prose(rng, 200)
+    texts = [text, text, edited(rng, text, 1), edited(rng, text, 2), None, "", "a", "a b", "b a"]
+    rows = by_id(with_weights(with_sketches(frame(spark, enumerate(texts)))))
+    assert [rows[n]["weight"] for n in sorted(rows)] == [0.25] * 4 + [0.5] * 2 + [1] * 3
+    assert with_weights(with_sketches(frame(spark, []))).isEmpty()
+
+
 def test_a_clean_corpus_loses_nothing(spark, rng):
     docs = frame(spark, [(n, prose(rng, 50).upper() + "!!!" * (n % 4 == 0)) for n in range(200)])
     assert ToxicityClassifier.fit(docs).drop_toxic(docs).count() == 200

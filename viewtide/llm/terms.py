@@ -26,7 +26,7 @@ NOTICEABLE_SHARE = 0.004
 _CLINGING = "¡¿«»‘’‚“”„–—…"
 # On average no more than this many terms pass for telling by chance.
 _LUCKY_TERMS = 10
-_TALLY = "term string, least int, n long, hits double"
+_TALLY = "term string, least int, n double, hits double"
 
 
 def is_noticeable(counts: np.ndarray, n_words: np.ndarray, least: int = 1) -> np.ndarray:
@@ -82,8 +82,8 @@ def _forms(words: pa.Array) -> pa.Array:
 
 def collect_term_counts(
     sample: DataFrame, terms: Sequence[str], limit: int
-) -> tuple[TermCounts, np.ndarray]:
-    """The counts of ``terms`` in at most ``limit`` rows (``text``, ``target``), and the targets."""
+) -> tuple[TermCounts, np.ndarray, np.ndarray]:
+    """The counts of ``terms`` in at most ``limit`` texts, and their ``target`` and ``weight``."""
     vocabulary = pa.array(terms, pa.string())
 
     def count(texts: pa.Array) -> Columns:
@@ -93,38 +93,41 @@ def collect_term_counts(
         return lists | {"n_words": found.n_words}
 
     counted = annotate(sample, count, "terms array<int>, counts array<int>, n_words long")
-    table = collect_sample(counted.select("terms", "counts", "n_words", "target"), limit)
+    table = collect_sample(counted.select("terms", "counts", "n_words", "target", "weight"), limit)
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
     flat = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
     counts = TermCounts(rows, *flat, table["n_words"].to_numpy(), vocabulary)
-    return counts, table["target"].to_numpy()
+    return counts, table["target"].to_numpy(), table["weight"].to_numpy()
 
 
-def telling_terms(sample: DataFrame, least_precision: float, limit: int) -> list[str]:
-    """Up to ``limit`` terms that mark a high ``target`` in a sample, the most telling first.
+def telling_terms(sample: DataFrame, least_precision: float) -> list[str]:
+    """All terms that mark a high ``target`` in a sample, the most telling first.
 
     A term is judged by the texts in which it is noticeable, and by those that also repeat it. In
     either group it needs a mean target of ``least_precision``, and a likelihood ratio against
-    chance that hardly any of the examined terms should reach by luck.
+    chance that hardly any of the examined terms should reach by luck. Each text counts with its
+    ``weight``, so that copies need not pass for independent evidence.
     """
 
     def tally(batch: pa.RecordBatch) -> pa.Table:
         found = TermCounts.of(batch["text"])
-        targets, parts = batch["target"].to_numpy()[found.rows], []
+        targets, weights = (batch[name].to_numpy()[found.rows] for name in ("target", "weight"))
+        parts = []
         for least in (1, 2):
-            has = is_noticeable(found.counts, found.n_words[found.rows], least)
+            has = weights * is_noticeable(found.counts, found.n_words[found.rows], least)
             n, hits = found.per_term(has), found.per_term(has * targets)
             part = {"term": found.vocabulary, "least": np.full(len(n), least), "n": n, "hits": hits}
             parts.append(pa.table(part).filter(n > 0))
         return pa.concat_tables(parts)
 
     examined = settle(
-        map_slices(sample.select("text", "target"), tally, _TALLY)
+        map_slices(sample.select("text", "target", "weight"), tally, _TALLY)
         .groupBy("term", "least")
-        .agg(F.sum("n").alias("n"), F.round(F.sum("hits"), 6).alias("hits"))
+        .agg(F.round(F.sum("n"), 6).alias("n"), F.round(F.sum("hits"), 6).alias("hits"))
         .where("hits > 1.5")
     )
-    base, n_examined = sample.agg(F.avg("target")).first()[0], examined.count()
+    mean_target = F.sum(F.col("weight") * F.col("target")) / F.sum("weight")
+    base, n_examined = sample.agg(mean_target).first()[0], examined.count()
     if not n_examined or base == 1:
         return []
 
@@ -140,4 +143,4 @@ def telling_terms(sample: DataFrame, least_precision: float, limit: int) -> list
         .where(F.col("evidence") >= math.log(1 + n_examined / _LUCKY_TERMS))
         .orderBy(F.desc("evidence"), "term")
     )
-    return [row["term"] for row in telling.limit(limit).collect()]
+    return [row["term"] for row in telling.collect()]

@@ -4,6 +4,8 @@
 2. A label model learns from all votes how far to trust each voter, and which of them go together.
 3. A linear classifier is trained on the label model's posteriors. It picks its own terms, so it
    also learns the words that keep company with those the voters know.
+
+In each step copies share the weight of one text, or a few much copied texts would drown the rest.
 """
 
 from dataclasses import dataclass
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.blocks import pack, unpack
+from viewtide.llm.copies import with_sketches, with_weights
 from viewtide.llm.frames import Columns, annotate, map_slices, settle
 from viewtide.llm.label_model import LabelModel
 from viewtide.llm.terms import TermCounts, collect_term_counts, telling_terms
@@ -23,7 +26,6 @@ from viewtide.session import discarding_work_tables
 
 MINED_LEXICONS = 3
 
-_FEATURES = 2000
 _FEATURE_PRECISION = 0.5
 _STEPS = 400
 _RATE = 0.3
@@ -60,13 +62,14 @@ class ToxicityClassifier:
         rows = with_sampled_labels(docs, labels, sample_rows)
         with discarding_work_tables():
             drawn = is_sampled(docs, sample_rows)
-            sample = settle(rows.where(F.col("label").isNotNull() | drawn))
-            labelled = sample.select("text", F.col("label").alias("target")).dropna(subset="target")
+            sample = settle(with_sketches(rows.where(F.col("label").isNotNull() | drawn)))
+            known = sample.dropna(subset="label").withColumnRenamed("label", "target")
+            labelled = with_weights(known)
             voters = with_mined_lexicons(voters, labelled, mined_lexicons, sample_rows)
             label_model = _fit_label_model(rows, voters)
 
-            taught = settle(_with_posteriors(sample, voters, label_model))
-            terms = telling_terms(taught, _FEATURE_PRECISION, _FEATURES)
+            taught = settle(_with_posteriors(with_weights(sample), voters, label_model))
+            terms = telling_terms(taught, _FEATURE_PRECISION)
             terms = sorted({*terms, *voters.terms()})
             weights = _fit_logistic(*collect_term_counts(taught, terms, sample_rows))
         return cls(terms, weights[:-1], weights[-1], voters, label_model)
@@ -98,7 +101,9 @@ def _fit_label_model(rows: DataFrame, voters: Voters) -> LabelModel:
     def vote(texts: pa.Array) -> Columns:
         return {"votes": pack(voters.vote(texts).ravel(), width * np.arange(len(texts) + 1))}
 
-    tally = annotate(rows, vote, "votes binary").groupBy("votes", "label").count().toArrow()
+    voted = with_sketches(annotate(rows, vote, "votes binary")).select("votes", "label", "sketch")
+    weighted = with_weights(settle(voted), "label").groupBy("votes", "label")
+    tally = weighted.agg(F.round(F.sum("weight"), 6).alias("count")).toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = unpack(tally["votes"], np.uint8)[0].reshape(-1, width)
     return LabelModel.fit(votes, tally["count"].to_numpy(), tally["label"].to_numpy())
@@ -108,9 +113,11 @@ def _with_posteriors(sample: DataFrame, voters: Voters, model: LabelModel) -> Da
     def teach(batch: pa.RecordBatch) -> Columns:
         labels = batch["label"].to_numpy(zero_copy_only=False)
         posterior = model.posterior(voters.vote(batch["text"]))
-        return {"text": batch["text"], "target": np.where(np.isnan(labels), posterior, labels)}
+        targets = np.where(np.isnan(labels), posterior, labels)
+        return {"text": batch["text"], "target": targets, "weight": batch["weight"]}
 
-    return map_slices(sample.select("text", "label"), teach, "text string, target double")
+    schema = "text string, target double, weight double"
+    return map_slices(sample.select("text", "label", "weight"), teach, schema)
 
 
 def _strengths(found: TermCounts) -> np.ndarray:
@@ -119,12 +126,13 @@ def _strengths(found: TermCounts) -> np.ndarray:
     return np.minimum(found.counts, 3 + n_words / 100) / np.sqrt(0.5 + n_words / 200)
 
 
-def _fit_logistic(found: TermCounts, targets: np.ndarray) -> np.ndarray:
+def _fit_logistic(found: TermCounts, targets: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The term weights, then the bias. No weight is negative: no word makes up for abuse."""
     strengths = _strengths(found)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        errors = sigmoid(weights[-1] + found.per_text(strengths * weights[found.terms])) - targets
+        scores = sigmoid(weights[-1] + found.per_text(strengths * weights[found.terms]))
+        errors = shares * (scores - targets)
         slopes = found.per_term(strengths * errors[found.rows]) + _L1 + _L2 * weights[:-1]
         # One imagined clean text without terms keeps the bias finite and, with no data, low.
         return np.append(slopes, errors.sum() + sigmoid(weights[-1]) + _L2 * weights[-1])

@@ -33,7 +33,6 @@ PATTERNS = {
 }
 
 _MINED_PRECISION = 0.7
-_MINED_CANDIDATES = 2000
 _LEAST_NEWLY_COVERED = 2
 
 
@@ -67,26 +66,28 @@ class Voters:
 def with_mined_lexicons(
     voters: Voters, labelled: DataFrame, count: int, sample_rows: int
 ) -> Voters:
-    """Add up to ``count`` lexicons drawn from a sample with ``text`` and a known ``target``.
+    """Add up to ``count`` lexicons from a sample with ``text``, ``weight`` and a known ``target``.
 
     Each is a greedy cover of the toxic texts by telling terms that no earlier one has taken.
-    Covering keeps out the many harmless words that merely share a much copied toxic text.
+    Covering keeps out the harmless words that merely share a toxic text with an insult.
     """
-    terms = telling_terms(labelled, _MINED_PRECISION, _MINED_CANDIDATES)
+    terms = telling_terms(labelled, _MINED_PRECISION)
     if not terms:
         return voters
-    toxic, _ = collect_term_counts(labelled.where("target >= 0.5"), terms, sample_rows)
+    toxic, _, weights = collect_term_counts(labelled.where("target >= 0.5"), terms, sample_rows)
     free, lexicons = np.ones(len(terms), bool), dict(voters.lexicons)
     for number in range(1, count + 1):
-        if chosen := _cover(toxic, free):
+        if chosen := _cover(toxic, weights, free):
             lexicons[f"mined_{number}"] = [terms[term] for term in chosen]
             free[chosen] = False
     return Voters(lexicons, voters.patterns)
 
 
-def _cover(texts: TermCounts, free: np.ndarray) -> list[int]:
-    uncovered, chosen = np.ones(len(texts.n_words)), []
-    while (gains := texts.per_term(uncovered[texts.rows]) * free).max() >= _LEAST_NEWLY_COVERED:
+def _cover(texts: TermCounts, weights: np.ndarray, free: np.ndarray) -> list[int]:
+    uncovered, chosen = weights.copy(), []
+    while True:
+        gains = texts.per_term(uncovered[texts.rows]).round(6) * free
+        if gains.max() < _LEAST_NEWLY_COVERED:
+            return chosen
         chosen.append(int(gains.argmax()))
         uncovered[texts.rows[texts.terms == chosen[-1]]] = 0
-    return chosen
