@@ -10,7 +10,7 @@ from viewtide.llm.quality_classifier import QualityClassifier, minimise_risk
 from viewtide.llm.quality_rules import apply_rules, fit_rules
 from viewtide.llm.queries import quality_scores, read_labels, read_texts
 from viewtide.llm.statistics import with_statistics
-from viewtide.llm.training import in_fold, sigmoid, with_sampled_labels
+from viewtide.llm.training import in_fold, is_sampled, sigmoid, with_sampled_labels
 
 
 def mixture(rng, count, good_share):
@@ -115,6 +115,16 @@ def test_prior_and_junk_are_found_without_one_bad_example(spark, rng, good_share
     assert min(right.values()) > 0.95
 
 
+def test_the_prior_counts_the_documents_outside_the_sample(spark, rng):
+    """Half of the sample is prose, but all the rest is junk."""
+    pool = frame(spark, enumerate(mixture(rng, 3000, 0.5)))
+    docs = pool.where(is_sampled(pool, 600) | (F.col("doc_id") >= 1500))
+    trusted = frame(spark, enumerate(mixture(rng, 600, 1)))
+    model = QualityClassifier.fit(trusted, docs, sample_rows=docs.count() // 5)
+    good_share = docs.where("doc_id < 1500").count() / docs.count()
+    assert good_share - 0.08 < model.prior < good_share + 0.01
+
+
 def test_the_risk_of_the_bad_class_is_not_driven_below_zero():
     """With more features than rows, the unbiased risk alone would reject every unlabelled row."""
     good, mixed = np.random.default_rng(0).normal(size=(2, 40, 200))

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from viewtide.llm import statistics
-from viewtide.llm.frames import Columns, annotate
+from viewtide.llm.frames import Columns, annotate, map_slices
 from viewtide.llm.training import SAMPLE_ROWS, collect_sample, descend, is_sampled, sigmoid
 
 _STEPS = 200
@@ -46,16 +47,23 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Train on at most ``sample_rows`` rows of each corpus; both have ``doc_id`` and ``text``.
 
-        ``prior`` is the share of good text in ``unlabelled``, and is estimated unless given. If
-        either corpus is empty there is nothing to learn, and every text scores 0.5.
+        ``prior`` is the share of good text in ``unlabelled``, and is estimated from all its rows
+        unless given. If either corpus is empty there is nothing to learn, and all texts score 0.5.
         """
-        good, mixed = (_sample_features(docs, sample_rows) for docs in (trusted, unlabelled))
+        good, good_half = _sample_features(trusted, sample_rows)
+        mixed, mixed_half = _sample_features(unlabelled, sample_rows)
         if not len(good) or not len(mixed):
             width = len(statistics.FEATURES)
             return cls(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), prior or 0.5)
         centre, spread = np.median(good, axis=0), np.maximum(good.std(axis=0), _LEAST_SPREAD)
         good, mixed = (_deviations(rows, centre, spread) for rows in (good, mixed))
-        prior = estimate_prior(good, mixed) if prior is None else prior
+        if prior is None:
+            # Each half is ranked by a model of the other, or overfitting would pass for a gap.
+            others = ((good[good_half != half], mixed[mixed_half != half]) for half in (0, 1))
+            rankers = np.stack([_tell_apart(*rows) for rows in others])
+            cuts, good_counts = np.unique(_ranks(good, good_half, rankers), return_counts=True)
+            mixed_counts = _rank_histogram(unlabelled, centre, spread, rankers, cuts)
+            prior = estimate_prior(np.append(0, good_counts), mixed_counts)
         return cls(centre, spread, minimise_risk(good, mixed, prior), prior)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -76,24 +84,18 @@ class QualityClassifier:
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """The share of rows in ``mixed`` that are distributed like ``good``, erring on the low side.
 
+    Both are histograms with the same bins, from the least to the most like trusted text.
+
     A prior that is too high leaves part of the bad rows unrejected, while one that is a little low
     does no harm. So two standard errors are taken off.
     """
-    good_scores, mixed_scores = np.zeros(len(good)), np.zeros(len(mixed))
-    # Each half is scored by a model of the other, so that overfitting does not pass for a gap.
-    for half in (0, 1) if min(len(good), len(mixed)) > 1 else ():
-        weights = _tell_apart(good[1 - half :: 2], mixed[1 - half :: 2])
-        good_scores[half::2] = good[half::2] @ weights
-        mixed_scores[half::2] = mixed[half::2] @ weights
-    cuts = np.unique(good_scores)
     good_share, mixed_share = (
-        1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
-        for scores in (good_scores, mixed_scores)
+        np.cumsum(counts[::-1])[::-1][good > 0] / counts.sum() for counts in (good, mixed)
     )
-    slack = sum(np.sqrt(np.log(4 / _BIN_RISK) / (2 * len(rows))) for rows in (good, mixed))
+    slack = sum(np.sqrt(np.log(4 / _BIN_RISK) / (2 * counts.sum())) for counts in (good, mixed))
     best = np.argmin((mixed_share + slack) / good_share)
     prior = min(mixed_share[best] / good_share[best], 1.0)
-    error = np.sqrt(prior * (1 - prior) * (1 / len(good) + 1 / len(mixed)))
+    error = np.sqrt(prior * (1 - prior) * (1 / good.sum() + 1 / mixed.sum()))
     return float(np.clip(prior - 2 * error, 0.01, 0.99))
 
 
@@ -119,6 +121,8 @@ def _mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarra
 
 def _tell_apart(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """Logistic regression of the trusted rows against the unlabelled, with equal weight on both."""
+    if not len(good) or not len(mixed):
+        return np.zeros(good.shape[1])
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         missed = sigmoid(-good @ weights) @ good / len(good)
@@ -127,10 +131,36 @@ def _tell_apart(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     return descend(gradient, np.zeros(good.shape[1]), _STEPS, _RATE)
 
 
-def _sample_features(docs: DataFrame, limit: int) -> np.ndarray:
-    sample = docs.select("doc_id", "text").where(is_sampled(docs, limit))
-    counts = statistics.with_statistics(sample).drop("text")
-    return statistics.features(collect_sample(counts, limit))
+def _half() -> Column:
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)).alias("half")
+
+
+def _ranks(rows: np.ndarray, halves: np.ndarray, rankers: np.ndarray) -> np.ndarray:
+    """How much each row is like trusted text. Rounding lets equal rows tie on every machine."""
+    return (rows * rankers[halves]).sum(axis=1).round(9)
+
+
+def _rank_histogram(
+    docs: DataFrame, centre: np.ndarray, spread: np.ndarray, rankers: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
+    """How many of all texts rank below the first cut, and from each cut up to the next."""
+
+    def tally(batch: pa.RecordBatch) -> Columns:
+        rows = _deviations(statistics.features(statistics.count(batch["text"])), centre, spread)
+        ranks = _ranks(rows, batch["half"].to_numpy(), rankers)
+        bins, counts = np.unique(np.searchsorted(cuts, ranks, "right"), return_counts=True)
+        return {"bin": bins, "n": counts}
+
+    parts = map_slices(docs.select("text", _half()), tally, "bin long, n long")
+    totals = parts.groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["bin"].to_numpy(), totals["n"].to_numpy(), len(cuts) + 1)
+
+
+def _sample_features(docs: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of at most ``limit`` texts, and the half of the corpus that each is in."""
+    sample = docs.select("doc_id", "text", _half()).where(is_sampled(docs, limit))
+    counts = collect_sample(statistics.with_statistics(sample).drop("text"), limit)
+    return statistics.features(counts), counts["half"].to_numpy()
 
 
 def _deviations(rows: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
