@@ -1,13 +1,31 @@
 """Licence lookup: what may differ between copies, and what may not. The holders are made up."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame
+from viewtide.llm import license_texts
 from viewtide.llm.license_texts import APACHE_HEADER, BSD_CLAUSES, BSD_FRAME, MIT, standard_wordings
 from viewtide.llm.licenses import canonical_lines, read_licenses, scan_licenses
 from viewtide.llm.queries import license_scan, read_texts
 
 BSD = BSD_FRAME.format(clauses="\n".join(f"- {clause}" for clause in BSD_CLAUSES))
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
 
 
 def canonical(text):
@@ -35,6 +53,25 @@ def test_whole_texts_match_whatever_their_form_but_not_with_other_words(spark):
         assert found[n]["licenses"] == ([name] if name else [])
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs Debian's licence texts")
+def test_long_licences_match_in_full_but_not_with_other_words(spark):
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    names |= {name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-3")}
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in names]
+    changed = [text.replace(" not ", " ") for text in texts]
+    found = by_id(scan_licenses(frame(spark, enumerate(texts + changed))))
+    assert [found[n]["license"] for n in sorted(found)] == [*names.values(), *[None] * len(names)]
+
+
+def test_gnu_headers_and_the_unlicense_are_known(spark):
+    source_file = f"Demo, a made-up tool.\nCopyright (C) 2020 Ada Example\n\n{GPL_HEADER}\nmain()"
+    affero = GPL_HEADER.replace("GNU General", "GNU Affero General")
+    texts = [GPL_HEADER, affero, license_texts.UNLICENSE, textwrap.indent(source_file, "# ")]
+    found = by_id(scan_licenses(frame(spark, enumerate(texts))))
+    assert [found[n]["license"] for n in range(4)] == ["GPL-3.0", "AGPL-3.0", "Unlicense", None]
+    assert found[3]["licenses"] == ["GPL-3.0"]
+
+
 def test_no_line_width_makes_licence_prose_pass_for_a_copyright_line():
     for text in (MIT, BSD, APACHE_HEADER):
         forms = {canonical(textwrap.fill(text, width)) for width in range(50, 130)}

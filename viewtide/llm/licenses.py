@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.llm.frames import Columns, annotate, attach, distil, map_slices, settle, text_key
-from viewtide.llm.license_texts import standard_wordings
+from viewtide.llm.license_texts import LONG_TEXT_DIGESTS, standard_wordings
 from viewtide.schemas import TEXT, record
 from viewtide.session import small_table
 
@@ -68,7 +68,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Add ``license``, ``licenses`` and ``license_matches``.
 
     ``known`` has one (``license``, ``text``) row per accepted wording and defaults to
-    :func:`standard_licenses`. ``license`` names the licence that the entire text is, or is null.
+    :func:`standard_licenses`. An optional ``sha256``, the canonical digest in hex, can stand in for
+    a text. ``license`` names the licence that the entire text is, or is null.
     Since pages and source files mostly carry a licence as a notice, each entire paragraph and line
     is looked up too, and so is each header: any number of paragraphs from the top.
     ``license_matches`` tells where, with lines counted from 1, and ``licenses`` lists the names.
@@ -83,8 +84,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """The short permissive licences in full, and the usual notices for these and the long ones."""
-    return small_table(spark, standard_wordings(), record(license=TEXT, text=TEXT))
+    """The short licences in full, the long ones by digest, and the usual headers and notices."""
+    rows = [(name, text, None) for name, text in standard_wordings()]
+    rows += [(name, None, each) for name, digests in LONG_TEXT_DIGESTS.items() for each in digests]
+    return small_table(spark, rows, record(license=TEXT, text=TEXT, sha256=TEXT))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +148,8 @@ def _matches_per_text(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     # As a written table its size is known, so Spark broadcasts it only if it is small.
     digests = annotate(known.dropna(subset=["license"]), digest_whole, "digest binary")
+    if "sha256" in known.columns:
+        digests = digests.withColumn("digest", F.nvl2("text", "digest", F.unhex("sha256")))
     digests = settle(digests.select("digest", "license").distinct())
     units = map_slices(docs.select(text_key().alias("text_key"), "text"), _digest_units, _UNITS)
     match = F.struct("first_line", "n_lines", "scope", "license")
