@@ -11,6 +11,8 @@ from viewtide.jobs import catalog_reports, inbox, quarantine, runs
 from viewtide.plans.registry import QUERIES
 from viewtide.plans.workbench import trial_warehouse
 from viewtide.sources.editions import Draft, newest_edition
+from viewtide.sources.files import Folder
+from viewtide.sources.inbox import land_pages, read_pages
 from viewtide.sources.tables import read_star
 from viewtide.sources.warehouse import open_warehouse
 
@@ -80,6 +82,25 @@ class TestInbox:
             ],
         )
 
+    def test_small_files_share_few_tasks(self, spark, folder, save, configure):
+        configure({"spark.sql.files.maxPartitionBytes": "16m"})
+        cores = spark.sparkContext.defaultParallelism
+        for number in range(40 * cores):
+            save(str(number), response(a=number))
+        pages = read_pages(Folder(spark, folder), ["run_id=7"])
+        assert pages.count() == 40 * cores
+        assert pages.rdd.getNumPartitions() <= 3 * cores
+
+    def test_a_page_lands_as_one_file_with_just_its_body(self, spark, folder):
+        bodies = [None, "", '{\r\n"é": 1}', response(a=5), response(a=5)]
+        run = {"run_id": 7, "snapshot_date": b.day(1)}
+        pages = [run | {"page_id": number, "body": body} for number, body in enumerate(bodies)]
+        for _ in range(2):
+            land_pages(b.table(spark, "detail_pages", pages), str(folder))
+        files = (folder / "run_id=7/snapshot_date=2026-06-01").iterdir()
+        landed = sorted(file.read_bytes().decode() for file in files)
+        assert landed == sorted(body or "" for body in bodies)
+
 
 def test_sound_items_of_blocked_runs_are_loaded_and_the_rest_quarantined_once(spark, tmp_path):
     items = [

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from viewtide.jobs.load import BatchId, Load, LogEntry, in_loads, waiting_batches
 from viewtide.jobs.responses import gate_resources
 from viewtide.jobs.runs import run_ids_of
-from viewtide.operators.responses import page_items, parse_pages
-from viewtide.session import discarding_work_tables, work_table
+from viewtide.operators.responses import page_items
+from viewtide.session import discarding_work_tables
 from viewtide.sources.editions import Draft
 from viewtide.sources.files import Folder
 from viewtide.sources.inbox import read_pages, run_folders
@@ -65,7 +65,7 @@ def load_inbox(
         load = Load(open_warehouse(spark, warehouse_dir), runs, loaded_at)
         pages = read_pages(inbox, [folders[run] for run in run_ids_of(load, INBOX)])
         reason = F.when(F.isnull("snapshot_date"), MISPLACED).when(~F.col("readable"), UNREADABLE)
-        pages = work_table(parse_pages(pages).withColumn("reason", reason))
+        pages = pages.withColumn("reason", reason)
         counts = [F.count_if(F.col("reason") == each) for each in (UNREADABLE, MISPLACED)]
         per_run = pages.groupBy("run_id").agg(F.count("*"), *counts).collect()
         files = {str(run): numbers for run, *numbers in per_run}
