@@ -19,7 +19,8 @@ from viewtide.plans import streams_sql
 from viewtide.plans.workbench import loaded_videos, restored_staging, trial_warehouse
 from viewtide.sources import editions
 from viewtide.sources.editions import Draft, newest_edition
-from viewtide.sources.landing import land_runs
+from viewtide.sources.files import Folder
+from viewtide.sources.landing import land_runs, read_runs
 from viewtide.sources.tables import read_star, read_tables, stream_table
 from viewtide.streaming import drops, links, loads, monitors
 
@@ -172,6 +173,19 @@ class TestSnapshotStream:
         assert_rows(self.log(spark, store), [("9", "blocked", 1, 0), ("10", "loaded", 0, 1)])
         assert_rows(read_star(spark, store).facts, [("a", b.day(1), 7, 1, 0)])
 
+    def test_a_large_run_lands_compressed_and_is_loaded_whole(self, spark, tmp_path, store):
+        known = b.table(spark, "video_items", [b.item(-1, 1, "a", "5"), b.item(-2, 2, "b", None)])
+        unknown = b.table(spark, "video_items", [b.item(0, 1, "x")]).drop("item_id")
+        items = known.unionByName(spark.range(60_000).toDF("item_id").crossJoin(unknown))
+        landing = Folder(spark, tmp_path / "landing")
+        land_runs(items, landing.path)
+        assert landing.size() < 60_000 * 50
+        landed = read_runs(landing, ["1", "2"])
+        assert landed.count() == 60_002 and items.exceptAll(landed).isEmpty()
+
+        loads.start_snapshot_stream(spark, landing.path, store).awaitTermination()
+        assert_rows(self.log(spark, store), [("1", "loaded", 0, 1), ("2", "blocked", 1, 0)])
+
     def test_plain_files_are_loaded_and_others_reported(self, spark, tmp_path, store, caplog):
         def item(video, day):
             return {"id": video, "snapshot_date": day, "statistics": {"viewCount": "3"}}

@@ -16,6 +16,8 @@ from viewtide.sources.files import Folder
 from viewtide.sources.json_files import read_records
 
 KIND = "run"
+# Up to this many items land as plain text, for people to look into. More are compressed.
+MAX_PLAIN_ITEMS = 50_000
 
 
 def land_runs(items: DataFrame, path: str) -> None:
@@ -23,7 +25,8 @@ def land_runs(items: DataFrame, path: str) -> None:
     runs = items.groupBy("run_id").agg(F.count_distinct("item_id")).collect()
     sizes = {str(run_id): size for run_id, size in sorted(runs)}
     named = items.select("*", delivery.file_name(KIND, F.col("run_id")))
-    delivery.deliver(Folder(items.sparkSession, path), [named], sizes)
+    is_large = sum(sizes.values()) > MAX_PLAIN_ITEMS
+    delivery.deliver(Folder(items.sparkSession, path), [named], sizes, compress=is_large)
 
 
 def run_files(landing: Folder) -> dict[str, str]:

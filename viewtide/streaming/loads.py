@@ -8,6 +8,7 @@ extent. A batch waits for all before it, and whatever waits or is not taken is l
 
 import logging
 from collections.abc import Callable, Collection, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from viewtide.jobs.load import BatchId, Load, in_loads, waiting_batches
 from viewtide.jobs.runs import gate_snapshots
 from viewtide.jobs.staged import STAGED, load_stamps
 from viewtide.schemas import SNAPSHOT
+from viewtide.session import work_table
 from viewtide.sources import delivery, landing
 from viewtide.sources.files import Folder
 from viewtide.sources.staging import RECORD_KEY, Staging, as_one_table
@@ -25,6 +27,8 @@ from viewtide.streaming.runner import start
 
 logger = logging.getLogger(__name__)
 
+_SNAPSHOT_FIELDS = ("item_id", "run_id", "run_kind", "id", "snapshot_date", "statistics")
+
 
 def start_snapshot_stream(
     spark: SparkSession,
@@ -36,14 +40,19 @@ def start_snapshot_stream(
     """Load snapshot runs as they land. Blocked ones are logged and the stream goes on."""
     folder = Folder(spark, landing_dir)
 
-    def item_keys(runs: Collection[str]) -> DataFrame:
-        return landing.read_runs(folder, runs).select(F.col("run_id").alias("batch"), "item_id")
-
     def handle(_arrived: DataFrame, _number: int) -> None:
+        # Counting the items and gating them take several passes, which share one parse of the JSON.
+        @cache
+        def items_of(runs: frozenset[str]) -> DataFrame:
+            return work_table(landing.read_runs(folder, runs).select(*_SNAPSHOT_FIELDS))
+
+        def item_keys(runs: Collection[str]) -> DataFrame:
+            return items_of(frozenset(runs)).select(F.col("run_id").alias("batch"), "item_id")
+
         files = {run: [name] for run, name in landing.run_files(folder).items()}
         for runs in in_loads(_ready(folder, files, item_keys, warehouse_dir, SNAPSHOT)):
             load = Load(open_warehouse(spark, warehouse_dir), runs)
-            items = landing.read_runs(folder, load.names(SNAPSHOT))
+            items = items_of(frozenset(load.names(SNAPSHOT)))
             gate_snapshots(load, items.where(F.col("run_kind") == SNAPSHOT))
             load.commit()
 
