@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.parsing import parse_counter, parse_duration
 from viewtide.functions.text import is_filled, or_empty
+from viewtide.operators.repeats import split_off_repeats
 
 # The order in which items were measured, which is not always the order of arrival.
 ITEM_ORDER = ("fetched_at", "item_id")
@@ -23,10 +24,14 @@ COUNTER_FIELDS = {
 def each_once(items: DataFrame, *columns: Column | str) -> DataFrame:
     """``item_id``, ``video_id`` and the given columns, once per item.
 
-    Delivery is at least once and copies are exact, so they are removed after the projection,
-    and only the needed columns are shuffled.
+    Delivery is at least once and copies are exact. They are found by their ids, so the given
+    columns are shuffled only for the items that may have come again.
     """
-    return items.select("item_id", F.col("id").alias("video_id"), *columns).distinct()
+    single, copies = (
+        part.select("item_id", F.col("id").alias("video_id"), *columns)
+        for part in split_off_repeats(items, "item_id")
+    )
+    return single.union(copies.distinct())
 
 
 def identified(items: DataFrame) -> DataFrame:
