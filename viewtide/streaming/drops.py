@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtide.functions.dates import utc_date
 from viewtide.operators.merge import stack
 from viewtide.operators.normalize import ITEM_ORDER, view_readings
-from viewtide.operators.ordering import in_sequence, with_previous
+from viewtide.operators.ordering import ends_slice, in_sequence, with_previous
 from viewtide.session import work_table
 from viewtide.sources.editions import Draft, newest_edition
 from viewtide.streaming.runner import publishing, start
@@ -52,7 +52,8 @@ def _splice(draft: Draft, rows: DataFrame) -> None:
         rows.join(heads, "video_id", "left").where(~F.col("reading").eqNullSafe(F.col("head")))
     )
     late = arrived.where(F.col("reading") < F.col("head"))
-    known = [arrived.select("video_id", F.col("head").alias("reading")), *_neighbours(draft, late)]
+    old_heads = arrived.select("video_id", F.col("head").alias("reading")).dropna().distinct()
+    known = [old_heads, *_neighbours(draft, late)]
     new = arrived.select("video_id", "reading", F.lit(True).alias("is_new"))
     readings = stack([new, *known]).dropna(subset="reading")
     spliced = work_table(in_sequence(readings, "video_id", ["reading"], _changed_links))
@@ -60,9 +61,11 @@ def _splice(draft: Draft, rows: DataFrame) -> None:
     is_drop = F.coalesce(F.col("view_count") < F.col("previous_views"), F.lit(False))
     alerts = _as_alerts(spliced, "was_known").where(is_drop | F.col("was_known"))
     draft.patch(ALERTS, alerts, ["item_id"], removed=~is_drop)
-    newest = F.max(F.greatest("reading", "head")).alias("reading")
-    draft.patch(HEADS, arrived.groupBy("video_id").agg(newest), ["video_id"])
-    draft.append(CHAIN, _dated(spliced.drop("was_known")), **_BY_DAY_AND_VIDEO)
+    # The greatest of structs is found by sorting, so only the readings that can be it take part.
+    ends = stack([old_heads, spliced.where("is_last").select("video_id", "reading")])
+    newest = F.max("reading").alias("reading")
+    draft.patch(HEADS, ends.groupBy("video_id").agg(newest), ["video_id"])
+    draft.append(CHAIN, _dated(spliced.drop("was_known", "is_last")), **_BY_DAY_AND_VIDEO)
     draft.merge_small_folders(CHAIN, **_BY_DAY_AND_VIDEO)
 
 
@@ -102,8 +105,10 @@ def _changed_links(readings: DataFrame) -> DataFrame:
     )
     return (
         with_previous(marked, ["video_id"], ["reading"], "marked", "before")
+        .withColumn("is_last", ends_slice(marked, ["video_id"], ["reading"]))
         .where(F.col("is_new") | F.col("before.is_new"))
-        .select("video_id", "reading", F.col("before.reading").alias("previous"), "was_known")
+        .withColumn("previous", F.col("before.reading"))
+        .select("video_id", "reading", "previous", "was_known", "is_last")
     )
 
 
