@@ -32,3 +32,18 @@ def test_counter_drops_are_found_in_tasks_of_level_size(spark, data_dir, monkeyp
     alerts = QUERIES["counter_drop_stream"](spark, data_dir)
     assert_matches_sql(alerts, data_dir, sql_of("counter_drop_stream"))
     assert max(sizes) < 2 * ROWS_PER_TASK
+
+
+def test_versions_are_found_in_tasks_of_level_size(spark, data_dir):
+    versions = QUERIES["metadata_history"](spark, data_dir)
+    assert_matches_sql(versions, data_dir, sql_of("metadata_history"))
+    sizes = rows_of(versions.groupBy(F.spark_partition_id()).sum("sightings"))
+    assert max(size for _, size in sizes) < 2 * ROWS_PER_TASK
+
+
+@pytest.mark.usefixtures("data_dir")
+def test_a_key_too_large_for_a_task_is_hot_even_if_its_share_is_small(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(ordering, "HOT_KEY_ROWS", 1)
+    rows = spark.range(-3 * ROWS_PER_TASK, 2000).select(F.greatest("id", F.lit(0)).alias("key"))
+    assert ordering.hot_keys(rows, "key") == [0]
