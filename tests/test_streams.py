@@ -186,6 +186,18 @@ class TestSnapshotStream:
         loads.start_snapshot_stream(spark, landing.path, store).awaitTermination()
         assert_rows(self.log(spark, store), [("1", "loaded", 0, 1), ("2", "blocked", 1, 0)])
 
+    def test_landing_changes_no_setting_under_other_jobs(self, spark, tmp_path, monkeypatch):
+        items = b.table(spark, "video_items", [b.item(n, n % 2, "a") for n in range(100)])
+        write, seen = type(items.write).json, []
+
+        def watched(writer, path):
+            seen.append(spark.conf.getAll)
+            write(writer, path)
+
+        monkeypatch.setattr(type(items.write), "json", watched)
+        land_runs(items, tmp_path / "landing")
+        assert seen == [spark.conf.getAll]
+
     def test_plain_files_are_loaded_and_others_reported(self, spark, tmp_path, store, caplog):
         def item(video, day):
             return {"id": video, "snapshot_date": day, "statistics": {"viewCount": "3"}}
